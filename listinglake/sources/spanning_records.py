@@ -1,0 +1,104 @@
+"""Putting CSV records back together that a split at line feeds has cut apart.
+
+Only a line with an odd number of quotes can open or close a cell that spans lines. Whether it
+does depends on the lines before it, perhaps in another task's block. So the question is settled
+within each block first, and then across the blocks of a file, one row per block. A stray quote
+spoils only its own line, which is later set aside as broken.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from listinglake.functions.csv_text import CELL_PATTERN, QUOTED_TEXT_PATTERN
+from listinglake.functions.sql import matches
+from listinglake.runtime import checkpointed, stored
+
+HAS_OPEN_QUOTE = """((octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1)"""
+
+_CAN_OPEN = matches("line_text", rf'(?:{CELL_PATTERN},)*+"{QUOTED_TEXT_PATTERN}')
+_CAN_CLOSE = matches("line_text", rf'{QUOTED_TEXT_PATTERN}"(?:,{CELL_PATTERN})*+\r?')
+_IN_BLOCK = "PARTITION BY part, block ORDER BY line"
+_IN_PART = "PARTITION BY part ORDER BY block"
+
+
+def join_spanning_records(lines: DataFrame) -> DataFrame:
+    """Turn lines (``part``, ``block``, ``line``, ``line_text``) into whole records.
+
+    ``line`` counts up by one within a block. A record keeps the position of its first line.
+    """
+    lines = checkpointed(lines.selectExpr("*", f"{HAS_OPEN_QUOTE} AS is_edge"))
+    numbered = lines.join(_line_shifts(lines), ["part", "block"]).selectExpr(
+        "part", "block", "line + shift AS line", "line_text", "is_edge"
+    )
+    members = stored(
+        _spans(numbered.where("is_edge")).selectExpr(
+            "part", "opened_at", "explode(sequence(opened_at, line)) AS line"
+        )
+    )
+    pieces = "array_sort(collect_list(struct(line, line_text))).line_text"
+    joined = (
+        numbered.join(members, ["part", "line"])
+        .groupBy("part", "opened_at")
+        .agg(F.expr("min(block) AS block"), F.expr(rf"array_join({pieces}, '\n') AS line_text"))
+        .withColumnRenamed("opened_at", "line")
+    )
+    return numbered.drop("is_edge").join(members, ["part", "line"], "left_anti").unionByName(joined)
+
+
+def _line_shifts(lines: DataFrame) -> DataFrame:
+    """What to add to ``line`` in each block to number a whole part without gaps."""
+    blocks = lines.groupBy("part", "block").agg(
+        F.expr("min(line) AS first_line"), F.expr("count(*) AS size")
+    )
+    return stored(
+        blocks.selectExpr(
+            "part", "block", f"sum(size) OVER ({_IN_PART}) - size - first_line AS shift"
+        )
+    )
+
+
+def _spans(edges: DataFrame) -> DataFrame:
+    """The lines that close a spanning record, each with the line that ``opened_at``."""
+    edges = edges.selectExpr(
+        "part", "block", "line", f"{_CAN_OPEN} AS can_open", f"{_CAN_CLOSE} AS can_close"
+    ).selectExpr(
+        "*",
+        "int(can_open AND can_close) AS flips",
+        "if(can_open AND can_close, NULL, int(can_open)) AS forces",
+    )
+    edges = _accumulate(edges, _IN_BLOCK)
+    blocks = edges.groupBy("part", "block").agg(
+        F.expr("max_by(flips, line) AS flips"),
+        F.expr("max_by(forces, line) AS forces"),
+        F.expr("max(line) AS last_edge"),
+    )
+    entries = _accumulate(blocks, _IN_PART).selectExpr(
+        "part",
+        "block",
+        f"lag(coalesce(forces, flips), 1, 0) OVER ({_IN_PART}) AS open_on_entry",
+        f"lag(last_edge) OVER ({_IN_PART}) AS edge_before",
+    )
+    open_after = "coalesce(forces, (open_on_entry + flips) % 2)"
+    return (
+        edges.join(entries, ["part", "block"])
+        .selectExpr(
+            "part",
+            "line",
+            "can_close",
+            f"coalesce(lag({open_after}) OVER ({_IN_BLOCK}), open_on_entry) AS was_open",
+            f"coalesce(lag(line) OVER ({_IN_BLOCK}), edge_before) AS opened_at",
+        )
+        .where("was_open = 1 AND can_close")
+    )
+
+
+def _accumulate(steps: DataFrame, window: str) -> DataFrame:
+    """Replace each step's effect by that of all steps up to it.
+
+    A step either ``forces`` the state (1 for inside quotes, 0 for outside) or ``flips`` it.
+    """
+    flipped = steps.withColumn("flips", F.expr(f"sum(flips) OVER ({window}) % 2"))
+    last_forced = f"last(forces + flips, true) OVER ({window})"
+    return flipped.withColumn("forces", F.expr(f"({last_forced} + flips) % 2"))
