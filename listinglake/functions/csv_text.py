@@ -1,24 +1,21 @@
-"""Splitting CSV records into cells and joining values into records.
+"""Splitting CSV records into cells, and rendering cells or columns as records.
 
 Spark's CSV reader needs one schema per scan and hides short rows and bad quoting. These
 expressions give each record's cells as an array instead, so a single scan reads any number of
 headers and can account for every line.
 
-A split cell is *packed*: its enclosing quotes are gone, and a comma or quote inside it is written
-``"c`` or ``"q``. Equal values pack equally, so cells compare without unpacking, and only the
-cells that a job uses are ever unpacked.
+A record is first *packed*: needless quotes are dropped, each other quote is written ``"q``, and a
+comma between quotes ``"c``. Then it splits at every comma. Equal values pack equally, so cells
+can be compared and rearranged as they are, and only those that a job uses are ever unpacked.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Sequence
 
 from listinglake.functions.sql import let, literals
 
 LINE_END = "\r\n"
-BYTE_ORDER_MARK = "﻿"
 
 # Cell texts that mean "no value" when monthly files are combined (the defaults of pandas).
 NULL_MARKERS = (
@@ -31,76 +28,71 @@ ONLY_EMPTY = ("",)
 QUOTED_TEXT_PATTERN = r'[^"]*+(?:""[^"]*+)*+'
 CELL_PATTERN = rf'(?:"{QUOTED_TEXT_PATTERN}"|[^",]*+)'
 
+_WRITER_OPTIONS = """map('escape', '"', 'emptyValue', '',
+    'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"""
+
 
 def is_blank(line: str) -> str:
     """Whether a line has only spaces and tabs."""
-    return rf"(ltrim(' \t', {line}) = '')"
+    return rf"(trim(LEADING ' \t' FROM {line}) = '')"
 
 
-def split_cells(line: str) -> str:
-    """The packed cells of one record, or null if its quoting is malformed.
+def pack(line: str) -> str:
+    """A record in packed form, or null if its quoting is malformed.
 
     Cutting at the quotes leaves pieces that lie outside and inside quotes in turn. An outside
-    piece is empty within a doubled quote, and otherwise must meet both quotes with a comma.
+    piece is empty within a doubled quote, and otherwise must meet each quote with a comma.
     """
-    packed = f"""array_join(transform(split(concat(',', {line}, ','), '"'), (piece, place) -> CASE
-        WHEN place % 2 = 1 THEN replace(piece, ',', '"c')
-        WHEN piece = '' THEN '"q'
-        WHEN startswith(piece, ',') AND endswith(piece, ',') THEN piece
-        ELSE '"!' END), '')"""
-    inner = let("padded", "split(packed, ',')", "slice(padded, 2, size(padded) - 2)")
-    checked = f"""if(endswith(packed, ',') AND NOT contains(packed, '"!'), {inner}, NULL)"""
-    return f"""if(contains({line}, '"'), {let("packed", packed, checked)}, split({line}, ','))"""
+    meets_quotes = """(place = 0 OR startswith(piece, ','))
+        AND (place = size(pieces) - 1 OR endswith(piece, ','))"""
+    needs_quotes = r"""contains(piece, ',') OR contains(piece, '\n') OR contains(piece, '\r')
+        OR (place > 1 AND pieces[place - 1] = '')
+        OR (place + 2 < size(pieces) AND pieces[place + 1] = '')"""
+    packed = f"""array_join(transform(pieces, (piece, place) -> CASE
+        WHEN place % 2 = 0 THEN if(piece = '' OR ({meets_quotes}), piece, '"!')
+        WHEN {needs_quotes} THEN concat('"q', replace(piece, ',', '"c'), '"q')
+        ELSE piece END), '')"""
+    checked = """if(size(pieces) % 2 = 1 AND NOT contains(packed, '"!'), packed, NULL)"""
+    quoted = let("pieces", f"""split({line}, '"')""", let("packed", packed, checked))
+    return f"""if(contains({line}, '"'), {quoted}, {line})"""
 
 
 def unpack(cell: str) -> str:
-    """The text of a packed cell."""
-    return f"""replace(replace({cell}, '"c', ','), '"q', '"')"""
+    """The text that a packed cell stands for."""
+    inside = f"substr({cell}, 3, length({cell}) - 4)"
+    text = f"""replace(replace({inside}, '"c', ','), '"q"q', '"')"""
+    return f"""if(startswith({cell}, '"'), {text}, {cell})"""
 
 
 def is_marker(text: str, markers: Sequence[str] = NULL_MARKERS) -> str:
-    """Whether ``text`` is exactly one of the null markers."""
+    """Whether a text or a packed cell is exactly one of the null markers."""
     return f"({text} IN ({literals(markers)}))"
 
 
 def without_marker(text: str, markers: Sequence[str] = NULL_MARKERS) -> str:
-    """``text``, or null if it is a null marker."""
+    """A text or a packed cell, or null if it is a null marker."""
     return f"if({is_marker(text, markers)}, NULL, {text})"
 
 
-def pick_values(cells: str, places: str, markers: Sequence[str] = NULL_MARKERS) -> str:
-    """The values at zero-based ``places``; null for a marker or a place that the row lacks."""
-    picked = f"transform({places}, place -> {unpack(f'get({cells}, place)')})"
-    return f"transform({picked}, value -> {without_marker('value', markers)})"
-
-
-def header_names(header_line: str) -> str:
-    """The names in a header, repeats included; one with bad quoting is cut at every comma."""
-    line = f"regexp_replace({header_line}, '^{BYTE_ORDER_MARK}', '')"
-    names = f"transform({split_cells('line')}, cell -> {unpack('cell')})"
-    return let("line", line, f"if(line != '', coalesce({names}, split(line, ',')), array())")
+def cell_value(cell: str, markers: Sequence[str] = NULL_MARKERS) -> str:
+    """The text of a packed cell, or null if it is a null marker."""
+    return f"if({is_marker(cell, markers)}, NULL, {unpack(cell)})"
 
 
-def unique_names(names: str) -> str:
-    """Call the second ``X`` of a header ``X.1`` and the third ``X.2``, skipping taken names."""
-    earlier = f"size(filter(slice({names}, 1, place), other -> other = name))"
-    numbered = f"transform(sequence(1, size({names})), number -> concat(name, '.', number))"
-    free = f"filter({numbered}, other -> NOT array_contains({names}, other))"
-    return f"transform({names}, (name, place) -> if({earlier} = 0, name, {free}[{earlier} - 1]))"
+def pick_cells(cells: str, places: str) -> str:
+    """The packed cells at zero-based ``places``; null for a marker or a place the row lacks."""
+    return f"transform({places}, place -> {without_marker(f'get({cells}, place)')})"
 
 
-def join_values(values: str) -> str:
-    """One CSV record from an array of strings; nulls are empty, and quotes are used as needed."""
-    cells = rf"""transform({values}, value -> if(
-        contains(value, '"') OR contains(value, ',')
-            OR contains(value, '\n') OR contains(value, '\r'),
-        concat('"', replace(value, '"', '""'), '"'), value))"""
-    visible = f"""if({is_blank("record")}, concat('"', record, '"'), record)"""
-    return let("record", f"array_join({cells}, ',', '')", visible)
+def join_cells(cells: str) -> str:
+    """One CSV record from an array of packed cells, with nulls empty."""
+    return f"""replace(replace(array_join({cells}, ',', ''), '"c', ','), '"q', '"')"""
 
 
-def format_header(names: Sequence[str]) -> str:
-    """The header line for ``names``, as plain text rather than SQL."""
-    line = io.StringIO()
-    csv.writer(line, lineterminator=LINE_END).writerow(names)
-    return line.getvalue().removesuffix(LINE_END)
+def join_values(values: Sequence[str]) -> str:
+    """One CSV record from expressions of any plain type, with nulls and empty strings empty."""
+    if len(values) == 1:
+        # A lone cell is always quoted, or an empty one would be a blank line.
+        return f"""concat('"', replace(coalesce(string({values[0]}), ''), '"', '""'), '"')"""
+    cells = ", ".join(f"{value} AS cell{place}" for place, value in enumerate(values))
+    return f"to_csv(struct({cells}), {_WRITER_OPTIONS})"

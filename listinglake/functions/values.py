@@ -8,7 +8,7 @@ null and never raises.
 from __future__ import annotations
 
 from listinglake.fields import COUNT, DAY, FLAG, IDENTIFIER, MEASURE, MONEY, TEXT
-from listinglake.functions.sql import matches
+from listinglake.functions.sql import let, matches
 
 _DIGITS = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -66,15 +66,17 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(int(floor(unix_micros({instant}) / {_MICROS_PER_DAY}BD)))"
 
 
-def export_text(text: str, spark_type: str) -> str:
-    """Spell a value as the exports do: ``True`` for ``true``, ``12500000.0`` for ``1.25E7``."""
-    if spark_type == FLAG:
-        return f"CASE {text} WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE {text} END"
-    if spark_type in (MONEY, MEASURE):
-        scientific = matches(text, r"-?[0-9]\.[0-9]{1,17}E(?:[7-9]|1[0-5])")
-        plain = f"regexp_replace(string(try_cast({text} AS decimal(38,10))), '(?<![.])0+$', '')"
-        return f"if(contains({text}, 'E') AND {scientific}, {plain}, {text})"
-    return text
+def flag_text(text: str) -> str:
+    """Spell ``true`` and ``false`` as the exports do, with a capital; other text is unchanged."""
+    return f"CASE {text} WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE {text} END"
+
+
+def number_text(text: str) -> str:
+    """Write ``12500000.0`` for the JVM's ``1.25E7``; other text is unchanged."""
+    scientific = matches("number", r"-?[0-9]\.[0-9]{1,17}E(?:[7-9]|1[0-5])")
+    plain = "regexp_replace(string(try_cast(number AS decimal(38,10))), '(?<![.])0+$', '')"
+    rewritten = let("number", text, f"if({scientific}, {plain}, number)")
+    return f"if(contains({text}, 'E'), {rewritten}, {text})"
 
 
 def possible_types(text: str) -> str:

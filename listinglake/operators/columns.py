@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +12,7 @@ from listinglake.fields import FIELD_TYPES, LISTING_FIELDS, LISTING_HEADER, SOLD
 from listinglake.functions.csv_text import NULL_MARKERS, without_marker
 from listinglake.functions.sql import column, literal
 from listinglake.functions.values import narrowest_type, parse, possible_types
+from listinglake.headers import unique_names
 
 
 def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -62,16 +63,9 @@ def normalize_nulls(frame: DataFrame, markers: Sequence[str] = NULL_MARKERS) ->
 
 def resolve_repeated_columns(frame: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Keep the first column of each name; with ``keep_repeats`` later ones become X.1, X.2."""
-    taken = set(frame.columns)
-    names: list[str] = []
-    for name in frame.columns:
-        if name in names:
-            numbered = (f"{name}.{number}" for number in itertools.count(1))
-            names.append(next(other for other in numbered if other not in {*taken, *names}))
-        else:
-            names.append(name)
+    names = unique_names(frame.columns)
     renamed = frame.toDF(*names)
-    return renamed if keep_repeats else renamed.drop(*(set(names) - taken))
+    return renamed if keep_repeats else renamed.drop(*(set(names) - set(frame.columns)))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -82,10 +76,30 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def with_parsed(
+    frame: DataFrame, texts: Mapping[str, str], types: Mapping[str, str] = FIELD_TYPES
+) -> DataFrame:
+    """Add or replace columns, each parsed from its SQL in ``texts``; unfit text becomes null.
+
+    The columns of one type share a single conversion, applied to an array of their texts. With a
+    conversion per column, a record's generated code is too large for the JVM to compile.
+    """
+    by_type = defaultdict(list)
+    for name in texts:
+        by_type[types[name]].append(name)
+    parsed = {name: texts[name] for name in by_type.pop(TEXT, [])}
+    spread = {name: column(name) for name in [*frame.columns, *texts]}
+    for number, (spark_type, names) in enumerate(by_type.items()):
+        sources = ", ".join(texts[name] for name in names)
+        parsed[f"_type{number}"] = f"transform(array({sources}), raw -> {parse('raw', spark_type)})"
+        for place, name in enumerate(names):
+            spread[name] = f"get(_type{number}, {place}) AS {column(name)}"
+    return with_expressions(frame, parsed).selectExpr(*spread.values())
+
+
 def with_field_types(frame: DataFrame) -> DataFrame:
     """Give every property field that is still text its type; unfit text becomes null."""
-    fields = [name for name in _text_columns(frame) if FIELD_TYPES.get(name, TEXT) != TEXT]
-    return with_expressions(frame, {name: parse(name, FIELD_TYPES[name]) for name in fields})
+    return with_parsed(frame, {name: name for name in _text_columns(frame) if name in FIELD_TYPES})
 
 
 def infer_types(frame: DataFrame, declared: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
@@ -106,7 +120,7 @@ def infer_types(frame: DataFrame, declared: Mapping[str, str] = FIELD_TYPES) ->
         else:
             verdicts.append(f"{narrowest_type(f'bit_and({possible_types(text)})')} AS {text}")
     types = frame.selectExpr(*verdicts).first().asDict()
-    return with_expressions(frame, {name: parse(column(name), types[name]) for name in names})
+    return with_parsed(frame, {name: column(name) for name in names}, types)
 
 
 def _text_columns(frame: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.operators.joins import join_groups
-from listinglake.runtime import checkpointed
+from listinglake.runtime import cached, checkpointed
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,11 @@ def order_by_source(frame: DataFrame) -> DataFrame:
 def sort_into_chunks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ``frame`` and add ``chunk``, which numbers ranges of about equal size in that order.
 
-    The result is checkpointed, because Spark samples the ranges anew for each action.
+    Spark finds the ranges by sampling. So the input is cached, or it would be computed twice, and
+    the result is checkpointed, or each action would see other ranges.
     """
-    return checkpointed(frame.orderBy(*order).selectExpr("*", "spark_partition_id() AS chunk"))
+    with cached(frame):
+        return checkpointed(frame.orderBy(*order).selectExpr("*", "spark_partition_id() AS chunk"))
 
 
 def count_earlier_rows(

@@ -12,7 +12,7 @@ from listinglake.datasets import Dataset
 from listinglake.fields import SOLD_FIELDS
 from listinglake.functions.sql import literal
 from listinglake.months import Month
-from listinglake.operators.columns import fill_missing_fields, with_field_types
+from listinglake.operators.columns import with_field_types
 from listinglake.operators.counts import count_exported
 from listinglake.operators.filters import filter_months
 from listinglake.operators.latest import latest_per_key
@@ -80,9 +80,7 @@ def write_month(
     order: Sequence[str] = (),
 ) -> int:
     """Replace one month's CSV by ``records`` in the dataset's layout, and return their number."""
-    rendered = fill_missing_fields(records, dataset.fields).selectExpr(
-        *order, f"{csv_record(dataset.header)} AS record"
-    )
+    rendered = records.selectExpr(*order, f"{csv_record(records, dataset.header)} AS record")
     path = f"{folder}/{dataset.month_file(month.label)}"
     with cached(rendered):
         total = count_exported(rendered).first().total_records

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.datasets import DATASETS
-from listinglake.functions.csv_text import is_marker, pick_values, unpack, without_marker
+from listinglake.functions.csv_text import is_marker, pick_cells, unpack, without_marker
 from listinglake.functions.sql import literal
 from listinglake.functions.values import narrowest_type, possible_types
 from listinglake.operators.filters import DERIVED_MARKER
@@ -206,7 +206,7 @@ def compare_filled_files(files: FileSet) -> DataFrame:
         .where("kind = 'row'")
         .selectExpr("*", f"{without_marker('get(cells, key_place)')} AS key")
         .where("key IS NOT NULL")
-        .selectExpr("*", f"{pick_values('cells', 'places')} AS texts")
+        .selectExpr("*", f"{pick_cells('cells', 'places')} AS texts")
         .groupBy("derived", "key")
         .agg(
             F.expr("max_by(texts, line_id) FILTER (WHERE file_name != derived) AS old"),

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 
 from listinglake.datasets import DATASETS
 from listinglake.fields import FIELD_TYPES, SOLD_FIELDS, TEXT
-from listinglake.functions.csv_text import pick_values
+from listinglake.functions.csv_text import is_marker
 from listinglake.functions.dates import month_label
-from listinglake.functions.sql import literal, string_array
+from listinglake.functions.sql import literal
+from listinglake.operators.columns import union_by_name
 from listinglake.operators.latest import latest_per_key
 from listinglake.operators.ordering import Counter, count_earlier_rows, sort_into_chunks
 from listinglake.plans.stacking import ROW_DATE, layout_by_dataset, stack_lines, stacked_columns
 from listinglake.runtime import cached, checkpointed, run_together
 from listinglake.sources.csv_sink import write_csv
-from listinglake.sources.file_set import FileSet, places_of, typed_columns
-from listinglake.sources.storage import publish_table
+from listinglake.sources.file_set import FileSet, cell_of_field
+from listinglake.sources.storage import Folder, exact_path, publish_table
 
 _SOURCE_ORDER = ("dataset", "file_name", "line_id")
 
@@ -97,43 +98,45 @@ def _write_kept_rows(
 def load_typed_history(inputs: FileSet, folder: str) -> DataFrame:
     """Load rows of all property types into typed Parquet, and return the verdict on each line.
 
-    Rows whose cells all fit go to ``history/dataset=<name>/month_label=<YYYYMM>``. The others go to
-    ``quarantine`` with their file, raw text and reason. A rerun replaces both as a whole.
+    Rows whose cells all fit go to the table named after their dataset, split by ``month_label``.
+    The others go to ``quarantine`` with their raw text and the reason. All three tables come from
+    one pass, and a rerun replaces each as a whole.
     """
-    unfit = ", ".join(
-        f"if({name} IS NULL AND get(texts, {SOLD_FIELDS.index(name)}) IS NOT NULL, '{name}', NULL)"
-        for name in sorted(SOLD_FIELDS)
-        if FIELD_TYPES[name] != TEXT
-    )
+    spark = inputs.files.sparkSession
+    verdict = "CASE WHEN kind != 'row' THEN kind WHEN unfit != '' THEN 'unfit' ELSE 'loaded' END"
     checked = (
-        inputs.with_columns(places=places_of(string_array(SOLD_FIELDS)))
-        .lines()
+        inputs.lines_with(SOLD_FIELDS)
         .where("kind != 'blank'")
-        .selectExpr(
-            *_SOURCE_ORDER, "line_text", "kind",
-            f"if(kind = 'row', {pick_values('cells', 'places')}, NULL) AS texts",
-        )
-        .selectExpr("*", *typed_columns("texts", SOLD_FIELDS))
-        .selectExpr("*", f"concat_ws(',', {unfit}) AS unfit")
+        .selectExpr("*", f"{_unfit_fields()} AS unfit")
+        .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr(
             *_SOURCE_ORDER,
-            "CASE WHEN kind != 'row' THEN kind WHEN unfit != '' THEN 'unfit' END AS reason",
-            "if(unfit = '', NULL, unfit) AS unfit_fields",
-            "if(kind = 'row' AND unfit = '', NULL, line_text) AS line_text",
-            f"coalesce({month_label(ROW_DATE)}, 'unknown') AS month_label",
             *SOLD_FIELDS,
+            "verdict",
+            "if(verdict = 'unfit', unfit, NULL) AS unfit_fields",
+            "if(verdict = 'loaded', NULL, line_text) AS line_text",
+            "if(verdict = 'loaded', dataset, 'quarantine') AS target",
+            f"nvl(if(verdict = 'loaded', {month_label(ROW_DATE)}, NULL), 'unknown') AS month_label",
         )
     )
-    faults = ["reason", "unfit_fields", "line_text"]
-    partitions = ["dataset", "month_label"]
-    with cached(checked):
-        refused = checked.where("reason IS NOT NULL").select(*_SOURCE_ORDER, *faults)
-        quarantine = publish_table(refused, f"{folder}/quarantine")
-        fitting = checked.where("reason IS NULL").drop(*faults).hint("rebalance", *partitions)
-        history = publish_table(fitting, f"{folder}/history", partitions)
-    return quarantine.selectExpr(
-        "line_id", "dataset", "reason AS verdict", "unfit_fields"
-    ).unionByName(
-        history.selectExpr("line_id", "dataset", "'loaded' AS verdict", "month_label"),
-        allowMissingColumns=True,
+    partitions = ["target", "month_label"]
+    targets = [*(dataset.name for dataset in DATASETS), "quarantine"]
+    with Folder(spark, folder).staging() as staging:
+        checked.hint("rebalance", *partitions).write.parquet(staging.path, partitionBy=partitions)
+        for name in targets:
+            staging.write_text(f"target={name}/_SUCCESS", "")
+            staging.publish(f"target={name}", name)
+    shown = ["line_id", "dataset", "verdict", "unfit_fields"]
+    reader = spark.read.schema(checked.select(*shown, "month_label").schema)
+    written = union_by_name(reader.parquet(exact_path(f"{folder}/{name}")) for name in targets)
+    return written.selectExpr(*shown, "if(verdict = 'loaded', month_label, NULL) AS month_label")
+
+
+def _unfit_fields() -> str:
+    """The fields of a line that are null although their cell holds a value, joined by commas."""
+    names = ", ".join(
+        f"if({name} IS NULL AND NOT {is_marker(cell_of_field(number))}, '{name}', NULL)"
+        for name, number in sorted((name, number) for number, name in enumerate(SOLD_FIELDS))
+        if FIELD_TYPES[name] != TEXT
     )
+    return f"array_join(array_compact(array({names})), ',')"

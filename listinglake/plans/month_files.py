@@ -7,10 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from listinglake.datasets import DATASETS, LISTINGS, SOLD, Dataset
-from listinglake.functions.csv_text import format_header
 from listinglake.functions.dates import month_label
 from listinglake.functions.sql import literal
-from listinglake.operators.columns import fill_missing_fields
+from listinglake.headers import format_header
 from listinglake.operators.filters import dataset_day, day_of, filter_status
 from listinglake.sources.csv_sink import CsvOutput, csv_record, write_csv_set
 
@@ -26,10 +25,10 @@ def month_records(records: DataFrame, dataset: Dataset, position: str) -> DataFr
     if dataset.status:
         records = filter_status(records, dataset.status)
     day = day_of(records, dataset.date_field)
-    return fill_missing_fields(records.where(f"{day} IS NOT NULL"), dataset.fields).selectExpr(
+    return records.where(f"{day} IS NOT NULL").selectExpr(
         f"{literal(dataset.name)} AS dataset",
         f"{month_label(day)} AS month_label",
-        f"{csv_record(dataset.header)} AS record",
+        f"{csv_record(records, dataset.header)} AS record",
         f"{position} AS position",
     )
 
@@ -39,7 +38,7 @@ def with_export_record(records: DataFrame) -> DataFrame:
     cases = " ".join(
         f"""WHEN {PULL_DATASET} = {literal(dataset.name)} THEN if(
             {month_label(dataset_day(records, dataset))} = month_label,
-            {csv_record(dataset.header)}, NULL)"""
+            {csv_record(records, dataset.header)}, NULL)"""
         for dataset in DATASETS
     )
     return records.selectExpr("*", f"CASE {cases} END AS record")

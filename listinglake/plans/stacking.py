@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from listinglake.datasets import DATASETS, Dataset
 from listinglake.fields import MONEY_TOTAL
-from listinglake.functions.csv_text import join_values, pick_values
+from listinglake.functions.csv_text import join_cells, pick_cells
 from listinglake.functions.sql import literal, string_array
+from listinglake.headers import first_seen
 from listinglake.operators.filters import IS_RESIDENTIAL
-from listinglake.sources.file_set import FileSet, first_seen_columns, places_of, typed_columns
+from listinglake.sources.file_set import FileSet, places_of
 
 
 def by_dataset(expression: Callable[[Dataset], str]) -> str:
@@ -31,15 +33,12 @@ def stack_lines(files: FileSet, layout: str, fields: Sequence[str] = ()) -> Data
     A kept line is a residential row. Its ``record`` is the row as CSV under ``layout``, an SQL
     array of column names, with null markers and lacking columns left empty.
     """
-    names = list(dict.fromkeys(["PropertyType", *fields]))
-    files = files.with_columns(layout=places_of(layout), places=places_of(string_array(names)))
     return (
-        files.lines()
+        files.with_columns(layout=places_of(layout))
+        .lines_with(["PropertyType", *fields])
         .where("kind != 'blank'")
-        .selectExpr("*", f"{pick_values('cells', 'places')} AS texts")
-        .selectExpr("*", *typed_columns("texts", names))
         .selectExpr("*", "kind = 'broken' AS broken", f"kind = 'row' AND {IS_RESIDENTIAL} AS kept")
-        .selectExpr("*", f"if(kept, {join_values(pick_values('cells', 'layout'))}, NULL) AS record")
+        .selectExpr("*", f"if(kept, {join_cells(pick_cells('cells', 'layout'))}, NULL) AS record")
     )
 
 
@@ -70,11 +69,11 @@ def broken_lines(lines: DataFrame) -> DataFrame:
 
 def stacked_columns(inputs: FileSet) -> dict[str, list[str]]:
     """The columns of each dataset's history: those of all its files, in first-seen order."""
-    headers: dict[str, dict[str, list[str]]] = {}
-    listing = inputs.files.select("dataset", "file_name", "columns")
-    for dataset, file_name, columns in sorted(listing.collect()):
-        headers.setdefault(dataset, {})[file_name] = columns
-    return {dataset: first_seen_columns(files) for dataset, files in headers.items()}
+    listing = sorted(inputs.files.select("dataset", "file_name", "columns").collect())
+    return {
+        dataset: first_seen(file.columns for file in files)
+        for dataset, files in itertools.groupby(listing, key=lambda file: file.dataset)
+    }
 
 
 def layout_by_dataset(layouts: Mapping[str, Sequence[str]]) -> str:

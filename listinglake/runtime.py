@@ -68,6 +68,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(table: DataFrame, id_column: str) -> DataFrame:
+    """Give every core a share of a table so small that Spark would read it in a few tasks.
+
+    It pays before parsing, which costs far more than reading. A large table is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() * 2 >= cores:
+        return table
+    return table.repartition(cores, id_column)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn job metadata, such as a folder listing, into a frame whose size Spark knows."""
     struct = StructType.fromDDL(schema)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ _FIRST_RECORD = re.compile(
 )
 _HEADER_BLOCK_BYTES = 4096
 _MAX_HEADER_BYTES = 1 << 20
-_LISTING = "file_id bigint, file_name string, modified_at timestamp_ntz, header_line string"
 _LINES = "file_id bigint, line_id struct<part string, block bigint, line bigint>, line_text string"
 _HAS_BARE_LINE_FEED = r"""(contains(line_text, '\n')
     AND contains(regexp_replace(line_text, '"[^"]*+"', ''), '\n'))"""
@@ -50,6 +50,13 @@ class _CsvFile:
     terminator: str
 
 
+class _Needs(NamedTuple):
+    """The terminator at which lines must be joined again, and whether a header may stand twice."""
+
+    join_at: str | None
+    repeats_header: bool
+
+
 def folder_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> FileSet:
     """The CSVs directly in a folder whose name matches ``pattern``; only headers are read yet."""
     folder = Folder(spark, path)
@@ -57,12 +64,11 @@ def folder_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> File
     entries.sort(key=lambda entry: entry.name)
     found = [_inspect(folder, entry, file_id) for file_id, entry in enumerate(entries)]
 
-    def read_lines(chosen: DataFrame) -> DataFrame:
-        ids = {row.file_id for row in chosen.select("file_id").collect()}
+    def read_lines(ids: set[int]) -> DataFrame:
         return _read_records(folder, [f for f in found if f.file_id in ids and f.header_line])
 
     listing = [(f.file_id, f.name, f.modified_at, f.header_line) for f in found]
-    return FileSet.of(small_frame(spark, listing, _LISTING), read_lines)
+    return FileSet.of(spark, listing, read_lines)
 
 
 def _inspect(folder: Folder, entry: Entry, file_id: int) -> _CsvFile:
@@ -98,20 +104,20 @@ def _read_records(folder: Folder, files: Sequence[_CsvFile]) -> DataFrame:
     """The records after the headers, by the cheapest way that is right for each file."""
     if not files:
         return small_frame(folder.spark, [], _LINES)
-    lines = _scan(folder, files)
-    spanning, repeating = _find_irregular(folder, lines, files)
-    regular = [file for file in files if file not in spanning and file not in repeating]
+    all_lines = _scan(folder, files)
     records = []
-    if regular:
-        lines = lines if len(regular) == len(files) else _scan(folder, regular)
-        records.append(_mark_headers(lines, regular).where("NOT is_header"))
-    if repeating:
-        records.append(_drop_first_header(_scan(folder, repeating), repeating))
-    if spanning:
-        lines = _scan(folder, [replace(file, terminator="\n") for file in spanning])
-        records.append(_drop_first_header(join_spanning_records(lines), spanning))
-    line_id = "struct(part, block, line) AS line_id"
-    return union_by_name([frame.selectExpr("file_id", line_id, "line_text") for frame in records])
+    for (join_at, repeats_header), alike in _sort_by_needs(folder, all_lines, files).items():
+        if join_at:
+            lines = _scan(folder, [replace(file, terminator=join_at) for file in alike])
+            lines = join_spanning_records(lines, join_at)
+        else:
+            lines = all_lines if len(alike) == len(files) else _scan(folder, alike)
+        marked = _mark_headers(lines, alike)
+        rows = _drop_first_header(marked) if repeats_header else marked.where("NOT is_header")
+        records.append(
+            rows.selectExpr("file_id", "struct(part, block, line) AS line_id", "line_text")
+        )
+    return union_by_name(records)
 
 
 def _scan(folder: Folder, files: Sequence[_CsvFile]) -> DataFrame:
@@ -147,38 +153,44 @@ def _mark_headers(lines: DataFrame, files: Sequence[_CsvFile]) -> DataFrame:
     )
 
 
-def _find_irregular(
+def _sort_by_needs(
     folder: Folder, lines: DataFrame, files: Sequence[_CsvFile]
-) -> tuple[list[_CsvFile], list[_CsvFile]]:
-    """The files whose lines are not whole records, and the others that repeat their header."""
+) -> dict[_Needs, list[_CsvFile]]:
+    """Group the files by the extra work that reading them takes."""
     findings = (
         _mark_headers(lines, files)
         .groupBy("file_id", "part")
         .agg(
-            F.expr(f"bool_or({HAS_OPEN_QUOTE} OR {_HAS_BARE_LINE_FEED}) AS spans"),
+            F.expr(f"bool_or({HAS_OPEN_QUOTE}) AS open_quotes"),
+            F.expr(f"bool_or({_HAS_BARE_LINE_FEED}) AS line_feeds"),
             F.expr("count_if(is_header) AS headers"),
         )
         .groupBy("file_id")
-        .agg(F.expr("bool_or(spans)"), F.expr("min(headers)"), F.expr("max(headers)"))
+        .agg(
+            F.expr("bool_or(open_quotes) AS open_quotes"),
+            F.expr("bool_or(line_feeds) AS line_feeds"),
+            F.expr("min(headers) = 0 AS lacks_header"),
+            F.expr("max(headers) > 1 AS repeats_header"),
+        )
     )
     by_id = {file.file_id: file for file in files}
-    spanning, repeating = [], []
-    for file_id, spans, fewest_headers, most_headers in findings.collect():
-        if spans:
-            spanning.append(by_id[file_id])
-        elif fewest_headers == 0:
-            raise ValueError(f"The parts of {folder.child(by_id[file_id].name)} differ in header")
-        elif most_headers > 1:
-            repeating.append(by_id[file_id])
-    return spanning, repeating
-
-
-def _drop_first_header(lines: DataFrame, files: Sequence[_CsvFile]) -> DataFrame:
+    groups = defaultdict(list)
+    for found in findings.collect():
+        file = by_id[found.file_id]
+        if found.open_quotes or found.line_feeds:
+            needs = _Needs("\n" if found.line_feeds else file.terminator, True)
+        elif found.lacks_header:
+            raise ValueError(f"The parts of {folder.child(file.name)} differ in header")
+        else:
+            needs = _Needs(None, found.repeats_header)
+        groups[needs].append(file)
+    return groups
+
+
+def _drop_first_header(lines: DataFrame) -> DataFrame:
     """Drop each part's own header; a copy pasted in further down is a row like any other."""
     first = "min(if(is_header, line, NULL)) OVER (PARTITION BY part, block)"
     missing = "raise_error(concat(part, ' differs in header from the other parts'))"
-    return (
-        _mark_headers(lines, files)
-        .withColumn("first_header", F.expr(first))
-        .where(f"if(block = 0, line != coalesce(first_header, {missing}), true)")
+    return lines.selectExpr("*", f"{first} AS first_header").where(
+        f"if(block = 0, line != coalesce(first_header, {missing}), true)"
     )

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from listinglake.fields import FIELD_TYPES, TEXT
-from listinglake.functions.csv_text import LINE_END, format_header, join_values
+from listinglake.fields import FIELD_TYPES, FLAG, MEASURE, MONEY
+from listinglake.functions.csv_text import LINE_END, join_values
 from listinglake.functions.sql import column, literal
-from listinglake.functions.values import export_text
+from listinglake.functions.values import flag_text, number_text
+from listinglake.headers import format_header
 from listinglake.runtime import small_frame
 from listinglake.sources.file_set import FileSet
 from listinglake.sources.storage import Folder
@@ -37,10 +38,20 @@ class CsvOutput:
     rows: int
 
 
-def csv_record(names: Sequence[str]) -> str:
-    """The SQL expression that renders the columns ``names``, typed or text, as one record."""
-    texts = (export_text(f"string({column(name)})", FIELD_TYPES.get(name, TEXT)) for name in names)
-    return join_values(f"array({', '.join(texts)})")
+def csv_record(frame: DataFrame, names: Sequence[str]) -> str:
+    """The SQL that renders the columns ``names`` as one record; those the frame lacks are empty."""
+    held_as = dict(frame.dtypes)
+
+    def value(name: str) -> str:
+        if name not in held_as:
+            return "''"
+        if FLAG in (held_as[name], FIELD_TYPES.get(name)):
+            return flag_text(f"string({column(name)})")
+        if held_as[name] != MONEY and FIELD_TYPES.get(name) in (MONEY, MEASURE):
+            return number_text(f"string({column(name)})")
+        return column(name)
+
+    return join_values([value(name) for name in names])
 
 
 def write_csv(
@@ -51,20 +62,20 @@ def write_csv(
     The result is a folder of parts, or with ``single_file`` one plain file. Either has its header
     even if there are no rows.
     """
-    header_line = format_header(header) + LINE_END
-    with_header = f"if({_IS_FIRST_OF_TASK}, concat({literal(header_line)}, record), record)"
+    header_line = format_header(header)
+    lines = f"if({_IS_FIRST_OF_TASK}, array({literal(header_line)}, record), array(record))"
+    text = records.selectExpr("record" if single_file else f"explode({lines}) AS record")
     folder, name = Folder.holding(records.sparkSession, path)
     with folder.staging() as staging:
-        text = records.selectExpr(f"{'record' if single_file else with_header} AS text")
         _text_writer(text).text(staging.child("parts"))
         if single_file or not any(part.size for part in staging.entries("parts")):
-            staging.write_text("parts/header.txt", header_line)
+            staging.write_text("parts/header.txt", header_line + LINE_END)
         staging.publish(staging.concatenate("parts") if single_file else "parts", name)
 
 
 def write_combined(frame: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV at ``path`` by all columns of ``frame``: no index, and nulls empty."""
-    records = frame.selectExpr(f"{csv_record(frame.columns)} AS record")
+    records = frame.selectExpr(f"{csv_record(frame, frame.columns)} AS record")
     write_csv(records, frame.columns, path, single_file)
 
 
@@ -79,34 +90,27 @@ def write_csv_set(
 
     ``records`` has the ``file_name``, the rendered ``record`` and a ``position`` that tells
     records apart and orders them in their part. A large output is spread over as many ``parts``
-    as it needs, by the expression ``choose_part``. Records of files not in ``outputs`` are left out.
+    as it needs, by the expression ``choose_part``. Records of other files are left out.
     """
     if not outputs:
         return
     spark = records.sparkSession
-    plan, total_parts = [], 0
-    for number, output in enumerate(outputs):
-        parts = max(math.ceil(output.rows / rows_per_part), 1)
-        plan.append((number, output.name, output.header_line, total_parts, parts))
-        total_parts += parts
+    tasks, plan = _plan_tasks(outputs, rows_per_part, spark.sparkContext.defaultParallelism)
     files = small_frame(
-        spark, plan, "output int, file_name string, header_line string, first_part int, parts int"
+        spark, plan, "output int, file_name string, header_line string, first_task int, parts int"
     )
-    # No output has more parts than there are tasks, so no task gets two of its headers.
-    full_parts = math.ceil(sum(output.rows for output in outputs) / rows_per_part)
-    tasks = max(full_parts, min(total_parts, spark.sparkContext.defaultParallelism))
     headers = files.selectExpr(
         "output",
-        "explode(sequence(first_part, first_part + parts - 1)) AS part",
+        "explode(sequence(first_task, first_task + parts - 1)) AS task",
         "false AS is_row",
         "header_line AS record",
     )
     rows = records.join(files, "file_name").selectExpr(
-        "output", f"int(first_part + {choose_part}) AS part", "true AS is_row", "record", "position"
+        "output", f"int(first_task + {choose_part}) AS task", "true AS is_row", "record", "position"
     )
     arranged = (
         rows.unionByName(headers, allowMissingColumns=True)
-        .repartitionById(tasks, F.expr(f"part % {tasks}"))
+        .repartitionById(tasks, "task")
         .sortWithinPartitions("output", "is_row", "position")
         .select("output", "record")
     )
@@ -116,16 +120,33 @@ def write_csv_set(
             staging.publish(f"set/output={number}", output.name)
 
 
+def _plan_tasks(
+    outputs: Sequence[CsvOutput], rows_per_part: int, cores: int
+) -> tuple[int, list[tuple]]:
+    """The number of tasks, and for each output a run of consecutive tasks, one for each part."""
+    full_parts = math.ceil(sum(output.rows for output in outputs) / rows_per_part)
+    tasks = max(full_parts, min(len(outputs), cores))
+    plan, next_task = [], 0
+    for number, output in enumerate(outputs):
+        parts = max(math.ceil(output.rows / rows_per_part), 1)
+        first_task = next_task if next_task + parts <= tasks else 0
+        plan.append((number, output.name, output.header_line, first_task, parts))
+        next_task = first_task + parts
+    return tasks, plan
+
+
 def restore_folder(archive: FileSet, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
     """Write archived files back to a folder line for line, a large one as ordered parts."""
     spark = archive.files.sparkSession
-    lines = archive.read_lines(archive.files)
+    lines = archive.raw_lines()
     extents = lines.groupBy("file_id").agg(
         F.expr("count(*) AS size"),
         F.expr("double(min(line_id)) AS low"),
         F.expr("double(max(line_id)) AS high"),
     )
-    listing = archive.files.select("file_id", "file_name", "header_line")
+    listing = archive.files.selectExpr(
+        "file_id", "file_name", "if(size(header) > 0, header_line, NULL) AS header_line"
+    )
     files = listing.join(extents, "file_id", "left").collect()
     if unsafe := [file.file_name for file in files if "/" in file.file_name]:
         raise ValueError(f"These names would lead out of the folder: {unsafe}")

@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urljoin, urlsplit
 from urllib.request import Request, urlopen
@@ -24,6 +25,15 @@ Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
 TIMEOUT_SECONDS = 30
 
 
+class Reply(NamedTuple):
+    """The answer to one request; ``page`` is the decoded body, or ``None`` for a bad reply."""
+
+    url: str
+    status: int | None
+    body: str | None
+    page: dict | None
+
+
 def http_get(url: str, headers: Mapping[str, str]) -> tuple[int | None, str | None]:
     """The status and body of a GET request; both are ``None`` if no whole reply came."""
     request = Request(url)
@@ -62,26 +72,36 @@ class FeedClient:
         if not (self.token or "").strip():
             raise ValueError("The feed needs a token")
 
-    def follow(self, first_url: str) -> Iterator[tuple[str, int | None, str | None]]:
-        """Yield the URL, status and body of each request, until the links end or one fails."""
+    def follow(self, first_url: str) -> Iterator[Reply]:
+        """Yield the reply to each request, until the links end or one cannot be followed."""
         origins = {urlsplit(url)[:2] for url in (self.url, *self.other_origins)}
-        headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
         link, seen = first_url, set()
         while isinstance(link, str) and link not in seen:
             seen.add(link)
             address = link if urlsplit(link).scheme else urljoin(self.url, link)
-            if urlsplit(address)[:2] not in origins:
+            if not link or urlsplit(address)[:2] not in origins:
                 return
-            page = None
-            for attempt in range(self.tries):
-                if attempt:
-                    time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-                status, body = self.transport(address, headers)
-                yield link, status, body
-                page = _whole_object(body) if status == 200 else None
-                if page is not None or not _may_pass(status):
-                    break
-            link = page.get(NEXT_LINK) if page else None
+            for reply in self._ask(link, address):
+                yield reply
+            link = reply.page.get(NEXT_LINK) if reply.page else None
+
+    def _ask(self, link: str, address: str) -> Iterator[Reply]:
+        headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
+        for attempt in range(max(self.tries, 1)):
+            if attempt:
+                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+            status, body = self.transport(address, headers)
+            page = _whole_object(body) if status == 200 else None
+            yield Reply(link, status, body, page)
+            if page is not None or not _may_pass(status):
+                return
+
+    def looks_capped(self, first: Reply) -> bool:
+        """Whether a first page is full yet has no link, as if ``$top`` had capped the total."""
+        page = first.page or {}
+        records = page.get("value")
+        is_full = isinstance(records, list) and len(records) == self.page_size
+        return is_full and page.get(NEXT_LINK) is None
 
 
 def _whole_object(body: str | None) -> dict | None:

@@ -5,21 +5,26 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.datasets import DATASETS, Dataset
-from listinglake.fields import FIELD_TYPES
+from listinglake.fields import FIELD_TYPES, TEXT
 from listinglake.functions import csv_text
 from listinglake.functions.csv_text import NULL_MARKERS
 from listinglake.functions.sql import column, literal, matches, string_array
-from listinglake.functions.values import parse
+from listinglake.headers import first_seen, parse_header, unique_names
 from listinglake.months import MONTH_LABEL_PATTERN
-from listinglake.operators.columns import with_computed_once
+from listinglake.operators.columns import with_computed_once, with_parsed
 from listinglake.operators.filters import exclude_derived_files
+from listinglake.runtime import small_frame, spread
 
-_MAX_PUSHED_FILE_IDS = 10_000
+# Files get longer as the data grows, not more numerous, so their listing is small.
+MAX_FILES = 100_000
+
+_FILES = """file_id bigint, file_name string, modified_at timestamp_ntz, header_line string,
+    header array<string>, columns array<string>"""
 
 
 def name_regex(pattern: str) -> str:
@@ -54,18 +59,26 @@ class FileSet:
 
     ``files`` has a row per file: ``file_id``, ``file_name``, ``modified_at``, ``header_line``, the
     ``header`` as an array, and ``columns``, the same with repeats renamed. ``read_lines`` gives the
-    records of some of these rows as ``file_id``, ``line_id`` and ``line_text``. Whatever depends
+    records of some file ids as ``file_id``, ``line_id`` and ``line_text``. Whatever depends
     only on a header is worked out once per file, and lines meet it in a join.
     """
 
     files: DataFrame
-    read_lines: Callable[[DataFrame], DataFrame]
+    read_lines: Callable[[set[int]], DataFrame]
 
     @classmethod
-    def of(cls, listing: DataFrame, read_lines: Callable[[DataFrame], DataFrame]) -> FileSet:
-        """Build a set from a listing whose headers are still raw lines."""
-        files = listing.withColumn("header", F.expr(csv_text.header_names("header_line")))
-        return cls(files.withColumn("columns", F.expr(csv_text.unique_names("header"))), read_lines)
+    def of(
+        cls,
+        spark: SparkSession,
+        listing: Iterable[tuple[int, str, datetime, str | None]],
+        read_lines: Callable[[set[int]], DataFrame],
+    ) -> FileSet:
+        """Build a set from each file's id, name, time of arrival and header line."""
+        described = []
+        for file_id, name, modified_at, line in listing:
+            header = parse_header(line)
+            described.append((file_id, name, modified_at, line, header, unique_names(header)))
+        return cls(small_frame(spark, described, _FILES), read_lines)
 
     def where(self, condition: str) -> FileSet:
         """Keep the files that meet an SQL condition; the others are not read."""
@@ -73,8 +86,8 @@ class FileSet:
 
     def with_columns(self, **expressions: str) -> FileSet:
         """Add per-file values, which then stand beside each of the file's lines."""
-        added = {name: F.expr(expression) for name, expression in expressions.items()}
-        return replace(self, files=self.files.withColumns(added))
+        added = (f"{expression} AS {name}" for name, expression in expressions.items())
+        return replace(self, files=self.files.selectExpr("*", *added))
 
     def matching(self, pattern: str) -> FileSet:
         """Keep the files whose name matches a pattern."""
@@ -100,63 +113,72 @@ class FileSet:
         """Each file's unique column names, by file name in reading order."""
         return dict(sorted(self.files.select("file_name", "columns").collect()))
 
+    def raw_lines(self) -> DataFrame:
+        """The files' records as ``file_id``, ``line_id`` and ``line_text``."""
+        return self.read_lines({row.file_id for row in self.files.select("file_id").collect()})
+
     def lines(self) -> DataFrame:
         """Every line beside its file, with its packed ``cells`` and its ``kind``.
 
         The kind is 'blank', 'broken' (malformed quoting, or more cells than the header) or 'row'.
         Lines of a file without a header are left out.
         """
-        files = self.files.withColumn("width", F.size("header")).where("width > 0")
-        lines = self.read_lines(self.files).join(files, "file_id")
-        return with_computed_once(lines, "cells", csv_text.split_cells("line_text")).selectExpr(
-            "*",
+        files = self.files.selectExpr("*", "size(header) AS width").where("width > 0")
+        lines = self.raw_lines().join(files, "file_id")
+        packed = lines.selectExpr("*", f"{csv_text.pack('line_text')} AS packed_line")
+        return with_computed_once(packed, "cells", "split(packed_line, ',')").selectExpr(
+            "* EXCEPT (packed_line)",
             f"""CASE WHEN cells IS NULL OR size(cells) > width THEN 'broken'
                      WHEN size(cells) = 1 AND {csv_text.is_blank("line_text")} THEN 'blank'
                      ELSE 'row' END AS kind""",
         )
 
-    def text_rows(self, names: Sequence[str], markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-        """The rows, with the text of the columns ``names`` in the array ``texts``."""
-        lines = self.with_columns(places=places_of(string_array(names))).lines()
-        texts = csv_text.pick_values("cells", "places", markers)
-        return with_computed_once(lines.where("kind = 'row'"), "texts", texts)
-
-    def rows(self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-        """The rows, with ``fields`` as typed columns; a lacking or unfit cell is null."""
-        return self.text_rows(fields, markers).selectExpr("*", *typed_columns("texts", fields))
+    def lines_with(self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+        """The ``lines`` with ``fields`` as typed columns, and those fields' ``places`` in the file.
 
+        A cell that the line lacks, that is a null marker or that does not fit its type is null.
+        """
+        texts = {}
+        for number, name in enumerate(fields):
+            cell = cell_of_field(number)
+            texts[name] = csv_text.cell_value(cell, markers) if FIELD_TYPES[name] == TEXT else cell
+        return with_parsed(self.with_columns(places=places_of(string_array(fields))).lines(), texts)
 
-def typed_columns(texts: str, fields: Sequence[str]) -> list[str]:
-    """Select expressions that spread an array of texts over the typed ``fields``."""
-    return [
-        f"{parse(f'get({texts}, {place})', FIELD_TYPES[name])} AS {column(name)}"
-        for place, name in enumerate(fields)
-    ]
+    def rows(self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+        """As ``lines_with``, without blank and broken lines."""
+        return self.lines_with(fields, markers).where("kind = 'row'")
 
 
-def first_seen_columns(headers: dict[str, list[str]]) -> list[str]:
-    """All columns of some ``FileSet.headers``, in the order in which they first appear."""
-    return list(dict.fromkeys(name for names in headers.values() for name in names))
+def cell_of_field(number: int) -> str:
+    """The packed cell behind the field with this zero-based number in ``FileSet.lines_with``."""
+    return f"get(cells, get(places, {number}))"
 
 
 def archived_files(files: DataFrame, lines: DataFrame) -> FileSet:
-    """The files kept in a table of files and a table of their lines."""
+    """The files kept in a table of files (one folder's listing) and a table of their lines."""
+    columns = files.selectExpr("file_id", "file_name", "modified_at", "header_line")
+    listing = columns.take(MAX_FILES + 1)
+    if len(listing) > MAX_FILES:
+        raise ValueError(f"A folder of monthly exports cannot have over {MAX_FILES} files")
 
-    def read_lines(chosen: DataFrame) -> DataFrame:
-        ids = [row.file_id for row in chosen.select("file_id").take(_MAX_PUSHED_FILE_IDS + 1)]
-        if len(ids) > _MAX_PUSHED_FILE_IDS:
-            return lines
-        # The join picks the files in any case; this lets the scan skip the others' row groups.
-        return lines.where(f"file_id IN ({', '.join(map(str, ids)) or 'NULL'})")
+    def read_lines(file_ids: set[int]) -> DataFrame:
+        chosen = f"file_id IN ({', '.join(map(str, sorted(file_ids))) or 'NULL'})"
+        return spread(lines, "line_id").where(chosen)
 
-    return FileSet.of(files, read_lines)
+    return FileSet.of(lines.sparkSession, listing, read_lines)
 
 
 def scan_csv(files: FileSet, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
-    """Stack the files' rows by column name, as text, with ``_source_file`` and ``_source_row``."""
-    names = first_seen_columns(files.headers())
-    return files.text_rows(names, markers).selectExpr(
-        *(f"get(texts, {place}) AS {column(name)}" for place, name in enumerate(names)),
+    """Stack the files' rows by column name, as text, with ``_source_file`` and ``_source_row``.
+
+    Spark cannot tell ``City`` from ``city``, so the later of two such columns becomes ``city.1``.
+    """
+    names = first_seen(files.headers().values())
+    labels = unique_names(names, ignore_case=True)
+    lines = files.with_columns(places=places_of(string_array(names))).lines()
+    texts = f"transform(places, place -> {csv_text.cell_value('get(cells, place)', markers)})"
+    return with_computed_once(lines.where("kind = 'row'"), "texts", texts).selectExpr(
+        *(f"get(texts, {place}) AS {column(label)}" for place, label in enumerate(labels)),
         "file_name AS _source_file",
         "line_id AS _source_row",
     )

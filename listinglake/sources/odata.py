@@ -8,6 +8,7 @@ they are used, so the feed is asked once, however often the result is read.
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
@@ -26,6 +27,8 @@ from listinglake.sources.feed_client import FeedClient
 from listinglake.sources.feed_log import FeedLog
 from listinglake.sources.tables import stored_schema
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeedQuery:
@@ -122,17 +125,25 @@ def _fetch(
         [(n, n, name, month, started_at, url) for n, (name, month, url) in enumerate(slices, 1)],
         stored_schema("feed_pulls"),
     )
-    schema = StructType.fromDDL(stored_schema("feed_pages"))
+    schema = StructType.fromDDL(f"{stored_schema('feed_pages')}, looks_capped boolean")
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (row for batch in batches for row in batch.to_pylist()):
             pull_id = task["pull_id"]
-            for number, (url, status, body) in enumerate(client.follow(task["first_url"])):
-                fetched_at = datetime.now(UTC).replace(tzinfo=None)
-                reply = ((pull_id << 32) + number, pull_id, url, fetched_at, status, body)
-                yield pa.record_batch([[value] for value in reply], schema=arrow_schema)
+            for number, reply in enumerate(client.follow(task["first_url"])):
+                page_id, now = (pull_id << 32) + number, datetime.now(UTC).replace(tzinfo=None)
+                capped = reply.url == task["first_url"] and client.looks_capped(reply)
+                row = (page_id, pull_id, reply.url, now, reply.status, reply.body, capped)
+                yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
     tasks = max(min(client.connections, len(slices)), 1)
-    spread = pulls.selectExpr("pull_id", "first_url", f"int(pull_id % {tasks}) AS task")
-    return FeedLog(pulls, stored(spread.repartitionById(tasks, "task").mapInArrow(fetch, schema)))
+    shares = pulls.selectExpr("pull_id", "first_url", f"int(pull_id % {tasks}) AS task")
+    replies = stored(shares.repartitionById(tasks, "task").mapInArrow(fetch, schema))
+    if not replies.where("looks_capped").isEmpty():
+        logger.warning(
+            "A slice ended at exactly %d records. If the feed takes $top for a total, records "
+            "are missing; ask with page_size=None.",
+            client.page_size,
+        )
+    return FeedLog(pulls, replies.drop("looks_capped"))

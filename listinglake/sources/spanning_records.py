@@ -1,4 +1,4 @@
-"""Putting CSV records back together that a split at line feeds has cut apart.
+"""Putting CSV records back together that a split at their terminator has cut apart.
 
 Only a line with an odd number of quotes can open or close a cell that spans lines. Whether it
 does depends on the lines before it, perhaps in another task's block. So the question is settled
@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions.csv_text import CELL_PATTERN, QUOTED_TEXT_PATTERN
-from listinglake.functions.sql import matches
+from listinglake.functions.sql import literal, matches
 from listinglake.runtime import checkpointed, stored
 
 HAS_OPEN_QUOTE = """((octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1)"""
 
 _CAN_OPEN = matches("line_text", rf'(?:{CELL_PATTERN},)*+"{QUOTED_TEXT_PATTERN}')
 _CAN_CLOSE = matches("line_text", rf'{QUOTED_TEXT_PATTERN}"(?:,{CELL_PATTERN})*+\r?')
+_IS_RECORD = matches("whole", rf"{CELL_PATTERN}(?:,{CELL_PATTERN})*+\r?")
 _IN_BLOCK = "PARTITION BY part, block ORDER BY line"
 _IN_PART = "PARTITION BY part ORDER BY block"
 
 
-def join_spanning_records(lines: DataFrame) -> DataFrame:
+def join_spanning_records(lines: DataFrame, terminator: str) -> DataFrame:
     """Turn lines (``part``, ``block``, ``line``, ``line_text``) into whole records.
 
     ``line`` counts up by one within a block. A record keeps the position of its first line.
@@ -37,12 +38,14 @@ def join_spanning_records(lines: DataFrame) -> DataFrame:
             "part", "opened_at", "explode(sequence(opened_at, line)) AS line"
         )
     )
-    pieces = "array_sort(collect_list(struct(line, line_text))).line_text"
+    # Two stray quotes can look like a span; if the whole is no record, its lines stay apart.
+    as_one = "array(struct(pieces[0].line AS line, pieces[0].block AS block, whole AS line_text))"
     joined = (
         numbered.join(members, ["part", "line"])
         .groupBy("part", "opened_at")
-        .agg(F.expr("min(block) AS block"), F.expr(rf"array_join({pieces}, '\n') AS line_text"))
-        .withColumnRenamed("opened_at", "line")
+        .agg(F.expr("sort_array(collect_list(struct(line, block, line_text))) AS pieces"))
+        .selectExpr("*", f"array_join(pieces.line_text, {literal(terminator)}) AS whole")
+        .selectExpr("part", f"inline(if({_IS_RECORD}, {as_one}, pieces))")
     )
     return numbered.drop("is_edge").join(members, ["part", "line"], "left_anti").unionByName(joined)
 

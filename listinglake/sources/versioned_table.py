@@ -36,7 +36,7 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._keys = list(keys)
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._struct = StructType.fromDDL(schema)
         self._compact_every = compact_every
 
     def last_version(self) -> int | None:
@@ -59,7 +59,7 @@ class VersionedTable:
         changes = self.spark.read.schema(f"{self._schema}, _version bigint").parquet(*change_paths)
         if len(change_paths) > 1:
             changes = latest_per_key(changes, self._keys, ["_version"])
-        return self._overlay(full, changes.drop("_version"))
+        return self._overlay(full, changes)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -78,7 +78,7 @@ class VersionedTable:
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = join_groups(older, newer.select(*self._keys), self._keys, "left_anti")
-        return untouched.union(newer.selectExpr(*self._columns))
+        return untouched.union(newer.to(self._struct))
 
     def _checked(self, version: int | None) -> int:
         if version is None:
@@ -89,9 +89,10 @@ class VersionedTable:
         return version
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamp = [f"{version}L AS _version"] if kind == "changes" else []
-        path = self._folder.child(f"{version:08d}-{kind}")
-        publish_table(rows.selectExpr(*self._columns, *stamp), path)
+        rows = rows.to(self._struct)
+        if kind == "changes":
+            rows = rows.selectExpr("*", f"{version}L AS _version")
+        publish_table(rows, self._folder.child(f"{version:08d}-{kind}"))
 
     def _versions(self) -> dict[int, str]:
         found = (_VERSION_NAME.fullmatch(entry.name) for entry in self._folder.entries())
