@@ -37,4 +37,5 @@ def _whole_page(body: str, value_type: str, records: str) -> str:
     envelope = f"struct<value: {value_type}, {column(NEXT_LINK)}: string>"
     schema = literal(f"page array<{envelope}>, ended boolean, rejected string")
     page = f"named_struct('records', {records}, 'next_url', doc.page[0].{column(NEXT_LINK)})"
-    return let("doc", f"from_json({wrapped}, {schema}, {_OPTIONS})", f"if({_IS_WHOLE}, {page}, NULL)")
+    parsed = f"from_json({wrapped}, {schema}, {_OPTIONS})"
+    return let("doc", parsed, f"if({_IS_WHOLE}, {page}, NULL)")

@@ -14,6 +14,9 @@ _DIGITS = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?0*[0-9]{1,4}"
 _NUMBER = rf"{_DECIMAL}(?:{_EXPONENT})?"
+_SHORT_DECIMAL = r"-?[0-9]{1,20}+\.?[0-9]{0,20}+"
+_WHOLE = rf"{_DIGITS}(?:\.0*)?"
+_MAYBE_WHOLE = rf"{_DECIMAL}{_EXPONENT}|[+-]?\.0+"
 _FLAG = r"(?i:true|false)"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
@@ -32,33 +35,32 @@ def parse(text: str, spark_type: str) -> str:
     """The value of ``text`` in one of the field types, or null if it does not fit."""
     if spark_type == TEXT:
         return text
-    if spark_type in (COUNT, IDENTIFIER):
-        return _parse_whole(text, spark_type)
+    cases = " ".join(
+        f"WHEN {matches(text, pattern)} THEN {value}"
+        for pattern, value in _readings(text, spark_type).items()
+    )
+    return f"CASE WHEN {text} IS NULL OR {text} = '' THEN NULL {cases} END"
+
+
+def _readings(text: str, spark_type: str) -> dict[str, str]:
+    """The shapes that fit a type, the commonest first, each with the SQL for its value."""
+    cast = f"try_cast({text} AS {spark_type})"
+    if spark_type == FLAG:
+        return {_FLAG: f"octet_length({text}) = octet_length('true')"}
+    if spark_type == MONEY:
+        return {_NUMBER: cast}
+    if spark_type == MEASURE:
+        return {_SHORT_DECIMAL: cast, _NUMBER: f"if({is_finite(cast)}, {cast}, NULL)"}
     if spark_type == DAY:
-        return _parse_day(text)
-    fits = {
-        FLAG: matches(text, _FLAG),
-        MONEY: matches(text, _NUMBER),
-        MEASURE: f"{matches(text, _NUMBER)} AND {is_finite(f'try_cast({text} AS double)')}",
-    }[spark_type]
-    return f"CASE WHEN {fits} THEN try_cast({text} AS {spark_type}) END"
-
-
-def _parse_whole(text: str, spark_type: str) -> str:
-    plain = matches(text, rf"{_DIGITS}(?:\.0*)?")
-    scaled = matches(text, rf"{_DECIMAL}{_EXPONENT}|[+-]?\.0+")
-    exact = f"try_cast({text} AS decimal(38,19))"
-    return f"""CASE
-        WHEN {plain} THEN try_cast(substring_index({text}, '.', 1) AS {spark_type})
-        WHEN {scaled} AND {exact} % 1 = 0 THEN try_cast({exact} AS {spark_type}) END"""
-
-
-def _parse_day(text: str) -> str:
-    with_seconds = f"regexp_replace({text}, '(T..:..)(?!:)', '$1:00')"
-    instant = f"try_cast({with_seconds} AS timestamp_ltz)"
-    return f"""CASE
-        WHEN {matches(text, _DAY)} THEN try_cast({text} AS date)
-        WHEN {matches(text, _DAY + _TIME)} THEN {utc_day(instant)} END"""
+        with_seconds = f"regexp_replace({text}, '(T..:..)(?!:)', '$1:00')"
+        return {_DAY: cast, _DAY + _TIME: utc_day(f"try_cast({with_seconds} AS timestamp_ltz)")}
+    if spark_type in (COUNT, IDENTIFIER):
+        exact = f"try_cast({text} AS decimal(38,19))"
+        return {
+            _WHOLE: f"try_cast(substring_index({text}, '.', 1) AS {spark_type})",
+            _MAYBE_WHOLE: f"if({exact} % 1 = 0, try_cast({exact} AS {spark_type}), NULL)",
+        }
+    raise ValueError(f"No field has the type {spark_type}")
 
 
 def utc_day(instant: str) -> str:

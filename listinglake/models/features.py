@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from listinglake.operators.filters import filter_property_type
 from listinglake.operators.joins import join_groups
 from listinglake.operators.latest import current_records
-from listinglake.runtime import stored
+from listinglake.runtime import checkpointed, stored
 
 # The lowest, typical and highest plausible value. Any other counts as missing.
 _RANGES = {
@@ -75,15 +75,18 @@ def with_group_means(homes: DataFrame, overall_mean: float) -> DataFrame:
     ``signal`` must be null outside the training rows. A mean leaves the home itself out and is
     drawn towards the wider group's, so rare and unseen places get a sensible value.
     """
-    cells = homes.groupBy(*_GROUP_KEYS).agg(
-        F.expr("coalesce(sum(signal), 0) AS total"), F.expr("count(signal) AS examples")
+    cells = checkpointed(
+        homes.groupBy(*_GROUP_KEYS).agg(
+            F.expr("coalesce(sum(signal), 0) AS total"), F.expr("count(signal) AS examples")
+        )
     )
-    sums = [
-        f"sum({measure}) OVER (PARTITION BY {', '.join(keys)}) AS {group}_{measure}"
-        for group, keys in _GROUPS.items()
-        for measure in ("total", "examples")
-    ]
-    joined = join_groups(homes, stored(cells.selectExpr(*_GROUP_KEYS, *sums)), _GROUP_KEYS)
+    lookup = cells.select(*_GROUP_KEYS)
+    for group, keys in _GROUPS.items():
+        sums = cells.groupBy(*keys).agg(
+            F.expr(f"sum(total) AS {group}_total"), F.expr(f"sum(examples) AS {group}_examples")
+        )
+        lookup = join_groups(lookup, sums, keys)
+    joined = join_groups(homes, stored(lookup), _GROUP_KEYS)
     for group in _GROUPS:
         prior = f"{_WIDER_GROUP[group]}_mean" if group in _WIDER_GROUP else f"{overall_mean!r}D"
         mean = f"""({group}_total - coalesce(signal, 0) + {_PRIOR_EXAMPLES} * {prior})

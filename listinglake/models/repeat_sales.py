@@ -17,8 +17,9 @@ RIDGE = 0.001
 
 
 def repeat_sales_index(records: DataFrame) -> DataFrame:
-    """Fit the index to consecutive sales of a home in different quarters, at half to twice the price.
+    """Fit the index to consecutive sales of a home that lie in different quarters.
 
+    A pair whose price more than halved or doubled is taken for an error and left out.
     Spark reduces the sales to one row per pair of quarters. That is all a least-squares fit needs,
     and the calendar bounds its size. The quarter with the most pairs has the index 100.
     """

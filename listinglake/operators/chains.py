@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listinglake.runtime import checkpointed, stored
 
 MAX_PAGES_IN_ONE_GROUP = 1_000
+_BLOCK_BITS = 20
 
 
 def number_chains(
@@ -18,7 +19,7 @@ def number_chains(
     ``pages`` has one row per ``pull_id`` and ``request_url``, with a unique ``page_id``, the
     ``next_url`` and ``is_first``. ``sizes`` has an upper bound (``count``) on each pull's pages.
     Pulls within ``group_limit`` are walked as one array each. Larger ones stay spread over the
-    cluster, and take a number of joins that grows with the logarithm of their length.
+    cluster, and at worst take a number of joins that grows with the logarithm of their length.
     """
     large = sizes.where(f"count > {group_limit}").select("pull_id")
     if large.isEmpty():
@@ -52,31 +53,67 @@ def _walk_in_groups(pages: DataFrame) -> DataFrame:
 
 
 def _walk_by_doubling(pages: DataFrame) -> DataFrame:
-    """Pointer doubling: every page knows the page ``stride`` links ahead, and the stride doubles."""
-    pages = checkpointed(pages)
-    targets = pages.selectExpr("pull_id", "request_url AS next_url", "page_id AS ahead")
-    state = checkpointed(
-        pages.join(targets, ["pull_id", "next_url"], "left").selectExpr(
-            "page_id", "ahead", "if(is_first, 1, NULL) AS page_no"
+    """Pointer doubling: each stretch knows one ``ahead`` of it, twice as far after every pass."""
+    placed = checkpointed(_with_stretches(pages))
+    stretches = placed.groupBy("pull_id", "stretch").agg(
+        F.expr("max_by(next_url, page_id) AS next_url"),
+        F.expr("count(*) AS distance"),
+        F.expr("bool_or(is_first) AS is_new"),
+    )
+    heads = placed.where("offset = 0").selectExpr(
+        "pull_id", "request_url AS next_url", "stretch AS ahead"
+    )
+    state = stored(
+        stretches.join(heads, ["pull_id", "next_url"], "left").selectExpr(
+            "stretch", "ahead", "distance", "if(is_new, 1L, NULL) AS starts_at", "is_new"
         )
     )
-    stride = 1
-    while not state.where(f"page_no = {stride}").isEmpty():
-        state = stored(_double(state, stride))
-        stride *= 2
-    return pages.join(state.where("page_no IS NOT NULL").drop("ahead"), "page_id")
+    can_go_on = "bool_or(is_new) AND bool_or(starts_at = 1 AND ahead IS NOT NULL)"
+    while state.selectExpr(can_go_on).first()[0]:
+        state = stored(_double(state))
+    return placed.join(state.where("starts_at IS NOT NULL"), "stretch").selectExpr(
+        *pages.columns, "int(starts_at + offset) AS page_no"
+    )
+
+
+def _with_stretches(pages: DataFrame) -> DataFrame:
+    """Add each page's ``stretch`` and its ``offset`` in it.
+
+    A stretch is a run of pages that were fetched one after another, as most are, and that links
+    enter only at its head. It stays within one block of ids, which bounds the window.
+    """
+    junctions = (
+        pages.groupBy("pull_id", F.expr("next_url AS request_url"))
+        .agg(F.expr("count(*) AS links_in"))
+        .where("links_in > 1")
+    )
+    block = f"PARTITION BY pull_id, shiftright(page_id, {_BLOCK_BITS})"
+    follows = f"""links_in IS NULL AND NOT is_first
+        AND request_url <=> lag(next_url) OVER ({block} ORDER BY page_id)"""
+    return (
+        pages.join(junctions, ["pull_id", "request_url"], "left")
+        .selectExpr("*", f"if({follows}, NULL, page_id) AS head")
+        .selectExpr(*pages.columns, f"max(head) OVER ({block} ORDER BY page_id) AS stretch")
+        .selectExpr("*", "row_number() OVER (PARTITION BY stretch ORDER BY page_id) - 1 AS offset")
+    )
 
 
-def _double(state: DataFrame, stride: int) -> DataFrame:
+def _double(state: DataFrame) -> DataFrame:
     reached = (
-        state.where("page_no IS NOT NULL AND ahead IS NOT NULL")
-        .groupBy(F.expr("ahead AS page_id"))
-        .agg(F.expr(f"min(page_no) + {stride} AS reached_as"))
+        state.where("starts_at IS NOT NULL AND ahead IS NOT NULL")
+        .groupBy(F.expr("ahead AS stretch"))
+        .agg(F.expr("min(starts_at + distance) AS reached_at"))
     )
-    # A page with nothing ahead looks itself up, which keeps such pages from sharing a partition.
+    # A stretch with nothing ahead looks itself up, which keeps those from sharing a partition.
     return (
-        state.selectExpr("page_id", "page_no", "coalesce(ahead, page_id) AS via")
-        .join(state.selectExpr("page_id AS via", "ahead"), "via")
-        .join(reached, "page_id", "left")
-        .selectExpr("page_id", "ahead", "coalesce(page_no, reached_as) AS page_no")
+        state.selectExpr("stretch", "starts_at", "distance", "coalesce(ahead, stretch) AS via")
+        .join(state.selectExpr("stretch AS via", "ahead", "distance AS further"), "via")
+        .join(reached, "stretch", "left")
+        .selectExpr(
+            "stretch",
+            "ahead",
+            "distance + further AS distance",
+            "coalesce(starts_at, reached_at) AS starts_at",
+            "starts_at IS NULL AND reached_at IS NOT NULL AS is_new",
+        )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.operators.joins import join_groups
-from listinglake.runtime import cached, checkpointed
+from listinglake.runtime import cached, checkpointed, stored
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,11 @@ def count_earlier_rows(
     Rows are counted within their chunk, and the totals of the earlier chunks are added.
     """
     keys = list(dict.fromkeys(key for counter in counters.values() for key in counter.keys))
+    earlier_chunks = "ORDER BY chunk RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_rows = f"ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     totals, offsets, numbers = [], [], []
     for name, counter in counters.items():
         group, counted = ", ".join(counter.keys), f"if({counter.condition}, 1, NULL)"
-        earlier_chunks = "ORDER BY chunk RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        earlier_rows = f"ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         totals.append(F.expr(f"count({counted}) AS {name}"))
         offsets.append(f"sum({name}) OVER (PARTITION BY {group} {earlier_chunks}) AS _{name}")
         numbers.append(
@@ -55,5 +55,6 @@ def count_earlier_rows(
             f" + coalesce(_{name}, 0) AS {name}"
         )
     starts = chunks.groupBy("chunk", *keys).agg(*totals).selectExpr("chunk", *keys, *offsets)
-    joined = join_groups(chunks, starts, ["chunk", *keys]).repartition("chunk")
-    return joined.selectExpr(*chunks.columns, *numbers)
+    joined = join_groups(chunks, stored(starts), ["chunk", *keys])
+    tasks = max(chunks.rdd.getNumPartitions(), 1)
+    return joined.repartitionById(tasks, "chunk").selectExpr(*chunks.columns, *numbers)

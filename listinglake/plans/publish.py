@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from listinglake.runtime import cached, stored
 from listinglake.sources.feed_log import PULL_ORDER, FeedLog
 from listinglake.sources.storage import publish_table
 
+logger = logging.getLogger(__name__)
+
 
 def publish_complete_pulls(feed: FeedLog, folder: str) -> DataFrame:
     """Write each month from the last complete pull of each of its slices, and report per slice.
@@ -58,4 +62,7 @@ def publish_complete_pulls(feed: FeedLog, folder: str) -> DataFrame:
             .sum("records_published")
         )
         write_months(exported, {(name, label): n for name, label, n in months.collect()}, folder)
-    return publish_table(report.drop("dataset", "month_label"), f"{folder}/_reports/slices")
+    path = f"{folder}/_reports/slices"
+    if not report.where("outcome != 'current'").isEmpty():
+        logger.warning("Some slices need another pull: see %s", path)
+    return publish_table(report.drop("dataset", "month_label"), path)

@@ -1,6 +1,7 @@
 WITH RECURSIVE traits AS (
     SELECT record_id, nullif(ListingKey, '') AS key, ${address} AS address,
-           CASE WHEN isfinite(Latitude) AND isfinite(Longitude) AND (Latitude != 0 OR Longitude != 0)
+           CASE WHEN isfinite(Latitude) AND isfinite(Longitude)
+                     AND (Latitude != 0 OR Longitude != 0)
                 THEN [Latitude, Longitude] END AS point
     FROM property_records
 ),

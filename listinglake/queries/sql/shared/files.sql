@@ -3,8 +3,8 @@ files AS (
     SELECT file_id, file_name, modified_at,
            CASE WHEN file_name GLOB 'Sold*.csv' THEN 'sold'
                 WHEN file_name GLOB 'Listing*.csv' THEN 'listings' END AS dataset,
-           nullif(regexp_extract(file_name, '^(?:Sold|Listing)(\d{4}(?:0[1-9]|1[0-2]))\.csv$', 1), '')
-               AS file_month,
+           nullif(regexp_extract(
+               file_name, '^(?:Sold|Listing)(\d{4}(?:0[1-9]|1[0-2]))\.csv$', 1), '') AS file_month,
            if(line != '', ${split_line}, []) AS header
     FROM (SELECT *, regexp_replace(header_line, '^\x{FEFF}', '') AS line FROM snapshot_files)
     WHERE folder = 'raw'

@@ -1,7 +1,8 @@
 -- The property tables with their fields spelled as in the feed, and the usual subsets.
 records AS (SELECT * FROM property_records AS r(record_id, ${sold_fields})),
 updates AS (
-    SELECT DISTINCT * FROM property_updates AS u(update_id, modified_at, received_at, ${sold_fields})
+    SELECT DISTINCT *
+    FROM property_updates AS u(update_id, modified_at, received_at, ${sold_fields})
 ),
 current_records AS (
     SELECT * FROM records WHERE ListingKey != ''

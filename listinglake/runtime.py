@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from listinglake.sources.storage import Folder, Scratch, exact_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 20_000
+
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,11 +57,25 @@ def stored(frame: DataFrame) -> DataFrame:
     Use it for the lookup side of a join. Spark then knows the true size, so it broadcasts the
     table only while it is small, and beyond that it can split the join's skewed partitions, which
     it cannot do while the lookup side is still an aggregation.
+
+    The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = frame.sparkSession
-    path = new_work_folder(spark, "lookup")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    scratch = Scratch(Folder(spark, shared_folder(spark)), "lookup")
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(scratch.discard)
+    frame.write.parquet(scratch.path)
+    if not scope:
+        scratch.discard_on_exit()
+    return spark.read.schema(frame.schema).parquet(exact_path(scratch.path))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block has ``stored``, so that a long-running job does not pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
 
 
 @contextmanager
@@ -86,8 +106,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a join side of a known, small number of ``rows``; leave a larger one to Spark."""
+    return frame.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else frame
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves executors idle."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.csv_text import LINE_END
 from listinglake.operators.columns import union_by_name
-from listinglake.runtime import small_frame
+from listinglake.runtime import broadcast_if_few, small_frame
 from listinglake.sources.file_set import FileSet, name_regex
 from listinglake.sources.spanning_records import HAS_OPEN_QUOTE, join_spanning_records
 from listinglake.sources.storage import Entry, Folder, exact_path
@@ -146,9 +146,10 @@ def _mark_headers(lines: DataFrame, files: Sequence[_CsvFile]) -> DataFrame:
         [(file.url_name, file.file_id, file.header_line) for file in files],
         "url_name string, file_id bigint, header_line string",
     )
+    is_in_file = F.expr("substring_index(part, '/', 1) = url_name")
     return (
         lines.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
-        .join(headers, F.expr("substring_index(part, '/', 1) = url_name"))
+        .join(broadcast_if_few(headers, len(files)), is_in_file)
         .selectExpr("*", "line_text = header_line AS is_header")
     )
 

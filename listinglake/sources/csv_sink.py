@@ -8,18 +8,18 @@ records are rendered by SQL expressions and written as text.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from listinglake.fields import FIELD_TYPES, FLAG, MEASURE, MONEY
+from listinglake.fields import FIELD_TYPES, FLAG, MEASURE, MONEY, TEXT
 from listinglake.functions.csv_text import LINE_END, join_values
 from listinglake.functions.sql import column, literal
 from listinglake.functions.values import flag_text, number_text
 from listinglake.headers import format_header
-from listinglake.runtime import small_frame
+from listinglake.runtime import broadcast_if_few, small_frame
 from listinglake.sources.file_set import FileSet
 from listinglake.sources.storage import Folder
 
@@ -38,16 +38,24 @@ class CsvOutput:
     rows: int
 
 
-def csv_record(frame: DataFrame, names: Sequence[str]) -> str:
-    """The SQL that renders the columns ``names`` as one record; those the frame lacks are empty."""
+def csv_record(
+    frame: DataFrame, names: Sequence[str], text_types: Mapping[str, str] = FIELD_TYPES
+) -> str:
+    """The SQL that renders the columns ``names`` as one record; those the frame lacks are empty.
+
+    Flags and large numbers get the exports' spelling, also in the text columns that stand for them
+    according to ``text_types``.
+    """
     held_as = dict(frame.dtypes)
 
     def value(name: str) -> str:
         if name not in held_as:
             return "''"
-        if FLAG in (held_as[name], FIELD_TYPES.get(name)):
+        as_text = held_as[name] == TEXT
+        meant_as = text_types.get(name) if as_text else held_as[name]
+        if meant_as == FLAG:
             return flag_text(f"string({column(name)})")
-        if held_as[name] != MONEY and FIELD_TYPES.get(name) in (MONEY, MEASURE):
+        if meant_as == MEASURE or (meant_as == MONEY and as_text):
             return number_text(f"string({column(name)})")
         return column(name)
 
@@ -75,7 +83,7 @@ def write_csv(
 
 def write_combined(frame: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV at ``path`` by all columns of ``frame``: no index, and nulls empty."""
-    records = frame.selectExpr(f"{csv_record(frame, frame.columns)} AS record")
+    records = frame.selectExpr(f"{csv_record(frame, frame.columns, text_types={})} AS record")
     write_csv(records, frame.columns, path, single_file)
 
 
@@ -105,7 +113,7 @@ def write_csv_set(
         "false AS is_row",
         "header_line AS record",
     )
-    rows = records.join(files, "file_name").selectExpr(
+    rows = records.join(broadcast_if_few(files, len(plan)), "file_name").selectExpr(
         "output", f"int(first_task + {choose_part}) AS task", "true AS is_row", "record", "position"
     )
     arranged = (
@@ -156,7 +164,7 @@ def restore_folder(archive: FileSet, path: str, rows_per_part: int = ROWS_PER_PA
         "file_id bigint, file_name string, low double, high double",
     )
     write_csv_set(
-        lines.join(ranges, "file_id").selectExpr(
+        lines.join(broadcast_if_few(ranges, len(files)), "file_id").selectExpr(
             "file_name", "line_text AS record", "line_id AS position", "low", "high"
         ),
         [CsvOutput(f.file_name, f.header_line, f.size or 0) for f in files if f.header_line],

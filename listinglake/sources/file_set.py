@@ -18,7 +18,7 @@ from listinglake.headers import first_seen, parse_header, unique_names
 from listinglake.months import MONTH_LABEL_PATTERN
 from listinglake.operators.columns import with_computed_once, with_parsed
 from listinglake.operators.filters import exclude_derived_files
-from listinglake.runtime import small_frame, spread
+from listinglake.runtime import broadcast_if_few, small_frame, spread
 
 # Files get longer as the data grows, not more numerous, so their listing is small.
 MAX_FILES = 100_000
@@ -115,7 +115,7 @@ class FileSet:
 
     def raw_lines(self) -> DataFrame:
         """The files' records as ``file_id``, ``line_id`` and ``line_text``."""
-        return self.read_lines({row.file_id for row in self.files.select("file_id").collect()})
+        return self.read_lines(self._file_ids())
 
     def lines(self) -> DataFrame:
         """Every line beside its file, with its packed ``cells`` and its ``kind``.
@@ -124,7 +124,8 @@ class FileSet:
         Lines of a file without a header are left out.
         """
         files = self.files.selectExpr("*", "size(header) AS width").where("width > 0")
-        lines = self.raw_lines().join(files, "file_id")
+        ids = self._file_ids()
+        lines = self.read_lines(ids).join(broadcast_if_few(files, len(ids)), "file_id")
         packed = lines.selectExpr("*", f"{csv_text.pack('line_text')} AS packed_line")
         return with_computed_once(packed, "cells", "split(packed_line, ',')").selectExpr(
             "* EXCEPT (packed_line)",
@@ -148,6 +149,9 @@ class FileSet:
         """As ``lines_with``, without blank and broken lines."""
         return self.lines_with(fields, markers).where("kind = 'row'")
 
+    def _file_ids(self) -> set[int]:
+        return {row.file_id for row in self.files.selectExpr("file_id").collect()}
+
 
 def cell_of_field(number: int) -> str:
     """The packed cell behind the field with this zero-based number in ``FileSet.lines_with``."""

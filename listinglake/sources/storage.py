@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, and all-or-nothing publishing into them.
 
 Outputs are written to a staging folder and renamed into place once whole. Whatever held the name
-before moves to ``_superseded`` beside it. Nothing is deleted but a run's own staging folder, so
+before moves to ``_superseded`` beside it. Nothing is deleted but a run's own scratch folders, so
 a mistyped output path loses no data.
 """
 
@@ -99,19 +99,34 @@ class Folder:
         try:
             yield staging
         finally:
-            self._files.delete(self._new_path(staging.path), True)
+            staging.discard()
 
     def _locate(self, name: str):
         return self._new_path(self.child(name))
 
 
-class Staging(Folder):
-    """One run's private folder inside ``target``, from which outputs are renamed into place."""
+class Scratch(Folder):
+    """A new, uniquely named folder inside ``parent``; the only kind that is ever deleted."""
+
+    def __init__(self, parent: Folder, label: str) -> None:
+        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+        super().__init__(parent.spark, parent.child(f"{label}-{self.run_id}"))
+
+    def discard(self) -> None:
+        """Delete the folder."""
+        self._files.delete(self._locate(""), True)
+
+    def discard_on_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        self._files.deleteOnExit(self._locate(""))
+
+
+class Staging(Scratch):
+    """One run's hidden folder inside ``target``, from which outputs are renamed into place."""
 
     def __init__(self, target: Folder) -> None:
-        self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        super().__init__(target, "_staging")
         self._target = target
-        super().__init__(target.spark, target.child(f"_staging-{self._run}"))
 
     def publish(self, staged_name: str, name: str) -> None:
         """Make the staged file or folder the target's ``name``, replacing it as a whole."""
@@ -119,7 +134,7 @@ class Staging(Folder):
         if not self._files.exists(final):
             self._rename(staged, final)
             return
-        previous = self._target._locate(f"{SUPERSEDED}/{self._run}/{name}")
+        previous = self._target._locate(f"{SUPERSEDED}/{self.run_id}/{name}")
         self._files.mkdirs(previous.getParent())
         self._rename(final, previous)
         try:

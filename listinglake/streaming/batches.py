@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listinglake.runtime import scratch_scope
 from listinglake.sources.versioned_table import VersionedTable
 
 
@@ -30,7 +31,8 @@ def start_stream(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if version >= table.next_version():
-            apply_batch(batch, version)
+            with scratch_scope():
+                apply_batch(batch, version)
         else:
             # Spark saves the state of its aggregations only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

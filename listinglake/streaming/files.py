@@ -18,7 +18,7 @@ from listinglake.plans.stacking import (
     stack_for_history,
     tally_files,
 )
-from listinglake.runtime import cached, checkpointed, run_together
+from listinglake.runtime import cached, run_together, stored
 from listinglake.sources.csv_folder import folder_files
 from listinglake.sources.csv_sink import write_csv
 from listinglake.sources.file_set import FileSet, archived_files
@@ -63,7 +63,7 @@ class HistoryStream:
     def _append(self, inputs: FileSet, version: int) -> None:
         layout = layout_by_dataset({dataset.name: dataset.fields for dataset in DATASETS})
         with cached(stack_for_history(inputs, layout, ["dataset"])) as lines:
-            counts = checkpointed(
+            counts = stored(
                 tally_files(lines, ["dataset"])
                 .unionByName(self._counts.read())
                 .groupBy("file_name", "dataset")

@@ -25,7 +25,7 @@ from listinglake.operators.latest import (
     latest_per_key,
     newest_updates,
 )
-from listinglake.runtime import checkpointed
+from listinglake.runtime import stored
 from listinglake.sources.versioned_table import VersionedTable
 from listinglake.streaming.batches import start_stream
 
@@ -135,7 +135,7 @@ class MonthlySoldTotals:
             "month_label AS old_month",
             "ClosePrice AS old_price",
         )
-        changes = checkpointed(
+        changes = stored(
             newest_updates(batch)
             .join(known, "ListingKey", "left")
             .where("stored_as IS NULL OR struct(modified_at, update_id) > stored_as")

@@ -110,7 +110,8 @@ def _text_record(random: Random) -> dict:
     }
     return {
         **record,
-        **{name: random.choice(DAYS[:3] * 4 + DAYS) for name in ("CloseDate", "ListingContractDate")},
+        "CloseDate": random.choice(DAYS[:3] * 4 + DAYS),
+        "ListingContractDate": random.choice(DAYS[:3] * 4 + DAYS),
         **{name: random.choice(NUMBERS[:7] * 3 + NUMBERS) for name in ("ListPrice", "ClosePrice")},
         "ListingKey": random.choice(KEYS),
         "MlsStatus": random.choice(STATUSES),
@@ -130,7 +131,8 @@ def _feed(random: Random) -> dict[str, list[dict]]:
         records = [
             {**_text_record(random), **random.choice(extras)} for _ in range(random.randrange(7))
         ]
-        return page(*random.choice([[], [], [], [{}], [None, 7, "text", [{}]]]), *records, link=link)
+        odd_items = random.choice([[], [], [], [{}], [None, 7, "text", [{}]]])
+        return page(*odd_items, *records, link=link)
 
     odd_bodies = [
         "{}", " {}\n", "", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{'value': []}", None,

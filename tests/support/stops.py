@@ -11,7 +11,9 @@ class Stop(Exception):
     """Stands for the end of the process."""
 
 
-def stopping(owner: object, name: str, after: int = 0, late: bool = False) -> AbstractContextManager:
+def stopping(
+    owner: object, name: str, after: int = 0, late: bool = False
+) -> AbstractContextManager:
     """Let ``owner.name`` work ``after`` times, then raise before the next call, or ``late``."""
     original, calls = getattr(owner, name), itertools.count()
 

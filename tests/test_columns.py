@@ -24,7 +24,7 @@ def test_projections_pad_drop_and_keep_zero_and_false(spark):
 
 
 def test_only_exact_markers_become_null(spark):
-    texts = spark.createDataFrame([("None",), ("N/A",), ("",), ("none",), (" N/A",)], "`a.b` string")
+    texts = spark.createDataFrame(["None", "N/A", "", "none", " N/A"], "string").toDF("a.b")
     found = [row[0] for row in columns.normalize_nulls(texts).collect()]
     assert found == [None, None, None, "none", " N/A"]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from listinglake.models.close_price import estimate_close_prices
 from listinglake.models.quick_sale import predict_quick_sales
-from listinglake.operators.filters import residential_sales
+from listinglake.operators.filters import filter_property_type, residential_sales
 from listinglake.operators.latest import current_records
 from listinglake.plans.market import estimate_price_quantiles
 from listinglake.plans.records import estimate_distinct_counts
@@ -63,7 +63,8 @@ def test_estimated_quantiles_are_prices_near_their_rank(spark, odd_dir):
     )
     rows = tables.records(spark, odd_dir).unionByName(many, allowMissingColumns=True)
     groups = defaultdict(list)
-    for sale in residential_sales(rows).select("CountyOrParish", "CloseDate", "ClosePrice").collect():
+    sales = residential_sales(rows).select("CountyOrParish", "CloseDate", "ClosePrice")
+    for sale in sales.collect():
         groups[sale.CountyOrParish, sale.CloseDate.year].append(sale.ClosePrice)
     found = estimate_price_quantiles(rows, settings.PRICE_PERCENTILES).collect()
     assert {row[:2]: row.sale_count for row in found} == {k: len(v) for k, v in groups.items()}
@@ -76,9 +77,9 @@ def test_estimated_quantiles_are_prices_near_their_rank(spark, odd_dir):
 
 def test_the_sample_is_complete_even_and_repeatable(spark, sample_dir):
     rows = tables.input_files(spark, sample_dir).rows(["PropertyType", "ListingKey"])
-    residential = rows.where("PropertyType = 'Residential'")
+    residential = filter_property_type(rows).select("file_name", "line_id", "ListingKey")
     candidates = defaultdict(list)
-    for name, line_id, key in sorted(residential.select("file_name", "line_id", "ListingKey").collect()):
+    for name, line_id, key in sorted(residential.collect()):
         candidates[name].append((line_id, key))
     sample = sorted(files.review_sample(spark, sample_dir).collect())
     assert sample == sorted(files.review_sample(spark, sample_dir).collect())
@@ -129,14 +130,15 @@ def test_price_estimates_beat_the_median_and_ignore_later_prices(spark, sample_d
     rows = tables.records(spark, sample_dir)
     sales = residential_sales(current_records(rows)).select("record_id", "CloseDate", "ClosePrice")
     earlier = [float(sale.ClosePrice) for sale in sales.collect() if sale.CloseDate < cutoff]
-    later = {sale.record_id: sale.ClosePrice for sale in sales.collect() if sale.CloseDate >= cutoff}
+    later = {record_id: price for record_id, day, price in sales.collect() if day >= cutoff}
     found = sorted(market.estimate_close_price(spark, sample_dir).collect())
     assert [row[:2] for row in found] == sorted(later.items())
     prices, estimates = np.array([row[1:] for row in found], dtype=float).T
-    error, baseline = (np.median(abs(guess / prices - 1)) for guess in (estimates, np.median(earlier)))
-    assert error < 0.4 * baseline
+    baseline = np.median(abs(np.median(earlier) / prices - 1))
+    assert np.median(abs(estimates / prices - 1)) < 0.4 * baseline
     factor = F.when(F.col("CloseDate") >= cutoff, 3).otherwise(1)
-    repriced = rows.withColumns({name: F.col(name) * factor for name in ("ClosePrice", "ListPrice")})
+    money = ("ClosePrice", "ListPrice", "OriginalListPrice")
+    repriced = rows.withColumns({name: F.col(name) * factor for name in money})
     again = sorted(estimate_close_prices(repriced, cutoff).collect())
     assert [row.estimated_price for row in again] == list(estimates)
 
@@ -161,5 +163,6 @@ def test_odd_records_and_little_training_still_give_usable_estimates(spark, odd_
     rows = tables.records(spark, odd_dir)
     prices = [row.estimated_price for row in estimate_close_prices(rows, cutoff).collect()]
     assert prices and all(0 < price < math.inf for price in prices)
-    chances = [row.quick_probability for row in predict_quick_sales(rows, cutoff, date.max).collect()]
+    scored = predict_quick_sales(rows, cutoff, date.max)
+    chances = [row.quick_probability for row in scored.collect()]
     assert chances and all(0 <= chance <= 1 for chance in chances)

@@ -60,7 +60,8 @@ def test_an_empty_rerun_leaves_only_the_listing_header(spark, tmp_path):
 
 
 def test_a_stopped_pull_is_reported_or_fails_the_job(spark, tmp_path):
-    feed = feed_log(spark, [pull(1)], (1, "p1", 200, page(sale("A"), link="p2")), (1, "p2", 500, ""))
+    first_page = page(sale("A"), link="p2")
+    feed = feed_log(spark, [pull(1)], (1, "p1", 200, first_page), (1, "p2", 500, ""))
     write_file(tmp_path / "Sold202602.csv", "ListingKey", "old")
     with pytest.raises(IncompletePulls, match="500"):
         extract_month(feed, SOLD, FEBRUARY, str(tmp_path), require_complete=True)

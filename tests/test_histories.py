@@ -127,7 +127,9 @@ def test_increments_take_new_columns_and_add_no_file_twice(spark, folder, tmp_pa
         run()
     assert len(rows()) == 4
     assert (run(), run()) == (["Sold202512.csv"], [])
-    assert sorted(rows(), key=str) == [("S0", "Ayr"), ("S1", None), *[("S5", None)] * 2, (None, None)]
+    assert sorted(rows(), key=str) == [
+        ("S0", "Ayr"), ("S1", None), ("S5", None), ("S5", None), (None, None),
+    ]
 
 
 def test_the_ordered_file_follows_the_output_index(spark, configure, sample_dir, tmp_path):
@@ -159,7 +161,8 @@ def test_each_line_is_loaded_or_quarantined_once_even_after_a_rerun(spark, folde
     listings = spark.read.parquet(str(tmp_path / "listings")).select("ListingKey", "ListPrice")
     assert sorted(listings.collect()) == [("L1", Decimal(800000)), ("L2", Decimal(90000))]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert sorted(quarantine.select("file_name", "verdict", "unfit_fields", "line_text").collect()) == [
+    refused = quarantine.select("file_name", "verdict", "unfit_fields", "line_text")
+    assert sorted(refused.collect()) == [
         ("Sold202601.csv", "unfit", "ListPrice", "S3,,call agent,90002"),
         ("Sold202602.csv", "broken", None, "Residential,S6,one,cell,too many"),
         ("Sold202602.csv", "unfit", "ViewYN", "Residential,S5,90004-1234,Y"),

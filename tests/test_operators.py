@@ -132,7 +132,8 @@ def test_nearest_sales_equal_those_among_all_pairs(spark, sales_per_cube):
     sales = [(*home[:4], home[4] - random.choice([0, 1, 50]), home[0] * 10) for home in homes[::2]]
     expected = []
     for home in homes:
-        usable = [s for s in sales if s[0] != home[0] and s[1] == home[1] and 0 < home[4] - s[4] <= 180]
+        alike = [sale for sale in sales if sale[0] != home[0] and sale[1] == home[1]]
+        usable = [sale for sale in alike if 1 <= home[4] - sale[4] <= 180]
         nearest = sorted((metres_between(home, sale), sale[0]) for sale in usable)[:5]
         expected += [
             (home[0], rank, sale_id, metres, sale_id * 10)

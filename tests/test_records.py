@@ -44,7 +44,8 @@ def test_batches_may_be_merged_in_any_order_and_again(spark, tmp_path, order):
     listings.start(frame(spark, "property_records", records))
     for number in order:
         listings.merge(frame(spark, "property_updates", batches[number]))
-    assert sorted(listings.read().select("ListingKey", "City", "update_id", "origin").collect()) == [
+    merged = listings.read().select("ListingKey", "City", "update_id", "origin")
+    assert sorted(merged.collect()) == [
         ("a", "start", None, "kept"), ("b", None, 1, "updated"), ("c", "tie won", 5, "inserted"),
     ]
     set_aside = spark.read.parquet(str(tmp_path / "quarantine")).select("City")

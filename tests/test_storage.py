@@ -7,7 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from listinglake.runtime import new_work_folder, shared_folder, small_frame
+from listinglake.runtime import (
+    new_work_folder,
+    run_together,
+    scratch_scope,
+    shared_folder,
+    small_frame,
+    stored,
+)
 from listinglake.sources.csv_sink import write_combined
 from listinglake.sources.storage import Folder
 from listinglake.sources.versioned_table import VersionedTable
@@ -59,11 +66,22 @@ def test_upserts_overlay_and_compact(spark, tmp_path):
 def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"], SCHEMA)
     table.replace(small_frame(spark, [("a", 1)], SCHEMA))
+    failing = spark.range(1).selectExpr("'a' AS key", "int(raise_error('stopped')) AS value")
     with pytest.raises(PySparkException, match="stopped"):
-        table.upsert(spark.range(1).selectExpr("'a' AS key", "int(raise_error('stopped')) AS value"))
+        table.upsert(failing)
     assert table.read().collect() == [("a", 1)]
 
 
+def test_a_scope_removes_only_the_tables_stored_inside_it(spark):
+    outside = stored(spark.range(3))
+    with scratch_scope():
+        [inside] = run_together(spark, lambda: stored(spark.range(3)))
+        file = Folder(spark, inside.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    assert outside.count() == 3
+
+
 def session_like(master, settings):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
