@@ -48,21 +48,25 @@ def missing_field_counts(feed: FeedLog) -> DataFrame:
     entries = """if(size(array_distinct(map_keys(record))) = size(record), map_entries(record),
         filter(map_entries(record), (entry, place) ->
             NOT array_contains(slice(map_keys(record), place + 2, size(record)), entry.key)))"""
+    tests = {
+        "records_opened": "coalesce(place, 0) = 0",
+        "null_count": "entry.value IS NULL",
+        "empty_count": "entry.value = ''",
+        "filled_count": "entry.value != ''",
+    }
+    # Counting by pull first keeps the bodies out of the join.
     counts = (
         feed.replies.where("http_status = 200")
-        .join(feed.pulls.select("pull_id", "dataset"), "pull_id")
         .selectExpr(
-            "dataset", f"explode({parse_page('response_body', ANY_FIELDS)}.records) AS record"
-        )
-        .selectExpr("dataset", f"{entries} AS entries")
-        .selectExpr("dataset", "posexplode_outer(entries) AS (place, entry)")
-        .groupBy("dataset", F.expr("entry.key AS field_name"))
-        .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS records_opened"),
-            F.expr("count_if(entry.value IS NULL) AS null_count"),
-            F.expr("count_if(entry.value = '') AS empty_count"),
-            F.expr("count_if(entry.value != '') AS filled_count"),
+            "pull_id", f"explode({parse_page('response_body', ANY_FIELDS)}.records) AS record"
         )
+        .selectExpr("pull_id", f"{entries} AS entries")
+        .selectExpr("pull_id", "posexplode_outer(entries) AS (place, entry)")
+        .groupBy("pull_id", F.expr("entry.key AS field_name"))
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+        .join(feed.pulls.select("pull_id", "dataset"), "pull_id")
+        .groupBy("dataset", "field_name")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in tests))
     )
     return counts.selectExpr(
         "dataset",

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # HotSpot never compiles a longer method, and code for 79 fields can be longer.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A monthly cycle generates more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove its checkpoints once no frame refers to them.

@@ -60,8 +60,7 @@ class _Needs(NamedTuple):
 def folder_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> FileSet:
     """The CSVs directly in a folder whose name matches ``pattern``; only headers are read yet."""
     folder = Folder(spark, path)
-    entries = [entry for entry in folder.entries() if re.fullmatch(name_regex(pattern), entry.name)]
-    entries.sort(key=lambda entry: entry.name)
+    entries = sorted(folder.entries(regex=name_regex(pattern)), key=lambda entry: entry.name)
     found = [_inspect(folder, entry, file_id) for file_id, entry in enumerate(entries)]
 
     def read_lines(ids: set[int]) -> DataFrame:

@@ -22,38 +22,46 @@ from listinglake.runtime import checkpointed, stored
 # Of the pulls of one slice, the one that is highest in this order is the latest.
 PULL_ORDER = ("started_at", "pull_id")
 _EXAMPLES_IN_ERROR = 5
+# Up to this many fields are parsed before pages are picked, so that no body is shuffled. For more,
+# it is cheaper not to parse the unwanted pages.
+_FEW_FIELDS = 20
 
 
 class IncompletePulls(RuntimeError):
     """Some pulls stopped before their last page."""
 
 
-def parse_replies(replies: DataFrame, record: str) -> DataFrame:
-    """Add ``good``, ``next_url``, the ``records`` (of type ``record``) and ``record_count``."""
-    page = f"if(http_status = 200, {parse_page('response_body', record)}, NULL)"
-    return with_computed_once(replies, "page", page).selectExpr(
+def check_replies(replies: DataFrame) -> DataFrame:
+    """Add ``good``, ``next_url`` and ``record_count``, skipping over the records' content."""
+    page = parse_page("response_body", record_type(["ListingKey"]))
+    return with_computed_once(replies, "page", f"if(http_status = 200, {page}, NULL)").selectExpr(
         "* EXCEPT (page)",
         "page IS NOT NULL AS good",
         "page.next_url",
-        "page.records",
         "coalesce(array_size(page.records), 0) AS record_count",
     )
 
 
-def check_replies(replies: DataFrame) -> DataFrame:
-    """As ``parse_replies``, but skipping over the records' content."""
-    return parse_replies(replies, record_type(["ListingKey"])).drop("records")
-
-
 def unnest_pages(replies: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per record of a good reply: its ``record_no`` from 1, and ``fields`` as text.
 
     Absent, null and empty values are all null. The replies' other columns are carried along.
     """
-    records = f"{parse_page('response_body', record_type(fields))}.records"
+    return _one_row_per_record(_with_records(replies, fields), fields)
+
+
+def _with_records(replies: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return replies.where("http_status = 200").selectExpr(
+        "* EXCEPT (http_status, response_body)",
+        f"{parse_page('response_body', record_type(fields))}.records AS records",
+    )
+
+
+def _one_row_per_record(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    # The outer form, because for the plain one Catalyst adds a filter that parses each page again.
     rows = (
-        replies.where("http_status = 200")
-        .selectExpr("* EXCEPT (response_body)", f"posexplode({records}) AS (place, record)")
+        pages.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+        .where("place IS NOT NULL")
         .selectExpr("* EXCEPT (place, record)", "place + 1 AS record_no", "record.*")
     )
     return fill_missing_fields(rows, fields)
@@ -156,4 +164,6 @@ class Chains:
         if pulls is not None:
             pages = stored(pages.join(pulls, "pull_id"))
         bodies = self.log.replies.select("page_id", "http_status", "response_body")
-        return unnest_pages(bodies.join(pages, "page_id"), fields).drop("http_status")
+        if len(fields) > _FEW_FIELDS:
+            return unnest_pages(bodies.join(pages, "page_id"), fields)
+        return _one_row_per_record(_with_records(bodies, fields).join(pages, "page_id"), fields)

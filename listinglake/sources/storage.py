@@ -7,6 +7,7 @@ a mistyped output path loses no data.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -57,15 +58,15 @@ class Folder:
         """Whether the folder, or something in it, exists."""
         return self._files.exists(self._locate(name))
 
-    def entries(self, subfolder: str = "") -> Iterator[Entry]:
-        """The entries in no set order, without hidden ones (``_x``, ``.x``) and not recursing."""
+    def entries(self, subfolder: str = "", regex: str = "(?s:.*)") -> Iterator[Entry]:
+        """The entries with a matching name, in no set order; hidden ones (_x, .x) are left out."""
         if not self.exists(subfolder):
             return
         statuses = self._files.listStatus(self._locate(subfolder))
         for index in range(len(statuses)):
             status = statuses[index]
             name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
+            if re.fullmatch(regex, name) and not name.startswith(("_", ".")):
                 modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
                 yield Entry(
                     name, status.isDirectory(), status.getLen(), modified.replace(tzinfo=None)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from listinglake.operators.joins import join_groups
 from listinglake.operators.latest import latest_per_key
-from listinglake.runtime import small_frame
+from listinglake.runtime import small_frame, stored
 from listinglake.sources.storage import Folder, exact_path, publish_table
 
 _VERSION_NAME = re.compile(r"([0-9]+)-(full|changes)")
@@ -74,7 +74,7 @@ class VersionedTable:
         elif depth < self._compact_every:
             self._write(rows, version, "changes")
         else:
-            self._write(self._overlay(self.read(), rows), version, "full")
+            self._write(self._overlay(self.read(), stored(rows)), version, "full")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = join_groups(older, newer.select(*self._keys), self._keys, "left_anti")

@@ -68,28 +68,45 @@ class DailyStatusCounts:
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; an update that is delivered again counts once."""
-        counts = (
+        # An aggregation merges copies before the shuffle, which dropDuplicates does not. In a
+        # stream, current_timestamp() is the time of the batch, so it tells which updates are new.
+        seen = (
             filter_property_type(updates)
             .selectExpr(
                 "update_id",
                 "date(modified_at) AS change_day",
                 "MlsStatus",
-                "CAST(received_at - modified_at AS decimal(20,6)) AS delay",
-            )
-            .dropDuplicates(["update_id"])
-            .groupBy(*self._KEY)
-            .agg(
-                F.expr("count(*) AS update_count"),
-                F.expr(f"count_if(delay > {LATE_AFTER_SECONDS}) AS late_count"),
-                F.expr("max(bigint(floor(delay))) AS max_delay_seconds"),
+                "CAST(received_at - modified_at AS decimal(18,6)) AS delay",
+                "current_timestamp() AS batch_time",
             )
+            .groupBy("update_id", *self._KEY, "delay")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         )
-        return start_stream(counts, self._table, self._table.upsert, self._folder, every)
+        return start_stream(seen, self._table, self._add, self._folder, every)
 
     def read(self) -> DataFrame:
         """One row per day and status."""
         return self._table.read()
 
+    def _add(self, seen: DataFrame, version: int) -> None:
+        counts = (
+            seen.where("is_new")
+            .selectExpr(
+                *self._KEY,
+                "1 AS update_count",
+                f"int(delay > {LATE_AFTER_SECONDS}) AS late_count",
+                "bigint(floor(delay)) AS max_delay_seconds",
+            )
+            .unionByName(self._table.read())
+            .groupBy(*self._KEY)
+            .agg(
+                F.expr("sum(update_count) AS update_count"),
+                F.expr("sum(late_count) AS late_count"),
+                F.expr("max(max_delay_seconds) AS max_delay_seconds"),
+            )
+        )
+        self._table.replace(counts, version)
+
 
 class MonthlySoldTotals:
     """Each month's residential sales, kept right while closings arrive late or are corrected.

@@ -34,6 +34,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
+    before = spark.conf.getAll
     changed = []
 
     def change(name: str, value: object) -> None:
@@ -42,7 +43,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
     yield change
     for name in changed:
-        spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")

@@ -33,6 +33,12 @@ def test_all_headers_are_read_in_one_scan_that_splits_each_line_once(plan):
     assert outcomes.count("split(packed_line") == 1
 
 
+def test_a_few_fields_are_parsed_once_and_before_any_join(plan):
+    repeats = plan("paging_repeats")
+    [parsing] = [line for line in repeats.splitlines() if "from_json" in line]
+    assert repeats.index("Join") < repeats.index(parsing)
+
+
 @pytest.mark.parametrize("name", ["top_listing_offices", "review_sample"])
 def test_rankings_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))

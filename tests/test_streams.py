@@ -59,9 +59,26 @@ def test_latest_records(spark, replay, odd_dir, tmp_path):
     assert_matches_sql(latest.read(), "stream_latest_records", odd_dir)
 
 
+def test_latest_records_through_many_batches_with_state_on_disk(
+    spark, configure, odd_dir, tmp_path
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    for batch in itertools.batched(odd_tables()["property_updates"], 18):
+        append_rows(tmp_path, "property_updates", batch)
+    latest = LatestRecords(spark, str(tmp_path / "out"))
+    updates = tables.stream_table(spark, str(tmp_path), "property_updates", files_per_batch=1)
+    latest.start(updates).awaitTermination()
+    assert (tmp_path / "out" / "listings" / "00000017-full").is_dir()
+    assert_matches_sql(latest.read(), "stream_latest_records", odd_dir)
+
+
 def test_daily_status_counts(spark, replay, odd_dir, tmp_path):
     counts = DailyStatusCounts(spark, str(tmp_path / "out"))
-    replay("property_updates", lambda updates, _: counts.start(updates))
+    replay("property_updates", lambda updates, _: counts.start(updates), saved_by="replace")
     assert_matches_sql(counts.read(), "stream_daily_status_counts", odd_dir)
 
 

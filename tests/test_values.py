@@ -57,7 +57,9 @@ def test_text_fits_a_type_only_in_its_strict_form(spark, configure, spark_type,
 
 
 def test_large_numbers_are_written_without_exponent(spark):
-    expected = {"1.25E7": "12500000.0", "-1.23456785E7": "-12345678.5", "1.0E-5": "1.0E-5", "E": "E"}
+    expected = {
+        "1.25E7": "12500000.0", "-1.23456785E7": "-12345678.5", "1.0E-5": "1.0E-5", "E": "E",
+    }
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     assert dict(texts.selectExpr("text", number_text("text")).collect()) == expected
 
