@@ -20,7 +20,7 @@ from listinglake.plans.incremental import IncrementalHistory
 from listinglake.queries.catalog import QUERIES
 from listinglake.session import start_session
 from listinglake.sources import tables
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.feed_client import FeedClient
 from listinglake.sources.feed_log import FeedLog
 from listinglake.sources.odata import pull_month
@@ -65,7 +65,7 @@ def extend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add only the folder's new files to stored histories."""
     for dataset in _datasets(options):
         history = IncrementalHistory(spark, options.histories, dataset)
-        history.add_new_files(folder_files(spark, options.folder, dataset.pattern))
+        history.add_new_files(discover_files(spark, options.folder, dataset.pattern))
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:

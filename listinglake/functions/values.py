@@ -7,9 +7,13 @@ null and never raises.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from listinglake.fields import COUNT, DAY, FLAG, IDENTIFIER, MEASURE, MONEY, TEXT
 from listinglake.functions.sql import let, matches
 
+Parser = Callable[[str, str], str]
+
 _DIGITS = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?0*[0-9]{1,4}"
@@ -42,6 +46,11 @@ def parse(text: str, spark_type: str) -> str:
     return f"CASE WHEN {text} IS NULL OR {text} = '' THEN NULL {cases} END"
 
 
+def cast_back(text: str, spark_type: str) -> str:
+    """The value that Spark itself wrote as ``text``. Unlike ``parse``, it also restores NaN."""
+    return f"if({text} = '', NULL, try_cast({text} AS {spark_type}))"
+
+
 def _readings(text: str, spark_type: str) -> dict[str, str]:
     """The shapes that fit a type, the commonest first, each with the SQL for its value."""
     cast = f"try_cast({text} AS {spark_type})"

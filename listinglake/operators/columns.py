@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from listinglake.fields import FIELD_TYPES, LISTING_FIELDS, LISTING_HEADER, SOLD_FIELDS, TEXT
 from listinglake.functions.csv_text import NULL_MARKERS, without_marker
 from listinglake.functions.sql import column, literal
-from listinglake.functions.values import narrowest_type, parse, possible_types
+from listinglake.functions.values import Parser, narrowest_type, parse, possible_types
 from listinglake.headers import unique_names
 
 
@@ -77,7 +77,10 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_parsed(
-    frame: DataFrame, texts: Mapping[str, str], types: Mapping[str, str] = FIELD_TYPES
+    frame: DataFrame,
+    texts: Mapping[str, str],
+    types: Mapping[str, str] = FIELD_TYPES,
+    parser: Parser = parse,
 ) -> DataFrame:
     """Add or replace columns, each parsed from its SQL in ``texts``; unfit text becomes null.
 
@@ -90,8 +93,8 @@ def with_parsed(
     parsed = {name: texts[name] for name in by_type.pop(TEXT, [])}
     spread = {name: column(name) for name in [*frame.columns, *texts]}
     for number, (spark_type, names) in enumerate(by_type.items()):
-        sources = ", ".join(texts[name] for name in names)
-        parsed[f"_type{number}"] = f"transform(array({sources}), raw -> {parse('raw', spark_type)})"
+        sources = f"array({', '.join(texts[name] for name in names)})"
+        parsed[f"_type{number}"] = f"transform({sources}, raw -> {parser('raw', spark_type)})"
         for place, name in enumerate(names):
             spread[name] = f"get(_type{number}, {place}) AS {column(name)}"
     return with_expressions(frame, parsed).selectExpr(*spread.values())

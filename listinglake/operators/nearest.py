@@ -24,10 +24,14 @@ from listinglake.operators.columns import union_by_name, with_expressions
 from listinglake.operators.latest import top_per_key
 from listinglake.runtime import checkpointed, stored
 
-_SPOT = ["kind", "lat", "lon", "day"]
-_SEARCH = [*_SPOT, "x", "y", "z", "bound"]
+_SPOT = ["lat", "lon", "day", "kind"]
+_SEARCH = [*_SPOT, "x", "y", "z", "bound", "top", "period"]
+_CUBE = ["cube", "top", "period", "kind"]
+_PARENT = ["parent", "top", "period", "kind"]
 _AXES = "xyz"
 _SPLIT = 4
+# Below the top level a search meets about this many times more cubes, so they must be emptier.
+_MORE_CUBES_BELOW = 8
 _SMALLEST_CUBE_M = 0.25
 # Distances are rounded to whole metres; the extra millimetre covers floating-point error.
 _ROUNDING_M = 0.501
@@ -42,6 +46,10 @@ class Neighbourhood:
     days: int = 180
     sales_per_cube: int = 256
 
+    def __post_init__(self) -> None:
+        if not 5 <= self.radius_m <= 100_000:
+            raise ValueError("Cubes can be numbered only for a radius of 5 m to 100 km")
+
 
 def nearest_earlier(subjects: DataFrame, sales: DataFrame, within: Neighbourhood) -> DataFrame:
     """Each subject's (``id``) nearest sales: ``rank``, ``sale_id``, ``distance_m``, ``price``.
@@ -70,35 +78,45 @@ def nearest_earlier(subjects: DataFrame, sales: DataFrame, within: Neighbourhood
 def _descend(spots: DataFrame, sales: DataFrame, within: Neighbourhood, wanted: int) -> DataFrame:
     """Pairs of a spot and a sale, among which are each spot's ``wanted`` nearest."""
     reach = within.radius_m + _ROUNDING_M
-    side = 2 * reach
+    side, capacity = 2 * reach, within.sales_per_cube
     searches = _start_searches(spots, within.days, reach, side)
-    sales = _spread_over_periods(sales, within.days).withColumn("parent", F.expr(_cube_at(side)))
+    top = _top_cube([f"floor({axis} / {side}D)" for axis in _AXES])
+    sales = with_expressions(
+        _spread_over_periods(sales, within.days), dict.fromkeys(["top", "parent", "cube"], top)
+    )
     pairs: list[DataFrame] = []
     while True:
-        sales = checkpointed(sales.withColumn("cube", F.expr(_cube_at(side))))
-        cubes = stored(_summarize_cubes(sales, within.sales_per_cube))
+        sales = checkpointed(sales)
+        cubes = stored(_summarize_cubes(sales, capacity))
         visits = _visit(searches, cubes)
         if pairs:
             visits = _tighten(visits, wanted)
-        visits = visits.select(*_SEARCH, "cube", "crowded")
-        crowded = cubes.where("crowded").select("cube")
+        visits = visits.selectExpr(*_SEARCH, "cube", "crowded")
+        crowded = cubes.where("crowded").select(*_CUBE)
         if crowded.isEmpty():
             return union_by_name([*pairs, _pair(visits, sales, within)])
         visits = checkpointed(visits)
-        sparse_sales = sales.join(crowded, "cube", "left_anti")
+        sparse_sales = sales.join(crowded, _CUBE, "left_anti")
         pairs.append(_pair(visits.where("NOT crowded"), sparse_sales, within))
+        side, capacity = side / _SPLIT, within.sales_per_cube // _MORE_CUBES_BELOW
         searches = visits.where("crowded").selectExpr(*_SEARCH, "cube AS parent")
-        sales = sales.join(crowded, "cube", "left_semi").withColumn("parent", F.col("cube"))
-        side /= _SPLIT
+        sales = with_expressions(
+            sales.join(crowded, _CUBE, "left_semi"), {"parent": "cube", "cube": _inner_cube(side)}
+        )
 
 
-def _cube(indexes: list[str]) -> str:
-    axes = ", ".join(f"'{axis}', int({index})" for axis, index in zip(_AXES, indexes, strict=True))
-    return f"named_struct('kind', kind, 'period', period, {axes})"
+def _top_cube(indexes: list[str]) -> str:
+    """One number for a cube of the top level: 21 bits for its index along each axis."""
+    return " + ".join(f"shiftleft({index}, {21 * n})" for n, index in enumerate(indexes))
 
 
-def _cube_at(side: float) -> str:
-    return _cube([f"floor({axis} / {side}D)" for axis in _AXES])
+def _inner_cube(side: float) -> str:
+    """The number of the cube one level down: that of ``cube``, and two more bits for each axis."""
+    quarters = (
+        f"shiftleft(pmod(floor({axis} / {side}D), {_SPLIT}), {2 * n})"
+        for n, axis in enumerate(_AXES)
+    )
+    return f"shiftleft(cube, 6) | {' | '.join(quarters)}"
 
 
 def _start_searches(spots: DataFrame, days: int, reach: float, side: float) -> DataFrame:
@@ -109,8 +127,9 @@ def _start_searches(spots: DataFrame, days: int, reach: float, side: float) -> D
     )
     for axis in _AXES:
         touched = f"sequence(floor(({axis} - bound) / {side}D), floor(({axis} + bound) / {side}D))"
-        searches = searches.selectExpr("*", f"explode({touched}) AS cube_{axis}")
-    return searches.selectExpr(*_SEARCH, f"{_cube([f'cube_{axis}' for axis in _AXES])} AS parent")
+        searches = searches.selectExpr("*", f"explode({touched}) AS index_{axis}")
+    top = _top_cube([f"index_{axis}" for axis in _AXES])
+    return searches.selectExpr("*", f"{top} AS top").selectExpr(*_SEARCH, "top AS parent")
 
 
 def _spread_over_periods(sales: DataFrame, days: int) -> DataFrame:
@@ -133,7 +152,7 @@ def _summarize_cubes(sales: DataFrame, sales_per_cube: int) -> DataFrame:
     """Each cube's bounding box, the days on which it has a usable sale, and whether to split it."""
     extent = f"greatest({', '.join(f'max_{axis} - min_{axis}' for axis in _AXES)})"
     return (
-        sales.groupBy("parent", "cube")
+        sales.groupBy(*_CUBE, "parent")
         .agg(
             F.expr("count(*) AS size"),
             F.expr("min(usable_from) AS usable_from"),
@@ -153,7 +172,7 @@ def _visit(searches: DataFrame, cubes: DataFrame) -> DataFrame:
     """Move each search into the cubes that have a usable sale and lie within its bound."""
     nearest = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)")
     return (
-        searches.join(cubes, "parent")
+        searches.join(cubes, _PARENT)
         .withColumn("nearest", F.expr(nearest))
         .where("(day >= usable_from OR day <= usable_until) AND nearest <= bound")
     )
@@ -175,11 +194,11 @@ def _tighten(visits: DataFrame, wanted: int) -> DataFrame:
 
 def _pair(visits: DataFrame, sales: DataFrame, within: Neighbourhood) -> DataFrame:
     sold = sales.selectExpr(
-        "cube", "price", *(f"{name} AS sale_{name}" for name in ("id", "lat", "lon", "day", *_AXES))
+        *_CUBE, "price", *(f"{name} AS sale_{name}" for name in ("id", "lat", "lon", "day", *_AXES))
     )
     distance = great_circle_m("lat", "lon", "sale_lat", "sale_lon")
     return (
-        visits.join(sold, "cube")
+        visits.join(sold, _CUBE)
         .where(f"day - sale_day >= 1 AND day - sale_day <= {within.days}")
         .where(f"{_length('{axis} - sale_{axis}')} <= bound")
         .selectExpr(*_SPOT, "sale_id", "price", f"int(floor({distance} + 0.5D)) AS distance_m")

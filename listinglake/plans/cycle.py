@@ -14,7 +14,7 @@ from listinglake.plans.backfill import backfill_months
 from listinglake.plans.combine import CombineReport, combine_datasets, write_history
 from listinglake.plans.extract import ExtractReport, extract_month
 from listinglake.runtime import run_together
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.feed_log import FeedLog
 
 
@@ -55,7 +55,7 @@ def rebuild_histories(
 
     def rebuild(dataset: Dataset) -> CombineReport:
         written = [dataset.month_file(label) for label in backfill_months(records, dataset, folder)]
-        files = folder_files(spark, folder, dataset.pattern).named(written)
+        files = discover_files(spark, folder, dataset.pattern).named(written)
         return write_history(files, f"{folder}/{dataset.history_file}")
 
     reports = run_together(spark, *(partial(rebuild, dataset) for dataset in datasets))

@@ -18,7 +18,13 @@ from listinglake.operators.filters import filter_months
 from listinglake.operators.latest import latest_per_key
 from listinglake.runtime import cached, run_together
 from listinglake.sources.csv_sink import csv_record, write_csv
-from listinglake.sources.feed_log import PULL_ORDER, FeedLog, check_replies, unnest_pages
+from listinglake.sources.feed_log import (
+    PULL_ORDER,
+    FeedLog,
+    IncompletePulls,
+    check_replies,
+    unnest_pages,
+)
 from listinglake.sources.storage import publish_table
 
 logger = logging.getLogger(__name__)
@@ -51,6 +57,8 @@ def extract_month(
     )
     chains = feed.only(latest_per_key(asked, ["slice_id"], PULL_ORDER)).chains()
     if require_complete:
+        if asked.isEmpty():
+            raise IncompletePulls(f"Nothing of {dataset.name} was pulled for {month.label}")
         chains.require_complete()
     records = filter_months(chains.records(dataset.fields), dataset, month, month)
     name = dataset.month_file(month.label)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from listinglake.datasets import Dataset
 from listinglake.plans.combine import FileCount, write_history
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.file_set import FileSet
 from listinglake.sources.storage import Folder
 
@@ -20,7 +20,8 @@ class IncrementalHistory:
 
     Each increment has the columns of its own inputs; reading lines them up by name, so a new
     column is null for earlier rows. An increment counts once its ledger entry is written. A run
-    that dies before that is repeated under the same name, so no file is added twice.
+    that dies before that is repeated under the same name, so no file is added twice. Files are
+    known by name: after replacing a month that is already in the history, combine in full.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dataset: Dataset) -> None:
@@ -53,7 +54,7 @@ class IncrementalHistory:
 
     def read(self) -> FileSet:
         """The stored history."""
-        return folder_files(self._folder.spark, self._folder.path).named(self.increments())
+        return discover_files(self._folder.spark, self._folder.path).named(self.increments())
 
 
 def _file_count(list_price_sum: str | None, **counts) -> FileCount:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listinglake.datasets import LISTINGS, SOLD, Dataset
 from listinglake.fields import SOLD_FIELDS
 from listinglake.functions.csv_text import ONLY_EMPTY
+from listinglake.functions.values import cast_back
 from listinglake.operators.latest import current_records
 from listinglake.plans import backfill, extract, publish
 from listinglake.plans.resume import ResumableExtract
@@ -14,7 +15,7 @@ from listinglake.queries.digest import digest
 from listinglake.queries.settings import EXPORT_MONTH
 from listinglake.runtime import new_work_folder, stored
 from listinglake.sources import tables
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def unnest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _extract(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     folder = new_work_folder(spark, "extract")
     extract.extract_month(tables.feed_log(spark, data_dir), dataset, EXPORT_MONTH, folder)
-    return _exported_rows(spark, folder, dataset)
+    return discover_files(spark, folder).rows(dataset.fields, ONLY_EMPTY)
 
 
 def _backfill(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -93,9 +94,5 @@ def _backfill(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame
         dataset.price_field, "LivingArea", "DaysOnMarket", "FireplaceYN", "SubdivisionName",
         "UnparsedAddress",
     ]
-    return digest(_exported_rows(spark, folder, dataset), shown, dataset.fields)
-
-
-def _exported_rows(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    files = folder_files(spark, folder, dataset.pattern).inputs([dataset])
-    return files.rows(dataset.fields, markers=ONLY_EMPTY)
+    written = discover_files(spark, folder).inputs([dataset])
+    return digest(written.rows(dataset.fields, ONLY_EMPTY, cast_back), shown, dataset.fields)

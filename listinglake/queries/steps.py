@@ -12,7 +12,7 @@ from listinglake.plans import extract
 from listinglake.queries.settings import EXPORT_MONTH
 from listinglake.runtime import new_work_folder
 from listinglake.sources import csv_sink, file_set, tables
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 
 
 def filter_listed_between(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def write_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "stacked")
     rows = ordering.order_by_source(file_set.scan_csv(_inputs(spark, data_dir, SOLD)))
     csv_sink.write_combined(rows, f"{folder}/sold.csv")
-    return file_set.scan_csv(folder_files(spark, folder)).drop("_source_file", "_source_row")
+    return file_set.scan_csv(discover_files(spark, folder)).drop("_source_file", "_source_row")
 
 
 def _inputs(spark: SparkSession, data_dir: str, dataset: Dataset) -> file_set.FileSet:
@@ -124,4 +124,4 @@ def _written_month(spark: SparkSession, data_dir: str, dataset: Dataset) -> Data
     records = tables.records(spark, data_dir)
     in_month = filters.filter_months(records, dataset, EXPORT_MONTH, EXPORT_MONTH)
     extract.write_month(in_month, dataset, EXPORT_MONTH, folder)
-    return folder_files(spark, folder).rows(dataset.fields, markers=ONLY_EMPTY)
+    return discover_files(spark, folder).rows(dataset.fields, markers=ONLY_EMPTY)

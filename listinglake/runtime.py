@@ -88,15 +88,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(table: DataFrame, id_column: str) -> DataFrame:
-    """Give every core a share of a table so small that Spark would read it in a few tasks.
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark would read this stored table in too few tasks to keep the cores busy."""
+    return table.rdd.getNumPartitions() * 2 < table.sparkSession.sparkContext.defaultParallelism
 
-    It pays before parsing, which costs far more than reading. A large table is left as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() * 2 >= cores:
-        return table
-    return table.repartition(cores, id_column)
+
+def spread(rows: DataFrame, id_column: str) -> DataFrame:
+    """Give every core a share of a small table; worth it before parsing, which costs far more."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

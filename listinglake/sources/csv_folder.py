@@ -20,16 +20,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.functions.csv_text import LINE_END
+from listinglake.functions.csv_text import LINE_END, QUOTED_TEXT_PATTERN
+from listinglake.headers import BYTE_ORDER_MARK
 from listinglake.operators.columns import union_by_name
 from listinglake.runtime import broadcast_if_few, small_frame
 from listinglake.sources.file_set import FileSet, name_regex
 from listinglake.sources.spanning_records import HAS_OPEN_QUOTE, join_spanning_records
 from listinglake.sources.storage import Entry, Folder, exact_path
 
-_FIRST_RECORD = re.compile(
-    rb'(?:\xef\xbb\xbf)?+(?:[ \t]*\r?\n)*+((?:[^"\r\n]++|"[^"]*+")++)(\r?\n)'
-)
+_HEADER_CELL = rf'(?:"{QUOTED_TEXT_PATTERN}"|(?!"))[^,\r\n]*+'
+_BEFORE_HEADER = rf"(?:{BYTE_ORDER_MARK})?+(?:[ \t]*\r?\n)*+"
+_FIRST_RECORD = re.compile(rf"{_BEFORE_HEADER}({_HEADER_CELL}(?:,{_HEADER_CELL})*)(\r?\n)".encode())
 _HEADER_BLOCK_BYTES = 4096
 _MAX_HEADER_BYTES = 1 << 20
 _LINES = "file_id bigint, line_id struct<part string, block bigint, line bigint>, line_text string"
@@ -57,7 +58,7 @@ class _Needs(NamedTuple):
     repeats_header: bool
 
 
-def folder_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> FileSet:
+def discover_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> FileSet:
     """The CSVs directly in a folder whose name matches ``pattern``; only headers are read yet."""
     folder = Folder(spark, path)
     entries = sorted(folder.entries(regex=name_regex(pattern)), key=lambda entry: entry.name)

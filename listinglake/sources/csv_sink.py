@@ -1,7 +1,7 @@
 """Writing CSVs: in parallel, with a header in every part, and published only when whole.
 
 Records end with CRLF, and line breaks inside cells are left as they are. Spark's CSV writer
-cannot do both at once, and it is what lets ``folder_files`` split these files cheaply, so
+cannot do both at once, and it is what lets ``discover_files`` split these files cheaply, so
 records are rendered by SQL expressions and written as text.
 """
 

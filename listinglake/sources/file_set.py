@@ -14,11 +14,12 @@ from listinglake.fields import FIELD_TYPES, TEXT
 from listinglake.functions import csv_text
 from listinglake.functions.csv_text import NULL_MARKERS
 from listinglake.functions.sql import column, literal, matches, string_array
+from listinglake.functions.values import Parser, parse
 from listinglake.headers import first_seen, parse_header, unique_names
 from listinglake.months import MONTH_LABEL_PATTERN
 from listinglake.operators.columns import with_computed_once, with_parsed
 from listinglake.operators.filters import exclude_derived_files
-from listinglake.runtime import broadcast_if_few, small_frame, spread
+from listinglake.runtime import broadcast_if_few, is_small, small_frame, spread
 
 # Files get longer as the data grows, not more numerous, so their listing is small.
 MAX_FILES = 100_000
@@ -55,7 +56,7 @@ def places_of(names: str) -> str:
 
 @dataclass(frozen=True)
 class FileSet:
-    """CSV files in a real folder (``folder_files``) or in tables (``archived_files``).
+    """CSV files in a real folder (``discover_files``) or in tables (``archived_files``).
 
     ``files`` has a row per file: ``file_id``, ``file_name``, ``modified_at``, ``header_line``, the
     ``header`` as an array, and ``columns``, the same with repeats renamed. ``read_lines`` gives the
@@ -65,6 +66,7 @@ class FileSet:
 
     files: DataFrame
     read_lines: Callable[[set[int]], DataFrame]
+    needs_spreading: bool = False
 
     @classmethod
     def of(
@@ -125,7 +127,10 @@ class FileSet:
         """
         files = self.files.selectExpr("*", "size(header) AS width").where("width > 0")
         ids = self._file_ids()
-        lines = self.read_lines(ids).join(broadcast_if_few(files, len(ids)), "file_id")
+        lines = self.read_lines(ids)
+        if self.needs_spreading:
+            lines = spread(lines, "line_id")
+        lines = lines.join(broadcast_if_few(files, len(ids)), "file_id")
         packed = lines.selectExpr("*", f"{csv_text.pack('line_text')} AS packed_line")
         return with_computed_once(packed, "cells", "split(packed_line, ',')").selectExpr(
             "* EXCEPT (packed_line)",
@@ -134,7 +139,9 @@ class FileSet:
                      ELSE 'row' END AS kind""",
         )
 
-    def lines_with(self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+    def lines_with(
+        self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS, parser: Parser = parse
+    ) -> DataFrame:
         """The ``lines`` with ``fields`` as typed columns, and those fields' ``places`` in the file.
 
         A cell that the line lacks, that is a null marker or that does not fit its type is null.
@@ -143,11 +150,14 @@ class FileSet:
         for number, name in enumerate(fields):
             cell = cell_of_field(number)
             texts[name] = csv_text.cell_value(cell, markers) if FIELD_TYPES[name] == TEXT else cell
-        return with_parsed(self.with_columns(places=places_of(string_array(fields))).lines(), texts)
+        lines = self.with_columns(places=places_of(string_array(fields))).lines()
+        return with_parsed(lines, texts, parser=parser)
 
-    def rows(self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+    def rows(
+        self, fields: Sequence[str], markers: Sequence[str] = NULL_MARKERS, parser: Parser = parse
+    ) -> DataFrame:
         """As ``lines_with``, without blank and broken lines."""
-        return self.lines_with(fields, markers).where("kind = 'row'")
+        return self.lines_with(fields, markers, parser).where("kind = 'row'")
 
     def _file_ids(self) -> set[int]:
         return {row.file_id for row in self.files.selectExpr("file_id").collect()}
@@ -166,10 +176,10 @@ def archived_files(files: DataFrame, lines: DataFrame) -> FileSet:
         raise ValueError(f"A folder of monthly exports cannot have over {MAX_FILES} files")
 
     def read_lines(file_ids: set[int]) -> DataFrame:
-        chosen = f"file_id IN ({', '.join(map(str, sorted(file_ids))) or 'NULL'})"
-        return spread(lines, "line_id").where(chosen)
+        return lines.where(f"file_id IN ({', '.join(map(str, sorted(file_ids))) or 'NULL'})")
 
-    return FileSet.of(lines.sparkSession, listing, read_lines)
+    archive = FileSet.of(lines.sparkSession, listing, read_lines)
+    return replace(archive, needs_spreading=is_small(lines))
 
 
 def scan_csv(files: FileSet, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:

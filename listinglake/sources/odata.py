@@ -76,6 +76,12 @@ class FeedQuery:
             yield ["ListingKeyNumeric eq null"]
 
 
+def even_key_bounds(records: DataFrame, ranges: int) -> list[int]:
+    """``key_bounds`` that cut some earlier ``records`` of the feed into about equal ranges."""
+    fractions = [number / ranges for number in range(1, ranges)]
+    return [int(key) for key in records.approxQuantile("ListingKeyNumeric", fractions, 0.001)]
+
+
 def scan_feed(spark: SparkSession, client: FeedClient, query: FeedQuery) -> DataFrame:
     """The query's records, typed. Raises ``IncompletePulls`` rather than return part of them."""
     chains = pull(spark, client, query).chains()
@@ -99,12 +105,12 @@ def pull_month(
             window_days, key_bounds,
         )
         slices += [(dataset.name, month.label, url) for url in _first_urls(client, query)]
-    return _fetch(spark, client, slices)
+    return _fetch_slices(spark, client, slices)
 
 
 def pull(spark: SparkSession, client: FeedClient, query: FeedQuery) -> FeedLog:
     """Fetch all slices of a query and return the log of their replies."""
-    return _fetch(spark, client, [(None, None, url) for url in _first_urls(client, query)])
+    return _fetch_slices(spark, client, [(None, None, url) for url in _first_urls(client, query)])
 
 
 def _first_urls(client: FeedClient, query: FeedQuery) -> Iterator[str]:
@@ -116,15 +122,16 @@ def _first_urls(client: FeedClient, query: FeedQuery) -> Iterator[str]:
         yield client.url + separator + urlencode(options, quote_via=quote, safe="$,:")
 
 
-def _fetch(
+def _fetch_slices(
     spark: SparkSession, client: FeedClient, slices: Sequence[tuple[str | None, str | None, str]]
 ) -> FeedLog:
     started_at = datetime.now(UTC).replace(tzinfo=None)
-    pulls = small_frame(
-        spark,
-        [(n, n, name, month, started_at, url) for n, (name, month, url) in enumerate(slices, 1)],
-        stored_schema("feed_pulls"),
-    )
+    pulls = [(n, n, name, month, started_at, url) for n, (name, month, url) in enumerate(slices, 1)]
+    return fetch_replies(client, small_frame(spark, pulls, stored_schema("feed_pulls")))
+
+
+def fetch_replies(client: FeedClient, pulls: DataFrame) -> FeedLog:
+    """Follow each pull (``pull_id``, ``first_url``) on the executors, and store every reply."""
     schema = StructType.fromDDL(f"{stored_schema('feed_pages')}, looks_capped boolean")
     arrow_schema = to_arrow_schema(schema)
 
@@ -137,7 +144,7 @@ def _fetch(
                 row = (page_id, pull_id, reply.url, now, reply.status, reply.body, capped)
                 yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
-    tasks = max(min(client.connections, len(slices)), 1)
+    tasks = client.connections
     shares = pulls.selectExpr("pull_id", "first_url", f"int(pull_id % {tasks}) AS task")
     replies = stored(shares.repartitionById(tasks, "task").mapInArrow(fetch, schema))
     if not replies.where("looks_capped").isEmpty():

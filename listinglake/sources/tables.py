@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.fields import FIELD_TYPES
 from listinglake.functions.sql import literal
-from listinglake.runtime import spread
+from listinglake.runtime import is_small, spread
 from listinglake.sources.feed_log import FeedLog
 from listinglake.sources.file_set import FileSet, archived_files
 from listinglake.sources.storage import exact_path
@@ -83,7 +83,9 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_log(spark: SparkSession, data_dir: str) -> FeedLog:
     """The feed's pulls and every reply to them."""
-    replies = spread(read_table(spark, data_dir, "feed_pages"), "page_id")
+    replies = read_table(spark, data_dir, "feed_pages")
+    if is_small(replies):
+        replies = spread(replies, "page_id")
     return FeedLog(read_table(spark, data_dir, "feed_pulls"), replies)
 
 

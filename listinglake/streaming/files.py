@@ -19,7 +19,7 @@ from listinglake.plans.stacking import (
     tally_files,
 )
 from listinglake.runtime import cached, run_together, stored
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.csv_sink import write_csv
 from listinglake.sources.file_set import FileSet, archived_files
 from listinglake.sources.storage import publish_table
@@ -58,7 +58,7 @@ class HistoryStream:
     def history(self, dataset: Dataset) -> FileSet:
         """The rows of all finished batches."""
         finished = f"file_name < {literal(_batch_file(self._counts.next_version()))}"
-        return folder_files(self._spark, f"{self._folder}/{dataset.name}").where(finished)
+        return discover_files(self._spark, f"{self._folder}/{dataset.name}").where(finished)
 
     def _append(self, inputs: FileSet, version: int) -> None:
         layout = layout_by_dataset({dataset.name: dataset.fields for dataset in DATASETS})

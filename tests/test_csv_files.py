@@ -18,7 +18,7 @@ from listinglake.operators.ordering import order_by_source
 from listinglake.queries import steps
 from listinglake.runtime import small_frame
 from listinglake.sources import tables
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.csv_sink import CsvOutput, restore_folder, write_combined, write_csv_set
 from listinglake.sources.file_set import scan_csv
 from tests.support.duck import run_sql
@@ -29,7 +29,7 @@ WELL_FORMED = re.compile(r'(("([^"]|"")*"|[^",]*),)*')
 
 
 def rows_in_order(spark, folder):
-    rows = order_by_source(scan_csv(folder_files(spark, str(folder)), ONLY_EMPTY)).collect()
+    rows = order_by_source(scan_csv(discover_files(spark, str(folder)), ONLY_EMPTY)).collect()
     return [[value or "" for value in row] for row in rows]
 
 
@@ -70,7 +70,7 @@ def test_a_file_cut_into_many_blocks_gives_its_records_in_order(
 def test_usual_exports_are_split_and_read_without_a_shuffle(spark, configure, tmp_path):
     write_file(tmp_path / "a.csv", "id,note", *(f'{n},"two\nlines"' for n in range(500)))
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    lines = folder_files(spark, str(tmp_path)).raw_lines()
+    lines = discover_files(spark, str(tmp_path)).raw_lines()
     assert lines.rdd.getNumPartitions() > 5
     assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
     assert rows_in_order(spark, tmp_path) == [[str(n), "two\nlines"] for n in range(500)]
@@ -82,7 +82,7 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     lines = [broken[0], "2,x", broken[1], '4,"a\r\nb"', broken[2], '6,"y"', broken[3], '8,"\nz"']
     write_file(tmp_path / "a.csv", "id,note", *lines)
     assert rows_in_order(spark, tmp_path) == [["2", "x"], ["4", "a\r\nb"], ["6", "y"], ["8", "\nz"]]
-    set_aside = folder_files(spark, str(tmp_path)).lines().where("kind = 'broken'")
+    set_aside = discover_files(spark, str(tmp_path)).lines().where("kind = 'broken'")
     assert sorted(row.line_text for row in set_aside.collect()) == broken
 
 
@@ -93,7 +93,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     write_file(tmp_path / "4.csv", "c", terminator="")
     write_file(tmp_path / "5.CSV", "a", "other name")
     write_file(tmp_path / "archive" / "6.csv", "a", "other folder")
-    assert folder_files(spark, str(tmp_path)).headers() == {
+    assert discover_files(spark, str(tmp_path)).headers() == {
         "1 [x].csv": ["a", "b"], "2.csv": ["b", "a", "a.1"], "3.csv": [], "4.csv": ["c"],
     }
     assert rows_in_order(spark, tmp_path) == [

@@ -65,6 +65,8 @@ def test_a_stopped_pull_is_reported_or_fails_the_job(spark, tmp_path):
     write_file(tmp_path / "Sold202602.csv", "ListingKey", "old")
     with pytest.raises(IncompletePulls, match="500"):
         extract_month(feed, SOLD, FEBRUARY, str(tmp_path), require_complete=True)
+    with pytest.raises(IncompletePulls, match="Nothing of listings"):
+        extract_month(feed, LISTINGS, FEBRUARY, str(tmp_path), require_complete=True)
     assert read_column(tmp_path / "Sold202602.csv") == ["old"]
     report = extract_month(feed, SOLD, FEBRUARY, str(tmp_path))
     stopped = report.stopped_pulls.select("pull_id", "outcome", "http_status", "stop_url")

@@ -12,7 +12,7 @@ from listinglake.plans.combine import FileCount, combine, combine_datasets
 from listinglake.plans.cycle import monthly_refresh
 from listinglake.plans.incremental import IncrementalHistory
 from listinglake.sources import tables
-from listinglake.sources.csv_folder import folder_files
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.storage import Folder
 from tests.support.files import parts_of, read_column, read_csv, visible_names, write_file
 from tests.support.stops import Stop, stopping
@@ -115,7 +115,8 @@ def test_a_refresh_combines_the_month_it_just_wrote(spark, folder):
 def test_increments_take_new_columns_and_add_no_file_twice(spark, folder, tmp_path):
     def run():
         history = IncrementalHistory(spark, str(tmp_path / "histories"), SOLD)
-        return [file.file_name for file in history.add_new_files(folder_files(spark, str(folder)))]
+        added = history.add_new_files(discover_files(spark, str(folder)))
+        return [file.file_name for file in added]
 
     def rows():
         history = IncrementalHistory(spark, str(tmp_path / "histories"), SOLD).read()
@@ -143,7 +144,7 @@ def test_the_ordered_file_follows_the_output_index(spark, configure, sample_dir,
 
 
 def test_only_the_newest_row_of_a_listing_is_written(spark, folder, tmp_path):
-    histories.deduplicate_histories(folder_files(spark, str(folder)).inputs(), str(tmp_path))
+    histories.deduplicate_histories(discover_files(spark, str(folder)).inputs(), str(tmp_path))
     assert sorted(read_csv(tmp_path / SOLD.history_file)[1]) == [
         ["S1", "Residential", "750000", "02134", ""], ["S5", "Residential", "", "90004-1234", "Y"],
     ]
@@ -155,7 +156,7 @@ def test_only_the_newest_row_of_a_listing_is_written(spark, folder, tmp_path):
 
 def test_each_line_is_loaded_or_quarantined_once_even_after_a_rerun(spark, folder, tmp_path):
     for _ in range(2):
-        histories.load_typed_history(folder_files(spark, str(folder)).inputs(), str(tmp_path))
+        histories.load_typed_history(discover_files(spark, str(folder)).inputs(), str(tmp_path))
     assert visible_names(tmp_path / "sold") == ["month_label=unknown"]
     assert spark.read.parquet(str(tmp_path / "sold")).count() == 6
     listings = spark.read.parquet(str(tmp_path / "listings")).select("ListingKey", "ListPrice")

@@ -13,10 +13,11 @@ import pytest
 
 from listinglake import DATASETS, LISTINGS, SOLD, Month
 from listinglake.plans.extract import extract_month
+from listinglake.plans.resume import ResumableExtract
 from listinglake.sources import feed_client
 from listinglake.sources.feed_client import FeedClient
 from listinglake.sources.feed_log import IncompletePulls
-from listinglake.sources.odata import FeedQuery, pull, pull_month, scan_feed
+from listinglake.sources.odata import FeedQuery, fetch_replies, pull, pull_month, scan_feed
 from tests.support.files import read_column
 from tests.support.tables import page
 
@@ -140,3 +141,14 @@ def test_a_pulled_month_can_be_extracted(spark, tmp_path):
     for dataset, key in [(SOLD, "sold"), (LISTINGS, "listed")]:
         extract_month(feed, dataset, Month("202602"), str(tmp_path), require_complete=True)
         assert read_column(tmp_path / dataset.month_file("202602")) == [key]
+
+
+def test_a_stopped_pull_is_fetched_again_from_where_it_stopped(spark, tmp_path):
+    second = f"{URL}?page=2"
+    extract = ResumableExtract(spark, str(tmp_path))
+    stopped = extract.run(pull(spark, client_of(page({"ListingKey": "A"}, link=second)), QUERY))
+    recovered = client_of(None, {second: page({"ListingKey": "B"})})
+    rest = fetch_replies(recovered, stopped.selectExpr("pull_id", "stop_url AS first_url"))
+    assert extract.run(rest).isEmpty()
+    records = extract.records().select("ListingKey", "page_no", "run_no")
+    assert sorted(records.collect()) == [("A", 1, 1), ("B", 2, 2)]

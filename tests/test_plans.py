@@ -7,7 +7,7 @@ import re
 import pytest
 
 from listinglake.queries.catalog import QUERIES
-from listinglake.runtime import spread, stored
+from listinglake.runtime import stored
 
 
 def plan_of(frame):
@@ -55,11 +55,9 @@ def test_reports_stay_in_the_jvm_and_spread_over_tasks(plan, name):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|percentile", plan(name))
 
 
-def test_only_small_tables_are_shuffled_to_spread_them(spark):
-    cores = spark.sparkContext.defaultParallelism
-    large = spark.range(100, numPartitions=cores)
-    assert spread(large, "id") is large
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() * 2 >= cores
+def test_only_small_tables_are_shuffled_to_spread_them(plan, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    assert "hashpartitioning(line_id" not in plan("misfiled_rows")
 
 
 def test_a_hot_key_is_split_in_a_join_with_a_stored_lookup(spark, configure):
