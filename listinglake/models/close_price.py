@@ -12,7 +12,7 @@ from listinglake.models.features import (
     current_homes,
     home_features,
     linear_score,
-    trait,
+    log_price_per_sqft,
     with_feature_vector,
     with_group_means,
 )
@@ -35,9 +35,9 @@ def estimate_close_prices(records: DataFrame, cutoff: date) -> DataFrame:
     off by a power of ten do not bend it. No money field of a later sale is used.
     """
     sales = residential_sales(current_homes(records, ["MlsStatus", "CloseDate", "ClosePrice"]))
-    label = f"if(CloseDate < {literal(cutoff)}, ln(ClosePrice), NULL)"
+    known = f"if(CloseDate < {literal(cutoff)}, ClosePrice, NULL)"
     sales = checkpointed(
-        sales.selectExpr("*", f"{label} AS label", f"{label} - {trait('LivingArea')} AS signal")
+        sales.selectExpr("*", f"ln({known}) AS label", f"{log_price_per_sqft(known)} AS signal")
     )
     overall_mean = sales.selectExpr("avg(signal)").first()[0]
     if overall_mean is None:

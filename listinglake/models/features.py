@@ -49,9 +49,15 @@ def current_homes(records: DataFrame, other_fields: Sequence[str]) -> DataFrame:
 
 
 def trait(name: str) -> str:
-    """A size, count or year, or its typical value where it is missing or implausible."""
-    value = f"if({_is_plausible(name)}, double({name}), {_RANGES[name][1]}D)"
-    return f"ln({value})" if name in _ON_LOG_SCALE else value
+    """How far a size, count or year is from its typical value; 0 if missing or implausible."""
+    typical = _RANGES[name][1]
+    distance = f"ln({name} / {typical})" if name in _ON_LOG_SCALE else f"{name} - {typical}D"
+    return f"if({_is_plausible(name)}, {distance}, 0D)"
+
+
+def log_price_per_sqft(price: str) -> str:
+    """The logarithm of a price per square foot, taking a typical area where it is missing."""
+    return f"(ln({price} / {_RANGES['LivingArea'][1]}D) - {trait('LivingArea')})"
 
 
 def _is_plausible(name: str) -> str:

@@ -12,7 +12,7 @@ from listinglake.models.features import (
     current_homes,
     home_features,
     linear_score,
-    trait,
+    log_price_per_sqft,
     with_feature_vector,
     with_group_means,
 )
@@ -45,7 +45,7 @@ def predict_quick_sales(records: DataFrame, cutoff: date, end: date, days: int =
         probability = f"{0.5 if share is None else share}D"
     else:
         listings = with_group_means(listings, share)
-        features = [*home_features(), _log_asking_price_per_sqft()]
+        features = [*home_features(), _asking_level()]
         regression = LogisticRegression(labelCol="signal", regParam=_RIDGE, tol=1e-4)
         model = regression.fit(with_feature_vector(listings.where("signal IS NOT NULL"), features))
         log_odds = linear_score(features, model.coefficients.toArray(), model.intercept)
@@ -55,7 +55,7 @@ def predict_quick_sales(records: DataFrame, cutoff: date, end: date, days: int =
     )
 
 
-def _log_asking_price_per_sqft() -> str:
+def _asking_level() -> str:
     lowest, typical, highest = _ASKING_RANGE
-    asked = f"(ln(OriginalListPrice) - {trait('LivingArea')})"
-    return f"if({asked} >= ln({lowest}) AND {asked} <= ln({highest}), {asked}, ln({typical}))"
+    asked = log_price_per_sqft("OriginalListPrice")
+    return f"if({asked} >= ln({lowest}) AND {asked} <= ln({highest}), {asked} - ln({typical}), 0D)"

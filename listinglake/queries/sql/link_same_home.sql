@@ -5,14 +5,19 @@ WITH RECURSIVE traits AS (
                 THEN [Latitude, Longitude] END AS point
     FROM property_records
 ),
-links AS MATERIALIZED (
-    SELECT a.record_id AS a, b.record_id AS b FROM traits a JOIN traits b USING (key)
-    UNION SELECT a.record_id, b.record_id FROM traits a JOIN traits b USING (address)
-    UNION SELECT a.record_id, b.record_id FROM traits a JOIN traits b USING (point)
+ties AS (
+    SELECT record_id AS a, unnest([
+        if(key IS NULL, record_id, min(record_id) OVER (PARTITION BY key)),
+        if(address IS NULL, record_id, min(record_id) OVER (PARTITION BY address)),
+        if(point IS NULL, record_id, min(record_id) OVER (PARTITION BY point))
+    ]) AS b FROM traits
 ),
+links AS MATERIALIZED (SELECT a, b FROM ties UNION SELECT b, a FROM ties),
+-- Every record that no lower one is tied to spreads its id to all higher records that it reaches.
 reach AS (
-    SELECT record_id, record_id AS other FROM traits
+    SELECT a AS origin, a AS record_id FROM ties GROUP BY a HAVING min(b) = a
     UNION
-    SELECT record_id, b FROM reach JOIN links ON a = other
+    SELECT origin, b FROM reach JOIN links ON a = record_id WHERE b > origin
 )
-SELECT record_id, min(other) AS home_id, count(*) AS home_records FROM reach GROUP BY record_id
+SELECT record_id, min(origin) AS home_id, count(*) OVER (PARTITION BY min(origin)) AS home_records
+FROM reach GROUP BY record_id
