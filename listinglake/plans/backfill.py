@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.datasets import DATASETS, Dataset
-from listinglake.months import Month
+from listinglake.functions.sql import literal
+from listinglake.months import Month, is_month_label
 from listinglake.operators.columns import union_by_name
-from listinglake.operators.filters import filter_months
+from listinglake.operators.filters import day_of, filter_months
 from listinglake.operators.latest import newest_updates
 from listinglake.plans.month_files import MonthCounts, count_months, month_records, write_months
 from listinglake.runtime import stored
@@ -39,15 +40,15 @@ def backfill_months(
     """
     if months:
         records = filter_months(records, dataset, *months)
-    rows = month_records(records, dataset, position="record_id")
     scope = "-".join([dataset.name, *(month.label for month in months or ())])
     progress = _Progress(records.sparkSession, f"{folder}/_backfill/{scope}")
     exported = progress.finished_months()
-    pending = {key: n for key, n in count_months(rows).items() if key[1] not in exported}
+    sizes = count_months(month_records(records, dataset, position="record_id"))
+    pending = {key: rows for key, rows in sizes.items() if key[1] not in exported}
     for wave in _waves(pending, rows_per_wave):
-        counts = {label: n for (_, label), n in wave.items()}
-        in_wave = rows.where(f"month_label >= '{min(counts)}' AND month_label <= '{max(counts)}'")
-        write_months(in_wave, wave, folder, [dataset])
+        counts = {label: rows for (_, label), rows in wave.items()}
+        in_wave = _skip_other_months(records, dataset, list(counts))
+        write_months(month_records(in_wave, dataset, position="record_id"), wave, folder, [dataset])
         progress.note(counts)
         exported.update(counts)
         logger.info("Exported records of %s by month: %s", dataset.name, counts)
@@ -66,6 +67,16 @@ def _waves(counts: MonthCounts, rows_per_wave: int) -> Iterator[MonthCounts]:
         yield wave
 
 
+def _skip_other_months(records: DataFrame, dataset: Dataset, labels: Sequence[str]) -> DataFrame:
+    """Filter on the date itself, so that the scan skips what lies outside the labels' range."""
+    if not all(map(is_month_label, labels)):
+        return records
+    day, first, last = day_of(records, dataset.date_field), Month(min(labels)), Month(max(labels))
+    return records.where(
+        f"{day} >= {literal(first.start)} AND {day} <= last_day({literal(last.start)})"
+    )
+
+
 class _Progress:
     """The notes of the first backfill under ``path`` that has not finished."""
 

@@ -50,7 +50,8 @@ def extract_month(
     """Export one month of a dataset from the latest pull of each of its slices.
 
     A pull that stopped early contributes the pages it got and is listed in the table
-    ``_stopped/<file name>``. With ``require_complete`` it fails the job before anything is written.
+    ``_stopped/<file name>.parquet``. With ``require_complete`` it instead fails the job before
+    anything is written.
     """
     asked = feed.pulls.where(
         f"dataset = {literal(dataset.name)} AND month_label = {literal(month.label)}"
@@ -65,7 +66,7 @@ def extract_month(
     feed_order = ["pull_id", "page_no", "record_no"]
 
     def report_stopped() -> DataFrame:
-        stopped = publish_table(chains.stopped(), f"{folder}/_stopped/{name}")
+        stopped = publish_table(chains.stopped(), f"{folder}/_stopped/{name}.parquet")
         if not stopped.isEmpty():
             logger.warning("%s is incomplete: see the pulls in %s/_stopped", name, folder)
         return stopped

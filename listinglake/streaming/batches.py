@@ -29,13 +29,15 @@ def start_stream(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version >= table.next_version():
+        version, expected = batch_id + 1, table.next_version()
+        if version == expected:
             with scratch_scope():
                 apply_batch(batch, version)
-        else:
+        elif version == expected - 1:
             # Spark saves the state of its aggregations only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The progress saved in {folder} does not belong to its tables")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

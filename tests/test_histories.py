@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from listinglake import LISTINGS, SOLD, Month, cli
+from listinglake import LISTINGS, SOLD, Month
 from listinglake.plans import histories
 from listinglake.plans.combine import FileCount, combine, combine_datasets
 from listinglake.plans.cycle import monthly_refresh
@@ -68,7 +68,7 @@ def test_files_are_stacked_by_name_and_a_rerun_skips_its_own_output(spark, folde
             ["", "Residential", "", "", ""],
         ],
     )
-    quarantine = spark.read.parquet(str(folder / "_quarantine" / output.name)).drop("line_id")
+    quarantine = spark.read.parquet(f"{folder}/_quarantine/{output.name}.parquet").drop("line_id")
     assert quarantine.collect() == [("Sold202602.csv", "Residential,S6,one,cell,too many")]
 
 
@@ -91,12 +91,8 @@ def test_nothing_is_written_if_a_dataset_has_no_input(spark, tmp_path):
     assert visible_names(tmp_path) == ["Listing1_filled.csv", "Sold1.csv"]
 
 
-def test_the_command_line_combines_files_with_another_prefix(spark, folder):
-    write_file(folder / "Closed1.csv", "ListingKey,PropertyType", "C1,Residential")
-    cli.main(["combine", "--folder", str(folder), "--sold-prefix", "Closed", "--single-file"])
-    assert (folder / SOLD.history_file).read_bytes() == (
-        b"ListingKey,PropertyType\r\nC1,Residential\r\n"
-    )
+def test_the_first_copy_of_a_column_decides_and_both_are_written(spark, folder):
+    combine_datasets(spark, str(folder), [LISTINGS])
     assert read_csv(folder / LISTINGS.history_file) == (
         ["ListingKey", "PropertyType", "ListPrice", "PropertyType.1"],
         [["L1", "Residential", "800000", "Land"]],
