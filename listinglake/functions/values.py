@@ -35,20 +35,32 @@ def is_finite(number: str) -> str:
     return f"(abs({number}) < double('Infinity'))"
 
 
-def parse(text: str, spark_type: str) -> str:
-    """The value of ``text`` in one of the field types, or null if it does not fit."""
+def parse(text: str, spark_type: str, fused: bool = False) -> str:
+    """The value of ``text`` in one of the field types, or null if it does not fit.
+
+    Rare shapes are read in a lambda. That keeps the projection out of whole-stage code generation,
+    whose single method would be too long for the JVM to compile for a whole record, so Spark
+    generates many short ones. Pass ``fused`` where a stage parses only a few values.
+    """
     if spark_type == TEXT:
         return text
-    cases = " ".join(
-        f"WHEN {matches(text, pattern)} THEN {value}"
-        for pattern, value in _readings(text, spark_type).items()
-    )
-    return f"CASE WHEN {text} IS NULL OR {text} = '' THEN NULL {cases} END"
+    usual, *rare = _cases(text, spark_type)
+    if rare and not fused:
+        _, *of_odd = _cases("odd", spark_type)
+        rare = ["ELSE", let("odd", text, f"CASE {' '.join(of_odd)} END")]
+    return f"CASE WHEN {text} IS NULL OR {text} = '' THEN NULL {usual} {' '.join(rare)} END"
 
 
 def cast_back(text: str, spark_type: str) -> str:
-    """The value that Spark itself wrote as ``text``. Unlike ``parse``, it also restores NaN."""
-    return f"if({text} = '', NULL, try_cast({text} AS {spark_type}))"
+    """As ``parse``, for text that was written from typed values: NaN and infinity come back."""
+    if spark_type == MEASURE:
+        return f"if({text} = '', NULL, try_cast({text} AS {spark_type}))"
+    return parse(text, spark_type)
+
+
+def _cases(text: str, spark_type: str) -> list[str]:
+    readings = _readings(text, spark_type).items()
+    return [f"WHEN {matches(text, pattern)} THEN {value}" for pattern, value in readings]
 
 
 def _readings(text: str, spark_type: str) -> dict[str, str]:
@@ -92,11 +104,14 @@ def number_text(text: str) -> str:
 
 def possible_types(text: str) -> str:
     """The types that could hold ``text``, as bits; ``bit_and`` gives those of a whole column."""
+    # The first test of each spares most cells the regular expression; numbers sort before ':'.
+    is_number = f"{text} < ':' AND {matches(text, _NUMBER)}"
+    is_digits = f"NOT contains({text}, '.') AND {matches(text, _DIGITS)}"
+    is_bigint = f"{is_digits} AND try_cast({text} AS bigint) IS NOT NULL"
+    is_flag = f"octet_length({text}) <= 5 AND {matches(text, _FLAG)}"
     return f"""CASE
-        WHEN {matches(text, _NUMBER)} THEN {_TYPE_BITS[MEASURE]} + if(
-            {matches(text, _DIGITS)} AND try_cast({text} AS bigint) IS NOT NULL,
-            {_TYPE_BITS[IDENTIFIER]}, 0)
-        WHEN {matches(text, _FLAG)} THEN {_TYPE_BITS[FLAG]}
+        WHEN {is_number} THEN {_TYPE_BITS[MEASURE]} + if({is_bigint}, {_TYPE_BITS[IDENTIFIER]}, 0)
+        WHEN {is_flag} THEN {_TYPE_BITS[FLAG]}
         WHEN {text} IS NOT NULL THEN 0 END"""
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -82,22 +81,8 @@ def with_parsed(
     types: Mapping[str, str] = FIELD_TYPES,
     parser: Parser = parse,
 ) -> DataFrame:
-    """Add or replace columns, each parsed from its SQL in ``texts``; unfit text becomes null.
-
-    The columns of one type share a single conversion, applied to an array of their texts. With a
-    conversion per column, a record's generated code is too large for the JVM to compile.
-    """
-    by_type = defaultdict(list)
-    for name in texts:
-        by_type[types[name]].append(name)
-    parsed = {name: texts[name] for name in by_type.pop(TEXT, [])}
-    spread = {name: column(name) for name in [*frame.columns, *texts]}
-    for number, (spark_type, names) in enumerate(by_type.items()):
-        sources = f"array({', '.join(texts[name] for name in names)})"
-        parsed[f"_type{number}"] = f"transform({sources}, raw -> {parser('raw', spark_type)})"
-        for place, name in enumerate(names):
-            spread[name] = f"get(_type{number}, {place}) AS {column(name)}"
-    return with_expressions(frame, parsed).selectExpr(*spread.values())
+    """Add or replace columns, each parsed from its SQL in ``texts``; unfit text becomes null."""
+    return with_expressions(frame, {name: parser(texts[name], types[name]) for name in texts})
 
 
 def with_field_types(frame: DataFrame) -> DataFrame:

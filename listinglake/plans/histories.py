@@ -10,7 +10,7 @@ from listinglake.datasets import DATASETS
 from listinglake.fields import FIELD_TYPES, SOLD_FIELDS, TEXT
 from listinglake.functions.csv_text import is_marker
 from listinglake.functions.dates import month_label
-from listinglake.functions.sql import literal
+from listinglake.functions.sql import let, literal
 from listinglake.operators.columns import union_by_name
 from listinglake.operators.latest import latest_per_key
 from listinglake.operators.ordering import Counter, count_earlier_rows, sort_into_chunks
@@ -134,9 +134,9 @@ def load_typed_history(inputs: FileSet, folder: str) -> DataFrame:
 
 def _unfit_fields() -> str:
     """The fields of a line that are null although their cell holds a value, joined by commas."""
-    names = ", ".join(
-        f"if({name} IS NULL AND NOT {is_marker(cell_of_field(number))}, '{name}', NULL)"
-        for name, number in sorted((name, number) for number, name in enumerate(SOLD_FIELDS))
-        if FIELD_TYPES[name] != TEXT
-    )
-    return f"array_join(array_compact(array({names})), ',')"
+    findings = []
+    for name in sorted(name for name in SOLD_FIELDS if FIELD_TYPES[name] != TEXT):
+        cell = cell_of_field(SOLD_FIELDS.index(name))
+        unless_marker = let("cell", cell, f"if({is_marker('cell')}, NULL, {literal(name)})")
+        findings.append(f"if({name} IS NULL AND {cell} != '', {unless_marker}, NULL)")
+    return f"concat_ws(',', {', '.join(findings)})"

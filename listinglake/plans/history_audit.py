@@ -153,7 +153,8 @@ def _field_values(inputs: FileSet) -> DataFrame:
     type_of_field = ", ".join(str(types.index(FIELD_TYPES[name])) for name in SOLD_FIELDS)
 
     def typed(wanted: list[str], as_type: str) -> str:
-        cases = (f"WHEN {types.index(t)} THEN {as_type}({parse('text', t)})" for t in wanted)
+        values = {types.index(kind): parse("text", kind, fused=True) for kind in wanted}
+        cases = (f"WHEN {number} THEN {as_type}({value})" for number, value in values.items())
         return f"CASE type {' '.join(cases)} END"
 
     numbers = [MONEY, MEASURE, COUNT]
