@@ -7,6 +7,8 @@ Pairing everything in neighbouring grid cells would be quadratic in a dense city
   no more than the calendar is long.
 * A cell with many sales is split into smaller cubes, level by level. At each level a search keeps
   only the cubes that could still beat the nearest cubes known to hold a usable sale.
+* Within a fraction of a metre distances tie and the lower id wins, so a cube that small is split
+  by ranges of ids instead.
 
 Sales are only ever paired with a search in cubes that are small, so the work per subject does
 not grow with the density.
@@ -47,8 +49,8 @@ class Neighbourhood:
     sales_per_cube: int = 256
 
     def __post_init__(self) -> None:
-        if not 5 <= self.radius_m <= 100_000:
-            raise ValueError("Cubes can be numbered only for a radius of 5 m to 100 km")
+        if self.radius_m < 5:
+            raise ValueError("Cubes can be numbered only for a radius of at least 5 m")
 
 
 def nearest_earlier(subjects: DataFrame, sales: DataFrame, within: Neighbourhood) -> DataFrame:
@@ -92,17 +94,17 @@ def _descend(spots: DataFrame, sales: DataFrame, within: Neighbourhood, wanted:
         if pairs:
             visits = _tighten(visits, wanted)
         visits = visits.selectExpr(*_SEARCH, "cube", "crowded")
-        crowded = cubes.where("crowded").select(*_CUBE)
+        crowded = cubes.where("crowded").selectExpr(*_CUBE, "min_id", "max_id", "is_tiny")
         if crowded.isEmpty():
             return union_by_name([*pairs, _pair(visits, sales, within)])
         visits = checkpointed(visits)
         sparse_sales = sales.join(crowded, _CUBE, "left_anti")
         pairs.append(_pair(visits.where("NOT crowded"), sparse_sales, within))
-        side, capacity = side / _SPLIT, within.sales_per_cube // _MORE_CUBES_BELOW
+        side, capacity = side / _SPLIT, max(within.sales_per_cube // _MORE_CUBES_BELOW, 1)
         searches = visits.where("crowded").selectExpr(*_SEARCH, "cube AS parent")
         sales = with_expressions(
-            sales.join(crowded, _CUBE, "left_semi"), {"parent": "cube", "cube": _inner_cube(side)}
-        )
+            sales.join(crowded, _CUBE), {"parent": "cube", "cube": _inner_cube(side)}
+        ).select(*sales.columns)
 
 
 def _top_cube(indexes: list[str]) -> str:
@@ -111,12 +113,14 @@ def _top_cube(indexes: list[str]) -> str:
 
 
 def _inner_cube(side: float) -> str:
-    """The number of the cube one level down: that of ``cube``, and two more bits for each axis."""
-    quarters = (
+    """The number of a sale's cube one level down: its present cube's lowest id, and six bits."""
+    by_place = " | ".join(
         f"shiftleft(pmod(floor({axis} / {side}D), {_SPLIT}), {2 * n})"
         for n, axis in enumerate(_AXES)
     )
-    return f"shiftleft(cube, 6) | {' | '.join(quarters)}"
+    lowest = "CAST(min_id AS decimal(20,0))"
+    by_id = f"(id - {lowest}) * {_SPLIT**2} DIV (max_id - {lowest} + 1)"
+    return f"shiftleft(min_id, 6) | if(is_tiny, {by_id}, {by_place})"
 
 
 def _start_searches(spots: DataFrame, days: int, reach: float, side: float) -> DataFrame:
@@ -148,18 +152,19 @@ def _spread_over_periods(sales: DataFrame, days: int) -> DataFrame:
     )
 
 
-def _summarize_cubes(sales: DataFrame, sales_per_cube: int) -> DataFrame:
+def _summarize_cubes(sales: DataFrame, capacity: int) -> DataFrame:
     """Each cube's bounding box, the days on which it has a usable sale, and whether to split it."""
     extent = f"greatest({', '.join(f'max_{axis} - min_{axis}' for axis in _AXES)})"
+    ranges = [f"{end}({name}) AS {end}_{name}" for name in (*_AXES, "id") for end in ("min", "max")]
     return (
         sales.groupBy(*_CUBE, "parent")
         .agg(
-            F.expr("count(*) AS size"),
+            F.expr(f"count(*) > {capacity} AS crowded"),
             F.expr("min(usable_from) AS usable_from"),
             F.expr("max(usable_until) AS usable_until"),
-            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
+            *map(F.expr, ranges),
         )
-        .selectExpr("*", f"size > {sales_per_cube} AND {extent} > {_SMALLEST_CUBE_M} AS crowded")
+        .selectExpr("*", f"{extent} <= {_SMALLEST_CUBE_M} AS is_tiny")
     )
 
 
@@ -179,16 +184,18 @@ def _visit(searches: DataFrame, cubes: DataFrame) -> DataFrame:
 
 
 def _tighten(visits: DataFrame, wanted: int) -> DataFrame:
-    """Shrink each bound to the distance that takes in ``wanted`` whole cubes."""
+    """Drop a cube if its best possible sale loses to the worst possible of ``wanted`` others."""
     chord = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
     farthest = f"{2 * EARTH_RADIUS_M} * asin(least({chord} / {2 * EARTH_RADIUS_M}, 1D))"
-    enough = f"""nth_value(farthest, {wanted}) OVER (PARTITION BY {", ".join(_SPOT)}
-        ORDER BY farthest ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    bound = f"least(bound, floor({enough} + {_ROUNDING_M}D) + {_ROUNDING_M}D)"
+    to_beat = f"""nth_value(struct(worst_m AS metres, max_id AS id), {wanted}) OVER (
+        PARTITION BY {", ".join(_SPOT)} ORDER BY worst_m, max_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    best = f"struct(ceil(nearest - {_ROUNDING_M}D) AS metres, min_id AS id)"
     return (
-        visits.withColumn("farthest", F.expr(farthest))
-        .withColumn("bound", F.expr(bound))
-        .where("nearest <= bound")
+        visits.selectExpr("*", f"floor({farthest} + {_ROUNDING_M}D) AS worst_m")
+        .selectExpr("*", f"{to_beat} AS to_beat")
+        .where(f"to_beat IS NULL OR {best} <= to_beat")
+        .withColumn("bound", F.expr(f"least(bound, to_beat.metres + {_ROUNDING_M}D)"))
     )
 
 

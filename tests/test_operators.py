@@ -119,9 +119,9 @@ def metres_between(a, b):
 @pytest.mark.parametrize("sales_per_cube", [10_000, 6])
 def test_nearest_sales_equal_those_among_all_pairs(spark, sales_per_cube):
     random = Random(6)
-    # A town, a street, one building with near ties, one point, a pole and the date line.
+    # A town, a street, one building, one point, one doorstep, a pole, the date line.
     clusters = [(34, -118, 0.03), (34, -118, 5e-4), (34.01, -118, 2e-5), (34.005, -118, 0)]
-    clusters += [(89.99, 0, 0.01), (-10, 180, 0.02)]
+    clusters += [(34.002, -118, 2e-6), (89.99, 0, 0.01), (-10, 180, 0.02)]
     homes = []
     for number in range(900):
         lat, lon, spread = random.choice(clusters)
