@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.runtime import checkpointed, stored
+from listinglake.runtime import broadcast_if_few, checkpointed, stored
 
 MAX_PAGES_IN_ONE_GROUP = 1_000
 _BLOCK_BITS = 20
@@ -25,6 +25,7 @@ def number_chains(
     if large.isEmpty():
         return _walk_in_groups(pages).drop("is_first")
     large = stored(large)
+    large = broadcast_if_few(large, large.count())
     walked = _walk_in_groups(pages.join(large, "pull_id", "left_anti"))
     doubled = _walk_by_doubling(pages.join(large, "pull_id", "left_semi"))
     return walked.unionByName(doubled).drop("is_first")

@@ -27,7 +27,9 @@ from listinglake.operators.latest import top_per_key
 from listinglake.runtime import checkpointed, stored
 
 _SPOT = ["lat", "lon", "day", "kind"]
+# A search is a spot with the ``bound`` in metres beyond which no sale can be among its nearest.
 _SEARCH = [*_SPOT, "x", "y", "z", "bound", "top", "period"]
+# A cube is known by its number, the top cube that it lies in, and its sales' period and kind.
 _CUBE = ["cube", "top", "period", "kind"]
 _PARENT = ["parent", "top", "period", "kind"]
 _AXES = "xyz"
