@@ -1,52 +1,46 @@
-"""Connected components by randomised contraction.
+"""Connected components by randomised contraction, in joins and aggregations only.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 2020). Every node moves to the neighbour with the lowest hash, which shrinks any graph, long paths
-included, by a constant factor per pass. Once few enough edges are left, one task finishes them.
+included, by a constant factor per pass. Passes go on until no edge is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.runtime import stored
-
-# Two 8-byte ids per edge: 16 MB of input for the finishing task.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+from listinglake.runtime import scratch_scope, stored
 
 
-def connected_components(edges: DataFrame, task_limit: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """Give every ``node`` of the bigint edges (``a``, ``b``) the ``component`` it belongs to.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the edges (``a``, ``b``) the ``component`` it belongs to.
 
-    A component is named after one of its nodes. Edges from a node to itself are ignored.
+    Nodes are numbers or strings. A component is named after one of its nodes. Edges from a node to
+    itself or to null are ignored.
     """
-    edges = stored(edges.where("a != b"))
-    passes = []
-    while edges.count() > task_limit:
-        moves = stored(_lowest_neighbours(edges, seed=len(passes)))
-        passes.append(moves)
-        edges = stored(_contract(edges, moves))
-    labels = stored(_finish(edges))
-    for moves in reversed(passes):
-        labels = stored(
-            moves.join(labels.withColumnRenamed("node", "target"), "target", "left").selectExpr(
+    with scratch_scope() as keep:
+        edges = stored(edges.select("a", "b").where("a != b"))
+        passes = []
+        while not edges.isEmpty():
+            passes.append(stored(_lowest_neighbours(edges, seed=len(passes))))
+            edges = stored(_contract(edges, passes[-1]))
+        labels = (passes.pop() if passes else edges).toDF("node", "component")
+        for moves in reversed(passes):
+            labels = moves.join(labels.toDF("target", "component"), "target", "left").selectExpr(
                 "node", "coalesce(component, target) AS component"
             )
-        )
-    return labels
+        return keep(labels)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    """The first pass ranks nodes by value, which finishes every star around its least node."""
+    rank = (f"xxhash64({seed}, {{}})" if seed else "{}").format
+    lower_end = f"if({rank('a')} < {rank('b')}, a, b)"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
         .groupBy("node")
-        .agg(F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS target"))
+        .agg(F.expr(f"min_by(lower_end, {rank('lower_end')}) AS target"))
     )
 
 
@@ -58,20 +52,3 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="listinglake-")
     if not context.getCheckpointDir():
@@ -60,9 +60,25 @@ def stored(frame: DataFrame) -> DataFrame:
 
     The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
+    return _store(frame, _SCRATCH_SCOPE.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block has ``stored``, so that a long-running job does not pile it up.
+
+    The block gets a function that stores its result, which outlasts it.
+    """
+    enclosing = _SCRATCH_SCOPE.get()
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield lambda frame: _store(frame, enclosing)
+
+
+def _store(frame: DataFrame, scope: ExitStack | None) -> DataFrame:
     spark = frame.sparkSession
     scratch = Scratch(Folder(spark, shared_folder(spark)), "lookup")
-    if scope := _SCRATCH_SCOPE.get():
+    if scope:
         scope.callback(scratch.discard)
     frame.write.parquet(scratch.path)
     if not scope:
@@ -71,11 +87,17 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what the block has ``stored``, so that a long-running job does not pile it up."""
-    with ExitStack() as scope:
-        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
         yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager

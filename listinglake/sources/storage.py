@@ -82,10 +82,14 @@ class Folder:
         """The content of a small file."""
         return b"".join(self.read_blocks(name)).decode()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         with closing(self._files.create(self._locate(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small text file, which must not exist yet."""
+        self.write_bytes(name, text.encode())
 
     def publish_text(self, name: str, text: str) -> None:
         """Create or replace a small file, so that no reader sees half of it."""
