@@ -1,0 +1,109 @@
+"""Running array code inside Spark tasks, on blocks of bounded size."""
+
+from __future__ import annotations
+
+import io
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import listinglake
+from listinglake.llm.arrays import bounds_of, changes
+from listinglake.runtime import configured, new_work_folder, scratch_scope
+from listinglake.sources.storage import Folder
+
+# About 600,000 words, whose arrays take a Python worker less than 200 MB.
+BLOCK_BYTES = 4 << 20
+
+Batches = Iterable[pa.RecordBatch]
+Columns = Iterator[Sequence]
+
+_CONVERTED_ROWS = 128
+_SHIPPED = weakref.WeakSet()
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The two columns that make a document, with a null text as empty."""
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[..., Columns], schema: str, *arguments: object
+) -> DataFrame:
+    """Run ``function(batches, *arguments)`` on each partition; it yields the columns of ``schema``."""
+    _ship_package(frame.sparkSession)
+    struct = StructType.fromDDL(schema)
+    large = frame.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    arrow_schema = to_arrow_schema(struct, prefers_large_types=large)
+
+    def run(batches: Batches) -> Batches:
+        for columns in function(batches, *arguments):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
+
+    run.__name__ = function.__name__.strip("_")
+    return frame.mapInArrow(run, struct)
+
+
+def blocks(batches: Batches, size: int = BLOCK_BYTES, keys: Sequence[str] = ()) -> Batches:
+    """Recut batches into blocks with about ``size`` bytes of ``text``.
+
+    A row is never split, and neither is a run of rows with equal ``keys``.
+    """
+    held = []
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([*held, batch])
+        starts = np.arange(len(table))
+        if keys:
+            starts = starts[changes(*(table[key].to_numpy() for key in keys))]
+        # Counting a little for each row bounds a block of empty texts too.
+        before = bounds_of(pc.binary_length(table["text"]).fill_null(0).to_numpy() + 16)
+        cuts = starts[changes(before[starts] // size)]
+        for start, stop in pairwise(cuts):
+            yield pa.concat_batches(table[start:stop].to_batches())
+        held = [pa.concat_batches(table[cuts[-1] :].to_batches())]
+    yield from held
+
+
+def rows_of(batches: Batches, *names: str) -> Iterator[tuple]:
+    """The named columns row by row, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _CONVERTED_ROWS):
+            rows = batch.slice(start, _CONVERTED_ROWS)
+            yield from zip(*(rows[name].to_pylist() for name in names), strict=True)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scratch_scope`` that also frees a step's shuffle files once its result is stored."""
+    with configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with scratch_scope() as keep:
+            yield keep
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the library's sources to the executors, so that they need not have it installed."""
+    if spark.sparkContext in _SHIPPED:
+        return
+    root, content = Path(listinglake.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(root.rglob("*.py")):
+            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+    folder, name = Folder.holding(spark, new_work_folder(spark, "listinglake") + ".zip")
+    folder.write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.child(name))
+    _SHIPPED.add(spark.sparkContext)
