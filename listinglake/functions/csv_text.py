@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from listinglake.functions.sql import let, literals
+from listinglake.functions.sql import let, literal, literals, matches
 
 LINE_END = "\r\n"
 
@@ -24,9 +24,10 @@ NULL_MARKERS = (
 )
 ONLY_EMPTY = ("",)
 
-# Regular expressions for the inside of a quoted cell, and for a whole cell.
+# Regular expressions for the inside of a quoted cell, and for a whole cell. A quote in a cell that
+# does not start with one, such as an inch mark, is ordinary text.
 QUOTED_TEXT_PATTERN = r'[^"]*+(?:""[^"]*+)*+'
-CELL_PATTERN = rf'(?:"{QUOTED_TEXT_PATTERN}"|[^",]*+)'
+CELL_PATTERN = rf'(?:"{QUOTED_TEXT_PATTERN}"|[^",][^,]*+|)'
 
 _WRITER_OPTIONS = """map('escape', '"', 'emptyValue', '',
     'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"""
@@ -41,7 +42,8 @@ def pack(line: str) -> str:
     """A record in packed form, or null if its quoting is malformed.
 
     Cutting at the quotes leaves pieces that lie outside and inside quotes in turn. An outside
-    piece is empty within a doubled quote, and otherwise must meet each quote with a comma.
+    piece is empty within a doubled quote, and otherwise must meet each quote with a comma. The few
+    lines that fail this test are read again, cell by cell.
     """
     meets_quotes = """(place = 0 OR startswith(piece, ','))
         AND (place = size(pieces) - 1 OR endswith(piece, ','))"""
@@ -54,7 +56,16 @@ def pack(line: str) -> str:
         ELSE piece END), '')"""
     checked = """if(size(pieces) % 2 = 1 AND NOT contains(packed, '"!'), packed, NULL)"""
     quoted = let("pieces", f"""split({line}, '"')""", let("packed", packed, checked))
-    return f"""if(contains({line}, '"'), {quoted}, {line})"""
+    return f"""if(contains({line}, '"'), coalesce({quoted}, {_pack_by_cell(line)}), {line})"""
+
+
+def _pack_by_cell(line: str) -> str:
+    cells = f"regexp_extract_all(concat({line}, ','), {literal(f'({CELL_PATTERN}),')})"
+    inside = """if(startswith(cell, '"'),
+        replace(substr(cell, 2, length(cell) - 2), '"', '"q'), replace(cell, '"', '"q"q'))"""
+    packed = r"""if(inside RLIKE '[",\r\n]', concat('"q', replace(inside, ',', '"c'), '"q'), inside)"""
+    joined = f"array_join(transform({cells}, cell -> {let('inside', inside, packed)}), ',')"
+    return f"if({matches(line, f'{CELL_PATTERN}(?:,{CELL_PATTERN})*+')}, {joined}, NULL)"
 
 
 def unpack(cell: str) -> str:

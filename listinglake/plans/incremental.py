@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict
 from decimal import Decimal
 
@@ -14,14 +15,16 @@ from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.file_set import FileSet
 from listinglake.sources.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class IncrementalHistory:
     """One dataset's history as a folder of CSV increments, with a ledger of their input files.
 
     Each increment has the columns of its own inputs; reading lines them up by name, so a new
     column is null for earlier rows. An increment counts once its ledger entry is written. A run
-    that dies before that is repeated under the same name, so no file is added twice. Files are
-    known by name: after replacing a month that is already in the history, combine in full.
+    that dies before that is repeated under the same name, so no file is added twice. A file
+    that has changed since it was added is not read again, but warned of: combine in full then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dataset: Dataset) -> None:
@@ -32,31 +35,36 @@ class IncrementalHistory:
     def increments(self) -> dict[str, list[FileCount]]:
         """The input files of each increment, by the increment's file name."""
         return {
-            name.removesuffix(".json"): [
-                _file_count(**entry) for entry in json.loads(self._ledger.read_text(name))
-            ]
-            for name in sorted(entry.name for entry in self._ledger.entries())
+            name: [_file_count(**entry) for entry in entries]
+            for name, entries in self._entries().items()
         }
 
     def add_new_files(self, files: FileSet) -> list[FileCount]:
         """Add the dataset's input files that no earlier run added, and return their counts."""
-        increments = self.increments()
-        known = {file.file_name for added in increments.values() for file in added}
+        increments = self._entries()
+        known = {e["file_name"]: e.get("modified_at") for added in increments.values() for e in added}
         inputs = files.inputs([self._dataset])
-        new_names = [name for name in inputs.headers() if name not in known]
+        times = dict(inputs.files.selectExpr("file_name", "string(modified_at)").collect())
+        if changed := [name for name, time in times.items() if known.get(name) not in (None, time)]:
+            logger.warning("The history has older versions of %s", ", ".join(sorted(changed)))
+        new_names = [name for name in times if name not in known]
         if not new_names:
             return []
         name = f"increment-{len(increments) + 1:06d}.csv"
         report = write_history(inputs.named(new_names), self._folder.child(name), ordered=False)
-        entry = json.dumps([asdict(file) for file in report.files], default=str)
-        self._ledger.publish_text(f"{name}.json", entry)
+        entries = [{**asdict(file), "modified_at": times[file.file_name]} for file in report.files]
+        self._ledger.publish_text(f"{name}.json", json.dumps(entries, default=str))
         return report.files
 
     def read(self) -> FileSet:
         """The stored history."""
         return discover_files(self._folder.spark, self._folder.path).named(self.increments())
 
+    def _entries(self) -> dict[str, list[dict]]:
+        names = sorted(entry.name for entry in self._ledger.entries())
+        return {n.removesuffix(".json"): json.loads(self._ledger.read_text(n)) for n in names}
+
 
-def _file_count(list_price_sum: str | None, **counts) -> FileCount:
+def _file_count(list_price_sum: str | None, modified_at: str | None = None, **counts) -> FileCount:
     total = None if list_price_sum is None else Decimal(list_price_sum)
     return FileCount(list_price_sum=total, **counts)

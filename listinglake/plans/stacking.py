@@ -27,8 +27,10 @@ ROW_DATE = by_dataset(lambda dataset: dataset.date_field)
 ROW_PRICE = by_dataset(lambda dataset: dataset.price_field)
 
 
-def stack_lines(files: FileSet, layout: str, fields: Sequence[str] = ()) -> DataFrame:
-    """The lines that are not blank, with ``broken``, ``kept`` and the typed ``fields``.
+def stack_lines(
+    files: FileSet, layout: str, fields: Sequence[str] = (), with_blank: bool = False
+) -> DataFrame:
+    """The lines, by default only those not blank, with ``broken``, ``kept`` and typed ``fields``.
 
     A kept line is a residential row. Its ``record`` is the row as CSV under ``layout``, an SQL
     array of column names, with null markers and lacking columns left empty.
@@ -36,7 +38,7 @@ def stack_lines(files: FileSet, layout: str, fields: Sequence[str] = ()) -> Data
     return (
         files.with_columns(layout=places_of(layout))
         .lines_with(["PropertyType", *fields])
-        .where("kind != 'blank'")
+        .where(f"{with_blank} OR kind != 'blank'")
         .selectExpr("*", "kind = 'broken' AS broken", f"kind = 'row' AND {IS_RESIDENTIAL} AS kept")
         .selectExpr("*", f"if(kept, {join_cells(pick_cells('cells', 'layout'))}, NULL) AS record")
     )

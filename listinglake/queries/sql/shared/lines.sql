@@ -3,7 +3,7 @@ ${files},
 file_lines AS (
     SELECT *, CASE
         WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
-        WHEN NOT regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)*') THEN 'broken'
+        WHEN NOT regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),)*') THEN 'broken'
         WHEN len(cells) > width THEN 'broken'
         ELSE 'row' END AS line_kind
     FROM (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,6 +22,7 @@ from listinglake.sources.storage import Folder, Scratch, exact_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 20_000
 
+_LEAST_TASK_BYTES = 1 << 20
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -120,6 +122,14 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
 
 
+def bytes_per_task(spark: SparkSession, total: int) -> int:
+    """A task's share of ``total`` bytes of files: what keeps all cores busy, up to Spark's limit."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.match(r"\s*(\d+)([kmgt]?)", setting).groups()
+    limit = int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+    return min(max(total // spark.sparkContext.defaultParallelism + 1, _LEAST_TASK_BYTES), limit)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn job metadata, such as a folder listing, into a frame whose size Spark knows."""
     struct = StructType.fromDDL(schema)

@@ -1,197 +1,107 @@
-"""Reading a folder of CSV files so that even one huge file is spread over many tasks.
+"""Reading a folder of CSV files in one pass, with even one huge file spread over many tasks.
 
-A CSV here is a plain file, or a folder of that name whose parts each start with the header.
-Spark's ``multiLine`` reader gives a whole file to one task. This reader splits files at their
-record terminator instead. Exports end records with CRLF, so the line feeds inside cells need no
-care. A cheap first pass finds the files for which that does not hold, and only those pay for
-putting records back together.
+A CSV here is a plain file, or a folder of that name whose parts each start with the header. Tasks
+get consecutive byte ranges of the files in reading order, so the records come out in that order
+without a shuffle. ``csv_records`` tells how a task finds the records of its range.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from contextlib import closing
-from dataclasses import dataclass, replace
-from datetime import datetime
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from listinglake.functions.csv_text import LINE_END, QUOTED_TEXT_PATTERN
-from listinglake.headers import BYTE_ORDER_MARK
-from listinglake.operators.columns import union_by_name
-from listinglake.runtime import broadcast_if_few, small_frame
-from listinglake.sources.file_set import FileSet, name_regex
-from listinglake.sources.spanning_records import HAS_OPEN_QUOTE, join_spanning_records
-from listinglake.sources.storage import Entry, Folder, exact_path
-
-_HEADER_CELL = rf'(?:"{QUOTED_TEXT_PATTERN}"|(?!"))[^,\r\n]*+'
-_BEFORE_HEADER = rf"(?:{BYTE_ORDER_MARK})?+(?:[ \t]*\r?\n)*+"
-_FIRST_RECORD = re.compile(rf"{_BEFORE_HEADER}({_HEADER_CELL}(?:,{_HEADER_CELL})*)(\r?\n)".encode())
-_HEADER_BLOCK_BYTES = 4096
-_MAX_HEADER_BYTES = 1 << 20
-_LINES = "file_id bigint, line_id struct<part string, block bigint, line bigint>, line_text string"
-_HAS_BARE_LINE_FEED = r"""(contains(line_text, '\n')
-    AND contains(regexp_replace(line_text, '"[^"]*+"', ''), '\n'))"""
-_WITHOUT_CARRIAGE_RETURN = r"""if(endswith(line_text, '\r'),
-    left(line_text, length(line_text) - 1), line_text)"""
-
-
-@dataclass(frozen=True)
-class _CsvFile:
-    file_id: int
-    name: str
-    url_name: str
-    in_parts: bool
-    modified_at: datetime
-    header_line: str | None
-    terminator: str
-
-
-class _Needs(NamedTuple):
-    """The terminator at which lines must be joined again, and whether a header may stand twice."""
-
-    join_at: str | None
-    repeats_header: bool
-
-
-def discover_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> FileSet:
-    """The CSVs directly in a folder whose name matches ``pattern``; only headers are read yet."""
+import itertools
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from listinglake.runtime import bytes_per_task, small_frame
+from listinglake.sources.csv_records import read_header, read_records
+from listinglake.sources.file_set import BLOCK_BITS, FileSet, check_file_count, name_regex
+from listinglake.sources.storage import Folder
+from listinglake.sources.task_files import list_parts, open_file
+from listinglake.tasks import Batches, Columns, map_batches, rows_of
+
+_BLOCK_BYTES = 8 << 20
+_FOUND = "file_id bigint, header binary, parts array<struct<path: string, size: bigint>>"
+_RANGES = """task int, block bigint, file_id bigint, header binary, path string, start bigint,
+    stop bigint"""
+
+
+def discover_files(
+    spark: SparkSession, path: str, pattern: str = "*.csv", encoding: str = "utf-8"
+) -> FileSet:
+    """The CSVs directly in a folder whose name matches ``pattern``; only headers are read yet.
+
+    Executors list the parts and read the headers. One that is not UTF-8 is read in ``encoding``.
+    """
     folder = Folder(spark, path)
     entries = sorted(folder.entries(regex=name_regex(pattern)), key=lambda entry: entry.name)
-    found = [_inspect(folder, entry, file_id) for file_id, entry in enumerate(entries)]
+    check_file_count(entries)
+    paths = small_frame(
+        spark, enumerate(folder.child(entry.name) for entry in entries), "id bigint, path string"
+    )
+    found = sorted(map_batches(paths, _inspect, _FOUND).collect())
+    listing = [
+        (file.file_id, entry.name, entry.modified_at, _text_of(file.header, encoding, entry.name))
+        for file, entry in zip(found, entries, strict=True)
+    ]
 
     def read_lines(ids: set[int]) -> DataFrame:
-        return _read_records(folder, [f for f in found if f.file_id in ids and f.header_line])
+        return _read(spark, [file for file in found if file.file_id in ids and file.header])
 
-    listing = [(f.file_id, f.name, f.modified_at, f.header_line) for f in found]
-    return FileSet.of(spark, listing, read_lines)
+    return replace(FileSet.of(spark, listing, read_lines), in_blocks=True)
 
 
-def _inspect(folder: Folder, entry: Entry, file_id: int) -> _CsvFile:
-    source: str | None = entry.name
-    if entry.is_folder:
-        parts = (part for part in folder.entries(entry.name) if part.size and not part.is_folder)
-        source = next((f"{entry.name}/{part.name}" for part in parts), None)
-    header_line, terminator = _read_header(folder, source) if source else (None, LINE_END)
-    url_name = folder.url_name(entry.name)
-    return _CsvFile(
-        file_id, entry.name, url_name, entry.is_folder, entry.modified_at, header_line, terminator
-    )
+def _inspect(batches: Batches) -> Columns:
+    for file_id, path in rows_of(batches, "id", "path"):
+        header, parts = None, list_parts(path)
+        if parts:
+            with open_file(parts[0][0]) as file:
+                header = read_header(file, path)
+        yield [file_id], [header and header.line], [parts]
 
 
-def _read_header(folder: Folder, name: str) -> tuple[str | None, str]:
-    """A file's first record that is not blank, and the terminator after it."""
-    start = b""
-    with closing(folder.read_blocks(name, _HEADER_BLOCK_BYTES)) as blocks:
-        for block in blocks:
-            start += block
-            if _FIRST_RECORD.match(start) or len(start) > _MAX_HEADER_BYTES:
-                break
-        else:
-            start += LINE_END.encode()
-    if match := _FIRST_RECORD.match(start):
-        return match[1].decode(), match[2].decode()
-    if start.decode("utf-8-sig", errors="replace").strip():
-        raise ValueError(f"{folder.child(name)} does not start with a CSV header")
-    return None, LINE_END
-
-
-def _read_records(folder: Folder, files: Sequence[_CsvFile]) -> DataFrame:
-    """The records after the headers, by the cheapest way that is right for each file."""
-    if not files:
-        return small_frame(folder.spark, [], _LINES)
-    all_lines = _scan(folder, files)
-    records = []
-    for (join_at, repeats_header), alike in _sort_by_needs(folder, all_lines, files).items():
-        if join_at:
-            lines = _scan(folder, [replace(file, terminator=join_at) for file in alike])
-            lines = join_spanning_records(lines, join_at)
-        else:
-            lines = all_lines if len(alike) == len(files) else _scan(folder, alike)
-        marked = _mark_headers(lines, alike)
-        rows = _drop_first_header(marked) if repeats_header else marked.where("NOT is_header")
-        records.append(
-            rows.selectExpr("file_id", "struct(part, block, line) AS line_id", "line_text")
-        )
-    return union_by_name(records)
-
-
-def _scan(folder: Folder, files: Sequence[_CsvFile]) -> DataFrame:
-    """The text between terminators, ordered within a file by ``part``, ``block`` and ``line``."""
-    paths = defaultdict(list)
-    for file in files:
-        paths[file.in_parts, file.terminator].append(exact_path(folder.child(file.name)))
-    scans = []
-    for (in_parts, terminator), alike in paths.items():
-        relative_path = f"substring_index(_metadata.file_path, '/', {-2 if in_parts else -1})"
-        scans.append(
-            folder.spark.read.text(alike, lineSep=terminator).selectExpr(
-                f"{relative_path} AS part",
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS line",
-                "value AS line_text",
-            )
-        )
-    return union_by_name(scans)
-
-
-def _mark_headers(lines: DataFrame, files: Sequence[_CsvFile]) -> DataFrame:
-    """Add ``file_id`` and ``is_header``, and drop what is left of a CRLF terminator."""
-    headers = small_frame(
-        lines.sparkSession,
-        [(file.url_name, file.file_id, file.header_line) for file in files],
-        "url_name string, file_id bigint, header_line string",
-    )
-    is_in_file = F.expr("substring_index(part, '/', 1) = url_name")
-    return (
-        lines.withColumn("line_text", F.expr(_WITHOUT_CARRIAGE_RETURN))
-        .join(broadcast_if_few(headers, len(files)), is_in_file)
-        .selectExpr("*", "line_text = header_line AS is_header")
-    )
+def _text_of(header: bytes | None, encoding: str, name: str) -> str | None:
+    for attempt in ("utf-8", encoding):
+        try:
+            return None if header is None else header.decode(attempt)
+        except UnicodeDecodeError:
+            continue
+    raise ValueError(f"The header of {name} is not in {encoding}; recode the file first")
 
 
-def _sort_by_needs(
-    folder: Folder, lines: DataFrame, files: Sequence[_CsvFile]
-) -> dict[_Needs, list[_CsvFile]]:
-    """Group the files by the extra work that reading them takes."""
-    findings = (
-        _mark_headers(lines, files)
-        .groupBy("file_id", "part")
-        .agg(
-            F.expr(f"bool_or({HAS_OPEN_QUOTE}) AS open_quotes"),
-            F.expr(f"bool_or({_HAS_BARE_LINE_FEED}) AS line_feeds"),
-            F.expr("count_if(is_header) AS headers"),
-        )
-        .groupBy("file_id")
-        .agg(
-            F.expr("bool_or(open_quotes) AS open_quotes"),
-            F.expr("bool_or(line_feeds) AS line_feeds"),
-            F.expr("min(headers) = 0 AS lacks_header"),
-            F.expr("max(headers) > 1 AS repeats_header"),
-        )
-    )
-    by_id = {file.file_id: file for file in files}
-    groups = defaultdict(list)
-    for found in findings.collect():
-        file = by_id[found.file_id]
-        if found.open_quotes or found.line_feeds:
-            needs = _Needs("\n" if found.line_feeds else file.terminator, True)
-        elif found.lacks_header:
-            raise ValueError(f"The parts of {folder.child(file.name)} differ in header")
-        else:
-            needs = _Needs(None, found.repeats_header)
-        groups[needs].append(file)
-    return groups
-
-
-def _drop_first_header(lines: DataFrame) -> DataFrame:
-    """Drop each part's own header; a copy pasted in further down is a row like any other."""
-    first = "min(if(is_header, line, NULL)) OVER (PARTITION BY part, block)"
-    missing = "raise_error(concat(part, ' differs in header from the other parts'))"
-    return lines.selectExpr("*", f"{first} AS first_header").where(
-        f"if(block = 0, line != coalesce(first_header, {missing}), true)"
-    )
+def _read(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    total = sum(part.size for file in files for part in file.parts)
+    ranges = list(_cut(files, bytes_per_task(spark, total)))
+    tasks = ranges[-1][0] + 1 if ranges else 1
+    shares = small_frame(spark, ranges, _RANGES).repartitionById(tasks, "task")
+    lines = map_batches(shares, _read_ranges, "file_id bigint, line_id bigint, line binary")
+    return lines.selectExpr("file_id", "line_id", "string(line) AS line_text")
+
+
+def _cut(files: Sequence[Row], task_bytes: int) -> Iterator[tuple]:
+    """Deal the bytes of all parts to tasks in order, and number the blocks that they will read."""
+    before = block = 0
+    for file in files:
+        for path, size in file.parts:
+            cuts = [0, *range(task_bytes - before % task_bytes, size, task_bytes), size]
+            for start, stop in itertools.pairwise(cuts):
+                task = (before + start) // task_bytes
+                yield task, block, file.file_id, file.header, path, start, stop
+                block += math.ceil((stop - start) / _BLOCK_BYTES)
+            before += size
+
+
+def _read_ranges(batches: Batches) -> Columns:
+    ranges = sorted(rows_of(batches, "block", "file_id", "header", "path", "start", "stop"))
+    for first_block, file_id, header_line, path, start, stop in ranges:
+        with open_file(path) as file:
+            header = read_header(file, path)
+            if header is None:
+                continue
+            if header.line != header_line:
+                raise ValueError(f"{path} and the other parts of its file differ in header")
+            for block, at in enumerate(range(start, stop, _BLOCK_BYTES), first_block):
+                lines = read_records(file, header, at, min(at + _BLOCK_BYTES, stop))
+                first_id = block << BLOCK_BITS
+                yield [file_id] * len(lines), range(first_id, first_id + len(lines)), lines

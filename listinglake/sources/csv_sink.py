@@ -1,27 +1,30 @@
 """Writing CSVs: in parallel, with a header in every part, and published only when whole.
 
 Records end with CRLF, and line breaks inside cells are left as they are. Spark's CSV writer
-cannot do both at once, and it is what lets ``discover_files`` split these files cheaply, so
-records are rendered by SQL expressions and written as text.
+cannot do both at once, so records are rendered by SQL expressions and written as text.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from listinglake.fields import FIELD_TYPES, FLAG, MEASURE, MONEY, TEXT
+from listinglake.fields import FIELD_TYPES, FLAG, MEASURE, TEXT
 from listinglake.functions.csv_text import LINE_END, join_values
 from listinglake.functions.sql import column, literal
 from listinglake.functions.values import flag_text, number_text
 from listinglake.headers import format_header
 from listinglake.runtime import broadcast_if_few, small_frame
 from listinglake.sources.file_set import FileSet
-from listinglake.sources.storage import Folder
+from listinglake.sources.storage import Folder, Staging, exact_path
+from listinglake.sources.task_files import copy_into, takes_range_writes
+from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 ROWS_PER_PART = 250_000
 
@@ -43,8 +46,8 @@ def csv_record(
 ) -> str:
     """The SQL that renders the columns ``names`` as one record; those the frame lacks are empty.
 
-    Flags and large numbers get the exports' spelling, also in the text columns that stand for them
-    according to ``text_types``.
+    Flags and large doubles get the exports' spelling; flags do so also in the text columns that
+    stand for them according to ``text_types``.
     """
     held_as = dict(frame.dtypes)
 
@@ -55,7 +58,7 @@ def csv_record(
         meant_as = text_types.get(name) if as_text else held_as[name]
         if meant_as == FLAG:
             return flag_text(f"string({column(name)})")
-        if meant_as == MEASURE or (meant_as == MONEY and as_text):
+        if held_as[name] == MEASURE:
             return number_text(f"string({column(name)})")
         return column(name)
 
@@ -76,9 +79,72 @@ def write_csv(
     folder, name = Folder.holding(records.sparkSession, path)
     with folder.staging() as staging:
         _text_writer(text).text(staging.child("parts"))
-        if single_file or not any(part.size for part in staging.entries("parts")):
-            staging.write_text("parts/header.txt", header_line + LINE_END)
-        staging.publish(staging.concatenate("parts") if single_file else "parts", name)
+        staging.publish(_complete(staging, "parts", header_line, single_file), name)
+
+
+@contextmanager
+def csv_with_notes(
+    rows: DataFrame, header: Sequence[str], path: str, single_file: bool = False
+) -> Iterator[DataFrame]:
+    """As ``write_csv`` for the rows with a ``record``; the same pass saves every row's ``note``.
+
+    The block gets the fields of those structs, and the CSV is published if it ends well. So a job
+    can account for all its input without reading it twice or caching it.
+    """
+    header_line = format_header(header)
+    opening = f"if({_IS_FIRST_OF_TASK} AND NOT {single_file}, {literal(header_line)}, NULL)"
+    text = (
+        rows.selectExpr("*", f"{opening} AS opening", "monotonically_increasing_id() AS place")
+        .selectExpr(
+            "place",
+            """stack(3, 'csv', false, opening, 'csv', true, record, 'notes', true, to_json(note))
+                AS (output, is_row, text)""",
+        )
+        .where("text IS NOT NULL")
+        .sortWithinPartitions("output", "place", "is_row")
+        .select("output", "text")
+    )
+    folder, name = Folder.holding(rows.sparkSession, path)
+    with folder.staging() as staging:
+        _text_writer(text).partitionBy("output").text(staging.path)
+        staging.write_text("output=notes/_SUCCESS", "")
+        reader = rows.sparkSession.read.schema(rows.schema["note"].dataType)
+        yield reader.json(exact_path(staging.child("output=notes")))
+        staging.publish(_complete(staging, "output=csv", header_line, single_file), name)
+
+
+def _complete(staging: Staging, parts: str, header_line: str, single_file: bool) -> str:
+    """Make sure that the written parts have a header, and return the name of what to publish."""
+    if single_file or not any(part.size for part in staging.entries(parts)):
+        staging.write_text(f"{parts}/header.txt", header_line + LINE_END)
+    return _concatenate(staging, parts) if single_file else parts
+
+
+def _concatenate(staging: Staging, parts: str) -> str:
+    """Make one file of the parts, in order. None of their bytes passes through the application.
+
+    HDFS relinks the blocks. On a mounted file system, each part is copied to its own range by a
+    task of its own. An object store can do neither, so there one executor uploads the parts.
+    """
+    sizes = {f"{parts}/{part.name}": part.size for part in staging.entries(parts) if part.size}
+    names = sorted(sizes, key=lambda name: (len(name), name))
+    if staging.path.startswith("hdfs:"):
+        staging.relink(names)
+        return names[0]
+    paths = [staging.child(name) for name in names]
+    copies = [(0, paths)]
+    if takes_range_writes(staging.path):
+        offsets = accumulate((sizes[name] for name in names), initial=0)
+        copies = [(offset, [path]) for path, offset in zip(paths, offsets, strict=False)]
+    shares = small_frame(staging.spark, copies, "offset bigint, sources array<string>")
+    map_batches(shares, _copy_parts, "offset bigint", staging.child("joined")).collect()
+    return "joined"
+
+
+def _copy_parts(batches: Batches, target: str) -> Columns:
+    for offset, sources in rows_of(batches, "offset", "sources"):
+        copy_into(target, offset, sources)
+        yield [[offset]]
 
 
 def write_combined(frame: DataFrame, path: str, single_file: bool = False) -> None:
@@ -93,12 +159,14 @@ def write_csv_set(
     path: str,
     rows_per_part: int = ROWS_PER_PART,
     choose_part: str = _ANY_PART,
+    on_published: Callable[[CsvOutput], None] | None = None,
 ) -> None:
     """Replace many CSVs of one folder in a single job, each as a whole.
 
     ``records`` has the ``file_name``, the rendered ``record`` and a ``position`` that tells
     records apart and orders them in their part. A large output is spread over as many ``parts``
     as it needs, by the expression ``choose_part``. Records of other files are left out.
+    ``on_published`` is called for each output as soon as it is in place.
     """
     if not outputs:
         return
@@ -126,6 +194,8 @@ def write_csv_set(
         _text_writer(arranged).partitionBy("output").text(staging.child("set"))
         for number, output in enumerate(outputs):
             staging.publish(f"set/output={number}", output.name)
+            if on_published:
+                on_published(output)
 
 
 def _plan_tasks(
@@ -144,37 +214,43 @@ def _plan_tasks(
 
 
 def restore_folder(archive: FileSet, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
-    """Write archived files back to a folder line for line, a large one as ordered parts."""
-    spark = archive.files.sparkSession
-    lines = archive.raw_lines()
-    extents = lines.groupBy("file_id").agg(
-        F.expr("count(*) AS size"),
-        F.expr("double(min(line_id)) AS low"),
-        F.expr("double(max(line_id)) AS high"),
-    )
-    listing = archive.files.selectExpr(
-        "file_id", "file_name", "if(size(header) > 0, header_line, NULL) AS header_line"
-    )
-    files = listing.join(extents, "file_id", "left").collect()
-    if unsafe := [file.file_name for file in files if "/" in file.file_name]:
+    """Write archived files back to a folder line for line."""
+    write_files(archive.header_lines(), archive.raw_lines(), path, rows_per_part)
+
+
+def write_files(
+    files: Mapping[int, tuple[str, str | None]],
+    lines: DataFrame,
+    path: str,
+    rows_per_part: int = ROWS_PER_PART,
+) -> None:
+    """Write ``lines`` (``file_id``, ``line_id``, ``line_text``) in order, a large file as parts.
+
+    ``files`` gives each id a name and a header line. A file without one is written empty.
+    """
+    spark = lines.sparkSession
+    if unsafe := [name for name, _ in files.values() if "/" in name]:
         raise ValueError(f"These names would lead out of the folder: {unsafe}")
+    ids = F.col("line_id").cast("double")
+    extents = lines.groupBy("file_id").agg(F.count("*"), F.min(ids), F.max(ids)).collect()
+    sizes = {file_id: size for file_id, size, _, _ in extents}
     ranges = small_frame(
         spark,
-        [(file.file_id, file.file_name, file.low, file.high) for file in files],
+        [(file_id, files[file_id][0], low, high) for file_id, _, low, high in extents],
         "file_id bigint, file_name string, low double, high double",
     )
     write_csv_set(
-        lines.join(broadcast_if_few(ranges, len(files)), "file_id").selectExpr(
+        lines.join(broadcast_if_few(ranges, len(extents)), "file_id").selectExpr(
             "file_name", "line_text AS record", "line_id AS position", "low", "high"
         ),
-        [CsvOutput(f.file_name, f.header_line, f.size or 0) for f in files if f.header_line],
+        [CsvOutput(name, line, sizes.get(n, 0)) for n, (name, line) in files.items() if line],
         path,
         rows_per_part,
         choose_part="least(floor((position - low) / (high - low + 1) * parts), parts - 1)",
     )
-    for file in files:
-        if not file.header_line:
-            Folder(spark, path).publish_text(file.file_name, "")
+    for name, line in files.values():
+        if not line:
+            Folder(spark, path).publish_text(name, "")
 
 
 def _text_writer(frame: DataFrame) -> DataFrameWriter:

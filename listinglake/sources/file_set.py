@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listinglake.datasets import DATASETS, Dataset
 from listinglake.fields import FIELD_TYPES, TEXT
@@ -23,6 +24,12 @@ from listinglake.runtime import broadcast_if_few, is_small, small_frame, spread
 
 # Files get longer as the data grows, not more numerous, so their listing is small.
 MAX_FILES = 100_000
+# In a real folder, a line's id is its block's number and then so many bits for its place in that.
+BLOCK_BITS = 32
+
+# Why a line that has been split into ``cells`` is broken; null if it is not.
+FAULT = """CASE WHEN NOT is_valid_utf8(line_text) THEN 'not_utf8'
+    WHEN cells IS NULL THEN 'bad_quoting' WHEN size(cells) > width THEN 'too_many_cells' END"""
 
 _FILES = """file_id bigint, file_name string, modified_at timestamp_ntz, header_line string,
     header array<string>, columns array<string>"""
@@ -49,9 +56,9 @@ def with_dataset(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     )
 
 
-def places_of(names: str) -> str:
+def places_of(names: str, among: str = "columns") -> str:
     """Where a file has each of the ``names`` (an SQL array): from 0, or -1 if it lacks one."""
-    return f"transform({names}, name -> int(array_position(columns, name)) - 1)"
+    return f"transform({names}, name -> int(array_position({among}, name)) - 1)"
 
 
 @dataclass(frozen=True)
@@ -61,12 +68,14 @@ class FileSet:
     ``files`` has a row per file: ``file_id``, ``file_name``, ``modified_at``, ``header_line``, the
     ``header`` as an array, and ``columns``, the same with repeats renamed. ``read_lines`` gives the
     records of some file ids as ``file_id``, ``line_id`` and ``line_text``. Whatever depends
-    only on a header is worked out once per file, and lines meet it in a join.
+    only on a header is worked out once per file, and lines meet it in a join. Lines that come
+    ``in_blocks``, as a real folder's do, are in reading order and have ids without gaps in a block.
     """
 
     files: DataFrame
     read_lines: Callable[[set[int]], DataFrame]
     needs_spreading: bool = False
+    in_blocks: bool = False
 
     @classmethod
     def of(
@@ -115,6 +124,12 @@ class FileSet:
         """Each file's unique column names, by file name in reading order."""
         return dict(sorted(self.files.select("file_name", "columns").collect()))
 
+    def header_lines(self) -> dict[int, tuple[str, str | None]]:
+        """Each file's name and header line by its id; the line is ``None`` without a header."""
+        line = "if(size(header) > 0, header_line, NULL)"
+        listing = self.files.selectExpr("file_id", "file_name", line).collect()
+        return {file_id: (name, header_line) for file_id, name, header_line in listing}
+
     def raw_lines(self) -> DataFrame:
         """The files' records as ``file_id``, ``line_id`` and ``line_text``."""
         return self.read_lines(self._file_ids())
@@ -122,8 +137,8 @@ class FileSet:
     def lines(self) -> DataFrame:
         """Every line beside its file, with its packed ``cells`` and its ``kind``.
 
-        The kind is 'blank', 'broken' (malformed quoting, or more cells than the header) or 'row'.
-        Lines of a file without a header are left out.
+        The kind is 'blank', 'broken' (not UTF-8, malformed quoting, or more cells than the header)
+        or 'row'. Lines of a file without a header are left out.
         """
         files = self.files.selectExpr("*", "size(header) AS width").where("width > 0")
         ids = self._file_ids()
@@ -134,7 +149,7 @@ class FileSet:
         packed = lines.selectExpr("*", f"{csv_text.pack('line_text')} AS packed_line")
         return with_computed_once(packed, "cells", "split(packed_line, ',')").selectExpr(
             "* EXCEPT (packed_line)",
-            f"""CASE WHEN cells IS NULL OR size(cells) > width THEN 'broken'
+            f"""CASE WHEN {FAULT} IS NOT NULL THEN 'broken'
                      WHEN size(cells) = 1 AND {csv_text.is_blank("line_text")} THEN 'blank'
                      ELSE 'row' END AS kind""",
         )
@@ -168,12 +183,28 @@ def cell_of_field(number: int) -> str:
     return f"get(cells, get(places, {number}))"
 
 
+def check_file_count(listing: Sequence[object]) -> None:
+    """Refuse a listing that is too long for the application to hold."""
+    if len(listing) > MAX_FILES:
+        raise ValueError(f"A folder of monthly exports cannot have over {MAX_FILES} files")
+
+
+def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the place in its file from 1, to some of all the ``lines`` of a real folder."""
+    block = F.shiftright("line_id", BLOCK_BITS)
+    earlier = "sum(count) OVER (PARTITION BY file_id ORDER BY block) - count AS earlier_lines"
+    starts = lines.groupBy("file_id", block.alias("block")).count().selectExpr("block", earlier)
+    return chosen.withColumn("block", block).join(starts, "block").selectExpr(
+        "* EXCEPT (block, earlier_lines)",
+        f"earlier_lines + line_id - shiftleft(block, {BLOCK_BITS}) + 1 AS line_no",
+    )
+
+
 def archived_files(files: DataFrame, lines: DataFrame) -> FileSet:
     """The files kept in a table of files (one folder's listing) and a table of their lines."""
     columns = files.selectExpr("file_id", "file_name", "modified_at", "header_line")
     listing = columns.take(MAX_FILES + 1)
-    if len(listing) > MAX_FILES:
-        raise ValueError(f"A folder of monthly exports cannot have over {MAX_FILES} files")
+    check_file_count(listing)
 
     def read_lines(file_ids: set[int]) -> DataFrame:
         return lines.where(f"file_id IN ({', '.join(map(str, sorted(file_ids))) or 'NULL'})")

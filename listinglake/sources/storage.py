@@ -17,7 +17,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 SUPERSEDED = "_superseded"
-_BUFFER_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -50,10 +49,6 @@ class Folder:
         """The full path of something in the folder."""
         return f"{self.path}/{name}"
 
-    def url_name(self, name: str) -> str:
-        """``name`` as it stands in the file paths that Spark reports."""
-        return self._locate(name).toUri().getRawPath().rpartition("/")[2]
-
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or something in it, exists."""
         return self._files.exists(self._locate(name))
@@ -72,15 +67,10 @@ class Folder:
                     name, status.isDirectory(), status.getLen(), modified.replace(tzinfo=None)
                 )
 
-    def read_blocks(self, name: str, size: int = _BUFFER_BYTES) -> Iterator[bytes]:
-        """A file's bytes, read only as far as the caller asks."""
-        with closing(self._files.open(self._locate(name))) as stream:
-            while block := stream.readNBytes(size):
-                yield bytes(block)
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        return b"".join(self.read_blocks(name)).decode()
+        with closing(self._files.open(self._locate(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
@@ -148,26 +138,14 @@ class Staging(Scratch):
             self._rename(previous, final)
             raise
 
-    def concatenate(self, subfolder: str) -> str:
-        """Join the files of ``subfolder`` in name order, and return the joined file's name.
-
-        HDFS relinks the blocks without moving a byte. Elsewhere the bytes are copied in one
-        stream, which is why single-file output is never the default.
-        """
-        names = [entry.name for entry in self.entries(subfolder) if entry.size]
-        names = [f"{subfolder}/{name}" for name in sorted(names, key=lambda n: (len(n), n))]
-        if self.path.startswith("hdfs:"):
-            for name in names[1:]:
-                source = self.spark.sparkContext._gateway.new_array(self._new_path, 1)
-                source[0] = self._locate(name)
-                self._files.concat(self._locate(names[0]), source)
-            return names[0]
-        copy = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._files.create(self._locate("joined"), False)) as joined:
-            for name in names:
-                with closing(self._files.open(self._locate(name))) as part:
-                    copy(part, joined, _BUFFER_BYTES, False)
-        return "joined"
+    def relink(self, names: Sequence[str]) -> None:
+        """On HDFS, hang the blocks of the other files on the first, without moving a byte."""
+        first, *others = map(self._locate, names)
+        sources = self.spark.sparkContext._gateway.new_array(self._new_path, len(others))
+        for place, other in enumerate(others):
+            sources[place] = other
+        if others:
+            self._files.concat(first, sources)
 
     def _rename(self, source, destination) -> None:
         if not self._files.rename(source, destination):

@@ -1,4 +1,4 @@
-"""The six stored tables, each at ``<data_dir>/<name>.parquet`` as a file or a folder."""
+"""The seven stored tables, each at ``<data_dir>/<name>.parquet`` as a file or a folder."""
 
 from __future__ import annotations
 
@@ -46,6 +46,7 @@ SCHEMAS = {
         "header_line": "string",
     },
     "snapshot_lines": {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
+    "received_lines": {"line_id": "bigint", "file_id": "bigint", "line_bytes": "binary"},
 }
 
 
@@ -100,6 +101,14 @@ def export_files(spark: SparkSession, data_dir: str) -> FileSet:
     return archived_files(export_listing(spark, data_dir), lines)
 
 
+def received_files(spark: SparkSession, data_dir: str) -> FileSet:
+    """The export folder as other machines wrote it; its lines keep their bytes, UTF-8 or not."""
+    lines = read_table(spark, data_dir, "received_lines").selectExpr(
+        "line_id", "file_id", "string(line_bytes) AS line_text"
+    )
+    return archived_files(export_listing(spark, data_dir), lines)
+
+
 def input_files(spark: SparkSession, data_dir: str) -> FileSet:
     """The archived files that the two histories are built from."""
     return export_files(spark, data_dir).inputs()

@@ -1,4 +1,4 @@
-"""Six small tables full of edge cases. All of it, the corrupted text too, is made up for tests."""
+"""Small tables full of edge cases. All of it, the corrupted text too, is made up for tests."""
 
 from __future__ import annotations
 
@@ -131,7 +131,7 @@ def _feed(random: Random) -> dict[str, list[dict]]:
         records = [
             {**_text_record(random), **random.choice(extras)} for _ in range(random.randrange(7))
         ]
-        odd_items = random.choice([[], [], [], [{}], [None, 7, "text", [{}]]])
+        odd_items = random.choice([[], [], [None], [{}], [None, 7, "text", "{}", [{}]]])
         return page(*odd_items, *records, link=link)
 
     odd_bodies = [
@@ -168,6 +168,11 @@ def _csv_line(cells: list, quote_all: bool = False) -> str:
     return line.getvalue()[:-2]
 
 
+def _received(random: Random, text: str) -> bytes:
+    local = text.encode("cp1252", errors="replace")
+    return random.choice([text.encode(), local.replace(b"?", b"\x80"), local.replace(b"?", b"\x81")])
+
+
 def _snapshots(random: Random) -> dict[str, list[dict]]:
     narrow = ["ListingKey", "PropertyType", "ListPrice", "CloseDate"]
     headers = {
@@ -217,4 +222,8 @@ def _snapshots(random: Random) -> dict[str, list[dict]]:
             {"line_id": number**3 - 1000, "file_id": file_id, "line_text": text}
             for number, (file_id, text) in enumerate(lines)
         ],
+        "received_lines": [
+            {"line_id": number, "file_id": file_id, "line_bytes": _received(random, text)}
+            for number, (file_id, text) in enumerate(lines)
+        ],
     }

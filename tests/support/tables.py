@@ -19,6 +19,7 @@ NOON = datetime(2026, 3, 1, 12)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "decimal(14,2)": pa.decimal128(14, 2),

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from listinglake import SOLD
 from listinglake.functions.csv_text import NULL_MARKERS, ONLY_EMPTY, join_cells, pack, unpack
@@ -25,7 +26,7 @@ from tests.support.duck import run_sql
 from tests.support.files import parts_of, read_csv, visible_names, write_file
 from tests.support.odd_tables import TEXTS
 
-WELL_FORMED = re.compile(r'(("([^"]|"")*"|[^",]*),)*')
+WELL_FORMED = re.compile(r'(("([^"]|"")*"|[^",][^,]*|),)*')
 
 
 def rows_in_order(spark, folder):
@@ -39,7 +40,7 @@ def split_line(line):
 
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.text('",cq! ', max_size=9), min_size=100, max_size=200))
-def test_any_line_splits_like_a_strict_reader(spark, lines):
+def test_any_line_splits_as_pythons_reader_does_or_is_broken(spark, lines):
     found = (
         small_frame(spark, [(line,) for line in lines], "line string")
         .selectExpr("line", f"split({pack('line')}, ',') AS cells")
@@ -78,10 +79,12 @@ def test_usual_exports_are_split_and_read_without_a_shuffle(spark, configure, tm
 
 def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     # The corrupted lines are made up for the test.
-    broken = ['1,"open', '3,5" pipe', '5,"open', '7,8"']
-    lines = [broken[0], "2,x", broken[1], '4,"a\r\nb"', broken[2], '6,"y"', broken[3], '8,"\nz"']
-    write_file(tmp_path / "a.csv", "id,note", *lines)
-    assert rows_in_order(spark, tmp_path) == [["2", "x"], ["4", "a\r\nb"], ["6", "y"], ["8", "\nz"]]
+    broken = ['1,"open', '5,"open', '9,"closed"too early']
+    lines = [broken[0], "2,x", '3,5" pipe', '4,"a\r\nb"', broken[1], '6,"y"', '7,8"', '8,"\nz"']
+    write_file(tmp_path / "a.csv", "id,note", *lines, broken[2])
+    assert rows_in_order(spark, tmp_path) == [
+        ["2", "x"], ["3", '5" pipe'], ["4", "a\r\nb"], ["6", "y"], ["7", '8"'], ["8", "\nz"],
+    ]
     set_aside = discover_files(spark, str(tmp_path)).lines().where("kind = 'broken'")
     assert sorted(row.line_text for row in set_aside.collect()) == broken
 
@@ -104,7 +107,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     write_file(tmp_path / "a.csv" / "part-0", "x,y", "1,2")
     write_file(tmp_path / "a.csv" / "part-1", "y,x", "3,4")
-    with pytest.raises(ValueError, match="differ in header"):
+    with pytest.raises(PythonException, match="ValueError.*differ in header"):
         rows_in_order(spark, tmp_path)
 
 

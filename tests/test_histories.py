@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
 
 from listinglake import LISTINGS, SOLD, Month
 from listinglake.plans import histories
-from listinglake.plans.combine import FileCount, combine, combine_datasets
+from listinglake.plans.combine import FileCount, combine, combine_datasets, read_quarantine
 from listinglake.plans.cycle import monthly_refresh
 from listinglake.plans.incremental import IncrementalHistory
 from listinglake.sources import tables
@@ -68,8 +69,21 @@ def test_files_are_stacked_by_name_and_a_rerun_skips_its_own_output(spark, folde
             ["", "Residential", "", "", ""],
         ],
     )
-    quarantine = spark.read.parquet(f"{folder}/_quarantine/{output.name}.parquet").drop("line_id")
-    assert quarantine.collect() == [("Sold202602.csv", "Residential,S6,one,cell,too many")]
+    assert read_quarantine(spark, str(output)).collect() == [
+        ("Sold202602.csv", 3, "too_many_cells", "Residential,S6,one,cell,too many")
+    ]
+
+
+def test_rows_between_two_stray_quotes_are_kept_and_joined_rows_are_counted(spark, tmp_path):
+    # The cut-off line is made up for the test.
+    notes = {"A": '"cut off', "B": "b", "C": "c", "D": 'pipe 8"', "E": '"two\r\nlines"'}
+    lines = [f"{key},Residential,{note}" for key, note in notes.items()]
+    write_file(tmp_path / "Sold1.csv", "ListingKey,PropertyType,UnparsedAddress", "", *lines)
+    report = combine(spark, str(tmp_path), "Sold*.csv", str(tmp_path / "all.csv"))
+    assert (report.rows_after, report.broken_lines, report.joined_rows) == (4, 1, 1)
+    addresses = read_column(tmp_path / "all.csv", "UnparsedAddress")
+    assert addresses == ["b", "c", 'pipe 8"', "two\r\nlines"]
+    assert read_quarantine(spark, report.path).collect() == [("Sold1.csv", 2, "bad_quoting", lines[0])]
 
 
 def test_a_large_history_is_ordered_across_its_parts(spark, configure, tmp_path):
@@ -129,6 +143,14 @@ def test_increments_take_new_columns_and_add_no_file_twice(spark, folder, tmp_pa
     ]
 
 
+def test_extending_warns_of_a_month_that_was_replaced(spark, folder, tmp_path, caplog):
+    history = IncrementalHistory(spark, str(tmp_path / "histories"), LISTINGS)
+    history.add_new_files(discover_files(spark, str(folder)))
+    os.utime(folder / "Listing202602.csv", (2e9, 2e9))
+    assert history.add_new_files(discover_files(spark, str(folder))) == []
+    assert "older versions of Listing202602.csv" in caplog.text
+
+
 def test_the_ordered_file_follows_the_output_index(spark, configure, sample_dir, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     index = histories.write_ordered_histories(tables.input_files(spark, sample_dir), str(tmp_path))

@@ -43,8 +43,7 @@ def test_chains_are_numbered_as_by_following_the_links(spark, group_limit):
     assert {(row.pull_id, row.request_url): row.page_no for row in found} == expected
 
 
-@pytest.mark.parametrize("task_limit", [10_000, 40])
-def test_components_of_paths_stars_and_random_edges(spark, task_limit):
+def test_components_of_paths_stars_and_random_edges(spark):
     random = Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)]
     edges += [tuple(random.sample(range(1000, 1400), 2)) for _ in range(250)] * 2
@@ -54,7 +53,7 @@ def test_components_of_paths_stars_and_random_edges(spark, task_limit):
         groups.update(dict.fromkeys(merged, merged))
     frame = small_frame(spark, [*edges, (5000, 5000)], "a bigint, b bigint")
     found = defaultdict(list)
-    for node, component in connected_components(frame, task_limit).collect():
+    for node, component in connected_components(frame).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(
         map(sorted, set(map(frozenset, groups.values())))
