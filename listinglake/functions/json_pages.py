@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from listinglake.functions.sql import column, let, literal
@@ -9,8 +10,19 @@ from listinglake.functions.sql import column, let, literal
 NEXT_LINK = "@odata.nextLink"
 ANY_FIELDS = "map<string, string>"
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'rejected')"
-_IS_WHOLE = "(doc.rejected IS NULL AND doc.ended AND size(doc.page) = 1 AND isnotnull(doc.page[0]))"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'rejected')"""
+# A word that no reply can foresee, and so cannot hold.
+_SEAL = f"s{secrets.token_hex(8)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Integers, and the decimals that the JVM prints as they were written.
+_STABLE_NUMBER = (
+    r"(?:0|-?[1-9]\d*+)(?![.eE])"
+    r"|-?(?![\d.]{17})(?:[1-9]\d{0,6}+|0(?!\.000))\.(?:0|\d++(?<!0))(?![\deE])"
+)
+_NEXT_UNSTABLE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def record_type(fields: Sequence[str]) -> str:
@@ -21,21 +33,37 @@ def record_type(fields: Sequence[str]) -> str:
 def parse_page(body: str, record: str) -> str:
     """``struct(records, next_url)``, or null unless ``body`` is exactly one JSON object.
 
-    A usual page is parsed once. Only if that fails is it parsed again element by element, which
-    tells a cut-off body from a whole one whose ``value`` holds something other than objects.
+    The records are the objects in its ``value``. A usual page is parsed once. Only if that fails is
+    it parsed again item by item, which tells a cut-off body from a whole one with other items.
     """
-    elements = f"from_json({body}, 'value array<string>').value"
-    objects = f"filter({elements}, element -> json_object_keys(element) IS NOT NULL)"
-    salvaged = f"transform({objects}, element -> from_json(element, {literal(record)}))"
-    usual = _whole_page(body, f"array<{record}>", "doc.page[0].value")
-    return f"coalesce({usual}, {_whole_page(body, 'string', salvaged)})"
-
-
-def _whole_page(body: str, value_type: str, records: str) -> str:
-    # from_json ignores whatever follows the first object; inside a wrapper that is an error.
-    wrapped = f"""concat('{{"page":[', {body}, '],"ended":true}}')"""
-    envelope = f"struct<value: {value_type}, {column(NEXT_LINK)}: string>"
-    schema = literal(f"page array<{envelope}>, ended boolean, rejected string")
-    page = f"named_struct('records', {records}, 'next_url', doc.page[0].{column(NEXT_LINK)})"
-    parsed = f"from_json({wrapped}, {schema}, {_OPTIONS})"
-    return let("doc", parsed, f"if({_IS_WHOLE}, {page}, NULL)")
+    items = "from_json({}, 'value array<string>').value".format
+    # Read as text, an object looks like a string that spells one, unless such strings are indented.
+    indented = f"""regexp_replace(body, {literal(r'"(?=\{|\\u007[bB])')}, '" ')"""
+    salvaged = f"""zip_with({items("body")}, {items(indented)}, (item, shape) ->
+        if(startswith(shape, '{{'), from_json(item, {literal(record)}), NULL))"""
+    usual = _whole_page(f"array<{record}>", f"doc.{_SEAL}[0].value")
+    return let("body", body, f"coalesce({usual}, {_whole_page('string', salvaged)})")
+
+
+def seal_numbers(body: str) -> str:
+    """Turn the numbers that parsing would respell, such as ``1.50``, into sealed strings."""
+    return f"""regexp_replace({body}, {literal(_NEXT_UNSTABLE_NUMBER)}, '$1"{_SEAL}$2{_SEAL}"')"""
+
+
+def unseal_numbers(text: str) -> str:
+    """The text of a value from a body with ``seal_numbers``, with its numbers as they were sent."""
+    unsealed = f"""regexp_replace({text}, '"?{_SEAL}(.*?){_SEAL}"?', '$1')"""
+    return f"if(contains({text}, '{_SEAL}'), {unsealed}, {text})"
+
+
+def _whole_page(value_type: str, items: str) -> str:
+    # from_json ignores whatever follows the first object. Here a seal must follow it directly.
+    wrapped = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":true}}]}}')"""
+    envelope = f"struct<value: {value_type}, {column(NEXT_LINK)}: string, {_SEAL}: boolean>"
+    schema = literal(f"{_SEAL} array<{envelope}>, rejected string")
+    parts = f"doc.{_SEAL}"
+    is_whole = f"""doc.rejected IS NULL AND size({parts}) = 2
+        AND isnotnull({parts}[0]) AND {parts}[1].{_SEAL}"""
+    records = f"filter({items}, record -> record IS NOT NULL)"
+    page = f"named_struct('records', {records}, 'next_url', {parts}[0].{column(NEXT_LINK)})"
+    return let("doc", f"from_json({wrapped}, {schema}, {_OPTIONS})", f"if({is_whole}, {page}, NULL)")

@@ -16,7 +16,8 @@ from listinglake.operators.columns import with_field_types
 from listinglake.operators.counts import count_exported
 from listinglake.operators.filters import filter_months
 from listinglake.operators.latest import latest_per_key
-from listinglake.runtime import cached, run_together
+from listinglake.runtime import run_together
+from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.csv_sink import csv_record, write_csv
 from listinglake.sources.feed_log import (
     PULL_ORDER,
@@ -46,12 +47,13 @@ def extract_month(
     folder: str,
     single_file: bool = False,
     require_complete: bool = False,
+    ordered: bool = False,
 ) -> ExtractReport:
     """Export one month of a dataset from the latest pull of each of its slices.
 
     A pull that stopped early contributes the pages it got and is listed in the table
     ``_stopped/<file name>.parquet``. With ``require_complete`` it instead fails the job before
-    anything is written.
+    anything is written. With ``ordered``, a sort puts the records in the order of the feed.
     """
     asked = feed.pulls.where(
         f"dataset = {literal(dataset.name)} AND month_label = {literal(month.label)}"
@@ -63,7 +65,7 @@ def extract_month(
         chains.require_complete()
     records = filter_months(chains.records(dataset.fields), dataset, month, month)
     name = dataset.month_file(month.label)
-    feed_order = ["pull_id", "page_no", "record_no"]
+    feed_order = ["pull_id", "page_no", "record_no"] if ordered else []
 
     def report_stopped() -> DataFrame:
         stopped = publish_table(chains.stopped(), f"{folder}/_stopped/{name}.parquet")
@@ -80,6 +82,22 @@ def extract_month(
     return ExtractReport(f"{folder}/{name}", total, stopped)
 
 
+def report_stopped_pulls(
+    feed: FeedLog, path: str, months: tuple[Month, Month] | None = None
+) -> DataFrame:
+    """Store at ``path``, and return, the pulls that the extracts of these months report as stopped.
+
+    Without ``months`` every dataset and month of the feed is covered. No record is exported.
+    """
+    asked = feed.pulls
+    if months:
+        asked = asked.where(asked["month_label"].between(*(month.label for month in months)))
+    slices = ["dataset", "month_label", "slice_id"]
+    stopped = feed.only(latest_per_key(asked, slices, PULL_ORDER)).chains().stopped()
+    shown = ["pull_id", "pages_read", "stop_url", "outcome", "http_status", "error_message"]
+    return publish_table(stopped.select(*slices, *shown), path)
+
+
 def write_month(
     records: DataFrame,
     dataset: Dataset,
@@ -88,14 +106,13 @@ def write_month(
     single_file: bool = False,
     order: Sequence[str] = (),
 ) -> int:
-    """Replace one month's CSV by ``records`` in the dataset's layout, and return their number."""
+    """Replace one month's CSV by ``records`` in the dataset's layout, and count what it holds."""
     rendered = records.selectExpr(*order, f"{csv_record(records, dataset.header)} AS record")
-    path = f"{folder}/{dataset.month_file(month.label)}"
-    with cached(rendered):
-        total = count_exported(rendered).first().total_records
-        arranged = rendered.orderBy(*order) if order else rendered
-        write_csv(arranged, dataset.header, path, single_file)
-    return total
+    name = dataset.month_file(month.label)
+    arranged = rendered.orderBy(*order) if order else rendered
+    write_csv(arranged, dataset.header, f"{folder}/{name}", single_file)
+    written = discover_files(records.sparkSession, folder, name).named([name])
+    return count_exported(written.raw_lines()).first().total_records
 
 
 def load_pages(replies: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -13,16 +12,14 @@ from urllib.error import HTTPError
 from urllib.parse import urljoin, urlsplit
 from urllib.request import Request, urlopen
 
-from pyspark import cloudpickle
-
 from listinglake.functions.json_pages import NEXT_LINK
 
-# Sent along with each task, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
 
 TIMEOUT_SECONDS = 30
+# Logged in place of a reply, without a status, for a link that was not asked for.
+REFUSED_LINK = "The link leads to an origin that may not get the token."
+_USUAL_PORTS = {"http": 80, "https": 443}
 
 
 class Reply(NamedTuple):
@@ -73,17 +70,34 @@ class FeedClient:
             raise ValueError("The feed needs a token")
 
     def follow(self, first_url: str) -> Iterator[Reply]:
-        """Yield the reply to each request, until the links end or one cannot be followed."""
-        origins = {urlsplit(url)[:2] for url in (self.url, *self.other_origins)}
-        link, seen = first_url, set()
-        while isinstance(link, str) and link not in seen:
+        """Yield the reply to each request, until the links end or one cannot be followed.
+
+        Some feeds take ``$top`` for the size of a page, and others for a total. So a query that
+        ends after exactly that many records is asked again without it, as a later try.
+        """
+        address, _, query = first_url.partition("?")
+        options, records, page = query.split("&"), 0, None
+        for reply in self._walk(first_url, first_url):
+            page = reply.page
+            items = (page or {}).get("value")
+            records += len(items) if isinstance(items, list) else 0
+            yield reply
+        if page and page.get(NEXT_LINK) is None and f"$top={records}" in options:
+            options.remove(f"$top={records}")
+            yield from self._walk(first_url, f"{address}?{'&'.join(options)}")
+
+    def _walk(self, link: str, target: str) -> Iterator[Reply]:
+        origins = {_origin(url) for url in (self.url, *self.other_origins)} - {None}
+        seen = set()
+        while isinstance(link, str) and link and link not in seen:
             seen.add(link)
-            address = link if urlsplit(link).scheme else urljoin(self.url, link)
-            if not link or urlsplit(address)[:2] not in origins:
+            address = _absolute(self.url, target)
+            if _origin(address) not in origins:
+                yield Reply(link, None, REFUSED_LINK, None)
                 return
             for reply in self._ask(link, address):
                 yield reply
-            link = reply.page.get(NEXT_LINK) if reply.page else None
+            link = target = reply.page.get(NEXT_LINK) if reply.page else None
 
     def _ask(self, link: str, address: str) -> Iterator[Reply]:
         headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json"}
@@ -96,17 +110,30 @@ class FeedClient:
             if page is not None or not _may_pass(status):
                 return
 
-    def looks_capped(self, first: Reply) -> bool:
-        """Whether a first page is full yet has no link, as if ``$top`` had capped the total."""
-        page = first.page or {}
-        records = page.get("value")
-        is_full = isinstance(records, list) and len(records) == self.page_size
-        return is_full and page.get(NEXT_LINK) is None
+
+def _absolute(base: str, link: str) -> str:
+    try:
+        return link if urlsplit(link).scheme else urljoin(base, link)
+    except ValueError:
+        return link
+
+
+def _origin(url: str) -> tuple[str, str | None, int | None] | None:
+    """Scheme, host and port, however they are spelled; ``None`` for what is no URL."""
+    try:
+        parts = urlsplit(url)
+        return parts.scheme, parts.hostname, parts.port or _USUAL_PORTS.get(parts.scheme)
+    except ValueError:
+        return None
+
+
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"JSON has no {name}")
 
 
 def _whole_object(body: str | None) -> dict | None:
     try:
-        page = json.loads(body or "")
+        page = json.loads(body or "", parse_constant=_reject_constant)
     except ValueError:
         return None
     return page if isinstance(page, dict) else None

@@ -13,15 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.functions.json_pages import parse_page, record_type
+from listinglake.functions.json_pages import parse_page, record_type, seal_numbers, unseal_numbers
+from listinglake.functions.sql import column, literal
 from listinglake.operators.chains import number_chains
-from listinglake.operators.columns import fill_missing_fields, with_computed_once
+from listinglake.operators.columns import with_computed_once
 from listinglake.operators.latest import latest_per_key
 from listinglake.runtime import checkpointed, stored
+from listinglake.sources.feed_client import REFUSED_LINK
 
 # Of the pulls of one slice, the one that is highest in this order is the latest.
 PULL_ORDER = ("started_at", "pull_id")
 _EXAMPLES_IN_ERROR = 5
+_MESSAGE_LENGTH_IN_ERROR = 2000
 # Up to this many fields are parsed before pages are picked, so that no body is shuffled. For more,
 # it is cheaper not to parse the unwanted pages.
 _FEW_FIELDS = 20
@@ -53,18 +56,20 @@ def unnest_pages(replies: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _with_records(replies: DataFrame, fields: Sequence[str]) -> DataFrame:
     return replies.where("http_status = 200").selectExpr(
         "* EXCEPT (http_status, response_body)",
-        f"{parse_page('response_body', record_type(fields))}.records AS records",
+        f"{parse_page(seal_numbers('response_body'), record_type(fields))}.records AS records",
     )
 
 
 def _one_row_per_record(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     # The outer form, because for the plain one Catalyst adds a filter that parses each page again.
-    rows = (
-        pages.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
-        .where("place IS NOT NULL")
-        .selectExpr("* EXCEPT (place, record)", "place + 1 AS record_no", "record.*")
+    rows = pages.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+    values = ", ".join(f"record.{column(name)}" for name in fields)
+    texts = f"transform(array({values}), text -> if(text = '', NULL, {unseal_numbers('text')}))"
+    return with_computed_once(rows.where("place IS NOT NULL"), "texts", texts).selectExpr(
+        "* EXCEPT (place, record, texts)",
+        "place + 1 AS record_no",
+        *(f"get(texts, {place}) AS {column(name)}" for place, name in enumerate(fields)),
     )
-    return fill_missing_fields(rows, fields)
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,14 @@ class FeedLog:
         Without ``retries`` a chain stops at the first URL that ever failed. ``visited`` lists
         URLs (``pull_id``, ``request_url``) that an earlier run has read.
         """
-        links = checkpointed(check_replies(self.replies).drop("response_body", "fetched_at"))
+        links = checkpointed(
+            check_replies(self.replies).selectExpr(
+                "* EXCEPT (response_body, fetched_at)",
+                f"""if(http_status != 200 OR (http_status IS NULL
+                    AND response_body = {literal(REFUSED_LINK)}), response_body, NULL)
+                    AS error_message""",
+            )
+        )
         precedence = ["page_id"] if retries else ["NOT good", "page_id"]
         tries = latest_per_key(links, ["pull_id", "request_url"], precedence)
         usable = tries.where("good")
@@ -129,21 +141,25 @@ class Chains:
         )
 
     def outcomes(self) -> DataFrame:
-        """As ``ends``, with the ``outcome`` and the ``http_status`` met at ``stop_url``."""
-        tries = self.tries.selectExpr("pull_id", "request_url AS stop_url", "good", "http_status")
+        """As ``ends``, with the ``outcome``, ``http_status`` and ``error_message`` at ``stop_url``."""
+        tries = self.tries.selectExpr(
+            "pull_id", "request_url AS stop_url", "good", "http_status", "error_message"
+        )
         return self.ends().join(tries, ["pull_id", "stop_url"], "left").selectExpr(
             "* EXCEPT (good)",
             """CASE WHEN stop_url IS NULL THEN 'complete'
                     WHEN good IS NULL THEN 'no_reply'
                     WHEN good THEN 'loop'
+                    WHEN http_status IS NULL AND error_message IS NOT NULL THEN 'refused_link'
                     WHEN http_status IS NULL THEN 'timeout'
                     WHEN http_status != 200 THEN 'http_error'
                     ELSE 'bad_body' END AS outcome""",
         )
 
     def stopped(self) -> DataFrame:
-        """The ``outcomes`` of the pulls that did not reach their last page."""
-        return self.outcomes().where("stop_url IS NOT NULL")
+        """The ``outcomes`` of the pulls that did not reach their last page; a loop has no status."""
+        status = F.expr("if(outcome = 'loop', NULL, http_status)")
+        return self.outcomes().where("stop_url IS NOT NULL").withColumn("http_status", status)
 
     def require_complete(self) -> None:
         """Raise ``IncompletePulls``, naming a few, unless every pull reached its last page."""
@@ -151,6 +167,7 @@ class Chains:
         if examples := stopped.orderBy("pull_id").take(_EXAMPLES_IN_ERROR):
             details = "; ".join(
                 f"{pull.outcome} (status {pull.http_status}) at {pull.stop_url}"
+                + (f": {pull.error_message:.{_MESSAGE_LENGTH_IN_ERROR}}" if pull.error_message else "")
                 for pull in examples
             )
             raise IncompletePulls(f"{stopped.count()} of the pulls stopped early: {details}")

@@ -8,16 +8,12 @@ they are used, so the feed is asked once, however often the result is read.
 from __future__ import annotations
 
 import itertools
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from urllib.parse import quote, urlencode
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from listinglake.datasets import Dataset
 from listinglake.months import Month
@@ -26,8 +22,7 @@ from listinglake.runtime import small_frame, stored
 from listinglake.sources.feed_client import FeedClient
 from listinglake.sources.feed_log import FeedLog
 from listinglake.sources.tables import stored_schema
-
-logger = logging.getLogger(__name__)
+from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 
 @dataclass(frozen=True)
@@ -132,25 +127,14 @@ def _fetch_slices(
 
 def fetch_replies(client: FeedClient, pulls: DataFrame) -> FeedLog:
     """Follow each pull (``pull_id``, ``first_url``) on the executors, and store every reply."""
-    schema = StructType.fromDDL(f"{stored_schema('feed_pages')}, looks_capped boolean")
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (row for batch in batches for row in batch.to_pylist()):
-            pull_id = task["pull_id"]
-            for number, reply in enumerate(client.follow(task["first_url"])):
-                page_id, now = (pull_id << 32) + number, datetime.now(UTC).replace(tzinfo=None)
-                capped = reply.url == task["first_url"] and client.looks_capped(reply)
-                row = (page_id, pull_id, reply.url, now, reply.status, reply.body, capped)
-                yield pa.record_batch([[value] for value in row], schema=arrow_schema)
-
     tasks = client.connections
     shares = pulls.selectExpr("pull_id", "first_url", f"int(pull_id % {tasks}) AS task")
-    replies = stored(shares.repartitionById(tasks, "task").mapInArrow(fetch, schema))
-    if not replies.where("looks_capped").isEmpty():
-        logger.warning(
-            "A slice ended at exactly %d records. If the feed takes $top for a total, records "
-            "are missing; ask with page_size=None.",
-            client.page_size,
-        )
-    return FeedLog(pulls, replies.drop("looks_capped"))
+    dealt = shares.repartitionById(tasks, "task")
+    return FeedLog(pulls, stored(map_batches(dealt, _fetch, stored_schema("feed_pages"), client)))
+
+
+def _fetch(batches: Batches, client: FeedClient) -> Columns:
+    for pull_id, first_url in rows_of(batches, "pull_id", "first_url"):
+        for page_id, reply in enumerate(client.follow(first_url), pull_id << 32):
+            now = datetime.now(UTC).replace(tzinfo=None)
+            yield [page_id], [pull_id], [reply.url], [now], [reply.status], [reply.body]

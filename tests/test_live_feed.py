@@ -81,7 +81,7 @@ def test_slices_cover_days_and_keys_once():
 
 def test_a_failed_reply_stops_the_scan_and_is_reported(spark):
     client = client_of(page({"ListingKey": "A"}, link=f"{URL}?page=2"))
-    with pytest.raises(IncompletePulls, match=r"http_error \(status 500\) at .*page=2"):
+    with pytest.raises(IncompletePulls, match=r"http_error \(status 500\) at .*page=2: down"):
         scan_feed(spark, client, QUERY)
 
 
@@ -90,6 +90,7 @@ def test_a_failed_reply_stops_the_scan_and_is_reported(spark):
     [
         ([(None, None), (429, ""), (200, "{}")], 3),
         ([(200, '{"value": ['), (200, "{}")], 2),
+        ([(200, '{"value": [{"LivingArea": NaN}]}'), (200, "{}")], 2),
         ([(503, "")] * 4, 3),
         ([(401, ""), (200, "{}")], 1),
     ],
@@ -103,16 +104,31 @@ def test_only_passing_failures_are_tried_again(answers, requests):
 def test_loops_and_foreign_links_are_not_followed():
     def asked(link, **options):
         client = client_of(page(link=link), {link: page(link=link)}, **options)
-        return len(list(client.follow(f"{URL}?$select=x")))
+        return sum(reply.status is not None for reply in client.follow(f"{URL}?$select=x"))
 
     assert asked(f"{URL}?page=2") == 2
-    assert asked("https://other.example/2") == 1
+    assert asked("https://FEED.example:443/2") == 2
+    assert asked("https://feed.example:8443/2") == asked("http://feed.example/2") == 1
+    assert asked("https://other.example/2") == asked("https://[broken") == 1
     assert asked("https://other.example/2", other_origins=("https://other.example",)) == 2
 
 
-def test_a_full_first_page_without_a_link_gives_a_warning(spark, caplog):
-    pull(spark, client_of(page({}, {}), page_size=2), QUERY)
-    assert "exactly 2 records" in caplog.text
+def test_a_refused_link_is_named_as_such(spark):
+    with pytest.raises(IncompletePulls, match="refused_link .* at https://other.example/2"):
+        scan_feed(spark, client_of(page(link="https://other.example/2")), QUERY)
+
+
+@pytest.mark.parametrize("own_page_size", [400, 1000, 5000])
+def test_a_feed_that_takes_top_for_a_total_still_yields_all_records(spark, own_page_size):
+    def transport(url, headers):
+        options = parse_qs(urlsplit(url).query)
+        start, end = int(options.get("from", [0])[0]), int(options.get("$top", [2500])[0])
+        stop = min(start + own_page_size, end)
+        link = f"{URL}?from={stop}&$top={end}" if stop < end else None
+        return 200, page(*({"ListingKey": str(key)} for key in range(start, stop)), link=link)
+
+    found = scan_feed(spark, FeedClient(URL, "made-up", transport), QUERY).collect()
+    assert sorted(int(row.ListingKey) for row in found) == list(range(2500))
 
 
 def test_http_replies_refusals_and_timeouts(monkeypatch):
