@@ -16,14 +16,16 @@ Parser = Callable[[str, str], str]
 
 _DIGITS = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?0*[0-9]{1,4}"
+_EXPONENT = r"[eE][+-]?[0-9]++"
 _NUMBER = rf"{_DECIMAL}(?:{_EXPONENT})?"
 _SHORT_DECIMAL = r"-?[0-9]{1,20}+\.?[0-9]{0,20}+"
 _WHOLE = rf"{_DIGITS}(?:\.0*)?"
 _MAYBE_WHOLE = rf"{_DECIMAL}{_EXPONENT}|[+-]?\.0+"
+_ZERO = rf"[+-]?[0.]++(?:{_EXPONENT})?"
 _FLAG = r"(?i:true|false)"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ZERO_MONEY = f"CAST(0 AS {MONEY})"
 _MICROS_PER_DAY = 86_400_000_000
 
 # One bit for each type that inference can choose, in order of preference.
@@ -66,24 +68,37 @@ def _cases(text: str, spark_type: str) -> list[str]:
 def _readings(text: str, spark_type: str) -> dict[str, str]:
     """The shapes that fit a type, the commonest first, each with the SQL for its value."""
     cast = f"try_cast({text} AS {spark_type})"
+    size = f"abs(try_cast({text} AS double))"
     if spark_type == FLAG:
         return {_FLAG: f"octet_length({text}) = octet_length('true')"}
     if spark_type == MONEY:
-        return {_NUMBER: cast}
+        # The size is settled first, so that no exponent makes the exact cast write out its zeros.
+        rounded = f"CASE WHEN {size} < 1e-3 THEN {_ZERO_MONEY} WHEN {size} < 1e13 THEN {cast} END"
+        return {_SHORT_DECIMAL: cast, _NUMBER: rounded}
     if spark_type == MEASURE:
         return {_SHORT_DECIMAL: cast, _NUMBER: f"if({is_finite(cast)}, {cast}, NULL)"}
     if spark_type == DAY:
         with_seconds = f"regexp_replace({text}, '(T..:..)(?!:)', '$1:00')"
         return {_DAY: cast, _DAY + _TIME: utc_day(f"try_cast({with_seconds} AS timestamp_ltz)")}
     if spark_type in (COUNT, IDENTIFIER):
-        exact = f"try_cast({text} AS decimal(38,19))"
+        exact = f"try_cast(try_cast({text} AS decimal(38,0)) AS {spark_type})"
         return {
             _WHOLE: f"try_cast(substring_index({text}, '.', 1) AS {spark_type})",
-            _MAYBE_WHOLE: f"if({exact} % 1 = 0, try_cast({exact} AS {spark_type}), NULL)",
+            _MAYBE_WHOLE: f"""CASE WHEN {matches(text, _ZERO)} THEN 0
+                WHEN {size} < 1e19 AND {_is_whole(text)} THEN {exact} END""",
         }
     raise ValueError(f"No field has the type {spark_type}")
 
 
+def _is_whole(number: str) -> str:
+    """Whether the exponent moves the last digit that is not 0 to the left of the point."""
+    digits = f"regexp_replace({number}, '[.]|[eE].*', '')"
+    last_zeros = f"length({digits}) - length(trim(TRAILING '0' FROM {digits}))"
+    decimals = f"length(regexp_extract({number}, '[.]([0-9]*)'))"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS double), 0)"
+    return f"({exponent} + {last_zeros} >= {decimals})"
+
+
 def utc_day(instant: str) -> str:
     """The day on which a timestamp falls in UTC."""
     return f"date_from_unix_date(int(floor(unix_micros({instant}) / {_MICROS_PER_DAY}BD)))"
@@ -115,6 +130,14 @@ def possible_types(text: str) -> str:
         WHEN {text} IS NOT NULL THEN 0 END"""
 
 
+def lossless_types(text: str) -> str:
+    """As ``possible_types``, less double for a number that is too large, small or long for one."""
+    size = f"abs(try_cast({text} AS double))"
+    is_lost = f"""NOT {is_finite(size)} OR ({size} = 0 AND NOT {matches(text, _ZERO)})
+        OR ({size} >= {2**53} AND {matches(text, _DIGITS)})"""
+    return f"({possible_types(text)} & if({is_lost}, {~_TYPE_BITS[MEASURE]}, -1))"
+
+
 def narrowest_type(bits: str) -> str:
     """The name of the preferred type among ``possible_types``; text if there is none."""
     cases = " ".join(f"WHEN ({bits} & {bit}) > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())

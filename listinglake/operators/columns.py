@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from listinglake.fields import FIELD_TYPES, LISTING_FIELDS, LISTING_HEADER, SOLD_FIELDS, TEXT
 from listinglake.functions.csv_text import NULL_MARKERS, without_marker
 from listinglake.functions.sql import column, literal
-from listinglake.functions.values import Parser, narrowest_type, parse, possible_types
+from listinglake.functions.values import Parser, lossless_types, narrowest_type, parse
 from listinglake.headers import unique_names
 
 
@@ -106,7 +106,7 @@ def infer_types(frame: DataFrame, declared: Mapping[str, str] = FIELD_TYPES) ->
             all_fit = f"count({text}) = count({parse(text, declared[name])})"
             verdicts.append(f"if({all_fit}, {literal(declared[name])}, '{TEXT}') AS {text}")
         else:
-            verdicts.append(f"{narrowest_type(f'bit_and({possible_types(text)})')} AS {text}")
+            verdicts.append(f"{narrowest_type(f'bit_and({lossless_types(text)})')} AS {text}")
     types = frame.selectExpr(*verdicts).first().asDict()
     return with_parsed(frame, {name: column(name) for name in names}, types)
 

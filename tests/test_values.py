@@ -21,21 +21,26 @@ from listinglake.fields import (
     SOLD_FIELDS,
 )
 from listinglake.functions.sql import literal
-from listinglake.functions.values import number_text, parse
+from listinglake.functions.values import narrowest_type, number_text, parse, possible_types
+from listinglake.operators.columns import infer_types
 
 CASES = {
     COUNT: {
         "3": 3, "3.0": 3, "+03.": 3, "-0": 0, "3e2": 300, "30E-1": 3, "2147483647": 2**31 - 1,
         "2147483648": None, "2.5": None, "25e-1": None, "3.00000000000000000000001": None,
         " 3": None, "3\n": None, "1,840": None, "٣": None, "": None,
+        "1e-30": None, "0e-99999": 0, ".0": 0, "1e99999": None, "1.20e1": 12, "1200e-3": None,
+        "1.000000000000000000000001e1": None, "1" + "0" * 50 + "e-50": 1, "1e-99999999999": None,
     },
     IDENTIFIER: {"9007199254740993.0": 2**53 + 1, "9223372036854775808": None},
     MONEY: {
         "0.005": Decimal("0.01"), "-0.005": Decimal("-0.01"), "1.25E7": Decimal(12_500_000),
         "999999999999.994": Decimal("999999999999.99"), "999999999999.995": None, "$5": None,
-        "1e9999": None, "1e-9999": Decimal(0),
+        "1e9999": None, "1e-9999": Decimal(0), "1e-10000": Decimal(0), "0e99999999999": Decimal(0),
+    },
+    MEASURE: {
+        ".5": 0.5, "5.": 5.0, "1e-3": 0.001, "1e999": None, "1d": None, "NaN": None, "0e10000": 0.0,
     },
-    MEASURE: {".5": 0.5, "5.": 5.0, "1e-3": 0.001, "1e999": None, "1d": None, "NaN": None},
     FLAG: {"TRUE": True, "fAlse": False, "1": None, "y": None, " true": None},
     DAY: {
         "2024-02-29": date(2024, 2, 29),
@@ -56,6 +61,13 @@ def test_text_fits_a_type_only_in_its_strict_form(spark, configure, spark_type,
     assert dict(texts.selectExpr("text", parse("text", spark_type)).collect()) == CASES[spark_type]
 
 
+def test_a_number_beyond_a_double_has_its_shape_but_stays_text(spark):
+    odd = ("12E34567", "1e-400", "9007199254740993", "0e-400")
+    frame = spark.createDataFrame([odd, ("7.5",) * 4], "a string, b string, c string, d string")
+    assert frame.selectExpr(narrowest_type(possible_types("a"))).first()[0] == MEASURE
+    assert infer_types(frame).collect() == [(*odd[:3], 0.0), ("7.5", "7.5", "7.5", 7.5)]
+
+
 def test_large_numbers_are_written_without_exponent(spark):
     expected = {
         "1.25E7": "12500000.0", "-1.23456785E7": "-12345678.5", "1.0E-5": "1.0E-5", "E": "E",
