@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import json
 import logging
 from collections.abc import Iterator, Sequence
 
@@ -22,7 +21,9 @@ from listinglake.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-ROWS_PER_WAVE = 10_000_000_000
+# Each wave scans the records again. So there are only about this many, and none is tiny.
+WAVES = 12
+LEAST_ROWS_PER_WAVE = 1_000_000
 
 
 def backfill_months(
@@ -30,13 +31,14 @@ def backfill_months(
     dataset: Dataset,
     folder: str,
     months: tuple[Month, Month] | None = None,
-    rows_per_wave: int = ROWS_PER_WAVE,
+    rows_per_wave: int | None = None,
 ) -> dict[str, int]:
     """Export every month that has records, or those from ``months[0]`` to ``months[1]``.
 
-    Months are written in waves, and each finished wave is noted in the folder. A run that finds
-    an unfinished backfill of the same range goes on with the months that are left; after a
-    finished one it starts afresh. Returns the records exported per month.
+    Each month is noted in the folder as soon as it is published, and months are written in waves,
+    so a stop loses only part of one wave. A run that finds an unfinished backfill of the same range
+    goes on with the months that are left; after a finished one it starts afresh. Returns the
+    records exported per month.
     """
     if months:
         records = filter_months(records, dataset, *months)
@@ -45,11 +47,12 @@ def backfill_months(
     exported = progress.finished_months()
     sizes = count_months(month_records(records, dataset, position="record_id"))
     pending = {key: rows for key, rows in sizes.items() if key[1] not in exported}
+    rows_per_wave = rows_per_wave or max(sum(sizes.values()) // WAVES, LEAST_ROWS_PER_WAVE)
     for wave in _waves(pending, rows_per_wave):
         counts = {label: rows for (_, label), rows in wave.items()}
         in_wave = _skip_other_months(records, dataset, list(counts))
-        write_months(month_records(in_wave, dataset, position="record_id"), wave, folder, [dataset])
-        progress.note(counts)
+        rendered = month_records(in_wave, dataset, position="record_id")
+        write_months(rendered, wave, folder, [dataset], on_published=progress.note)
         exported.update(counts)
         logger.info("Exported records of %s by month: %s", dataset.name, counts)
     progress.finish()
@@ -87,11 +90,12 @@ class _Progress:
         self._folder = next(folder for folder in attempts if not folder.exists(self._FINISHED))
 
     def finished_months(self) -> dict[str, int]:
-        notes = (json.loads(self._folder.read_text(note.name)) for note in self._folder.entries())
-        return {label: rows for note in notes for label, rows in note.items()}
+        notes = (note.name.split("=") for note in self._folder.entries(regex=r".+=[0-9]+"))
+        return {label: int(rows) for label, rows in notes}
 
-    def note(self, counts: dict[str, int]) -> None:
-        self._folder.publish_text(f"{min(counts)}.json", json.dumps(counts))
+    def note(self, label: str, rows: int) -> None:
+        """The name says it all, so a note cannot be half written."""
+        self._folder.write_text(f"{label}={rows}", "")
 
     def finish(self) -> None:
         self._folder.write_text(self._FINISHED, "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -56,14 +56,20 @@ def write_months(
     folder: str,
     datasets: Sequence[Dataset] = DATASETS,
     suffix: str = "",
+    on_published: Callable[[str, int], None] = lambda label, rows: None,
 ) -> None:
-    """Replace the months in ``counts`` by their ``month_records``; an empty one has a header."""
+    """Replace the months in ``counts`` by their ``month_records``; an empty one has a header.
+
+    ``on_published`` gets the label and the number of rows of each month once it is in place.
+    """
     by_name = {dataset.name: dataset for dataset in datasets}
-    outputs = [
-        CsvOutput(by_name[name].month_file(label + suffix), format_header(by_name[name].header), n)
-        for (name, label), n in counts.items()
-    ]
+    labels = {}
+    for (name, label), rows in counts.items():
+        header_line = format_header(by_name[name].header)
+        labels[CsvOutput(by_name[name].month_file(label + suffix), header_line, rows)] = label
     prefixes = " ".join(f"WHEN {literal(d.name)} THEN {literal(d.prefix)}" for d in datasets)
     file_name = f"concat(CASE dataset {prefixes} END, month_label, {literal(suffix)}, '.csv')"
     named = records.selectExpr(f"{file_name} AS file_name", "record", "position")
-    write_csv_set(named, outputs, folder)
+    write_csv_set(
+        named, list(labels), folder, on_published=lambda csv: on_published(labels[csv], csv.rows)
+    )

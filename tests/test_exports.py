@@ -14,6 +14,7 @@ from listinglake.plans.extract import extract_month, load_pages
 from listinglake.plans.publish import publish_complete_pulls
 from listinglake.plans.resume import ResumableExtract
 from listinglake.sources.feed_log import IncompletePulls
+from listinglake.sources.storage import Staging
 from listinglake.sources.versioned_table import VersionedTable
 from tests.support.files import read_column, read_csv, visible_names, write_file
 from tests.support.stops import Stop, stopping
@@ -40,7 +41,7 @@ def test_a_sold_month_keeps_its_text_and_drops_the_email(spark, tmp_path):
     )
     write_file(tmp_path / "Sold202601.csv", "ListingKey", "January")
     write_file(tmp_path / "Sold202602.csv", "ListingKey", "stale")
-    report = extract_month(feed, SOLD, FEBRUARY, str(tmp_path), single_file=True)
+    report = extract_month(feed, SOLD, FEBRUARY, str(tmp_path), single_file=True, ordered=True)
     assert report.total_records == 2 and report.stopped_pulls.isEmpty()
     assert read_column(tmp_path / "Sold202602.csv") == ["A", "D"]
     assert read_column(tmp_path / "Sold202601.csv") == ["January"]
@@ -61,16 +62,16 @@ def test_an_empty_rerun_leaves_only_the_listing_header(spark, tmp_path):
 
 def test_a_stopped_pull_is_reported_or_fails_the_job(spark, tmp_path):
     first_page = page(sale("A"), link="p2")
-    feed = feed_log(spark, [pull(1)], (1, "p1", 200, first_page), (1, "p2", 500, ""))
+    feed = feed_log(spark, [pull(1)], (1, "p1", 200, first_page), (1, "p2", 500, "down"))
     write_file(tmp_path / "Sold202602.csv", "ListingKey", "old")
-    with pytest.raises(IncompletePulls, match="500"):
+    with pytest.raises(IncompletePulls, match="500.*down"):
         extract_month(feed, SOLD, FEBRUARY, str(tmp_path), require_complete=True)
     with pytest.raises(IncompletePulls, match="Nothing of listings"):
         extract_month(feed, LISTINGS, FEBRUARY, str(tmp_path), require_complete=True)
     assert read_column(tmp_path / "Sold202602.csv") == ["old"]
     report = extract_month(feed, SOLD, FEBRUARY, str(tmp_path))
-    stopped = report.stopped_pulls.select("pull_id", "outcome", "http_status", "stop_url")
-    assert stopped.collect() == [(1, "http_error", 500, "p2")]
+    shown = ["pull_id", "outcome", "http_status", "stop_url", "error_message"]
+    assert report.stopped_pulls.select(*shown).collect() == [(1, "http_error", 500, "p2", "down")]
     assert read_column(tmp_path / "Sold202602.csv") == ["A"]
 
 
@@ -146,6 +147,18 @@ def test_a_stopped_backfill_goes_on_and_a_finished_one_starts_afresh(spark, tmp_
     assert keys() == [["third", "third"], ["third"], ["third"]]
 
 
+def test_a_backfill_stopped_within_a_wave_writes_no_month_twice(spark, tmp_path):
+    def run(key):
+        records = listed_in(spark, *range(1, 13), key=key)
+        return backfill.backfill_months(records, LISTINGS, str(tmp_path))
+
+    with stopping(Staging, "publish", after=7), pytest.raises(Stop):
+        run("first")
+    assert len(run("second")) == 12
+    keys = [key for name in visible_names(tmp_path) for key in read_column(tmp_path / name)]
+    assert keys == ["first"] * 7 + ["second"] * 5
+
+
 def test_a_backfill_keeps_to_its_range_and_fills_both_copies_of_a_column(spark, tmp_path):
     records = listed_in(spark, 1, 2, 3).fillna({"PropertyType": "Land"})
     exported = backfill.backfill_months(records, LISTINGS, str(tmp_path), (FEBRUARY, FEBRUARY))
