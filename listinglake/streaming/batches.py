@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from listinglake.runtime import scratch_scope
+from listinglake.runtime import configured, scratch_scope
 from listinglake.sources.versioned_table import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     stream: DataFrame,
@@ -25,7 +28,8 @@ def start_stream(
     it had finished, and overwrites its own leftovers if it had not.
 
     The stream runs ``every`` so often, such as '5 minutes'. By default it takes what has arrived
-    and ends. Either way it goes on from the progress saved in ``folder``.
+    and ends. Either way it goes on from the progress saved in ``folder``. Any state is kept in
+    RocksDB, off the heap, unless the session names another store.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -34,16 +38,18 @@ def start_stream(
             with scratch_scope():
                 apply_batch(batch, version)
         elif version == expected - 1:
-            # Spark saves the state of its aggregations only if the batch is read to its end.
+            # Spark saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"The progress saved in {folder} does not belong to its tables")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode("update")
-        .option("checkpointLocation", f"{folder}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    spark = stream.sparkSession
+    with configured(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB)):
+        return (
+            stream.writeStream.foreachBatch(apply_once)
+            .outputMode("update")
+            .option("checkpointLocation", f"{folder}/_progress")
+            .trigger(**trigger)
+            .start()
+        )

@@ -1,7 +1,7 @@
 """Tables that follow a stream of property updates.
 
 Updates come late, twice and out of order, and none is too late to count, so there are no
-watermarks. State therefore grows with the listings; use Spark's RocksDB state store on a cluster.
+watermarks. Records are merged into stored tables; the only state is the set of update ids seen.
 """
 
 from __future__ import annotations
@@ -45,15 +45,25 @@ class LatestRecords:
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; each batch writes only the listings that it touches."""
         keyed = updates.where(HAS_KEY).selectExpr(*UPDATE_ORDER, *SOLD_FIELDS)
-        newest = latest_per_key(
-            keyed, ["ListingKey"], UPDATE_ORDER, first_modified_at="min(modified_at)"
-        )
-        return start_stream(newest, self._table, self._table.upsert, self._folder, every)
+        return start_stream(keyed, self._table, self._merge, self._folder, every)
 
     def read(self) -> DataFrame:
         """One row per listing."""
         return self._table.read()
 
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        def newest(rows: DataFrame) -> DataFrame:
+            earliest = "min(first_modified_at)"
+            merged = latest_per_key(rows, ["ListingKey"], UPDATE_ORDER, earliest=earliest)
+            return merged.withColumn("first_modified_at", F.col("earliest")).drop("earliest")
+
+        changes = newest(batch.withColumn("first_modified_at", F.col("modified_at")))
+        if version > 1:
+            changes = stored(changes)
+            touched = self._table.read().join(changes, "ListingKey", "left_semi")
+            changes = newest(changes.unionByName(touched))
+        self._table.upsert(changes, version)
+
 
 class DailyStatusCounts:
     """Residential updates per day of change and status, and how late they arrived."""
@@ -68,30 +78,25 @@ class DailyStatusCounts:
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume; an update that is delivered again counts once."""
-        # An aggregation merges copies before the shuffle, which dropDuplicates does not. In a
-        # stream, current_timestamp() is the time of the batch, so it tells which updates are new.
-        seen = (
+        unseen = (
             filter_property_type(updates)
             .selectExpr(
                 "update_id",
                 "date(modified_at) AS change_day",
                 "MlsStatus",
                 "CAST(received_at - modified_at AS decimal(18,6)) AS delay",
-                "current_timestamp() AS batch_time",
             )
-            .groupBy("update_id", *self._KEY, "delay")
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .dropDuplicates(["update_id"])
         )
-        return start_stream(seen, self._table, self._add, self._folder, every)
+        return start_stream(unseen, self._table, self._add, self._folder, every)
 
     def read(self) -> DataFrame:
         """One row per day and status."""
         return self._table.read()
 
-    def _add(self, seen: DataFrame, version: int) -> None:
+    def _add(self, unseen: DataFrame, version: int) -> None:
         counts = (
-            seen.where("is_new")
-            .selectExpr(
+            unseen.selectExpr(
                 *self._KEY,
                 "1 AS update_count",
                 f"int(delay > {LATE_AFTER_SECONDS}) AS late_count",

@@ -59,14 +59,19 @@ def test_latest_records(spark, replay, odd_dir, tmp_path):
     assert_matches_sql(latest.read(), "stream_latest_records", odd_dir)
 
 
-def test_latest_records_through_many_batches_with_state_on_disk(
-    spark, configure, odd_dir, tmp_path
-):
+def test_records_are_no_state_and_update_ids_are_kept_in_rocksdb(spark, odd_dir, tmp_path):
+    def state_of(table):
+        query = table.start(tables.stream_table(spark, odd_dir, "property_updates"))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators
+
+    assert state_of(LatestRecords(spark, str(tmp_path / "latest"))) == []
+    [seen] = state_of(DailyStatusCounts(spark, str(tmp_path / "counts")))
+    assert seen.operatorName == "dedupe" and "rocksdbGetCount" in seen.customMetrics
+
+
+def test_latest_records_through_many_batches(spark, configure, odd_dir, tmp_path):
     configure("spark.sql.shuffle.partitions", 2)
-    configure(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
     for batch in itertools.batched(odd_tables()["property_updates"], 18):
         append_rows(tmp_path, "property_updates", batch)
     latest = LatestRecords(spark, str(tmp_path / "out"))
