@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listinglake.runtime import stored
+
 _IN_HOUR = "PARTITION BY key, hour ORDER BY seen_at"
 _BY_HOUR = "PARTITION BY key ORDER BY hour"
 
@@ -19,7 +21,7 @@ def state_periods(observations: DataFrame) -> DataFrame:
     A busy key is not sorted in one task. Runs are found within each of its hours, and a summary
     row per hour carries numbers and run ends across the borders.
     """
-    runs = (
+    runs = stored(
         observations.selectExpr("*", "unix_date(date(seen_at)) * 24L + hour(seen_at) AS hour")
         .selectExpr(
             "*",

@@ -24,20 +24,23 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     weight: str = "1",
+    step: float | None = None,
 ) -> DataFrame:
     """One row per group that has values: ``keys``, ``value_count`` and a double per fraction.
 
     A quantile is interpolated linearly at position ``fraction * (n - 1)`` of the sorted values,
     so the median of an even number is the mean of the middle two. Null values are ignored, and a
-    null key is a group of its own. A row stands for ``weight`` equal values.
+    null key is a group of its own. A row stands for ``weight`` equal values. Give buckets a
+    fixed ``step`` for values that lie close together, such as the coordinates of one town.
     """
+    bucket = f"floor(_value / {step}D)" if step else _BUCKET
     group = ", ".join(keys)
     counts = (
         frame.selectExpr(*keys, f"double({value}) AS _value", f"{weight} AS _weight")
         .where("_value IS NOT NULL")
         .groupBy(*keys, "_value")
         .agg(F.expr("sum(_weight) AS _copies"))
-        .selectExpr("*", f"{_BUCKET} AS _bucket")
+        .selectExpr("*", f"{bucket} AS _bucket")
     )
     positions = {name: f"({p}D * (value_count - 1))" for name, p in fractions.items()}
     holds_a_rank = " OR ".join(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.datasets import LISTINGS, SOLD
@@ -26,6 +27,10 @@ from listinglake.sources.file_set import FileSet
 _IS_LISTING = f"dataset = {literal(LISTINGS.name)}"
 _IS_SALE = f"dataset = {literal(SOLD.name)}"
 _MARKET = ["CountyOrParish", "close_year"]
+_OFFER_FIELDS = (
+    "record_id", "ListingKey", "PropertyType", "CountyOrParish", "MlsStatus",
+    "ListingContractDate", "PurchaseContractDate", "ContractStatusChangeDate",
+)
 
 
 def listing_outcomes(inputs: FileSet) -> DataFrame:
@@ -97,12 +102,15 @@ def monthly_market_summary(inputs: FileSet) -> DataFrame:
 def sold_volume_rollup(records: DataFrame) -> DataFrame:
     """Each year's residential sales by city, with subtotals by county, by state and for all."""
     group = ["close_year", "area_level", "StateOrProvince", "CountyOrParish", "City"]
+    place = ["close_year", *group[2:]]
+    # Prices and offices are counted apart, in one scan; their pairs would be as many as the sales.
+    apart = [[*place, "ClosePrice"], [*place, "ListOfficeName"]]
+    counts = stored(
+        _sales_by_year(records).groupingSets(apart, *place, "ClosePrice", "ListOfficeName").count()
+    )
 
-    def at_every_level(detail: str) -> DataFrame:
-        counts = _sales_by_year(records).groupBy(
-            "close_year", "StateOrProvince", "CountyOrParish", "City", detail
-        )
-        return counts.count().selectExpr(
+    def at_every_level(rows: str, detail: str) -> DataFrame:
+        return counts.where(rows).selectExpr(
             "close_year",
             detail,
             "count",
@@ -113,14 +121,14 @@ def sold_volume_rollup(records: DataFrame) -> DataFrame:
                 'all', NULL, NULL, NULL) AS ({", ".join(group[1:])})""",
         )
 
-    prices = at_every_level("ClosePrice")
+    prices = at_every_level("ClosePrice IS NOT NULL", "ClosePrice")
     totals = prices.groupBy(*group).agg(
         F.expr("sum(count) AS sale_count"),
         F.expr(f"CAST(sum(ClosePrice * count) AS {MONEY_TOTAL}) AS sold_volume"),
     )
     medians = exact_quantiles(prices, group, "ClosePrice", {"median_price": 0.5}, weight="count")
     offices = (
-        at_every_level("ListOfficeName")
+        at_every_level("ClosePrice IS NULL", "ListOfficeName")
         .groupBy(*group)
         .agg(F.expr("count(DISTINCT nullif(ListOfficeName, '')) AS office_count"))
     )
@@ -209,23 +217,55 @@ def month_end_inventory(records: DataFrame, first: Month, last: Month) -> DataFr
 
 def top_listing_offices(records: DataFrame, count: int) -> DataFrame:
     """The offices with the highest sales volume in each county and year, and their share of it."""
-    sales = _sales_by_year(records)
-    volume = f"CAST(sum(ClosePrice) AS {MONEY_TOTAL})"
-    offices = (
-        sales.where(is_filled("ListOfficeName"))
+    total = f"CAST(sum({{}}) AS {MONEY_TOTAL})".format
+    offices = stored(
+        _sales_by_year(records)
         .groupBy(*_MARKET, "ListOfficeName")
-        .agg(F.expr("count(*) AS sale_count"), F.expr(f"{volume} AS sold_volume"))
-    )
-    best = top_per_key(
-        offices, _MARKET, ["sold_volume DESC", "ListOfficeName"], count, "office_rank"
+        .agg(F.expr("count(*) AS sale_count"), F.expr(f"{total('ClosePrice')} AS sold_volume"))
     )
-    markets = sales.groupBy(*_MARKET).agg(F.expr(f"{volume} AS market_volume"))
+    named = offices.where(is_filled("ListOfficeName"))
+    best = top_per_key(named, _MARKET, ["sold_volume DESC", "ListOfficeName"], count, "office_rank")
+    markets = offices.groupBy(*_MARKET).agg(F.expr(f"{total('sold_volume')} AS market_volume"))
     return join_groups(best, markets, _MARKET).selectExpr(
         *_MARKET, "office_rank", "ListOfficeName", "sale_count", "sold_volume",
         "double(sold_volume) / double(market_volume) AS market_share",
     )
 
 
+def time_to_offer(records: DataFrame, observed_until: date) -> DataFrame:
+    """Each county's Kaplan-Meier curve of the days until a residential listing accepts an offer.
+
+    A listing that is withdrawn, expires or is still open on ``observed_until`` is at risk up to then
+    and is censored, so the curve is not flattered by counting only homes that sold. Listings are
+    counted by duration first; a county's window then has at most a row per day.
+    """
+    until = literal(observed_until)
+    given_up = "if(MlsStatus = 'Active', NULL, ContractStatusChangeDate)"
+    ended = f"least(coalesce(PurchaseContractDate, {given_up}), {until})"
+    by_duration = Window.partitionBy("CountyOrParish").orderBy("duration_days")
+    as_long_or_longer = by_duration.orderBy(F.desc("duration_days"))
+    return (
+        filter_property_type(current_records(records.select(*_OFFER_FIELDS)))
+        .selectExpr(
+            "CountyOrParish",
+            f"datediff({ended}, ListingContractDate) AS duration_days",
+            f"coalesce(PurchaseContractDate <= {until}, false) AS has_offer",
+        )
+        .where("duration_days >= 0")
+        .groupBy("CountyOrParish", "duration_days")
+        .agg(F.expr("count(*) AS ended"), F.expr("count_if(has_offer) AS offers"))
+        .withColumn("at_risk", F.sum("ended").over(as_long_or_longer))
+        .select(
+            "CountyOrParish",
+            "duration_days",
+            "at_risk",
+            "offers",
+            F.expr("ended - offers AS censored"),
+            F.product(F.expr("1 - offers / at_risk")).over(by_duration).alias("share_waiting"),
+        )
+    )
+
+
 def price_outliers(records: DataFrame, spreads: float = 1.5) -> DataFrame:
     """Sales whose price per square foot lies beyond Tukey's fences for their county."""
     sales = (

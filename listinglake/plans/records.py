@@ -46,9 +46,12 @@ def validate_records(records: DataFrame, folder: str) -> DataFrame:
         .groupBy("ListingKey")
         .agg(F.expr("max(record_id) AS last_record_id"), F.expr("count(*) AS deliveries"))
         .where("deliveries > 1")
+        .selectExpr("*", "0L AS salt")
     )
     verdicts = ", ".join(f"if({rule}, {literal(name)}, NULL)" for name, rule in RULES.items())
-    checked = records.join(repeats, "ListingKey", "left").selectExpr(
+    # Records without a key match nothing; a salt keeps them from meeting in one task.
+    salted = records.selectExpr("*", f"if({HAS_KEY}, 0, record_id) AS salt")
+    checked = salted.join(repeats, ["ListingKey", "salt"], "left").selectExpr(
         "record_id", f"concat_ws(',', {verdicts}) AS broken", *SOLD_FIELDS
     )
     valid = checked.where("broken = ''").drop("record_id", "broken")

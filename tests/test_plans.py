@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from listinglake.queries.catalog import QUERIES
 from listinglake.runtime import stored
@@ -20,6 +21,47 @@ def plan(spark, configure, sample_dir):
     return lambda name: plan_of(QUERIES[name](spark, sample_dir))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that is written during the test, by the writer's method."""
+    plans = {"parquet": [], "text": []}
+
+    def recording(kind):
+        write = getattr(DataFrameWriter, kind)
+
+        def record(writer, *arguments, **options):
+            plans[kind].append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return record
+
+    for kind in plans:
+        monkeypatch.setattr(DataFrameWriter, kind, recording(kind))
+    return plans
+
+
+@pytest.mark.parametrize("name", ["status_history", "sold_volume_rollup", "top_listing_offices"])
+def test_a_report_reads_its_table_once(plan, written_plans, name):
+    all_plans = "".join([plan(name), *written_plans["parquet"]])
+    assert len(re.findall(r"FileScan .*property_\w+\.parquet", all_plans)) == 1
+
+
+@pytest.mark.parametrize("name", ["combine_sold", "extract_sold"])
+def test_a_csv_is_written_without_global_sort_or_cache(plan, configure, written_plans, name):
+    configure("spark.sql.files.maxPartitionBytes", "200k")
+    plan(name)
+    writing = written_plans["text"][-1]
+    assert not re.search("rangepartitioning|InMemoryRelation|SinglePartition", writing)
+    if name == "combine_sold":
+        assert writing.count("read_ranges") == 1 and "hashpartitioning" not in writing
+        assert not any("read_ranges" in other for other in written_plans["parquet"])
+
+
+def test_components_are_found_without_python_or_a_single_task(plan, written_plans):
+    all_plans = "".join([plan("link_same_home"), *written_plans["parquet"]])
+    assert not re.search("Arrow|Coalesce 1|SinglePartition", all_plans)
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     trend = plan("price_trend")
     assert "EqualTo(mlsstatus,Closed)" in trend and "EqualTo(propertytype,Residential)" in trend
