@@ -15,8 +15,9 @@ from listinglake.months import Month
 from listinglake.plans.backfill import backfill_months
 from listinglake.plans.combine import combine_datasets
 from listinglake.plans.cycle import monthly_refresh, rebuild_histories
-from listinglake.plans.extract import extract_month
+from listinglake.plans.extract import extract_month, report_stopped_pulls
 from listinglake.plans.incremental import IncrementalHistory
+from listinglake.plans.repair import fill_missing_coordinates, recode_files
 from listinglake.queries.catalog import QUERIES
 from listinglake.session import start_session
 from listinglake.sources import tables
@@ -43,14 +44,13 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> None:
     for dataset in _datasets(options):
         extract_month(
             feed, dataset, options.month, options.folder, options.single_file,
-            require_complete=not options.allow_incomplete,
+            require_complete=not options.allow_incomplete, ordered=options.ordered,
         )
 
 
 def combine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the residential histories from the folder's monthly files."""
-    ordered = not options.unordered
-    combine_datasets(spark, options.folder, _datasets(options), options.single_file, ordered)
+    combine_datasets(spark, options.folder, _datasets(options), options.single_file)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,6 +80,23 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild_histories(tables.records(spark, options.tables), options.folder, _datasets(options))
 
 
+def stopped(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the list of a month's pulls that stop early, with the feed's messages."""
+    report = report_stopped_pulls(_feed(spark, options), options.output, (options.month,) * 2)
+    report.show(truncate=60)
+
+
+def recode(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the monthly files to another folder as UTF-8."""
+    recode_files(spark, options.folder, options.encoding, options.output, _datasets(options))
+
+
+def fill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write copies of the monthly files with missing coordinates taken from the postal code."""
+    inputs = discover_files(spark, options.folder).inputs(_datasets(options))
+    fill_missing_coordinates(inputs, options.output)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save it as Parquet."""
     result = QUERIES[options.name](spark, options.tables)
@@ -99,25 +116,34 @@ def _datasets(options: argparse.Namespace) -> list[Dataset]:
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> FeedLog:
     if options.tables:
-        return tables.feed_log(spark, options.tables)
+        log = tables.feed_log(spark, options.tables)
+        wanted = log.pulls["dataset"].isin([dataset.name for dataset in _datasets(options)])
+        return replace(log, pulls=log.pulls.where(wanted))
     client = FeedClient(
         options.feed_url,
         os.environ.get(TOKEN_VARIABLE, ""),
         page_size=options.page_size or None,
         connections=options.connections,
+        other_origins=tuple(options.other_origins),
     )
-    return pull_month(spark, client, _datasets(options), options.month)
+    datasets = _datasets(options)
+    return pull_month(spark, client, datasets, options.month, options.window_days, options.key_bounds)
 
 
 def _parser() -> argparse.ArgumentParser:
-    folder = argparse.ArgumentParser(add_help=False)
-    folder.add_argument("--folder", required=True, help="the folder of monthly CSVs")
-    folder.add_argument("--dataset", choices=[d.name for d in DATASETS], help="default: both")
+    which = argparse.ArgumentParser(add_help=False)
+    which.add_argument("--dataset", choices=[d.name for d in DATASETS], help="default: both")
     for dataset in DATASETS:
-        folder.add_argument(
+        which.add_argument(
             f"--{dataset.name}-prefix", default=dataset.prefix, help="start of the file names"
         )
 
+    folder = argparse.ArgumentParser(add_help=False, parents=[which])
+    folder.add_argument("--folder", required=True, help="the folder of monthly CSVs")
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="where to write")
+
     single = argparse.ArgumentParser(add_help=False)
     single.add_argument("--single-file", action="store_true", help="one file instead of parts")
 
@@ -131,6 +157,15 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", help="a folder of Parquet tables with stored replies")
     feed.add_argument("--page-size", type=int, default=1000, help="0 leaves it to the feed")
     feed.add_argument("--connections", type=int, default=16, help="requests in flight at most")
+    feed.add_argument(
+        "--other-origins", nargs="+", default=(), metavar="URL",
+        help="further hosts whose links are followed; they get the token",
+    )
+    feed.add_argument("--window-days", type=int, default=1, help="days asked for in one pull")
+    feed.add_argument(
+        "--key-bounds", nargs="+", type=int, default=(), metavar="KEY",
+        help="values of ListingKeyNumeric at which a busy day is cut into parallel pulls",
+    )
     feed.add_argument(
         "--allow-incomplete", action="store_true", help="write the month even if a pull stopped"
     )
@@ -143,16 +178,21 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(extract, folder, feed, single)
-    command(combine, folder, single).add_argument(
-        "--unordered", action="store_true", help="skip the sort by file and line"
+    command(extract, folder, feed, single).add_argument(
+        "--ordered", action="store_true", help="sort the records as the feed sent them"
     )
+    command(combine, folder, single)
     command(refresh, folder, feed, single)
     command(extend, folder).add_argument("--histories", required=True, help="their folder")
     command(backfill, folder, stored).add_argument(
         "--months", type=Month, nargs=2, metavar=("FIRST", "LAST")
     )
     command(rebuild, folder, stored)
+    command(stopped, which, feed, output)
+    command(recode, folder, output).add_argument(
+        "--encoding", required=True, help="that of lines which are not UTF-8, such as windows-1252"
+    )
+    command(fill, folder, output)
     ready_made = command(query, stored)
     ready_made.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     ready_made.add_argument("--output", help="where to save the result")

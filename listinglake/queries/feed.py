@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listinglake.plans import feed_audit
+from listinglake.plans import extract, feed_audit
+from listinglake.runtime import new_work_folder
 from listinglake.sources import tables
 
 
@@ -18,6 +19,12 @@ def audit_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.audit_pulls(tables.feed_log(spark, data_dir))
 
 
+def stopped_pulls_of_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pulls that each month's extract reports as stopped, with the feed's own message."""
+    feed = tables.feed_log(spark, data_dir)
+    return extract.report_stopped_pulls(feed, new_work_folder(spark, "stopped"))
+
+
 def missing_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each field is absent, null or empty, and show fields the export drops."""
     return feed_audit.missing_field_counts(tables.feed_log(spark, data_dir))

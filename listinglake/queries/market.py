@@ -41,6 +41,11 @@ def top_listing_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.top_listing_offices(tables.records(spark, data_dir), settings.TOP_OFFICES)
 
 
+def time_to_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per county what share of listings still waits for an offer after each number of days."""
+    return market.time_to_offer(tables.records(spark, data_dir), settings.OBSERVED_UNTIL)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag sales whose price per square foot is far from their county's."""
     return market.price_outliers(tables.records(spark, data_dir))

@@ -16,6 +16,10 @@ PRICE_MODEL_CUTOFF = date(2025, 10, 1)
 QUICK_SALE_CUTOFF = date(2025, 9, 1)
 QUICK_SALE_END = date(2026, 3, 1)
 
+# The day on which the records were delivered.
+OBSERVED_UNTIL = date(2026, 3, 31)
+LOCAL_ENCODING = "windows-1252"
+
 TOP_OFFICES = 10
 SAMPLED_ROWS_PER_FILE = 20
 PRICE_PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -68,6 +69,28 @@ def test_a_live_feed_needs_its_token(run, folder, monkeypatch):
     assert not folder.exists()
 
 
+def test_a_live_feed_takes_other_origins_and_key_ranges(spark, tmp_path, monkeypatch):
+    # The token and both hosts are made up, and no request leaves the test.
+    def transport(url, headers):
+        return (200, page(link="https://other.example/2")) if "$select" in url else (403, "expired")
+
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(cli, "FeedClient", partial(cli.FeedClient, transport=transport))
+    options = "--dataset sold --month 202602 --window-days 31 --key-bounds 5 --connections 2"
+    hosts = "--feed-url https://feed.example/Property --other-origins https://other.example"
+    cli.main(["stopped", *options.split(), *hosts.split(), "--output", str(tmp_path / "out")])
+    report = spark.read.parquet(str(tmp_path / "out")).select("http_status", "error_message")
+    assert report.collect() == [(403, "expired")] * 3
+
+
+def test_recode_and_fill_write_their_copies_elsewhere(run, folder, tmp_path):
+    write_file(folder / "Sold1.csv", "PostalCode,Latitude,Longitude", "90001,34,-118", "90001")
+    run("recode", "--encoding", "cp1252", "--output", str(tmp_path / "out"))
+    run("fill", "--output", str(tmp_path / "out"))
+    assert visible_names(tmp_path / "out") == ["Sold1.csv", "Sold1_filled.csv"]
+    assert read_column(tmp_path / "out" / "Sold1_filled.csv", "Latitude") == ["34", "34.0"]
+
+
 def test_query_saves_its_result(spark, data_dir, tmp_path):
     cli.main(["query", "filter_status", "--tables", data_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
