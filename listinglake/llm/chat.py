@@ -50,8 +50,9 @@ def rotate_perspectives(
     messages alone, like an empty table, gives no row.
     """
     turn = F.col("turn").cast("long")
+    number = F.floor(F.greatest(turn, F.lit(0)) / segment_turns)
     turns = conversations.select(
-        F.struct("conv_id", F.floor(turn / segment_turns).alias("number")).alias("stretch"),
+        F.struct("conv_id", number.alias("number")).alias("stretch"),
         turn.alias("turn"),
         F.coalesce(F.nullif("role", F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
