@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import bounds_of, ranges
-from listinglake.llm.tasks import Batches, Columns, blocks, id_and_text, map_batches
+from listinglake.llm.corpus import blocks, id_and_text
 from listinglake.llm.tokenizing import (
     ChunkEncoder,
     load_tokenizer,
     piece_splitter,
     share_definition,
 )
+from listinglake.tasks import Batches, Columns, map_batches
 
 _BLOCK_BYTES = 2 << 20
 _DECODED_ROWS = 512

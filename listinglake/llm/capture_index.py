@@ -22,10 +22,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from listinglake.llm.task_files import NewFile, open_file, write_file
-from listinglake.llm.tasks import Batches, Columns, map_batches, rows_of
 from listinglake.llm.urls import reversed_host_key
 from listinglake.sources.storage import Folder, exact_path
+from listinglake.sources.task_files import NewFile, open_file, write_file
+from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 GZIP = 16 + zlib.MAX_WBITS
 

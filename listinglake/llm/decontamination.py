@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import bounds_of, changes, owners_of, ranges
+from listinglake.llm.corpus import BLOCK_BYTES, blocks, id_and_text
 from listinglake.llm.suffix_array import search_suffixes, sort_suffixes
-from listinglake.llm.tasks import BLOCK_BYTES, Batches, Columns, blocks, id_and_text, map_batches
 from listinglake.llm.words import split_words
 from listinglake.runtime import stored
+from listinglake.tasks import Batches, Columns, map_batches
 
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 

@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import bounds_of, changes, mix, owners_of, ranges, run_bounds
 from listinglake.llm.chosen_path import SAMPLED_TOKENS, PathPlan, leaf_buckets
-from listinglake.llm.tasks import Batches, Columns, blocks, id_and_text, map_batches, workspace
+from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.words import split_words, window_hashes
 from listinglake.operators.components import connected_components
 from listinglake.runtime import stored
+from listinglake.tasks import Batches, Columns, map_batches
 
 _TILE = ("home", "low", "high")
 _SKETCH_BLOCK_BYTES = 1 << 19

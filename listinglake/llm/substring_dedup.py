@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import bounds_of, changes, owners_of, ranges, run_bounds
+from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.expressions import let
 from listinglake.llm.fm_index import FmIndex
-from listinglake.llm.tasks import Batches, Columns, blocks, id_and_text, map_batches, workspace
 from listinglake.llm.words import BLANKS, WORD, Words, split_words, window_hashes, window_minima
 from listinglake.runtime import stored
+from listinglake.tasks import Batches, Columns, map_batches
 
 # A long first document is spread over shards in stretches of this many words.
 _STRETCH_WORDS = 2048

@@ -26,19 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import mix, owners_of, pack, run_bounds, stable_order, unpack
-from listinglake.llm.task_files import list_files, open_file
-from listinglake.llm.tasks import (
-    Batches,
-    Columns,
-    blocks,
-    id_and_text,
-    map_batches,
-    rows_of,
-    workspace,
-)
+from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.words import LOWER_CASE, split_words
 from listinglake.runtime import stored
 from listinglake.sources.storage import Folder, publish_table
+from listinglake.sources.task_files import list_parts, open_file
+from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 _END = 1
 _ROOT = 0
@@ -377,7 +370,7 @@ class _Followers:
 
     def __init__(self, model: SuffixTreeModel, bucket: int) -> None:
         packets = []
-        for path in list_files(f"{model.path}/bucket={bucket}", ".parquet"):
+        for path, _ in list_parts(f"{model.path}/bucket={bucket}"):
             with open_file(path) as file:
                 packets += pq.ParquetFile(file).read(use_threads=False)["packet"].to_pylist()
         entries = _Counts.merged(packets)

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import bounds_of, run_bounds
+from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.elias_fano import EliasFano, encode_ascending
-from listinglake.llm.task_files import NewFile, open_file, write_file
-from listinglake.llm.tasks import Batches, Columns, blocks, id_and_text, map_batches, workspace
 from listinglake.llm.tokenizing import ChunkEncoder, load_tokenizer, share_definition
 from listinglake.llm.words import slices
 from listinglake.sources.storage import Folder, exact_path
+from listinglake.sources.task_files import NewFile, open_file, write_file
+from listinglake.tasks import Batches, Columns, map_batches
 
 _SHARDS = (
     "ids_file string, index_file string, id_bytes int,"

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.capture_index import GZIP, find_captures, write_index
-from listinglake.llm.task_files import NewFile, open_file
-from listinglake.llm.tasks import Batches, Columns, map_batches, rows_of, workspace
+from listinglake.llm.corpus import workspace
 from listinglake.runtime import stored
 from listinglake.sources.storage import Folder
+from listinglake.sources.task_files import NewFile, open_file
+from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
