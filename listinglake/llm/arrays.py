@@ -41,7 +41,7 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of integers from 0 up; several times faster where key and place share 63 bits."""
+    """A stable argsort of integers from 0 up, fastest where key and place fit in 63 bits."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)) >> (63 - bits):
         return np.argsort(keys, kind="stable")
@@ -64,7 +64,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays of integers from 0 up: each in its narrowest type, byte plane by byte plane."""
+    """Compress arrays of integers from 0 up: each in its narrowest type, by byte planes."""
     parts = []
     for values in arrays:
         width = np.min_scalar_type(values.max(initial=0)).itemsize

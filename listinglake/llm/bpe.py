@@ -38,7 +38,9 @@ _BLOCK_BYTES = 2 << 20
 _DECODED_ROWS = 512
 _NO_SYMBOL = -1
 _NO_MERGE = np.iinfo(np.int64).max
-_OTHER_MODELS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_OTHER_MODELS = (
+    "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges",
+)
 _OTHER_ADDED_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
@@ -57,8 +59,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` of its ``ids``, special tokens included.
 
-    Null and unknown ids are skipped, and a null list is empty. A tokenizer without decoder joins its
-    tokens with spaces; a byte-level one restores the bytes, with U+FFFD for broken UTF-8.
+    Null and unknown ids are skipped, and a null list is empty. A tokenizer without decoder joins
+    its tokens with spaces; a byte-level one restores the bytes, with U+FFFD for broken UTF-8.
     """
     rows = encoded.select(
         F.col("doc_id").cast("long"),
@@ -76,7 +78,7 @@ class Merges:
         self._ranks = pd.Index(_pair_keys(left, right))
 
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Merge within each piece of these sizes; a symbol that has joined its left one becomes -1."""
+        """Merge within each piece of these sizes; the right half of a merged pair becomes -1."""
         symbols, starts = symbols.astype(np.int64), bounds_of(sizes)[:-1]
         # Each piece gets a power of two of leaves, of which the last at least stays empty.
         heights = np.frexp(sizes)[1]
@@ -123,7 +125,7 @@ class BpeCodec:
         vocabulary, suffix = parts["model"]["vocab"], parts["model"].get("end_of_word_suffix") or ""
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"])
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        # A character's id inside a piece is at twice its code point, and that at the end just after.
+        # A character's id is at twice its code point; its id at a piece's end follows.
         letters = [token for token in vocabulary if len(token) == 1]
         self._letter_ids = np.full(2 * max(map(ord, letters)) + 3, _NO_SYMBOL)
         for letter in letters:
@@ -151,7 +153,8 @@ class BpeCodec:
         tokens = self._tokens.take(np.minimum(ids.view(np.uint32), len(self._tokens) - 1))
         bounds = bounds_of(pc.list_value_length(lists).to_numpy())
         if tokens.null_count:
-            bounds, tokens = bounds_of(tokens.is_valid().to_numpy(False))[bounds], tokens.drop_null()
+            bounds = bounds_of(tokens.is_valid().to_numpy(False))[bounds]
+            tokens = tokens.drop_null()
         tokens = pa.ListArray.from_arrays(bounds, tokens)
         if not self._byte_level:
             return pc.binary_join(tokens, b" ").view(pa.string())

@@ -58,8 +58,8 @@ def find_captures(urls: DataFrame, path: str) -> DataFrame:
     """
     spark = urls.sparkSession
     folder = Folder(spark, path)
-    shards = sorted(spark.read.schema(_SHARDS).parquet(exact_path(folder.child("shards"))).collect())
-    shared = spark.sparkContext.broadcast(shards)
+    shards = spark.read.schema(_SHARDS).parquet(exact_path(folder.child("shards")))
+    shared = spark.sparkContext.broadcast(sorted(shards.collect()))
     keys = urls.select(reversed_host_key(F.col("url").cast("string")).cast("binary").alias("key"))
     routed = (
         map_batches(keys.distinct(), _route_keys, "shard int, key binary", shared)

@@ -118,7 +118,8 @@ def _example(messages: Column) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(message["head"])
         end = start + F.length(message["body"])
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
         spans = F.when(message["trained"], with_span).otherwise(so_far["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 

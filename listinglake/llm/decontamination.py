@@ -40,10 +40,11 @@ def find_contamination(
     A window is ``window`` consecutive words of an item, or the whole of a shorter item; an item
     without words has none. The result has ``doc_id``, ``n_words``, ``n_hit`` (words inside any
     occurrence), the distinct ``item_ids``, the ``longest_match`` in words among those occurrences,
-    and ``spans``: the half-open word ranges (``start``, ``end``, ``item_id``) that each item covers.
+    and ``spans``: the half-open word ranges (``start``, ``end``, ``item_id``) that each item
+    covers.
 
-    Rows that share a ``doc_id``, null included, give one row with the spans of all. Items that share
-    an ``item_id`` count as one. With an empty benchmark every document is clean.
+    Rows that share a ``doc_id``, null included, give one row with the spans of all. Items that
+    share an ``item_id`` count as one. With an empty benchmark every document is clean.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = (

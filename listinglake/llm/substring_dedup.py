@@ -65,9 +65,9 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without the ``repeated_spans``, and what was cut.
 
     ``spans`` lists the ranges and ``n_removed`` counts their words. A word goes with the blanks
-    after it; all else is unchanged, so a null text stays null and a full copy becomes blank. Of equal
-    texts the least id keeps its words. A row without id neither loses words nor takes any from
-    others. Rows that share an id are one document: each loses the spans found in any of them.
+    after it; all else is unchanged, so a null text stays null and a full copy becomes blank. Of
+    equal texts the least id keeps its words. A row without id neither loses words nor takes any
+    from others. Rows that share an id are one document: each loses the spans found in any of them.
     """
     spans = F.coalesce("spans", F.array())
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -86,8 +86,8 @@ def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """``docs`` with the texts of ``cut_repeats``, less the rows that have lost all their words."""
     cuts = _spans_by_document(docs, window)
-    text = _without(docs["text"], cuts["spans"])
-    shortened = let(text, lambda kept: F.when(cuts["spans"].isNull() | kept.rlike(WORD), F.array(kept)))
+    text, is_whole = _without(docs["text"], cuts["spans"]), cuts["spans"].isNull()
+    shortened = let(text, lambda kept: F.when(is_whole | kept.rlike(WORD), F.array(kept)))
     return (
         docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left")
         .select(F.struct(docs["*"]).alias("row"), F.explode(shortened).alias("kept"))
@@ -203,7 +203,8 @@ def _matching_statistics(batch: pa.RecordBatch, words: Words, window: int) -> np
     starts = words.bounds[passage] + ranges(0, lanes) * _LANE_WINDOWS
     sizes = np.minimum(words.bounds[passage + 1] - starts, _LANE_WINDOWS + window - 1)
     places = ranges(starts, sizes)
-    lengths = index.matching_statistics(symbol_of[codes[places]], bounds_of(sizes), document[passage])
+    symbols = symbol_of[codes[places]]
+    lengths = index.matching_statistics(symbols, bounds_of(sizes), document[passage])
     np.maximum.at(statistics, places, lengths)
     return statistics
 

@@ -163,7 +163,7 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Counts:
-    """For each token a run of ``sizes`` entries: the states before it, root first, and how often."""
+    """For each token ``sizes`` entries: the states before it, root first, and how often."""
 
     tokens: np.ndarray
     sizes: np.ndarray
@@ -198,7 +198,7 @@ def _entry_keys(token_numbers: np.ndarray, states: np.ndarray) -> np.ndarray:
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens and each text's number of them. One text's end is the context of the next's start."""
+    """All tokens and each text's number of them. An end is also the context of a first word."""
     words = split_words(batch["text"], LOWER_CASE)
     return np.insert(words.hashes(), words.bounds[1:], _END), words.counts + 1
 
@@ -299,7 +299,7 @@ def _add_up(batches: Batches) -> Columns:
 def _sum_by_state(
     counts: DataFrame, tree: SuffixTree, measure: Callable[..., Sequence[np.ndarray]], width: int
 ) -> np.ndarray:
-    """Add up the ``width`` values that ``measure`` gives each entry; one row per state comes back."""
+    """Add up, by state, the ``width`` values that ``measure`` gives each entry."""
     names = [f"value{number}" for number in range(width)]
     schema = ", ".join(["state long", *(f"{name} double" for name in names)])
     shared = counts.sparkSession.sparkContext.broadcast(tree)
@@ -344,7 +344,8 @@ def _request_tokens(batches: Batches, model: Broadcast) -> Columns:
         doc_ids = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), sizes)[order]
         numbers, states = numbers[order], states[order]
         token_cuts, packets = run_bounds(bucket_of), []
-        for (a, i), (b, j) in pairwise(zip(token_cuts, run_bounds(bucket_of[numbers]), strict=True)):
+        cuts = zip(token_cuts, run_bounds(bucket_of[numbers]), strict=True)
+        for (a, i), (b, j) in pairwise(cuts):
             runs = run_bounds(doc_ids[i:j])
             documents = doc_ids[i:j][runs[:-1]], np.diff(runs)
             packets.append(pack(*documents, distinct[a:b], numbers[i:j] - a, states[i:j]))

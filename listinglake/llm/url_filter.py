@@ -31,13 +31,13 @@ def filter_urls(
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     ``rules`` has ``host``, ``path`` and ``action``. A rule fits its host and all subdomains where
-    the URL's path starts with its own. The longest wins, and allow wins a tie. ``redirects`` may add
-    the ``source`` and ``target`` URLs of HTTP redirects to the links found in the HTML.
+    the URL's path starts with its own. The longest wins, and allow wins a tie. ``redirects`` may
+    add the ``source`` and ``target`` URLs of HTTP redirects to the links found in the HTML.
 
     The result has ``page_id``, ``host``, ``path``, the page's own ``rule`` and the ``verdict``,
-    which is that rule's. A page without a rule follows its aliases, crawled or not: it is blocked if
-    a rule blocks one of them and no rule allows any. ``decided_by`` then names the least such URL.
-    Every other page is allowed. ``alias_class`` is null for a page without aliases.
+    which is that rule's. A page without a rule follows its aliases, crawled or not: it is blocked
+    if a rule blocks one of them and no rule allows any. ``decided_by`` then names the least such
+    URL. Every other page is allowed. ``alias_class`` is null for a page without aliases.
 
     A null URL, or one without ``://``, has an empty host and path, no aliases and is allowed. Null
     HTML has no links. Repeated rows and null ids each get their row. A rule's null path fits every
@@ -92,13 +92,14 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         raise ValueError(f"Every rule needs a host, and {ALLOW} or {BLOCK} as its action")
     domains = [F.substring_index("host", ".", -labels - 1) for labels in range(deepest or 1)]
     rule = F.concat("domain", "prefix").alias("rule")
+    ranked = F.struct(F.length(rule), F.col("action") == ALLOW, rule, "action")
     return (
         urls.select("url", url_host(F.col("url")).alias("host"))
         .select("url", F.explode(F.array_distinct(F.array(*domains))).alias("domain"))
         .join(broadcast_if_few(rules, count), "domain")
         .where(url_path(F.col("url")).startswith(F.col("prefix")))
         .groupBy("url")
-        .agg(F.max(F.struct(F.length(rule), F.col("action") == ALLOW, rule, "action")).alias("best"))
+        .agg(F.max(ranked).alias("best"))
         .select("url", "best.rule", "best.action")
     )
 

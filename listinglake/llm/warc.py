@@ -30,7 +30,9 @@ from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _CAPTURES = "url string, mime string, digest string, offset long, length long, filename string"
 _RECORDS = (
     "page_id long, url string, record_type string, payload_bytes long, payload_digest string,"
@@ -49,7 +51,7 @@ def write_archive(
     file_bytes: int = 1 << 30,
     block_lines: int = 1000,
 ) -> None:
-    """Replace the archive at ``path`` by one with a record per row (``page_id``, ``url``, ``html``).
+    """Replace the archive at ``path`` by a record per row (``page_id``, ``url``, ``html``).
 
     The payload is the HTML in UTF-8; null is empty. Of equal payloads of ``min_revisit_bytes`` or
     more, the least ``page_id`` is the response and the others revisit it. Only digests are grouped

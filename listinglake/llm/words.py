@@ -23,7 +23,7 @@ _SHORT_WORD_BYTES = 64
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[edges[2 * i]:edges[2 * i + 1]]``; text ``t`` starts at word ``bounds[t]``."""
+    """``edges`` has each word's start and end in ``data``; ``bounds`` each text's first word."""
 
     data: np.ndarray
     edges: np.ndarray
@@ -40,7 +40,7 @@ class Words:
 
     def passages(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The text of each half-open range of words."""
-        limits = zip(self.edges[2 * firsts].tolist(), self.edges[2 * ends - 1].tolist(), strict=True)
+        limits = zip(self.edges[2 * firsts], self.edges[2 * ends - 1], strict=True)
         return pa.array([self.data[start:stop].tobytes() for start, stop in limits], pa.string())
 
     def hashes(self) -> np.ndarray:

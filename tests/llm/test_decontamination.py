@@ -67,7 +67,7 @@ def test_every_item_suffix_gets_its_longest_earliest_match(spark, case):
 
 
 def test_affected_rows_go_and_an_empty_benchmark_affects_none(spark):
-    rows = [(1, "a leaked line"), (1, "a leaked line"), (None, "Leaked line"), (2, "clean"), (3, None)]
+    rows = [(1, "a leaked line")] * 2 + [(None, "Leaked line"), (2, "clean"), (3, None)]
     docs = with_columns(documents(spark, rows), "n_hit")
     benchmark = small_frame(spark, [(None, "leaked line")], "item_id long, text string")
     kept = remove_contaminated(docs, benchmark).collect()

@@ -54,7 +54,7 @@ def test_the_filter_is_a_projection_that_keeps_ties_and_repeated_rows(spark, neu
     text = " ".join(prose(random.Random(9), 50))
     docs = with_columns(documents(spark, [(1, text), (1, text), (None, text), (2, None)]), "kept")
     kept = keep_quality(docs, replace(neutral_rules, min_log_ratio=0))
-    assert kept.collect() == [(1, text, "own kept"), (1, text, "own kept"), (None, text, "own kept")]
+    assert kept.collect() == [(doc_id, text, "own kept") for doc_id in (1, 1, None)]
 
 
 def test_the_ratio_tells_unseen_good_texts_from_junk(spark, sample_dir):

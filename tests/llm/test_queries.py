@@ -18,7 +18,8 @@ TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 def database(sample_dir):
     connection = duckdb.connect()
     for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{sample_dir}/{name}.parquet')")
+        path = f"{sample_dir}/{name}.parquet"
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
     ids = pq.read_table(f"{sample_dir}/documents.parquet")["doc_id"].to_pylist()
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
     connection.register("folds", pa.table({"doc_id": ids, "held_out": held_out}))
@@ -31,7 +32,9 @@ def database(sample_dir):
         pytest.param(queries.suffix_tree_scores, statements.UNIGRAM_SCORES, id="scores"),
         pytest.param(queries.quality_verdicts, statements.QUALITY_COUNTS, id="quality"),
         pytest.param(queries.substring_dedup, statements.SUBSTRING_DEDUP, id="substrings"),
-        pytest.param(queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION, id="leaks"),
+        pytest.param(
+            queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION, id="leaks"
+        ),
         pytest.param(queries.url_verdicts, statements.URL_RULE_MATCHES, id="urls"),
     ],
 )

@@ -90,8 +90,8 @@ def test_matching_statistics_see_only_earlier_documents(parts, streamed):
     for pattern, reader in streamed:
         earlier = b"\0".join(map(bytes, parts[:reader]))
         for start in range(len(pattern)):
-            ends = range(start, len(pattern) + 1)
-            expected.append(max(end for end in ends if bytes(pattern[start:end]) in earlier) - start)
+            rest = bytes(pattern[start:])
+            expected.append(max(size for size in range(len(rest) + 1) if rest[:size] in earlier))
     assert found.tolist() == expected
 
 

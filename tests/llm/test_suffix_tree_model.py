@@ -46,7 +46,8 @@ class PlainTree:
         counts = counts - Counter({token: left_out})
         if not counts:
             return shorter
-        return (max(counts[token] - discount, 0) + discount * len(counts) * shorter) / counts.total()
+        mass = max(counts[token] - discount, 0) + discount * len(counts) * shorter
+        return mass / counts.total()
 
     def score(self, text):
         total = 0

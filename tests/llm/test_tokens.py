@@ -68,9 +68,11 @@ def test_odd_rows_make_an_exact_round_trip_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(encoded)
     expected = library_ids(Tokenizer.from_file(path), [text for _, text in rows])
     assert [row.ids for row in encoded.collect()] == expected
-    odd_ids = small_frame(spark, [(1, None), (2, [None, -4, 64, 10**6, 127])], "n long, ids array<int>")
+    odd_lists = [(1, None), (2, [None, -4, 64, 10**6, 127])]
+    odd_ids = small_frame(spark, odd_lists, "doc_id long, ids array<int>")
     decoded = decode_documents(encoded.union(odd_ids).coalesce(1), path).collect()
-    assert decoded == [*((n, text or "") for n, text in rows), (1, ""), (2, "a\N{REPLACEMENT CHARACTER}")]
+    assert decoded[:-2] == [(doc_id, text or "") for doc_id, text in rows]
+    assert decoded[-2:] == [(1, ""), (2, "a\N{REPLACEMENT CHARACTER}")]
 
 
 def test_other_models_are_refused(spark, tmp_path):
@@ -87,9 +89,10 @@ def test_the_sample_table_has_the_librarys_digests(spark, sample_dir, sample):
 
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
     lists = library_ids(tokenizer, [row.text for row in sample])
+    texts = tokenizer.decode_batch(lists, skip_special_tokens=False)
     assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == [
-        (row.doc_id, len(ids), digest(" ".join(map(str, ids))), digest(tokenizer.decode(ids, False)))
-        for row, ids in zip(sample, lists, strict=True)
+        (row.doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text))
+        for row, ids, text in zip(sample, lists, texts, strict=True)
     ]
 
 
@@ -108,14 +111,17 @@ def test_shards_hold_odd_rows_in_order_and_serve_ranges(spark, tmp_path, configu
     configure("spark.sql.shuffle.partitions", 3)
     generator, path = random.Random(12), tokenizer_file(queries.BYTE_TOKENIZER)
     texts = ODD_TEXTS + [" ".join(prose(generator, n)) for n in [40] * 30 + [50_000]]
-    rows = [(-(2**63), "least"), *enumerate(texts), (99, "a"), (99, "a"), (99, "b"), (2**63 - 1, "")]
+    rows = [(-(2**63), "least"), *enumerate(texts), *[(99, "a")] * 2, (99, "b"), (2**63 - 1, "")]
     docs = with_columns(documents(spark, [(None, "no id"), *reversed(rows)]), "start", "ids")
     store = tmp_path / "token store [1]"
     write_token_store(docs, str(store), path, end_id=70_000, shard_tokens=1000)
 
     lists = [[*ids, 70_000] for ids in library_ids(Tokenizer.from_file(path), [t for _, t in rows])]
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(n, at, len(ids), ids) for (n, _), ids, at in zip(rows, lists, starts, strict=False)]
+    expected = [
+        (doc_id, start, len(ids), ids)
+        for (doc_id, _), ids, start in zip(rows, lists, starts, strict=False)
+    ]
     assert sorted(read_token_store(spark, str(store)).collect()) == expected
     some = read_token_store(spark, str(store), range(20, 100)).collect()
     assert sorted(some) == [row for row in expected if 20 <= row[0] < 100]

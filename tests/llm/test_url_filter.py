@@ -35,7 +35,7 @@ def test_the_longest_rule_wins_and_allow_wins_a_tie(spark):
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
-        "http://example.com/de/?u=http://x.org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
+        "http://example.com/de/?x://org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
         "x://Ü.org/fr/": ("Ü.org", "/fr/", "org/fr/", "allow"),
         "example.net/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -79,7 +79,7 @@ def test_no_rules_allow_everything_and_unsound_rules_are_refused(spark):
 
 def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://a.test", "http://a.test/b/c/d?q"]
-    links = ["g", "./g", "g/", "/g", "//b.test/g", "?y", "..", "../../../g?x=/..#f", "ftp://b.test/"]
+    links = ["g", "./g", "g/", "/g", "//b.test/g", "?y", "..", "../../../g?x=/..#f", "ftp://b/"]
     pairs = [(base, link) for base in bases for link in links]
     frame = small_frame(spark, pairs, "base string, link string")
     resolved = frame.select(resolve_link(F.col("base"), F.col("link"))).collect()

@@ -106,10 +106,11 @@ def test_a_lookup_reads_only_the_blocks_that_can_hold_its_key(spark, archive, tm
 
 
 def test_small_payloads_and_rows_without_id_are_responses(spark, tmp_path):
-    rows = [(1, None, "ab"), (2, None, "ab"), (3, None, "abc"), (4, None, "abc"), (None, None, "abc")]
-    write_archive(small_frame(spark, rows, SCHEMA), str(tmp_path / "a"), min_revisit_bytes=3)
+    rows = [(1, None, "a"), (2, None, "a"), (3, None, "ab"), (4, None, "ab"), (None, None, "ab")]
+    write_archive(small_frame(spark, rows, SCHEMA), str(tmp_path / "a"), min_revisit_bytes=2)
     records = read_records(urls(spark, None), str(tmp_path / "a")).collect()
-    assert {r.page_id: r.refers_to for r in records} == {1: None, 2: None, 3: None, 4: 3, None: None}
+    originals = {record.page_id: record.refers_to for record in records}
+    assert originals == {1: None, 2: None, 3: None, 4: 3, None: None}
 
 
 def test_the_sample_table(spark, sample_dir):
