@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark``
 tables, and works on all that the stage before it has kept. All but the last return the columns of
-``docs``. Null and empty texts fail the first stage, and pass the others if those run alone. An empty
-table stays empty. The operators say what happens to ties, repeated rows and null ids.
+``docs``. Null and empty texts fail the first stage, and pass the others if those run alone. An
+empty table stays empty. The operators say what happens to ties, repeated rows and null ids.
 """
 
 from __future__ import annotations
