@@ -126,8 +126,9 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> FeedLog:
         connections=options.connections,
         other_origins=tuple(options.other_origins),
     )
-    datasets = _datasets(options)
-    return pull_month(spark, client, datasets, options.month, options.window_days, options.key_bounds)
+    return pull_month(
+        spark, client, _datasets(options), options.month, options.window_days, options.key_bounds
+    )
 
 
 def _parser() -> argparse.ArgumentParser:

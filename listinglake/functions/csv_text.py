@@ -63,7 +63,8 @@ def _pack_by_cell(line: str) -> str:
     cells = f"regexp_extract_all(concat({line}, ','), {literal(f'({CELL_PATTERN}),')})"
     inside = """if(startswith(cell, '"'),
         replace(substr(cell, 2, length(cell) - 2), '"', '"q'), replace(cell, '"', '"q"q'))"""
-    packed = r"""if(inside RLIKE '[",\r\n]', concat('"q', replace(inside, ',', '"c'), '"q'), inside)"""
+    packed = r"""if(inside RLIKE '[",\r\n]',
+        concat('"q', replace(inside, ',', '"c'), '"q'), inside)"""
     joined = f"array_join(transform({cells}, cell -> {let('inside', inside, packed)}), ',')"
     return f"if({matches(line, f'{CELL_PATTERN}(?:,{CELL_PATTERN})*+')}, {joined}, NULL)"
 

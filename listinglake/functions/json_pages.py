@@ -66,4 +66,5 @@ def _whole_page(value_type: str, items: str) -> str:
         AND isnotnull({parts}[0]) AND {parts}[1].{_SEAL}"""
     records = f"filter({items}, record -> record IS NOT NULL)"
     page = f"named_struct('records', {records}, 'next_url', {parts}[0].{column(NEXT_LINK)})"
-    return let("doc", f"from_json({wrapped}, {schema}, {_OPTIONS})", f"if({is_whole}, {page}, NULL)")
+    parsed = f"from_json({wrapped}, {schema}, {_OPTIONS})"
+    return let("doc", parsed, f"if({is_whole}, {page}, NULL)")

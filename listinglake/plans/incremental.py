@@ -42,7 +42,8 @@ class IncrementalHistory:
     def add_new_files(self, files: FileSet) -> list[FileCount]:
         """Add the dataset's input files that no earlier run added, and return their counts."""
         increments = self._entries()
-        known = {e["file_name"]: e.get("modified_at") for added in increments.values() for e in added}
+        added = (entry for entries in increments.values() for entry in entries)
+        known = {entry["file_name"]: entry.get("modified_at") for entry in added}
         inputs = files.inputs([self._dataset])
         times = dict(inputs.files.selectExpr("file_name", "string(modified_at)").collect())
         if changed := [name for name, time in times.items() if known.get(name) not in (None, time)]:

@@ -235,9 +235,9 @@ def top_listing_offices(records: DataFrame, count: int) -> DataFrame:
 def time_to_offer(records: DataFrame, observed_until: date) -> DataFrame:
     """Each county's Kaplan-Meier curve of the days until a residential listing accepts an offer.
 
-    A listing that is withdrawn, expires or is still open on ``observed_until`` is at risk up to then
-    and is censored, so the curve is not flattered by counting only homes that sold. Listings are
-    counted by duration first; a county's window then has at most a row per day.
+    A listing that is withdrawn, expires or is still open on ``observed_until`` is at risk up to
+    then and is censored, so the curve is not flattered by counting only homes that sold. Listings
+    are counted by duration first; a county's window then has at most a row per day.
     """
     until = literal(observed_until)
     given_up = "if(MlsStatus = 'Active', NULL, ContractStatusChangeDate)"

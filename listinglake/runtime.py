@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="listinglake-")
     if not context.getCheckpointDir():
@@ -123,7 +123,7 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def bytes_per_task(spark: SparkSession, total: int) -> int:
-    """A task's share of ``total`` bytes of files: what keeps all cores busy, up to Spark's limit."""
+    """A task's share of ``total`` bytes: what keeps all cores busy, up to Spark's limit."""
     setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
     number, unit = re.match(r"\s*(\d+)([kmgt]?)", setting).groups()
     limit = int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from listinglake.functions.json_pages import parse_page, record_type, seal_numbers, unseal_numbers
@@ -141,7 +141,7 @@ class Chains:
         )
 
     def outcomes(self) -> DataFrame:
-        """As ``ends``, with the ``outcome``, ``http_status`` and ``error_message`` at ``stop_url``."""
+        """As ``ends``, with the ``outcome``, ``http_status`` and ``error_message`` of a stop."""
         tries = self.tries.selectExpr(
             "pull_id", "request_url AS stop_url", "good", "http_status", "error_message"
         )
@@ -157,7 +157,7 @@ class Chains:
         )
 
     def stopped(self) -> DataFrame:
-        """The ``outcomes`` of the pulls that did not reach their last page; a loop has no status."""
+        """The ``outcomes`` of the pulls that stopped early; a loop has no status."""
         status = F.expr("if(outcome = 'loop', NULL, http_status)")
         return self.outcomes().where("stop_url IS NOT NULL").withColumn("http_status", status)
 
@@ -165,11 +165,7 @@ class Chains:
         """Raise ``IncompletePulls``, naming a few, unless every pull reached its last page."""
         stopped = self.stopped()
         if examples := stopped.orderBy("pull_id").take(_EXAMPLES_IN_ERROR):
-            details = "; ".join(
-                f"{pull.outcome} (status {pull.http_status}) at {pull.stop_url}"
-                + (f": {pull.error_message:.{_MESSAGE_LENGTH_IN_ERROR}}" if pull.error_message else "")
-                for pull in examples
-            )
+            details = "; ".join(map(_describe_stop, examples))
             raise IncompletePulls(f"{stopped.count()} of the pulls stopped early: {details}")
 
     def records(self, fields: Sequence[str], pulls: DataFrame | None = None) -> DataFrame:
@@ -184,3 +180,8 @@ class Chains:
         if len(fields) > _FEW_FIELDS:
             return unnest_pages(bodies.join(pages, "page_id"), fields)
         return _one_row_per_record(_with_records(bodies, fields).join(pages, "page_id"), fields)
+
+
+def _describe_stop(pull: Row) -> str:
+    message = f": {pull.error_message[:_MESSAGE_LENGTH_IN_ERROR]}" if pull.error_message else ""
+    return f"{pull.outcome} (status {pull.http_status}) at {pull.stop_url}{message}"

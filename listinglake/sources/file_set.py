@@ -190,7 +190,7 @@ def check_file_count(listing: Sequence[object]) -> None:
 
 
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, the place in its file from 1, to some of all the ``lines`` of a real folder."""
+    """Add ``line_no``, the place in its file from 1, to some of a real folder's ``lines``."""
     block = F.shiftright("line_id", BLOCK_BITS)
     earlier = "sum(count) OVER (PARTITION BY file_id ORDER BY block) - count AS earlier_lines"
     starts = lines.groupBy("file_id", block.alias("block")).count().selectExpr("block", earlier)

@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import xxhash
+from pyarrow import fs
 
 _BUFFER_BYTES = 1 << 20
 
@@ -60,14 +60,14 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 def list_parts(path: str) -> list[tuple[str, int]]:
-    """The path and size of a file, or of a folder's files in the order of the tasks that wrote them.
+    """The path and size of a file, or of a folder's files in the order of their numbers.
 
     Empty and hidden files are left out, and a path that does not exist has none.
     """
     store, name = _locate(path)
     if (entry := store.get_file_info(name)).is_file:
         return [(path, entry.size)] if entry.size else []
-    entries = store.get_file_info(pa.fs.FileSelector(name, allow_not_found=True))
+    entries = store.get_file_info(fs.FileSelector(name, allow_not_found=True))
     parts = [
         (f"{path}/{entry.base_name}", entry.size)
         for entry in entries
@@ -95,8 +95,8 @@ def copy_into(target: str, offset: int, sources: Iterable[str]) -> None:
                 shutil.copyfileobj(file, stream, _BUFFER_BYTES)
 
 
-def _locate(path: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Translate a full Hadoop path, which is not percent-encoded."""
     if path.startswith("file:"):
-        return pa.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return pa.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))

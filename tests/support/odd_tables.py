@@ -170,7 +170,8 @@ def _csv_line(cells: list, quote_all: bool = False) -> str:
 
 def _received(random: Random, text: str) -> bytes:
     local = text.encode("cp1252", errors="replace")
-    return random.choice([text.encode(), local.replace(b"?", b"\x80"), local.replace(b"?", b"\x81")])
+    with_euro, unreadable = local.replace(b"?", b"\x80"), local.replace(b"?", b"\x81")
+    return random.choice([text.encode(), with_euro, unreadable])
 
 
 def _snapshots(random: Random) -> dict[str, list[dict]]:

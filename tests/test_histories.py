@@ -83,7 +83,8 @@ def test_rows_between_two_stray_quotes_are_kept_and_joined_rows_are_counted(spar
     assert (report.rows_after, report.broken_lines, report.joined_rows) == (4, 1, 1)
     addresses = read_column(tmp_path / "all.csv", "UnparsedAddress")
     assert addresses == ["b", "c", 'pipe 8"', "two\r\nlines"]
-    assert read_quarantine(spark, report.path).collect() == [("Sold1.csv", 2, "bad_quoting", lines[0])]
+    quarantine = read_quarantine(spark, report.path)
+    assert quarantine.collect() == [("Sold1.csv", 2, "bad_quoting", lines[0])]
 
 
 def test_a_large_history_is_ordered_across_its_parts(spark, configure, tmp_path):

@@ -46,8 +46,9 @@ def test_numbers_keep_their_spelling(spark):
     values = ["7300001234.0", "1.50", "-0", "-0.0", "0.00", "1e3", "1E+03", "0.0001", "1" * 30]
     values += ['[1.50,"2.50",{"a":1e400}]', "true"]
     values += [f"{10 ** random.uniform(-5, 9):.{random.randrange(1, 14)}f}" for _ in range(3000)]
-    records = ",".join(f'{{"City":"1.50, \\"2.50]\\\\","ListingKey": {value} }}' for value in values)
-    found = unnest_pages(stored_replies(spark, [f'{{"value":[{records}]}}']), ["City", "ListingKey"])
+    records = ",".join(f'{{"City":"1.50, \\"2.50]\\\\","ListingKey": {text} }}' for text in values)
+    pages = stored_replies(spark, [f'{{"value":[{records}]}}'])
+    found = unnest_pages(pages, ["City", "ListingKey"])
     assert [row[-2:] for row in found.collect()] == [('1.50, "2.50]\\', text) for text in values]
 
 
