@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from listinglake.runtime import stored
 
-_IN_HOUR = "PARTITION BY key, hour ORDER BY seen_at"
-_BY_HOUR = "PARTITION BY key ORDER BY hour"
+_MINUTE = "(unix_date(date(seen_at)) * 24L + hour(seen_at)) * 60 + minute(seen_at)"
+_IN_MINUTE = "PARTITION BY key, minute ORDER BY seen_at"
+_BY_MINUTE = "PARTITION BY key ORDER BY minute"
 
 
 def state_periods(observations: DataFrame) -> DataFrame:
@@ -18,27 +19,28 @@ def state_periods(observations: DataFrame) -> DataFrame:
     struct. The result has ``key``, ``period_no``, ``state``, ``valid_from``, ``valid_to`` (null for
     the last) and the number of ``observations``.
 
-    A busy key is not sorted in one task. Runs are found within each of its hours, and a summary
-    row per hour carries numbers and run ends across the borders.
+    A busy key is not sorted in one task. Runs are found within each of its minutes, and a summary
+    row per minute carries numbers and run ends across the borders. The clock bounds both steps: a
+    minute has only so many distinct times, and a year only so many minutes.
     """
     runs = stored(
-        observations.selectExpr("*", "unix_date(date(seen_at)) * 24L + hour(seen_at) AS hour")
+        observations.selectExpr("*", f"{_MINUTE} AS minute")
         .selectExpr(
             "*",
-            f"row_number() OVER ({_IN_HOUR}) AS place",
-            f"state <=> lag(state) OVER ({_IN_HOUR}) AS repeats",
-            "count(*) OVER (PARTITION BY key, hour) AS size",
+            f"row_number() OVER ({_IN_MINUTE}) AS place",
+            f"state <=> lag(state) OVER ({_IN_MINUTE}) AS repeats",
+            "count(*) OVER (PARTITION BY key, minute) AS size",
         )
         .where("NOT repeats")
         .selectExpr(
             "*",
-            f"row_number() OVER ({_IN_HOUR}) AS run_no",
-            f"lead(struct(seen_at, place)) OVER ({_IN_HOUR}) AS next_run",
+            f"row_number() OVER ({_IN_MINUTE}) AS run_no",
+            f"lead(struct(seen_at, place)) OVER ({_IN_MINUTE}) AS next_run",
         )
     )
     end_place = "coalesce(seen_before + next_run.place, later_start.place, seen_in_all + 1)"
     return (
-        runs.join(_hour_borders(runs), ["key", "hour"])
+        runs.join(_minute_borders(runs), ["key", "minute"])
         .where("run_no > carried_over")
         .selectExpr(
             "key",
@@ -51,11 +53,11 @@ def state_periods(observations: DataFrame) -> DataFrame:
     )
 
 
-def _hour_borders(runs: DataFrame) -> DataFrame:
-    """For each hour of a key: what came before it, and where the first later period starts."""
+def _minute_borders(runs: DataFrame) -> DataFrame:
+    """For each minute of a key: what came before it, and where the first later period starts."""
     first_start = "if(carried_over = 1, first_run.next_run, first_run.start)"
     return (
-        runs.groupBy("key", "hour")
+        runs.groupBy("key", "minute")
         .agg(
             F.expr(
                 "min_by(struct(state, struct(seen_at, place) AS start, next_run), run_no)"
@@ -67,22 +69,22 @@ def _hour_borders(runs: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"int(first_run.state <=> lag(last_state) OVER ({_BY_HOUR})) AS carried_over",
-            f"sum(size) OVER ({_BY_HOUR}) - size AS seen_before",
+            f"int(first_run.state <=> lag(last_state) OVER ({_BY_MINUTE})) AS carried_over",
+            f"sum(size) OVER ({_BY_MINUTE}) - size AS seen_before",
             "sum(size) OVER (PARTITION BY key) AS seen_in_all",
         )
         .selectExpr("*", "runs - carried_over AS periods", f"{first_start} AS start")
         .selectExpr(
             "key",
-            "hour",
+            "minute",
             "carried_over",
             "seen_before",
             "seen_in_all",
-            f"sum(periods) OVER ({_BY_HOUR}) - periods AS periods_before",
+            f"sum(periods) OVER ({_BY_MINUTE}) - periods AS periods_before",
             f"""last(if(periods > 0,
                     named_struct('seen_at', start.seen_at, 'place', seen_before + start.place),
                     NULL), true)
-                OVER ({_BY_HOUR} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                OVER ({_BY_MINUTE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                 AS later_start""",
         )
     )

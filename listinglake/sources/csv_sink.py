@@ -123,8 +123,8 @@ def _complete(staging: Staging, parts: str, header_line: str, single_file: bool)
 def _concatenate(staging: Staging, parts: str) -> str:
     """Make one file of the parts, in order. None of their bytes passes through the application.
 
-    HDFS relinks the blocks. On a mounted file system, each part is copied to its own range by a
-    task of its own. An object store can do neither, so there one executor uploads the parts.
+    HDFS relinks the blocks. On a mounted file system, tasks copy the parts to their ranges side by
+    side. An object store can do neither, so there one task uploads the parts.
     """
     sizes = {f"{parts}/{part.name}": part.size for part in staging.entries(parts) if part.size}
     names = sorted(sizes, key=lambda name: (len(name), name))
