@@ -91,14 +91,14 @@ def test_rows_are_counted_across_chunks(spark, configure):
     }
 
 
-def test_periods_run_on_across_hours(spark):
+def test_periods_run_on_across_minutes(spark):
     random = Random(5)
     rows, expected = [], []
     for key, (count, change) in enumerate([(1, 0), (80, 0), (400, 0.03), (400, 0.7), (9, 0.5)]):
         state, timeline = None, []
-        for minute in sorted(random.sample(range(1500), count)):
+        for second in sorted(random.sample(range(1500), count)):
             state = random.choice([None, 1, 2]) if random.random() < change else state
-            timeline.append((datetime(2026, 3, 8) + timedelta(minutes=minute), state))
+            timeline.append((datetime(2026, 3, 8) + timedelta(seconds=second), state))
         rows += [(key, seen_at, {"price": state}) for seen_at, state in timeline]
         runs = [list(run) for _, run in itertools.groupby(timeline, key=lambda seen: seen[1])]
         ends = [run[0][0] for run in runs[1:]] + [None]
