@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.expressions import without_first
-from listinglake.runtime import stored
+from listinglake.runtime import broadcast_if_few, stored
 
 SAMPLED_TOKENS = 128
 # Each split costs a shuffle, so it takes several tokens at once.
@@ -77,8 +77,9 @@ def leaf_buckets(sets: DataFrame, plan: PathPlan, bucket_size: int) -> DataFrame
         members = stored(children.join(stored(buckets.where("size > 1")), "path"))
         leaves.append(members.where(F.col("size") <= bucket_size))
         large = members.where(F.col("size") > bucket_size)
-        if large.isEmpty():
+        if not (count := large.count()):
             return reduce(DataFrame.union, (leaf.select("doc_id", "home") for leaf in leaves))
+        sets = stored(sets.join(broadcast_if_few(large, count), "doc_id", "left_semi"))
         dense = stored(_dense_buckets(large, sets, plan.dense_similarity))
         leaves.append(large.join(dense, "path", "left_semi"))
         to_split = large.join(dense, "path", "left_anti").join(sets, "doc_id")

@@ -58,7 +58,7 @@ class JoinOptions:
     shingle_words: int = 5
     recall: float = 0.9999
     bucket_size: int = 250
-    block_size: int = 1024
+    block_size: int = 256
 
 
 def near_duplicate_classes(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
@@ -101,7 +101,7 @@ def similar_pairs(docs: DataFrame, options: JoinOptions = JoinOptions()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """One row of each class, that with the least id, with all its columns; and the rows without id."""
+    """The row with the least id of each class, and the rows without id, with all their columns."""
     classes = near_duplicate_classes(docs, options)
     surplus = classes.where("doc_id != class_id").select("doc_id")
     kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
@@ -111,17 +111,14 @@ def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions())
 
 def _distinct_sets(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
     """Each id's ``digest``, and the stored table with a row for each distinct text."""
-    schema = "doc_id long, digest binary, size long, tokens array<int>"
+    schema = "doc_id long, digest binary, size long, tokens array<short>"
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     sketches = map_batches(texts, _sketch, schema, options.shingle_words)
-    one_each = sketches.groupBy("doc_id").agg(F.max(F.struct("digest", "size", "tokens")).alias("s"))
-    members = stored(one_each.select("doc_id", "s.*"))
-    sets = (
-        members.where("size > 0")
-        .groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "size", "tokens")).alias("s"))
-    )
-    return members.select("doc_id", "digest"), stored(sets.select("digest", "copies", "s.*"))
+    any_one = F.max(F.struct("digest", "size", "tokens")).alias("sketch")
+    members = stored(sketches.groupBy("doc_id").agg(any_one).select("doc_id", "sketch.*"))
+    first = F.min(F.struct("doc_id", "size", "tokens")).alias("first")
+    sets = members.where("size > 0").groupBy("digest").agg(F.count("*").alias("copies"), first)
+    return members.select("doc_id", "digest"), stored(sets.select("digest", "copies", "first.*"))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +141,9 @@ def _sketch(batches: Batches, width: int) -> Columns:
         for place, multiplier in enumerate(_MULTIPLIERS):
             np.multiply(values, multiplier, out=permuted)
             tokens[filled, place] = np.minimum.reduceat(permuted, starts)
-        lists = pa.FixedSizeListArray.from_arrays(tokens.view(np.int32).ravel(), SAMPLED_TOKENS)
+        # 16 bits tell tokens apart well enough: a false match costs one comparison, not a link.
+        short = (tokens >> 1).astype(np.int16).ravel()
+        lists = pa.FixedSizeListArray.from_arrays(short, SAMPLED_TOKENS)
         yield batch["doc_id"], digests, np.diff(bounds), lists
 
 
@@ -174,13 +173,16 @@ def _brute_force(
         .withColumn("block", F.pmod(F.xxhash64("home", "doc_id"), "blocks"))
         .withColumn("earlier", F.filter("homes", lambda home: home < F.col("home")))
     )
+    # A cell's tiles go to consecutive tasks; hashing them would give some tasks several.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int(pmod(hash(home) + high * (high + 1) DIV 2 + low, {tasks}))")
     tiles = (
         id_and_text(docs)
         .join(placed.hint("shuffle_hash"), "doc_id")
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "doc_id", "copies", "earlier", "text")
-        .repartition(*_TILE)
+        .repartitionById(tasks, task)
         .sortWithinPartitions(*_TILE, "block", "doc_id", "text")
     )
     return map_batches(tiles, _search_tiles, schema, options, report)
