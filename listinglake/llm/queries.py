@@ -15,7 +15,7 @@ from listinglake.llm.jaccard_join import near_duplicate_classes
 from listinglake.llm.quality import fit_quality_rules, judge_quality
 from listinglake.llm.substring_dedup import cut_repeats
 from listinglake.llm.suffix_tree_model import score_documents, train_suffix_tree
-from listinglake.llm.tables import read_table, trusted_ids
+from listinglake.llm.tables import documents, read_table, trusted_ids
 from listinglake.llm.token_store import read_token_store, write_token_store
 from listinglake.llm.tokenizing import tokenizer_file
 from listinglake.llm.url_filter import ALLOW, BLOCK, filter_urls
@@ -36,7 +36,7 @@ URL_RULES = (
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a suffix tree that has learned from six sevenths of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     model = train_suffix_tree(docs.where(~held_out), new_work_folder(spark, "suffix-tree"))
     return score_documents(docs, model).select(
@@ -53,7 +53,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents, with those labelled good and not toxic as the trusted target."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     return judge_quality(docs, fit_quality_rules(docs, trusted_ids(spark, data_dir)))
 
 
@@ -61,7 +61,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has."""
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D]", " ")
     return (
-        cut_repeats(read_table(spark, data_dir, "documents"))
+        cut_repeats(documents(spark, data_dir))
         .withColumn("kept", F.array_remove(F.split(spaced, " "), ""))
         .select(
             "doc_id",
@@ -84,7 +84,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents with the word-level BPE tokenizer, and decode them again."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     return encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -95,7 +95,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that lie in a run of 10 words of a benchmark item."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
@@ -110,7 +110,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(documents(spark, data_dir))
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the byte-level token ids of all documents to binary shards, and read them back."""
-    docs, path = read_table(spark, data_dir, "documents"), new_work_folder(spark, "tokens")
+    docs, path = documents(spark, data_dir), new_work_folder(spark, "tokens")
     write_token_store(docs, path, tokenizer_file(BYTE_TOKENIZER), END_ID)
     return read_token_store(spark, path, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listinglake.runtime import spread
 from listinglake.sources.storage import exact_path
 
 
@@ -12,6 +13,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(exact_path(f"{data_dir}/{name}.parquet"))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. One small file is dealt to all cores, which costs less than any operator."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = docs.rdd.getNumPartitions() < cores and len(docs.inputFiles()) == 1
+    return spread(docs, "doc_id") if is_small else docs
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` of the documents that are labelled good and are not labelled toxic."""
     labels = read_table(spark, data_dir, "labels")
