@@ -18,7 +18,7 @@ from listinglake.llm.jaccard_join import drop_near_duplicates
 from listinglake.llm.quality import fit_quality_rules, keep_quality
 from listinglake.llm.queries import WORD_TOKENIZER
 from listinglake.llm.substring_dedup import remove_repeats
-from listinglake.llm.tables import read_table, trusted_ids
+from listinglake.llm.tables import documents, read_table, trusted_ids
 from listinglake.llm.tokenizing import tokenizer_file
 from listinglake.runtime import stored
 
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each reads the Parquet table that the one before wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with workspace(spark) as keep:
         for _, stage in cleaning:
