@@ -19,7 +19,7 @@ from listinglake.operators.quantiles import exact_quantiles
 from listinglake.runtime import run_together, stored
 from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.csv_sink import write_files
-from listinglake.sources.file_set import FileSet, places_of, with_line_numbers
+from listinglake.sources.file_set import FileSet, block_starts, places_of, with_line_numbers
 from listinglake.sources.storage import Folder, publish_table
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def recode_files(
         )
     )
     names = inputs.files.select("file_id", "dataset", "file_name")
-    numbered = with_line_numbers(lines, lines).join(names, "file_id")
+    numbered = with_line_numbers(lines, stored(block_starts(lines))).join(names, "file_id")
     unreadable = numbered.where("line_text IS NULL").select("file_name", "line_no", "line_bytes")
     counts = lines.groupBy("file_id").agg(
         F.expr(f"count_if(read_as NOT IN ('{UTF_8}', '{UNREADABLE}')) AS recoded_lines"),

@@ -26,6 +26,7 @@ from listinglake.runtime import broadcast_if_few, is_small, small_frame, spread
 MAX_FILES = 100_000
 # In a real folder, a line's id is its block's number and then so many bits for its place in that.
 BLOCK_BITS = 32
+_BLOCK = f"shiftright(line_id, {BLOCK_BITS}) AS block"
 
 # Why a line that has been split into ``cells`` is broken; null if it is not.
 FAULT = """CASE WHEN NOT is_valid_utf8(line_text) THEN 'not_utf8'
@@ -189,12 +190,15 @@ def check_file_count(listing: Sequence[object]) -> None:
         raise ValueError(f"A folder of monthly exports cannot have over {MAX_FILES} files")
 
 
-def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, the place in its file from 1, to some of a real folder's ``lines``."""
-    block = F.shiftright("line_id", BLOCK_BITS)
+def block_starts(lines: DataFrame) -> DataFrame:
+    """For each block of a real folder's ``lines``, how many lines of its file come before it."""
     earlier = "sum(count) OVER (PARTITION BY file_id ORDER BY block) - count AS earlier_lines"
-    starts = lines.groupBy("file_id", block.alias("block")).count().selectExpr("block", earlier)
-    return chosen.withColumn("block", block).join(starts, "block").selectExpr(
+    return lines.groupBy("file_id", F.expr(_BLOCK)).count().selectExpr("block", earlier)
+
+
+def with_line_numbers(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``line_no``, a line's place in its file from 1, given the folder's ``block_starts``."""
+    return lines.selectExpr("*", _BLOCK).join(starts, "block").selectExpr(
         "* EXCEPT (block, earlier_lines)",
         f"earlier_lines + line_id - shiftleft(block, {BLOCK_BITS}) + 1 AS line_no",
     )
