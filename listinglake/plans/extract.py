@@ -6,18 +6,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from listinglake.datasets import Dataset
 from listinglake.fields import SOLD_FIELDS
 from listinglake.functions.sql import literal
 from listinglake.months import Month
 from listinglake.operators.columns import with_field_types
-from listinglake.operators.counts import count_exported
 from listinglake.operators.filters import filter_months
 from listinglake.operators.latest import latest_per_key
 from listinglake.runtime import run_together
-from listinglake.sources.csv_folder import discover_files
 from listinglake.sources.csv_sink import csv_record, write_csv
 from listinglake.sources.feed_log import (
     PULL_ORDER,
@@ -106,13 +105,13 @@ def write_month(
     single_file: bool = False,
     order: Sequence[str] = (),
 ) -> int:
-    """Replace one month's CSV by ``records`` in the dataset's layout, and count what it holds."""
+    """Replace one month's CSV by ``records`` in the dataset's layout, and return their number."""
     rendered = records.selectExpr(*order, f"{csv_record(records, dataset.header)} AS record")
-    name = dataset.month_file(month.label)
-    arranged = rendered.orderBy(*order) if order else rendered
-    write_csv(arranged, dataset.header, f"{folder}/{name}", single_file)
-    written = discover_files(records.sparkSession, folder, name).named([name])
-    return count_exported(written.raw_lines()).first().total_records
+    arranged, written = rendered.orderBy(*order) if order else rendered, Observation()
+    # Counted above the sort, whose sampling pass would count every record again.
+    counted = arranged.observe(written, F.count("*").alias("total_records"))
+    write_csv(counted, dataset.header, f"{folder}/{dataset.month_file(month.label)}", single_file)
+    return written.get["total_records"]
 
 
 def load_pages(replies: DataFrame, folder: str) -> DataFrame:

@@ -53,10 +53,12 @@ def test_a_sold_month_keeps_its_text_and_drops_the_email(spark, tmp_path):
     )
 
 
-def test_an_empty_rerun_leaves_only_the_listing_header(spark, tmp_path):
+@pytest.mark.parametrize("ordered", [False, True])
+def test_an_empty_rerun_leaves_only_the_listing_header(spark, tmp_path, ordered):
     write_file(tmp_path / "Listing202602.csv", "ListingKey", "stale")
     feed = feed_log(spark, [pull(1, "listings")], (1, "p1", 200, "{}"))
-    assert extract_month(feed, LISTINGS, FEBRUARY, str(tmp_path)).total_records == 0
+    report = extract_month(feed, LISTINGS, FEBRUARY, str(tmp_path), ordered=ordered)
+    assert report.total_records == 0
     assert read_csv(tmp_path / "Listing202602.csv") == (list(LISTING_HEADER), [])
 
 
