@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import bounds_of, run_bounds
-from listinglake.llm.corpus import blocks, id_and_text, workspace
+from listinglake.llm.corpus import BLOCK_BYTES, blocks, id_and_text, workspace
 from listinglake.llm.elias_fano import EliasFano, encode_ascending
-from listinglake.llm.tokenizing import ChunkEncoder, load_tokenizer, share_definition
+from listinglake.llm.tokenizing import ChunkEncoder, LibraryChunks, load_tokenizer, share_definition
 from listinglake.llm.words import slices
 from listinglake.sources.storage import Folder, exact_path
 from listinglake.sources.task_files import NewFile, open_file, write_file
@@ -36,7 +36,6 @@ _SHARDS = (
     "ids_file string, index_file string, id_bytes int,"
     " first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 )
-_BLOCK_BYTES = 2 << 20
 # A document counts as this many ids more, which bounds the boundaries that a writer holds.
 _DOCUMENT_WEIGHT = 128
 _READ_TOKENS = 1 << 20
@@ -93,19 +92,7 @@ def read_token_store(
 def _encoder(definition: str) -> tuple[ChunkEncoder, int]:
     """The library's encoder, and its largest id."""
     tokenizer = load_tokenizer(definition)
-
-    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [
-            encoding.ids
-            for start in range(0, len(chunks), 4096)
-            for encoding in tokenizer.encode_batch_fast(
-                chunks[start : start + 4096], add_special_tokens=False
-            )
-        ]
-        sizes = np.fromiter(map(len, lists), np.int64)
-        return np.fromiter(chain.from_iterable(lists), np.int32), sizes
-
-    return ChunkEncoder(tokenizer, encode_chunks), max(tokenizer.get_vocab().values())
+    return ChunkEncoder(tokenizer, LibraryChunks(tokenizer)), max(tokenizer.get_vocab().values())
 
 
 def _write_shards(
@@ -113,7 +100,7 @@ def _write_shards(
 ) -> Columns:
     def encoded() -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         weight = 0
-        for batch in blocks(batches, min(_BLOCK_BYTES, shard_tokens)):
+        for batch in blocks(batches, min(BLOCK_BYTES, shard_tokens)):
             encoder, largest_id = _encoder(definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids = ids.astype("<u2" if max(largest_id, end_id) < 1 << 16 else "<u4")

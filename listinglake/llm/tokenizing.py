@@ -1,14 +1,15 @@
 """Encode many texts by encoding each of their distinct words once.
 
-The usual tokenizers start a new token at a blank. Texts are cut there into chunks, which repeat so
+The usual tokenizers never join two words. Texts are cut between them into chunks, which repeat so
 often that only a few in a hundred are new to a worker.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
-from itertools import islice, product
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +17,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from listinglake.llm.arrays import bounds_of
 from listinglake.llm.words import is_blank, slices, text_bytes
 
 MAX_DEFINITION_BYTES = 128 << 20
-_REMEMBERED_CHUNKS = 400_000
+_GENERATION_SIZE = 350_000
 _REMEMBERED_LENGTH = 32
+_JOINED_LENGTH = 1000
+_TEXTS_PER_CALL = 64
 # Every kind of character on either side of every kind of gap.
 _KINDS = ["a", "Z", "7", ".", "'s", "é", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}", "中"]
-_GAPS = [" ", "  ", "\n", "\n\n", " \n", "\n ", "\t", "\r\n"]
+_GAPS = ["", ",", " ", "  ", "\n", "\n\n", " \n", "\n ", "\t", "\r\n"]
+_PROBE = "".join(map("".join, product(_KINDS, _GAPS, _KINDS)))
 
 # Takes chunks; gives all their ids and each chunk's number of ids.
 EncodeChunks = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -62,50 +67,110 @@ def piece_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
 
 
 class ChunkEncoder:
-    """Remembers the ids of a bounded number of short chunks.
+    """Remembers the ids of the short chunks that it has met lately, in two generations.
 
-    A tokenizer whose pieces or added tokens can span a blank gets whole texts as its chunks.
+    A tokenizer whose pieces or added tokens can span a cut gets whole texts as its chunks.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode_chunks: EncodeChunks) -> None:
         self._encode_chunks = encode_chunks
-        self._at_blanks = _splits_at_blanks(tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._at_words = _splits_at_words(tokenizer)
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them; null is empty."""
-        chunks, chunk_bounds = _chunks(texts, self._at_blanks)
+        chunks, chunk_bounds = _chunks(texts, self._at_words)
         numbered = chunks.dictionary_encode()
         distinct = numbered.dictionary.cast(pa.large_string()).to_numpy(False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        ids, sizes = self._encode_chunks(distinct[new].tolist())
-        encoded[new] = slices(ids.astype(np.int32), 4 * bounds_of(sizes)).to_numpy(False)
-        pairs = zip(distinct[new], encoded[new], strict=True)
-        short = (pair for pair in pairs if len(pair[0]) <= _REMEMBERED_LENGTH)
-        self._known.update(islice(short, _REMEMBERED_CHUNKS - len(self._known)))
+        encoded, missing = _look_up(self._young, distinct)
+        encoded[missing] = self._recall_or_encode(distinct[missing])
         data, bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(numbered.indices))
         return data.view(np.int32), bounds[chunk_bounds] // 4
 
+    def _recall_or_encode(self, chunks: np.ndarray) -> np.ndarray:
+        encoded, new = _look_up(self._old, chunks)
+        ids, sizes = self._encode_chunks(chunks[new].tolist())
+        encoded[new] = slices(ids.astype(np.int32), 4 * bounds_of(sizes)).to_numpy(False)
+        pairs = zip(chunks, encoded, strict=True)
+        self._young.update(pair for pair in pairs if len(pair[0]) <= _REMEMBERED_LENGTH)
+        if len(self._young) >= _GENERATION_SIZE:
+            self._old, self._young = self._young, {}
+        return encoded
+
+
+class LibraryChunks:
+    """Encodes chunks with the library itself, whose cost is mostly per text that it is given.
 
-def _chunks(texts: pa.Array, at_blanks: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a blank that follows a visible ASCII character, or a space that precedes one."""
+    A byte-level token has a character for each of its bytes. For such a tokenizer, chunks that
+    start a word are therefore encoded many to a text, and their ids are parted again by length.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            self._lengths[number] = len(token.content.encode())
+        self._keeps_bytes = (
+            tokenizer.normalizer is None
+            and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and self._lengths[self._encode([_PROBE])[0]].sum() == len(_PROBE.encode())
+            and _splits_at_words(tokenizer)
+        )
+
+    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not self._keeps_bytes:
+            return self._encode(chunks)
+        texts = [""]
+        for chunk in chunks:
+            if chunk[0] == " " and chunk[1:2].strip() and len(texts[-1]) < _JOINED_LENGTH:
+                texts[-1] += chunk
+            else:
+                texts.append(chunk)
+        ids, _ = self._encode(texts)
+        _, byte_bounds = text_bytes(pa.array(chunks, pa.large_string()))
+        return ids, np.diff(np.searchsorted(bounds_of(self._lengths[ids]), byte_bounds))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [
+            encoding.ids
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+        sizes = np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), np.int32), sizes
+
+
+def _look_up(known: dict[str, bytes], chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = np.fromiter(map(known.get, chunks), object, len(chunks))
+    return found, np.flatnonzero(np.equal(found, None))
+
+
+def _chunks(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut only beside ASCII, where the bytes alone tell that a word starts or ends.
+
+    That is before a blank that follows a visible character, before a space that precedes one, and
+    between a letter and a full stop or comma.
+    """
     data, text_bounds = text_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
-    if at_blanks and len(data):
-        visible = data - 33 < 94
-        cuts[1:-1] = visible[:-1] & is_blank(data[1:])
+    if at_words and len(data):
+        visible, letter = data - 33 < 94, (data | 32) - ord("a") < 26
+        stop = (data == ord(".")) | (data == ord(","))
+        cuts[1:-1] = (visible[:-1] & is_blank(data[1:])) | (letter[:-1] & stop[1:])
         cuts[:-2] |= visible[1:] & (data[:-1] == 32)
     cuts[text_bounds] = True
     bounds = np.flatnonzero(cuts)
     return slices(data, bounds), np.searchsorted(bounds, text_bounds)
 
 
-def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
     for token in tokenizer.get_added_tokens_decoder().values():
-        if token.lstrip or token.rstrip or any(map(str.isspace, token.content)):
+        if token.lstrip or token.rstrip or re.search(r"[\s.,]", token.content):
             return False
     split = piece_splitter(tokenizer)
-    probe = "".join(map("".join, product(_KINDS, _GAPS, _KINDS)))
-    chunks = _chunks(pa.array([probe]), True)[0].to_pylist()
-    return split(probe) == [piece for chunk in chunks for piece in split(chunk.decode())]
+    chunks = _chunks(pa.array([_PROBE]), True)[0].to_pylist()
+    return split(_PROBE) == [piece for chunk in chunks for piece in split(chunk.decode())]

@@ -20,7 +20,7 @@ from listinglake.llm import queries
 from listinglake.llm.bpe import BpeCodec, decode_documents, encode_documents
 from listinglake.llm.tables import read_table
 from listinglake.llm.token_store import read_token_store, write_token_store
-from listinglake.llm.tokenizing import tokenizer_file
+from listinglake.llm.tokenizing import ChunkEncoder, LibraryChunks, tokenizer_file
 from listinglake.runtime import small_frame
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_columns
 
@@ -41,17 +41,27 @@ def sample(spark, sample_dir):
 def test_any_text_is_encoded_and_decoded_as_by_the_library(name):
     definition = Path(tokenizer_file(name)).read_text()
     codec, tokenizer = BpeCodec(definition), Tokenizer.from_str(definition)
+    in_chunks = ChunkEncoder(tokenizer, LibraryChunks(tokenizer))
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4)).map("".join)))
     def compare(texts):
         ids, expected = codec.encode(pa.array(texts, pa.string())), library_ids(tokenizer, texts)
         assert ids.to_pylist() == expected
+        flat, bounds = in_chunks.encode(pa.array(texts, pa.string()))
+        assert pa.ListArray.from_arrays(bounds, flat).to_pylist() == expected
         assert codec.decode(ids).to_pylist() == [tokenizer.decode(one, False) for one in expected]
 
     compare()
 
 
+def test_one_very_long_word():
+    definition = Path(tokenizer_file(queries.WORD_TOKENIZER)).read_text()
+    texts = ["a" * 50_001, "".join(random.Random(14).choices("theréin", k=50_000))]
+    expected = library_ids(Tokenizer.from_str(definition), texts)
+    assert BpeCodec(definition).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_texts_stay_whole_for_a_tokenizer_that_does_not_split_at_blanks():
     parts = json.loads(Path(tokenizer_file(queries.BYTE_TOKENIZER)).read_text())
     parts["pre_tokenizer"]["add_prefix_space"] = True
