@@ -73,6 +73,11 @@ def pack(*arrays: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(parts), 1)
 
 
+def unpacked_size(packet: bytes) -> int:
+    """The bytes that ``pack`` has compressed; repetitive arrays take far more than their packet."""
+    return zstandard.frame_content_size(packet)
+
+
 def unpack(packet: bytes) -> list[np.ndarray]:
     """The arrays given to ``pack``, with their 64 bits read as signed."""
     data, at, arrays = zstandard.decompress(packet), 0, []

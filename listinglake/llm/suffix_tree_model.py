@@ -14,8 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,8 +23,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.llm.arrays import mix, owners_of, pack, run_bounds, stable_order, unpack
+from listinglake.llm.arrays import mix, owners_of, run_bounds
 from listinglake.llm.corpus import blocks, id_and_text, workspace
+from listinglake.llm.token_packets import (
+    PACKETS,
+    Buckets,
+    Counts,
+    Occurrences,
+    bundles,
+    gathered,
+    refined,
+)
 from listinglake.llm.words import LOWER_CASE, split_words
 from listinglake.runtime import stored
 from listinglake.sources.storage import Folder, publish_table
@@ -35,13 +42,9 @@ from listinglake.tasks import Batches, Columns, map_batches, rows_of
 
 _END = 1
 _ROOT = 0
-_PACKETS = "bucket int, lane int, packet binary"
 # A bucket has at most about one count per token, so this bounds the memory of a task.
 _BUCKET_TOKENS = 3_000_000
 _MIN_BUCKETS = 32
-# No task adds up the counts of more tasks than this, however frequent a word is.
-_FAN_IN = 1024
-_MERGE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,7 @@ class SuffixTreeModel:
 
     tree: SuffixTree
     path: str
-    buckets: int
+    buckets: Buckets
 
     @property
     def train_tokens(self) -> int:
@@ -122,7 +125,7 @@ def train_suffix_tree(
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     with workspace(spark):
         tree, tokens = _candidates(texts, max_depth, min_share / 2)
-        buckets = max(_MIN_BUCKETS, math.ceil(tokens / _BUCKET_TOKENS))
+        buckets = Buckets(max(_MIN_BUCKETS, math.ceil(tokens / _BUCKET_TOKENS)))
         counts = publish_table(_count_followers(texts, tree, buckets), path, ["bucket"])
 
         totals, followers, once, twice = _sum_by_state(counts, tree, _frequencies, 4)
@@ -149,11 +152,12 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    requests = map_batches(texts, _request_tokens, "bucket int, packet binary", shared)
+    coarsest = model.buckets.coarsest()
+    requests = map_batches(texts, _request_tokens, PACKETS, shared, coarsest)
     sums = {"n_tokens": "long", "n_known": "long", "n_in_context": "long"}
     sums |= {"base_score": "double", "score": "double"}
     schema = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "long", **sums}.items())
-    by_bucket = requests.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    by_bucket = gathered(refined(requests, Occurrences, coarsest))
     return (
         map_batches(by_bucket, _score_requests, schema, shared)
         .groupBy("doc_id")
@@ -161,39 +165,8 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Counts:
-    """For each token ``sizes`` entries: the states before it, root first, and how often."""
-
-    tokens: np.ndarray
-    sizes: np.ndarray
-    states: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def merged(cls, packets: Sequence[bytes]) -> _Counts:
-        if len(packets) == 1:
-            return cls(*unpack(packets[0]))
-        parts = [np.empty((4, 0), np.int64), *map(unpack, packets)]
-        tokens, sizes, states, counts = map(np.concatenate, zip(*parts, strict=True))
-        del parts
-        codes, tokens = pd.factorize(tokens)
-        width = states.max(initial=0) + 1
-        keys = np.repeat(codes * width, sizes) + states
-        order = stable_order(keys)
-        starts = run_bounds(keys[order])[:-1]
-        codes, states = np.divmod(keys[order[starts]], width)
-        return cls(tokens, np.bincount(codes), states, np.add.reduceat(counts[order], starts))
-
-    def packed(self) -> bytes:
-        return pack(self.tokens.view(np.uint64), self.sizes, self.states, self.counts)
-
-    def keys(self) -> np.ndarray:
-        """An ascending key for each entry."""
-        return _entry_keys(owners_of(self.sizes), self.states)
-
-
 def _entry_keys(token_numbers: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """Keys that ascend as the entries of ``Counts`` do."""
     return (token_numbers << 32) + states
 
 
@@ -207,15 +180,6 @@ def _lengthen(contexts: np.ndarray, older_tokens: np.ndarray) -> np.ndarray:
     return mix(contexts * 3 + older_tokens)
 
 
-def _by_bucket(tokens: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the distinct tokens by bucket: each place's number, each number's token and bucket."""
-    codes, distinct = pd.factorize(tokens)
-    order = stable_order(distinct % buckets)
-    numbers = np.empty_like(order)
-    numbers[order] = np.arange(len(order))
-    return numbers[codes], distinct[order], (distinct[order] % buckets).astype(np.int64)
-
-
 def _candidates(texts: DataFrame, max_depth: int, share: float) -> tuple[SuffixTree, int]:
     """Find a superset of the contexts with twice ``share``, and count all tokens.
 
@@ -254,46 +218,30 @@ def _frequent_contexts(batches: Batches, max_depth: int, share: float) -> Column
             places, parents = places[growing], contexts[codes[growing]]
 
 
-def _count_followers(texts: DataFrame, tree: SuffixTree, buckets: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-    packets = map_batches(texts, _count_blocks, "bucket int, packet binary", shared, buckets)
-    packets = packets.select("bucket", F.spark_partition_id().alias("lane"), "packet")
-    lanes = max(texts.rdd.getNumPartitions(), 2)
-    while lanes > 1:
-        lanes = math.ceil(lanes / _FAN_IN)
-        packets = packets.withColumn("lane", F.col("lane") % lanes)
-        dealt = packets.repartitionById(buckets * lanes, F.col("bucket") * lanes + F.col("lane"))
-        packets = map_batches(dealt.sortWithinPartitions("bucket", "lane"), _add_up, _PACKETS)
-    return packets.select("packet", "bucket")
+def _count_followers(texts: DataFrame, tree: SuffixTree, buckets: Buckets) -> DataFrame:
+    shared, coarsest = texts.sparkSession.sparkContext.broadcast(tree), buckets.coarsest()
+    packets = map_batches(texts, _count_blocks, PACKETS, shared, coarsest)
+    one_bucket_each = refined(packets, Counts, coarsest).repartitionById(buckets.count, "bucket")
+    return map_batches(one_bucket_each, _add_up, PACKETS).select("packet", "bucket")
 
 
-def _count_blocks(batches: Batches, tree: Broadcast, buckets: int) -> Columns:
+def _count_blocks(batches: Batches, tree: Broadcast, buckets: Buckets) -> Columns:
     for batch in blocks(batches):
         tokens, _ = _tokens(batch)
-        numbers, distinct, bucket_of = _by_bucket(tokens, buckets)
-        keys = np.concatenate([_entry_keys(numbers[at], s) for at, s in tree.value.walk(tokens)])
+        codes, distinct = pd.factorize(tokens)
+        keys = np.concatenate([_entry_keys(codes[at], s) for at, s in tree.value.walk(tokens)])
         keys.sort()
         runs = run_bounds(keys)
-        numbers, states = keys[runs[:-1]] >> 32, keys[runs[:-1]] & 0xFFFFFFFF
-        sizes, counts = np.bincount(numbers), np.diff(runs)
-        token_cuts = run_bounds(bucket_of)
-        cuts = zip(token_cuts, np.searchsorted(numbers, token_cuts), strict=True)
-        packets = [
-            _Counts(distinct[a:b], sizes[a:b], states[i:j], counts[i:j]).packed()
-            for (a, i), (b, j) in pairwise(cuts)
-        ]
-        yield bucket_of[token_cuts[:-1]], packets
+        codes, states = keys[runs[:-1]] >> 32, keys[runs[:-1]] & 0xFFFFFFFF
+        yield Counts(distinct, np.bincount(codes), states, np.diff(runs)).split(buckets)
 
 
 def _add_up(batches: Batches) -> Columns:
-    for key, rows in groupby(rows_of(batches, "bucket", "lane", "packet"), itemgetter(0, 1)):
-        packets, waiting = [], 0
-        for *_, packet in rows:
-            packets.append(packet)
-            waiting += len(packet)
-            if waiting > _MERGE_BYTES:
-                packets, waiting = [_Counts.merged(packets).packed()], 0
-        yield key[:1], key[1:], [_Counts.merged(packets).packed()]
+    for bucket, own in bundles(batches):
+        total = []
+        for bundle in own:
+            total = [Counts.merged(total + bundle).packed()]
+        yield [bucket], total
 
 
 def _sum_by_state(
@@ -312,18 +260,19 @@ def _sum_by_state(
 
 def _measure_states(batches: Batches, tree: Broadcast, measure: Callable) -> Columns:
     for (packet,) in rows_of(batches, "packet"):
-        entries = _Counts.merged([packet])
+        entries = Counts.merged([packet])
         states = np.flatnonzero(np.bincount(entries.states))
         measures = measure(entries, tree.value)
         yield states, *(np.bincount(entries.states, values)[states] for values in measures)
 
 
-def _frequencies(entries: _Counts, _: SuffixTree) -> Sequence[np.ndarray]:
+def _frequencies(entries: Counts, _: SuffixTree) -> Sequence[np.ndarray]:
     return entries.counts, entries.counts > 0, entries.counts == 1, entries.counts == 2
 
 
-def _divergences(entries: _Counts, tree: SuffixTree) -> Sequence[np.ndarray]:
-    states, counts, keys = entries.states, entries.counts, entries.keys()
+def _divergences(entries: Counts, tree: SuffixTree) -> Sequence[np.ndarray]:
+    states, counts = entries.states, entries.counts
+    keys = _entry_keys(owners_of(entries.sizes), states)
     parents = np.searchsorted(keys, keys - states + tree.parents[states])
     probabilities, depths = np.full(len(keys), tree.uniform), tree.depths[states]
     for depth in range(depths.max() + 1):
@@ -333,37 +282,28 @@ def _divergences(entries: _Counts, tree: SuffixTree) -> Sequence[np.ndarray]:
     return [counts * np.log(probabilities / probabilities[parents])]
 
 
-def _request_tokens(batches: Batches, model: Broadcast) -> Columns:
+def _request_tokens(batches: Batches, model: Broadcast, buckets: Buckets) -> Columns:
     for batch in blocks(batches):
         tokens, sizes = _tokens(batch)
         states = np.empty(len(tokens), np.int32)
         for places, longer in model.value.tree.walk(tokens):
             states[places] = longer
-        numbers, distinct, bucket_of = _by_bucket(tokens, model.value.buckets)
-        order = stable_order(bucket_of[numbers])
-        doc_ids = np.repeat(batch["doc_id"].to_numpy().view(np.uint64), sizes)[order]
-        numbers, states = numbers[order], states[order]
-        token_cuts, packets = run_bounds(bucket_of), []
-        cuts = zip(token_cuts, run_bounds(bucket_of[numbers]), strict=True)
-        for (a, i), (b, j) in pairwise(cuts):
-            runs = run_bounds(doc_ids[i:j])
-            documents = doc_ids[i:j][runs[:-1]], np.diff(runs)
-            packets.append(pack(*documents, distinct[a:b], numbers[i:j] - a, states[i:j]))
-        yield bucket_of[token_cuts[:-1]], packets
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+        yield Occurrences(doc_ids, tokens, states).split(buckets)
 
 
 def _score_requests(batches: Batches, model: Broadcast) -> Columns:
     tree = model.value.tree
     base_total = tree.totals[_ROOT] + tree.followers[_ROOT] + 1
-    for bucket, rows in groupby(rows_of(batches, "bucket", "packet"), itemgetter(0)):
+    for bucket, own in bundles(batches):
         followers = _Followers(model.value, bucket)
-        for _, packet in rows:
-            doc_ids, sizes, distinct, numbers, states = unpack(packet)
-            counts, probabilities = followers.predict(distinct, numbers, states)
+        for places in map(Occurrences.merged, own):
+            counts, probabilities = followers.predict(places.tokens, places.states)
             base, score = np.log10((counts + 1) / base_total), np.log10(probabilities)
-            starts = np.cumsum(sizes) - sizes
-            values = counts > 0, states != _ROOT, base, score
-            yield doc_ids, sizes, *(np.add.reduceat(value, starts) for value in values)
+            runs = run_bounds(places.doc_ids)
+            values = counts > 0, places.states != _ROOT, base, score
+            sums = (np.add.reduceat(value, runs[:-1]) for value in values)
+            yield places.doc_ids[runs[:-1]], np.diff(runs), *sums
 
 
 class _Followers:
@@ -374,22 +314,20 @@ class _Followers:
         for path, _ in list_parts(f"{model.path}/bucket={bucket}"):
             with open_file(path) as file:
                 packets += pq.ParquetFile(file).read(use_threads=False)["packet"].to_pylist()
-        entries = _Counts.merged(packets)
+        entries = Counts.merged(packets)
         retained = model.tree.retained[entries.states]
         self._tree, self._tokens = model.tree, pd.Index(entries.tokens)
+        keys = _entry_keys(owners_of(entries.sizes), entries.states)
         # The last entry of each array answers for what the bucket lacks.
         self._unigrams = np.append(entries.counts[entries.states == _ROOT], 0)
-        self._keys = np.append(entries.keys()[retained], np.iinfo(np.int64).max)
+        self._keys = np.append(keys[retained], np.iinfo(np.int64).max)
         self._counts = np.append(entries.counts[retained], 0)
 
-    def predict(
-        self, distinct: np.ndarray, numbers: np.ndarray, states: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each token ``distinct[numbers]``, and its probability in its state."""
-        tokens = self._tokens.get_indexer(distinct)
-        counts = self._unigrams[tokens]
-        at_root = self._tree.smooth(_ROOT, counts, self._tree.uniform)
-        return counts[numbers], self._refine(tokens[numbers], states, at_root[numbers])
+    def predict(self, tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each token, and its probability in its state."""
+        numbers = self._tokens.get_indexer(tokens)
+        at_root = self._tree.smooth(_ROOT, self._unigrams, self._tree.uniform)
+        return self._unigrams[numbers], self._refine(numbers, states, at_root[numbers])
 
     def _refine(self, tokens: np.ndarray, states: np.ndarray, at_root: np.ndarray) -> np.ndarray:
         if (deeper := np.flatnonzero(states)).size:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from listinglake.llm import suffix_tree_model
+from listinglake.llm import token_packets
 from listinglake.llm.queries import suffix_tree_scores
 from listinglake.llm.suffix_tree_model import score_documents, train_suffix_tree
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, with_columns, words_of
@@ -67,9 +67,9 @@ def chain(generator, length):
     return " ".join(words)
 
 
-def test_scores_equal_those_of_a_plain_tree(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(suffix_tree_model, "_FAN_IN", 2)
-    monkeypatch.setattr(suffix_tree_model, "_MIN_BUCKETS", 3)
+@pytest.mark.parametrize("fan_out", [4, 256])
+def test_scores_equal_those_of_a_plain_tree(spark, tmp_path, monkeypatch, fan_out):
+    monkeypatch.setattr(token_packets, "_FAN_OUT", fan_out)
     generator = random.Random(7)
     training = [chain(generator, generator.randrange(120)) for _ in range(80)] + ODD_TEXTS * 2
     texts = [*training, chain(generator, 50_000), "a b never seen e"]
