@@ -86,10 +86,12 @@ def read_records(urls: DataFrame, path: str) -> DataFrame:
     ``refers_to`` and ``refers_to_url``, which name its response.
     """
     folder = Folder(urls.sparkSession, path)
+    # The number is given, or Spark would size the tasks by these few bytes, not by the records.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nearby = (
         find_captures(urls, path)
         .select("filename", "offset", "length")
-        .repartition("filename", F.floor(F.col("offset") / _READ_BYTES))
+        .repartition(tasks, "filename", F.floor(F.col("offset") / _READ_BYTES))
         .sortWithinPartitions("filename", "offset")
     )
     return map_batches(nearby, _read_ranges, _RECORDS, folder.child("warc"))
