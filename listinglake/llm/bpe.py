@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 from itertools import pairwise
 
@@ -34,8 +35,9 @@ from listinglake.llm.tokenizing import (
 )
 from listinglake.tasks import Batches, Columns, map_batches
 
-_BLOCK_BYTES = 2 << 20
 _DECODED_ROWS = 512
+# One step of a forest costs about as much as a step in each of this many single trees.
+_LEAST_FOREST = 24
 _NO_SYMBOL = -1
 _NO_MERGE = np.iinfo(np.int64).max
 _OTHER_MODELS = (
@@ -76,6 +78,7 @@ class Merges:
     def __init__(self, merges: list[tuple[int, int, int]]) -> None:
         left, right, self._made = np.array(merges, np.int64).reshape(-1, 3).T
         self._ranks = pd.Index(_pair_keys(left, right))
+        self._rank_of = {pair: rank for rank, pair in enumerate(self._ranks)}
 
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Merge within each piece of these sizes; the right half of a merged pair becomes -1."""
@@ -88,11 +91,38 @@ class Merges:
             leaves = ranges(np.arange(len(pieces)) << height, sizes[pieces])
             forest = np.full(len(pieces) << height, _NO_SYMBOL)
             forest[leaves] = symbols[places]
-            self._merge_forest(forest, height)
+            if len(pieces) >= _LEAST_FOREST:
+                self._merge_forest(forest, height)
+            else:
+                forest = np.concatenate([*map(self._merge_tree, np.split(forest, len(pieces)))])
             symbols[places] = forest[leaves]
         return symbols
 
+    def _merge_tree(self, piece: np.ndarray) -> array:
+        size, symbols = len(piece), array("q", piece)
+        before, after = (array("q", np.roll(np.arange(size), step)) for step in (1, -1))
+        tree = array("q", [_NO_MERGE]) * (2 * size)
+
+        def update(at: int) -> None:
+            rank = self._rank_of.get(_pair_keys(symbols[at], symbols[after[at]]))
+            node, least = size + at, _NO_MERGE if rank is None else (rank << 32) | at
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        for at in range(size):
+            update(at)
+        while tree[1] != _NO_MERGE:
+            rank, left = tree[1] >> 32, tree[1] & 0xFFFFFFFF
+            right = after[left]
+            symbols[left], symbols[right] = self._made[rank], _NO_SYMBOL
+            after[left], before[after[right]] = after[right], left
+            for at in (right, before[left], left):
+                update(at)
+        return symbols
+
     def _merge_forest(self, symbols: np.ndarray, height: int) -> None:
+        """As ``_merge_tree``, in place, for many trees of one height at once."""
         places = np.arange(len(symbols))
         before, after = np.roll(places, 1), np.roll(places, -1)
 
@@ -223,7 +253,7 @@ def _codec(definition: str) -> BpeCodec:
 
 
 def _encode(batches: Batches, definition: Broadcast, decoded: bool) -> Columns:
-    for batch in blocks(batches, _BLOCK_BYTES):
+    for batch in blocks(batches):
         codec = _codec(definition.value)
         ids = codec.encode(batch["text"])
         yield (batch["doc_id"], ids, codec.decode(ids)) if decoded else (batch["doc_id"], ids)

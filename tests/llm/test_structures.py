@@ -7,6 +7,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -126,8 +127,10 @@ def test_elias_fano_takes_near_minimal_space():
     assert (code.select(np.arange(len(bounds))) == bounds).all()
 
 
-def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
+@pytest.mark.parametrize("copies", [1, 100])
+def test_the_leftmost_pair_of_the_lowest_rank_merges_first(copies):
     a, b, aa, ab, aab = range(5)
     merges = Merges([(a, a, aa), (a, b, ab), (aa, b, aab)])
-    merged = merges.apply(np.array([a, a, a, b, a, a, b, a, a]), np.array([4, 3, 0, 1, 1]))
-    assert merged[merged >= 0].tolist() == [aa, ab, aab, a, a]
+    symbols, sizes = [a, a, a, b, a, a, b, a, a], [4, 3, 0, 1, 1]
+    merged = merges.apply(np.array(symbols * copies), np.array(sizes * copies))
+    assert merged[merged >= 0].tolist() == [aa, ab, aab, a, a] * copies
