@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.operators.filters import filter_property_type
-from listinglake.operators.joins import join_groups
+from listinglake.operators.joins import join_groups, join_salted
 from listinglake.operators.latest import current_records
-from listinglake.runtime import checkpointed, stored
+from listinglake.runtime import checkpointed
 
 # The lowest, typical and highest plausible value. Any other counts as missing.
 _RANGES = {
@@ -83,16 +83,18 @@ def with_group_means(homes: DataFrame, overall_mean: float) -> DataFrame:
     """
     cells = checkpointed(
         homes.groupBy(*_GROUP_KEYS).agg(
-            F.expr("coalesce(sum(signal), 0) AS total"), F.expr("count(signal) AS examples")
+            F.expr("coalesce(sum(signal), 0) AS total"),
+            F.expr("count(signal) AS examples"),
+            F.expr("count(*) AS homes"),
         )
     )
-    lookup = cells.select(*_GROUP_KEYS)
+    lookup = cells.select(*_GROUP_KEYS, "homes")
     for group, keys in _GROUPS.items():
         sums = cells.groupBy(*keys).agg(
             F.expr(f"sum(total) AS {group}_total"), F.expr(f"sum(examples) AS {group}_examples")
         )
         lookup = join_groups(lookup, sums, keys)
-    joined = join_groups(homes, stored(lookup), _GROUP_KEYS)
+    joined = join_salted(homes, lookup, _GROUP_KEYS, "homes", null_safe=True).drop("homes")
     for group in _GROUPS:
         prior = f"{_WIDER_GROUP[group]}_mean" if group in _WIDER_GROUP else f"{overall_mean!r}D"
         mean = f"""({group}_total - coalesce(signal, 0) + {_PRIOR_EXAMPLES} * {prior})

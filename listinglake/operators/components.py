@@ -2,7 +2,8 @@
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 2020). Every node moves to the neighbour with the lowest hash, which shrinks any graph, long paths
-included, by a constant factor per pass. Passes go on until no edge is left.
+included, by a constant factor per pass. Passes go on until no edge is left. The edges of a node
+that has very many are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listinglake.operators.joins import BusyKeys
 from listinglake.runtime import scratch_scope, stored
 
 
@@ -23,13 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(edges.select("a", "b").where("a != b"))
         passes = []
         while not edges.isEmpty():
-            passes.append(stored(_lowest_neighbours(edges, seed=len(passes))))
-            edges = stored(_contract(edges, passes[-1]))
-        labels = (passes.pop() if passes else edges).toDF("node", "component")
-        for moves in reversed(passes):
-            labels = moves.join(labels.toDF("target", "component"), "target", "left").selectExpr(
-                "node", "coalesce(component, target) AS component"
-            )
+            nodes = stored(_lowest_neighbours(edges, seed=len(passes)))
+            moves, hubs = nodes.drop("degree"), BusyKeys(nodes, ["node"], "degree")
+            passes.append((moves, hubs))
+            edges = stored(_contract(edges, moves, hubs))
+        labels = (passes.pop()[0] if passes else edges).toDF("node", "component")
+        for moves, hubs in reversed(passes):
+            moved = hubs.join(moves, labels.toDF("target", "component"), ["target"], "left")
+            labels = moved.selectExpr("node", "coalesce(component, target) AS component")
         return keep(labels)
 
 
@@ -40,15 +43,18 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
         .groupBy("node")
-        .agg(F.expr(f"min_by(lower_end, {rank('lower_end')}) AS target"))
+        .agg(
+            F.expr(f"min_by(lower_end, {rank('lower_end')}) AS target"),
+            F.expr("count(*) AS degree"),
+        )
     )
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, moves: DataFrame, hubs: BusyKeys) -> DataFrame:
+    for end in ("a", "b"):
+        edges = hubs.join(edges, moves.toDF(end, f"new_{end}"), [end])
     return (
-        edges.join(moves.selectExpr("node AS a", "target AS new_a"), "a")
-        .join(moves.selectExpr("node AS b", "target AS new_b"), "b")
-        .where("new_a != new_b")
+        edges.where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )

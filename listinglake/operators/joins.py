@@ -1,12 +1,17 @@
-"""Joins on group keys, where null is a group like any other."""
+"""Joins on group keys, where null may be a group and one group may hold a large share of rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listinglake.runtime import MAX_BROADCAST_ROWS, stored
+
+ROWS_PER_SALT = 100_000
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -16,3 +21,60 @@ def join_groups(
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
+
+
+class BusyKeys:
+    """The keys that have too many rows for one task, and joins that deal those rows over several.
+
+    ``groups`` has a row per key, whose column ``size`` tells about how many rows have that key.
+    Only the hashes of the ``MAX_BROADCAST_ROWS`` largest are fetched and broadcast. Any other key
+    then holds less than one part in that many of all rows, and is joined as it is.
+    """
+
+    def __init__(self, groups: DataFrame, keys: Sequence[str], size: str) -> None:
+        busy = groups.where(F.col(size) > ROWS_PER_SALT).select(F.xxhash64(*keys), size)
+        largest = busy.orderBy(F.desc(size)).take(MAX_BROADCAST_ROWS)
+        self._salts = {key: math.ceil(rows / ROWS_PER_SALT) for key, rows in reversed(largest)}
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        null_safe: bool = False,
+    ) -> DataFrame:
+        """The same rows as a plain inner, left, semi or anti join on ``keys``.
+
+        A busy key's lookup row is copied for each of its salts. A row draws its salt from its own
+        content, so that a task that runs again sends it to the same place.
+        """
+        if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+            raise ValueError("Keys of different types have different hashes; cast them first")
+        join = join_groups if null_safe else DataFrame.join
+        if not self._salts:
+            return join(rows, lookup, list(keys), how)
+        values = ", ".join(f"({key}L, {salts}L)" for key, salts in self._salts.items())
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            busy = side.sparkSession.sql(f"VALUES {values} AS busy(_key, _salts)")
+            marked = side.join(F.broadcast(busy), F.xxhash64(*keys) == F.col("_key"), "left")
+            return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts", "_draw")
+
+        drawn = rows.selectExpr("*", "xxhash64(*) AS _draw")
+        dealt = salted(drawn, "if(_salts IS NULL, 0, pmod(_draw, _salts))")
+        copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_salted(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Store ``groups``, an aggregate of ``rows`` by ``keys``, and join it back by ``BusyKeys``."""
+    groups = stored(groups)
+    return BusyKeys(groups, keys, size).join(rows, groups, keys, how, null_safe)

@@ -15,16 +15,17 @@ from listinglake.months import Month
 from listinglake.operators.calendar import month_windows
 from listinglake.operators.components import connected_components
 from listinglake.operators.filters import HAS_KEY, IS_CLOSED, dataset_day
+from listinglake.operators.joins import join_salted
 from listinglake.operators.latest import current_records, latest_per_key, newest_updates
 from listinglake.operators.periods import state_periods
-from listinglake.runtime import run_together, stored
+from listinglake.runtime import run_together
 from listinglake.sources.storage import publish_table
 from listinglake.sources.versioned_table import VersionedTable
 
 # A record breaks a rule when its condition is true; null counts as false.
 RULES = {
     "no_key": f"NOT {HAS_KEY}",
-    "repeated_key": "record_id < last_record_id",
+    "repeated_key": f"{HAS_KEY} AND record_id < last_record_id",
     "no_listing_date": "ListingContractDate IS NULL",
     "closed_incomplete": f"{IS_CLOSED} AND (CloseDate IS NULL OR ClosePrice IS NULL)",
     "date_order": """ListingContractDate > PurchaseContractDate
@@ -41,17 +42,13 @@ _SKETCH_BITS = 14
 
 def validate_records(records: DataFrame, folder: str) -> DataFrame:
     """Split records into the tables ``valid`` and ``quarantine``, and list each broken rule."""
-    repeats = stored(
-        records.where(HAS_KEY)
-        .groupBy("ListingKey")
+    repeats = (
+        records.groupBy("ListingKey")
         .agg(F.expr("max(record_id) AS last_record_id"), F.expr("count(*) AS deliveries"))
         .where("deliveries > 1")
-        .selectExpr("*", "0L AS salt")
     )
     verdicts = ", ".join(f"if({rule}, {literal(name)}, NULL)" for name, rule in RULES.items())
-    # Records without a key match nothing; a salt keeps them from meeting in one task.
-    salted = records.selectExpr("*", f"if({HAS_KEY}, 0, record_id) AS salt")
-    checked = salted.join(repeats, ["ListingKey", "salt"], "left").selectExpr(
+    checked = join_salted(records, repeats, ["ListingKey"], "deliveries", "left").selectExpr(
         "record_id", f"concat_ws(',', {verdicts}) AS broken", *SOLD_FIELDS
     )
     valid = checked.where("broken = ''").drop("record_id", "broken")
@@ -150,18 +147,18 @@ def link_same_home(records: DataFrame) -> DataFrame:
         )
         .where("present")
     )
-    shared = stored(
+    shared = (
         traits.groupBy(*trait)
         .agg(F.expr("min(record_id) AS lowest"), F.expr("count(*) AS records"))
         .where("records > 1")
     )
     members = connected_components(
-        traits.join(shared, trait).selectExpr("record_id AS a", "lowest AS b")
+        join_salted(traits, shared, trait, "records").selectExpr("record_id AS a", "lowest AS b")
     )
-    homes = stored(
-        members.groupBy("component").agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS size"))
+    homes = members.groupBy("component").agg(
+        F.expr("min(node) AS lowest"), F.expr("count(*) AS size")
     )
-    linked = members.join(homes, "component").withColumnRenamed("node", "record_id")
+    linked = join_salted(members.toDF("record_id", "component"), homes, ["component"], "size")
     return records.select("record_id").join(linked, "record_id", "left").selectExpr(
         "record_id", "coalesce(lowest, record_id) AS home_id", "coalesce(size, 1) AS home_records"
     )

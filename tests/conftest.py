@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from listinglake.operators import joins
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
@@ -49,6 +50,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(name)
 
 
+@pytest.fixture(params=["plain", "salted"])
+def either_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test as it is, and again with every key of three rows or more taken for a busy one."""
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of a realistic shape."""

@@ -43,7 +43,7 @@ def test_chains_are_numbered_as_by_following_the_links(spark, group_limit):
     assert {(row.pull_id, row.request_url): row.page_no for row in found} == expected
 
 
-def test_components_of_paths_stars_and_random_edges(spark):
+def test_components_of_paths_stars_and_random_edges(spark, either_join):
     random = Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)]
     edges += [tuple(random.sample(range(1000, 1400), 2)) for _ in range(250)] * 2
