@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -23,8 +23,8 @@ class IncrementalHistory:
 
     Each increment has the columns of its own inputs; reading lines them up by name, so a new
     column is null for earlier rows. An increment counts once its ledger entry is written. A run
-    that dies before that is repeated under the same name, so no file is added twice. A file
-    that has changed since it was added is not read again, but warned of: combine in full then.
+    that dies before that is repeated under the same name, so no file is added twice. A file whose
+    time or size has changed since is not read again, but warned of: combine in full then.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dataset: Dataset) -> None:
@@ -35,7 +35,7 @@ class IncrementalHistory:
     def increments(self) -> dict[str, list[FileCount]]:
         """The input files of each increment, by the increment's file name."""
         return {
-            name: [_file_count(**entry) for entry in entries]
+            name: [_file_count(entry) for entry in entries]
             for name, entries in self._entries().items()
         }
 
@@ -43,17 +43,18 @@ class IncrementalHistory:
         """Add the dataset's input files that no earlier run added, and return their counts."""
         increments = self._entries()
         added = (entry for entries in increments.values() for entry in entries)
-        known = {entry["file_name"]: entry.get("modified_at") for entry in added}
+        known = {entry["file_name"]: entry for entry in added}
         inputs = files.inputs([self._dataset])
-        times = dict(inputs.files.selectExpr("file_name", "string(modified_at)").collect())
-        if changed := [name for name, time in times.items() if known.get(name) not in (None, time)]:
+        times = inputs.files.selectExpr("file_name", "string(modified_at)").collect()
+        stamps = {name: {"modified_at": at, "size": files.sizes.get(name)} for name, at in times}
+        if changed := [name for name in stamps if _differs(known.get(name, {}), stamps[name])]:
             logger.warning("The history has older versions of %s", ", ".join(sorted(changed)))
-        new_names = [name for name in times if name not in known]
+        new_names = [name for name in stamps if name not in known]
         if not new_names:
             return []
         name = f"increment-{len(increments) + 1:06d}.csv"
         report = write_history(inputs.named(new_names), self._folder.child(name), ordered=False)
-        entries = [{**asdict(file), "modified_at": times[file.file_name]} for file in report.files]
+        entries = [asdict(file) | stamps[file.file_name] for file in report.files]
         self._ledger.publish_text(f"{name}.json", json.dumps(entries, default=str))
         return report.files
 
@@ -66,6 +67,13 @@ class IncrementalHistory:
         return {n.removesuffix(".json"): json.loads(self._ledger.read_text(n)) for n in names}
 
 
-def _file_count(list_price_sum: str | None, modified_at: str | None = None, **counts) -> FileCount:
-    total = None if list_price_sum is None else Decimal(list_price_sum)
-    return FileCount(list_price_sum=total, **counts)
+def _differs(entry: dict, stamp: dict) -> bool:
+    """Only what both know is compared: a file kept in a table has no size."""
+    pairs = ((entry.get(trait), now) for trait, now in stamp.items())
+    return any(None not in (then, now) and then != now for then, now in pairs)
+
+
+def _file_count(entry: dict) -> FileCount:
+    counts = {field.name: entry[field.name] for field in fields(FileCount)}
+    total = counts.pop("list_price_sum")
+    return FileCount(list_price_sum=None if total is None else Decimal(total), **counts)

@@ -45,11 +45,12 @@ def discover_files(
         (file.file_id, entry.name, entry.modified_at, _text_of(file.header, encoding, entry.name))
         for file, entry in zip(found, entries, strict=True)
     ]
+    sizes = {entries[file.file_id].name: sum(part.size for part in file.parts) for file in found}
 
     def read_lines(ids: set[int]) -> DataFrame:
         return _read(spark, [file for file in found if file.file_id in ids and file.header])
 
-    return replace(FileSet.of(spark, listing, read_lines), in_blocks=True)
+    return replace(FileSet.of(spark, listing, read_lines), in_blocks=True, sizes=sizes)
 
 
 def _inspect(batches: Batches) -> Columns:

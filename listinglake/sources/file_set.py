@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +71,14 @@ class FileSet:
     records of some file ids as ``file_id``, ``line_id`` and ``line_text``. Whatever depends
     only on a header is worked out once per file, and lines meet it in a join. Lines that come
     ``in_blocks``, as a real folder's do, are in reading order and have ids without gaps in a block.
+    A real folder also knows the ``sizes`` of its files in bytes, by name.
     """
 
     files: DataFrame
     read_lines: Callable[[set[int]], DataFrame]
     needs_spreading: bool = False
     in_blocks: bool = False
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def of(

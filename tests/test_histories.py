@@ -152,6 +152,19 @@ def test_extending_warns_of_a_month_that_was_replaced(spark, folder, tmp_path, c
     assert "older versions of Listing202602.csv" in caplog.text
 
 
+def test_extending_warns_of_a_new_size_under_the_old_time(spark, folder, tmp_path, caplog):
+    history = IncrementalHistory(spark, str(tmp_path / "histories"), LISTINGS)
+    for _ in range(2):
+        history.add_new_files(discover_files(spark, str(folder)))
+    assert "older versions" not in caplog.text
+    month = folder / "Listing202602.csv"
+    before = month.stat()
+    write_file(month, "ListingKey,PropertyType", "L9,Residential")
+    os.utime(month, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert history.add_new_files(discover_files(spark, str(folder))) == []
+    assert "older versions of Listing202602.csv" in caplog.text
+
+
 def test_the_ordered_file_follows_the_output_index(spark, configure, sample_dir, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     index = histories.write_ordered_histories(tables.input_files(spark, sample_dir), str(tmp_path))
