@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listinglake.llm.corpus import BLOCK_BYTES
 from listinglake.runtime import spread
 from listinglake.sources.storage import exact_path
 
@@ -16,8 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. One small file is dealt to all cores, which costs less than any operator."""
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    is_small = docs.rdd.getNumPartitions() < cores and len(docs.inputFiles()) == 1
-    return spread(docs, "doc_id") if is_small else docs
+    file = docs.select("_metadata.file_size").first() if len(docs.inputFiles()) == 1 else None
+    return spread(docs, "doc_id") if file and file.file_size < cores * BLOCK_BYTES else docs
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
