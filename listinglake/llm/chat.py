@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.expressions import let
-from listinglake.runtime import stored
+from listinglake.operators.joins import join_salted
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -84,7 +84,8 @@ def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     """Keys are structs because these, unlike plain columns, match on null."""
     crowded = (
         turns.groupBy("stretch")
-        .agg(F.ceil(F.count("*") / segment_turns).alias("parts"))
+        .count()
+        .withColumn("parts", F.ceil(F.col("count") / segment_turns))
         .where("parts > 2")
     )
     segment = F.struct(
@@ -92,7 +93,7 @@ def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
         F.when(F.col("parts").isNotNull(), F.col("turn")).alias("turn"),
         F.coalesce(F.pmod(F.xxhash64("speaker", "text"), "parts"), F.lit(0)).alias("part"),
     )
-    return turns.join(stored(crowded), "stretch", "left").withColumn("segment", segment)
+    return join_salted(turns, crowded, ["stretch"], "count", "left").withColumn("segment", segment)
 
 
 def _message(turn: Column, assistant: Column, template: Template) -> Column:

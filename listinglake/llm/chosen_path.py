@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.expressions import without_first
+from listinglake.operators.joins import BusyKeys
 from listinglake.runtime import broadcast_if_few, stored
 
 SAMPLED_TOKENS = 128
@@ -71,18 +72,21 @@ def leaf_buckets(sets: DataFrame, plan: PathPlan, bucket_size: int) -> DataFrame
     children = _children(sets.withColumn("path", F.lit(0).cast("long")), plan.runs)
     leaves = []
     while True:
-        buckets = children.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("home")
+        buckets = stored(
+            children.groupBy("path")
+            .agg(F.count("*").alias("size"), F.min("doc_id").alias("home"))
+            .where("size > 1")
         )
-        members = stored(children.join(stored(buckets.where("size > 1")), "path"))
+        crowded = BusyKeys(buckets, ["path"], "size")
+        members = stored(crowded.join(children, buckets, ["path"]))
         leaves.append(members.where(F.col("size") <= bucket_size))
         large = members.where(F.col("size") > bucket_size)
         if not (count := large.count()):
             return reduce(DataFrame.union, (leaf.select("doc_id", "home") for leaf in leaves))
         sets = stored(sets.join(broadcast_if_few(large, count), "doc_id", "left_semi"))
         dense = stored(_dense_buckets(large, sets, plan.dense_similarity))
-        leaves.append(large.join(dense, "path", "left_semi"))
-        to_split = large.join(dense, "path", "left_anti").join(sets, "doc_id")
+        leaves.append(crowded.join(large, dense, ["path"], "left_semi"))
+        to_split = crowded.join(large, dense, ["path"], "left_anti").join(sets, "doc_id")
         children = stored(_children(to_split, plan.branches))
 
 

@@ -34,6 +34,7 @@ from listinglake.llm.chosen_path import SAMPLED_TOKENS, PathPlan, leaf_buckets
 from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.words import split_words, window_hashes
 from listinglake.operators.components import connected_components
+from listinglake.operators.joins import BusyKeys, join_salted
 from listinglake.runtime import stored
 from listinglake.tasks import Batches, Columns, map_batches
 
@@ -69,12 +70,17 @@ def near_duplicate_classes(docs: DataFrame, options: JoinOptions = JoinOptions()
     least id with the same words.
     """
     with workspace(docs.sparkSession) as keep:
-        members, sets = _distinct_sets(docs, options)
+        members, groups = _group_copies(docs, options)
+        sets = groups.where("size > 0")
         schema = "doc_id long, root long, n_links long"
         links = stored(_brute_force(docs, sets, options, _count_links, schema))
         components = connected_components(links.selectExpr("doc_id AS a", "root AS b"))
-        least = stored(components.groupBy("component").agg(F.min("node").alias("class_id")))
-        classes = components.join(least, "component").selectExpr("node AS doc_id", "class_id")
+        least = components.groupBy("component").agg(
+            F.min("node").alias("class_id"), F.count("*").alias("nodes")
+        )
+        classes = join_salted(components, least, ["component"], "nodes").selectExpr(
+            "node AS doc_id", "class_id"
+        )
         degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
         texts = sets.join(degrees.join(classes, "doc_id"), "doc_id", "left").selectExpr(
             "digest",
@@ -82,8 +88,9 @@ def near_duplicate_classes(docs: DataFrame, options: JoinOptions = JoinOptions()
             "coalesce(n_links, 0) + copies - 1 AS n_links",
             "doc_id AS representative",
         )
+        much_copied = BusyKeys(groups, ["digest"], "copies")
         return keep(
-            members.join(texts, "digest", "left").selectExpr(
+            much_copied.join(members, texts, ["digest"], "left").selectExpr(
                 "doc_id",
                 "coalesce(class_id, doc_id) AS class_id",
                 "coalesce(n_links, 0) AS n_links",
@@ -95,9 +102,9 @@ def near_duplicate_classes(docs: DataFrame, options: JoinOptions = JoinOptions()
 def similar_pairs(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Every link between two representatives, once: ``doc_id`` < ``other_id``, and ``jaccard``."""
     with workspace(docs.sparkSession) as keep:
-        _, sets = _distinct_sets(docs, options)
+        _, groups = _group_copies(docs, options)
         schema = "doc_id long, other_id long, jaccard double"
-        return keep(_brute_force(docs, sets, options, _list_links, schema))
+        return keep(_brute_force(docs, groups.where("size > 0"), options, _list_links, schema))
 
 
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
@@ -109,16 +116,16 @@ def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions())
     return once.union(docs.where("doc_id IS NULL"))
 
 
-def _distinct_sets(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
-    """Each id's ``digest``, and the stored table with a row for each distinct text."""
+def _group_copies(docs: DataFrame, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
+    """Each id's ``digest``, and the stored table with a row for each digest, the blank one too."""
     schema = "doc_id long, digest binary, size long, tokens array<short>"
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     sketches = map_batches(texts, _sketch, schema, options.shingle_words)
     any_one = F.max(F.struct("digest", "size", "tokens")).alias("sketch")
     members = stored(sketches.groupBy("doc_id").agg(any_one).select("doc_id", "sketch.*"))
     first = F.min(F.struct("doc_id", "size", "tokens")).alias("first")
-    sets = members.where("size > 0").groupBy("digest").agg(F.count("*").alias("copies"), first)
-    return members.select("doc_id", "digest"), stored(sets.select("digest", "copies", "first.*"))
+    groups = members.groupBy("digest").agg(F.count("*").alias("copies"), first)
+    return members.select("doc_id", "digest"), stored(groups.select("digest", "copies", "first.*"))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,13 +169,14 @@ def _brute_force(
         .join(sets.select("doc_id", "copies", "size"), "doc_id")
     ).withColumn("home", F.explode("homes"))
     weight = F.sum(F.greatest("size", F.lit(_MIN_WEIGHT)))
+    block_count = F.ceil(weight / (options.block_size * _MIN_WEIGHT))
     large_cells = (
         cell_members.groupBy("home")
-        .agg(F.ceil(weight / (options.block_size * _MIN_WEIGHT)).alias("blocks"))
+        .agg(block_count.alias("blocks"), F.count("*").alias("members"))
         .where("blocks > 1")
     )
     placed = (
-        cell_members.join(stored(large_cells), "home", "left")
+        join_salted(cell_members, large_cells, ["home"], "members", "left")
         .fillna(1, ["blocks"])
         .withColumn("block", F.pmod(F.xxhash64("home", "doc_id"), "blocks"))
         .withColumn("earlier", F.filter("homes", lambda home: home < F.col("home")))

@@ -28,6 +28,7 @@ from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.expressions import let
 from listinglake.llm.fm_index import FmIndex
 from listinglake.llm.words import BLANKS, WORD, Words, split_words, window_hashes, window_minima
+from listinglake.operators.joins import join_salted
 from listinglake.runtime import stored
 from listinglake.tasks import Batches, Columns, map_batches
 
@@ -115,7 +116,7 @@ def _route(pieces: DataFrame, window: int, seed_words: int, crowd: int) -> DataF
     shard = F.xxhash64("home", salts, F.pmod(F.xxhash64("doc_id", salts), salts))
     route = F.struct(shard.alias("shard"), "first", "last", (salts > 1).alias("crowded"))
     routes = (
-        runs.join(stored(shared), "anchor")
+        join_salted(runs, shared, ["anchor"], "holders")
         .groupBy("doc_id", "start")
         .agg(F.collect_list(route).alias("routes"))
     )

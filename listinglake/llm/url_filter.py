@@ -3,7 +3,7 @@
 Redirects and canonical links say that two URLs are the same page. Their connected components are
 classes of aliases, so a blocked page cannot come back under a mirror's address or a short link.
 Only built-in functions are used, the HTML is read once and never shuffled, and no step groups by
-host.
+host. A URL or a class that very many pages share is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from listinglake.llm.expressions import ascii_lower
 from listinglake.llm.urls import resolve_link, url_host, url_identity, url_path
 from listinglake.operators.components import connected_components
+from listinglake.operators.joins import BusyKeys, join_salted
 from listinglake.runtime import broadcast_if_few, stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -54,26 +55,27 @@ def filter_urls(
         links.select(url_identity(links.source).alias("a"), url_identity(links.target).alias("b"))
     )
     node = url_identity(F.col("url"))
+    own_decisions = ruled.groupBy(node.alias("node")).agg(
+        F.min(F.struct(F.col("action") != ALLOW, "action", "url")).alias("decision")
+    )
     decisions = (
-        ruled.withColumn("node", node)
-        .join(classes, "node")
+        classes.join(own_decisions, "node", "left")
         .groupBy("component")
-        .agg(F.min(F.struct(F.col("action") != ALLOW, "action", "url")).alias("decision"))
+        .agg(F.min("decision").alias("decision"), F.count("*").alias("nodes"))
     )
-    aliases = classes.join(stored(decisions), "component", "left")
-    return (
-        seen.join(ruled, "url", "left")
-        .withColumn("node", node)
-        .join(aliases, "node", "left")
-        .select(
-            "page_id",
-            url_host(F.col("url")).alias("host"),
-            url_path(F.col("url")).alias("path"),
-            "rule",
-            F.coalesce("action", "decision.action", F.lit(ALLOW)).alias("verdict"),
-            F.col("component").alias("alias_class"),
-            F.when(F.col("rule").isNull(), F.col("decision.url")).alias("decided_by"),
-        )
+    aliases = join_salted(classes, decisions, ["component"], "nodes")
+    judged = addresses = seen.select("page_id", "url", node.alias("node"))
+    for key, lookup in (("url", ruled), ("node", aliases)):
+        busy = BusyKeys(addresses.groupBy(key).count(), [key], "count")
+        judged = busy.join(judged, lookup, [key], "left")
+    return judged.select(
+        "page_id",
+        url_host(F.col("url")).alias("host"),
+        url_path(F.col("url")).alias("path"),
+        "rule",
+        F.coalesce("action", "decision.action", F.lit(ALLOW)).alias("verdict"),
+        F.col("component").alias("alias_class"),
+        F.when(F.col("rule").isNull(), F.col("decision.url")).alias("decided_by"),
     )
 
 

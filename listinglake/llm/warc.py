@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from listinglake.llm.capture_index import GZIP, find_captures, write_index
 from listinglake.llm.corpus import workspace
+from listinglake.operators.joins import join_salted
 from listinglake.runtime import stored
 from listinglake.sources.storage import Folder
 from listinglake.sources.task_files import NewFile, open_file
@@ -106,11 +107,11 @@ def _revisits(payloads: DataFrame) -> DataFrame:
     )
     originals = (
         digests.groupBy("checksum", "digest")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last"))
-        .where("last > original.page_id")
+        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
+        .where("pages > 1")
     )
     return stored(
-        digests.join(stored(originals), ["checksum", "digest"])
+        join_salted(digests, originals, ["checksum", "digest"], "pages")
         .where("page_id > original.page_id")
         .selectExpr("page_id", "checksum", "original.page_id AS to_id", "original.url AS to_url")
         .distinct()

@@ -47,7 +47,7 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     }
 
 
-def test_a_huge_dialogue_is_cut_into_bounded_rows_without_losing_a_turn(spark):
+def test_a_huge_dialogue_is_cut_into_bounded_rows_without_losing_a_turn(spark, either_join):
     turns = [(1, number, "ab"[number % 2], f"t{number}") for number in range(50)]
     turns += [(1, 50, "c", f"tied {number}") for number in range(200)]
     rows = rotate_perspectives(small_frame(spark, turns, SCHEMA), segment_turns=8).collect()

@@ -57,7 +57,7 @@ def rows():
     return [(7 * number - 30, text) for number, text in enumerate(texts)]
 
 
-def test_split_buckets_and_tiled_cells_count_every_link_once(spark, rows):
+def test_split_buckets_and_tiled_cells_count_every_link_once(spark, rows, either_join):
     docs = with_columns(documents(spark, rows + rows[:20]), "digest", "home", "class_id", "size")
     result = near_duplicate_classes(docs, JoinOptions(bucket_size=12, block_size=16))
     assert sorted(row[:3] for row in result.collect()) == all_classes(rows)

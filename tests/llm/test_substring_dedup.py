@@ -26,7 +26,7 @@ def found_words(spans):
     return set(places)
 
 
-def test_crowded_anchors_lose_no_window(spark):
+def test_crowded_anchors_lose_no_window(spark, either_join):
     generator = random.Random(1)
     passage, line, original = prose(generator, 70), prose(generator, 30), prose(generator, 200)
     contexts = [prose(generator, 40) for _ in range(12)]

@@ -45,7 +45,7 @@ def test_the_longest_rule_wins_and_allow_wins_a_tie(spark):
     assert [row[1:5] for row in rows] == [*cases.values(), cases[None]]
 
 
-def test_blocks_reach_all_aliases_unless_one_is_allowed(spark):
+def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, either_join):
     blocked, allowed = "http://spam.net/a?b=1&c=2", "http://example.net/en/ok"
     pages = [
         (1, "http://mirror.test/x/y", canonical(blocked.replace("&", "&amp;"))),

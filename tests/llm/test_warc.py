@@ -105,7 +105,7 @@ def test_a_lookup_reads_only_the_blocks_that_can_hold_its_key(spark, archive, tm
     assert [row.url for row in find_captures(wanted, str(copy)).collect()] == [PAGES[0][1]]
 
 
-def test_small_payloads_and_rows_without_id_are_responses(spark, tmp_path):
+def test_small_payloads_and_rows_without_id_are_responses(spark, tmp_path, either_join):
     rows = [(1, None, "a"), (2, None, "a"), (3, None, "ab"), (4, None, "ab"), (None, None, "ab")]
     write_archive(small_frame(spark, rows, SCHEMA), str(tmp_path / "a"), min_revisit_bytes=2)
     records = read_records(urls(spark, None), str(tmp_path / "a")).collect()
