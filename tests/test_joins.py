@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from listinglake.models.features import with_group_means
 from listinglake.operators import joins
 from listinglake.operators.joins import join_groups, join_salted
 from listinglake.queries.catalog import QUERIES
@@ -52,3 +53,13 @@ def test_a_query_gives_the_same_rows_with_busy_keys(spark, monkeypatch, odd_dir,
     plain = Counter(QUERIES[name](spark, odd_dir).collect())
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
     assert plain and Counter(QUERIES[name](spark, odd_dir).collect()) == plain
+
+
+def test_the_homes_of_a_busy_place_keep_their_means(spark, monkeypatch):
+    places = [("Kern", "Ayr", "90001", "Condo"), ("Kern", None, None, None)]
+    values = [(*places[n % 2], float(n) if n % 3 else None) for n in range(12)]
+    schema = "CountyOrParish string, City string, zip string, PropertySubType string, signal double"
+    homes = small_frame(spark, values, schema)
+    plain = Counter(with_group_means(homes, 5.0).collect())
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    assert plain.total() == 12 and Counter(with_group_means(homes, 5.0).collect()) == plain
