@@ -5,15 +5,19 @@ documents and one to the whole corpus, as in Xie et al., "Data Selection for Lan
 Importance Resampling" (2023). A document's score is its mean log-likelihood ratio per n-gram, and a
 fixed threshold decides: nothing is resampled.
 
-Only built-in functions are used. Fitting shuffles one count per bucket and task; judging is a
-plain projection.
+In both fits the copies of a text share the weight of one document. Otherwise a much-copied good
+text would look typical of the raw corpus alone, and would be rejected with all its copies.
+
+Only built-in functions are used. Fitting takes two passes, which shuffle one count per bucket and
+task; judging is a plain projection.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+import statistics
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +30,13 @@ SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
 # Weights are whole multiples of this many nats, so that sums do not depend on their order.
 _UNIT = 1e-4
+# For the same reason, copies share a document's weight in this many whole parts.
+_SHARES = 1 << 16
+# Copies are told by their clauses with the lowest hashes; shorter ones are equal by chance.
+_CLAUSE_END = r"[\n.,;:!?]"
+_MIN_CLAUSE_BYTES = 24
+_MARKS = 7
+_MARK_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -54,6 +65,8 @@ def fit_quality_rules(
     The target is fitted on at most ``max_trusted`` labelled ids, those with the lowest hashes; this
     bounds the one broadcast. It is smoothed towards the raw multinomial with ``prior`` n-grams per
     bucket, so that without any trusted document, or any document, every weight is 0.
+
+    Every row is counted. Rows with the same text, or with most clauses in common, share a weight.
     """
     sample = (
         trusted.select("doc_id")
@@ -63,20 +76,21 @@ def fit_quality_rules(
         .withColumn("trusted", F.lit(True))
     )
     ngrams = let(_word_hashes(_words()), lambda hashes: F.concat(hashes, _pair_hashes(hashes)))
+    share = F.ceil(_SHARES / _copies(docs))
     counts = (
-        docs.select("doc_id", ngrams.alias("ngrams"))
+        docs.select("doc_id", share.alias("share"), ngrams.alias("ngrams"))
         .join(F.broadcast(sample), "doc_id", "left")
         # A plain explode makes Spark compute the array again, to test that it is not empty.
-        .select("trusted", F.explode_outer("ngrams").alias("ngram"))
+        .select("trusted", "share", F.explode_outer("ngrams").alias("ngram"))
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-        .agg(F.count("*"), F.count("trusted"))
+        .agg(F.sum("share"), F.expr("sum(if(trusted, share, 0))"))
         .collect()
     )
     raw, target = [1] * buckets, [0] * buckets
     for bucket, in_corpus, in_target in counts:
         if bucket is not None:
-            raw[bucket] += in_corpus
-            target[bucket] += in_target
+            raw[bucket] += in_corpus / _SHARES
+            target[bucket] += in_target / _SHARES
     raw_total, target_total, strength = sum(raw), sum(target), prior * buckets
     ratios = (
         (seen * raw_total / common + strength) / (target_total + strength)
@@ -105,6 +119,32 @@ def keep_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return docs.where(_judgement(rules)["kept"])
 
 
+def _copies(docs: DataFrame) -> Column:
+    """About how many of ``docs`` have a row's text: its marks' median count, beyond chance."""
+    marks = docs.select(F.explode_outer(_marks()).alias("mark"))
+    found = dict(marks.groupBy("mark").count().collect())
+    counts = [found.get(bucket, 0) for bucket in range(_MARK_BUCKETS)]
+    usual = statistics.median(counts)
+    by_chance = math.ceil(usual + 3 * math.sqrt(usual))
+    table = _constant([max(count - by_chance, 1) for count in counts])
+    ordered = F.sort_array(F.transform(_marks(), lambda mark: table[mark]))
+    return let(ordered, lambda values: values[F.shiftright(F.size(values) - 1, 1)])
+
+
+def _marks() -> Column:
+    """The buckets of a text's lowest clause hashes. The whole text is a clause too."""
+    pieces = F.split(_text(), _CLAUSE_END)
+    clauses = F.filter(pieces, lambda piece: F.octet_length(piece) >= _MIN_CLAUSE_BYTES)
+    hashes = F.transform(F.array_append(clauses, _text()), lambda clause: F.xxhash64(clause))
+    lowest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _MARKS)
+    return F.transform(lowest, lambda value: F.pmod(value, F.lit(_MARK_BUCKETS)))
+
+
+def _constant(values: Sequence[int]) -> Column:
+    """One string, which Spark folds into a constant array, rather than a literal per value."""
+    return F.split(F.lit(json.dumps(values)[1:-1]), ", ").cast("array<long>")
+
+
 def _judgement(rules: QualityRules) -> Column:
     def measure(words: Column, hashes: Column, pairs: Column) -> Column:
         return F.struct(
@@ -155,9 +195,7 @@ def _pair_hashes(hashes: Column) -> Column:
 
 
 def _log_ratio(ngrams: Column, weights: tuple[int, ...]) -> Column:
-    # One string, which Spark folds into a constant array, rather than a literal per weight.
-    table = F.split(F.lit(json.dumps(weights)[1:-1]), ", ").cast("array<long>")
-    buckets = F.lit(len(weights))
+    table, buckets = _constant(weights), F.lit(len(weights))
 
     def add(total: Column, ngram: Column) -> Column:
         return total + table[F.pmod(ngram, buckets)]

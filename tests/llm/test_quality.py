@@ -13,6 +13,7 @@ from listinglake.llm.tables import read_table, trusted_ids
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
+    edited,
     plan_of,
     prose,
     runs_python,
@@ -67,3 +68,21 @@ def test_the_ratio_tells_unseen_good_texts_from_junk(spark, sample_dir):
     junk = [row.kept for row in rows if row.quality == 0]
     assert sum(good) >= 0.97 * len(good)
     assert sum(junk) <= 0.25 * len(junk)
+
+
+@pytest.mark.parametrize("edits", [0, 2])
+def test_copies_that_are_a_third_of_the_corpus_hardly_move_the_verdicts(spark, sample_dir, edits):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    good = trusted_ids(spark, sample_dir)
+    original = min(docs.join(good, "doc_id").where("length(text) BETWEEN 1500 AND 3000").collect())
+    trusted = good.where(f"doc_id != {original.doc_id}")
+    generator, words = random.Random(10), original.text.split(" ")
+    copies = [(-n - 1, " ".join(edited(generator, words, edits))) for n in range(docs.count() // 2)]
+
+    def verdicts(corpus):
+        judged = judge_quality(corpus, fit_quality_rules(corpus, trusted))
+        return dict(judged.select("doc_id", "kept").collect())
+
+    before, after = verdicts(docs), verdicts(docs.union(documents(spark, copies)))
+    assert before[original.doc_id] and all(after[doc_id] for doc_id, _ in copies)
+    assert sum(before[doc_id] != after[doc_id] for doc_id in before) <= 0.002 * len(before)
