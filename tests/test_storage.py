@@ -15,6 +15,7 @@ from listinglake.runtime import (
     small_frame,
     stored,
 )
+from listinglake.sources import csv_sink, task_files
 from listinglake.sources.csv_sink import write_combined
 from listinglake.sources.storage import Folder
 from listinglake.sources.versioned_table import VersionedTable
@@ -47,6 +48,21 @@ def test_a_failed_rename_puts_the_old_output_back(spark, tmp_path):
     assert read_csv(tmp_path / "a.csv") == (["id"], [["old"]])
 
 
+def test_without_range_writes_one_task_joins_the_parts_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_sink, "takes_range_writes", lambda path: False)
+    write_combined(spark.range(50, numPartitions=12), str(tmp_path / "a.csv"), single_file=True)
+    assert (tmp_path / "a.csv").is_file()
+    assert read_csv(tmp_path / "a.csv") == (["id"], [[str(number)] for number in range(50)])
+
+
+def test_a_repeated_upload_replaces_what_the_first_attempt_left(tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "takes_range_writes", lambda path: False)
+    for name, content in {"a": b"1\r\n", "b": b"2\r\n", "joined": b"a longer attempt"}.items():
+        (tmp_path / name).write_bytes(content)
+    task_files.copy_into(f"file:{tmp_path}/joined", 0, [f"file:{tmp_path}/{n}" for n in "ab"])
+    assert (tmp_path / "joined").read_bytes() == b"1\r\n2\r\n"
+
+
 def test_upserts_overlay_and_compact(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=3)
     assert table.read().collect() == []
