@@ -1,9 +1,15 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-A state is a context of any length up to a limit. Candidates are the contexts that precede a given
-share of all tokens, so their number has a proven bound and every task can hold the tree. What
-follows them has no such bound: those counts cover the whole vocabulary and stay distributed, in
-buckets by the following token. All counts that one token's probability needs share a bucket.
+A state is a context of any length up to a limit, and the divergence test alone decides which are
+retained. How often a context occurs only decides where it is kept:
+
+- The trunk has the contexts that precede a given share of all tokens, so every task can hold it.
+  The counts of what follows them stay distributed, in buckets by the following token.
+- A branch is a context just outside the trunk, with all longer ones that end in it. Branches are
+  unbounded in number and stay distributed, in buckets by that context's hash. Each is rare, so one
+  task can grow it depth by depth.
+
+A token's log probability is that in the trunk, plus a gain for each retained context of its branch.
 
 Tokens are words with A to Z in lower case, known by a 64-bit hash, and one end per text. A null or
 empty text is that end alone.
@@ -14,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -23,16 +30,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.llm.arrays import mix, owners_of, run_bounds
+from listinglake.llm.arrays import mix, owners_of, pack, run_bounds, stable_order, unpack
 from listinglake.llm.corpus import blocks, id_and_text, workspace
 from listinglake.llm.token_packets import (
     PACKETS,
+    Answers,
+    BranchHistories,
     Buckets,
     Counts,
+    Histories,
     Occurrences,
     bundles,
     gathered,
+    pack_values,
     refined,
+    unpack_values,
 )
 from listinglake.llm.words import LOWER_CASE, split_words
 from listinglake.runtime import stored
@@ -45,6 +57,13 @@ _ROOT = 0
 # A bucket has at most about one count per token, so this bounds the memory of a task.
 _BUCKET_TOKENS = 3_000_000
 _MIN_BUCKETS = 32
+# A task holds all the histories of one bucket of branches.
+_BRANCH_TOKENS = 2_000_000
+# Histories take several times their text, so only one wave of them is in the shuffle at a time.
+_WAVE_TOKENS = 8_000_000
+_MAX_WAVES = 3
+_SEEN_AND_LEFT_OUT = np.array([[0], [1]])
+_BRANCHES = "bucket int, packet binary, states long, stems array<long>"
 
 
 @dataclass(frozen=True)
@@ -62,11 +81,22 @@ class SuffixTree:
     followers: np.ndarray | None = None
     discounts: np.ndarray | None = None
 
-    def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def counted(
+        self, totals: np.ndarray, followers: np.ndarray, once: np.ndarray, twice: np.ndarray
+    ) -> SuffixTree:
+        """The tree with its counts; ``once`` and ``twice`` count the followers seen so often."""
+        # The estimate of Ney, Essen and Kneser (1994), kept away from 0 and 1.
+        discounts = (once + 1) / (once + 2 * twice + 2)
+        return replace(self, totals=totals, followers=followers, discounts=discounts)
+
+    def walk(
+        self, tokens: np.ndarray, places: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth from 0, the places that have a retained context so long, and its state."""
         states = np.flatnonzero(self.retained)
         known = pd.Index(self.contexts[states])
-        places, contexts = np.arange(len(tokens)), np.zeros_like(tokens)
+        places = np.arange(len(tokens)) if places is None else places
+        contexts = np.zeros(len(places), np.uint64)
         yield places, np.zeros_like(places)
         for depth in range(1, self.depths[states].max() + 1):
             contexts = _lengthen(contexts, tokens.take(places - depth, mode="wrap"))
@@ -76,7 +106,11 @@ class SuffixTree:
             yield places, states[numbers[found]]
 
     def smooth(
-        self, states: np.ndarray | int, counts: np.ndarray, shorter: np.ndarray, left_out: int = 0
+        self,
+        states: np.ndarray | int,
+        counts: np.ndarray,
+        shorter: np.ndarray,
+        left_out: np.ndarray | int = 0,
     ) -> np.ndarray:
         """Absolute discounting towards ``shorter``, the probabilities in the parent states.
 
@@ -95,11 +129,20 @@ class SuffixTree:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, and the folder with the counts of the tokens that follow its states."""
+    """The trunk, and the folder with the counts of what follows it and with the branches."""
 
     tree: SuffixTree
     path: str
     buckets: Buckets
+    max_depth: int
+    waves: int
+    branch_buckets: Buckets
+    branch_states: int = 0
+
+    @property
+    def states(self) -> int:
+        """The number of retained contexts, the root among them."""
+        return int(self.tree.retained.sum()) + self.branch_states
 
     @property
     def train_tokens(self) -> int:
@@ -111,33 +154,48 @@ def train_suffix_tree(
     docs: DataFrame,
     path: str,
     max_depth: int = 4,
-    min_share: float = 5e-5,
+    trunk_share: float = 5e-5,
     min_divergence: float = 0.5,
 ) -> SuffixTreeModel:
-    """Learn from every row of ``docs``, repeated ones included, and keep the counts at ``path``.
+    """Learn from every row of ``docs``, repeated ones included, and keep the tables at ``path``.
 
-    A context is retained if it precedes ``min_share`` of all N tokens and passes the divergence
-    test, or if a longer one that ends in it is. The test compares its smoothed distribution with
-    its parent's: their Kullback-Leibler divergence, estimated leave-one-out and weighted by the
-    context's count, must reach ``min_divergence`` times ln N. At most ``2 * max_depth / min_share``
-    candidates reach the application. An empty table gives a tree that is only its root.
+    A context is retained if it passes the divergence test, or if a longer one that ends in it does.
+    The test compares its smoothed distribution with its parent's: their Kullback-Leibler
+    divergence, estimated leave-one-out and weighted by the context's count, must reach
+    ``min_divergence`` times ln N, for N tokens. An empty table gives a tree that is only its root.
+
+    ``trunk_share`` changes no score. At most ``2 * max_depth / trunk_share`` contexts reach the
+    application, and a branch has less than that share of the tokens.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-    with workspace(spark):
-        tree, tokens = _candidates(texts, max_depth, min_share / 2)
+    folder, name = Folder.holding(spark, path)
+    with workspace(spark), folder.staging() as staging:
+        tree, tokens = _candidates(texts, max_depth, trunk_share / 2)
+        draft, threshold = staging.child("model"), min_divergence * np.log1p(tokens)
         buckets = Buckets(max(_MIN_BUCKETS, math.ceil(tokens / _BUCKET_TOKENS)))
-        counts = publish_table(_count_followers(texts, tree, buckets), path, ["bucket"])
-
-        totals, followers, once, twice = _sum_by_state(counts, tree, _frequencies, 4)
-        # The estimate of Ney, Essen and Kneser (1994), kept away from 0 and 1.
-        discounts = (once + 1) / (once + 2 * twice + 2)
-        tree = replace(tree, totals=totals, followers=followers, discounts=discounts)
+        counts = publish_table(_count_followers(texts, tree, buckets), f"{draft}/trunk", ["bucket"])
+        tree = tree.counted(*_sum_by_state(counts, tree, _frequencies, 4))
         (divergences,) = _sum_by_state(counts, tree, _divergences, 1)
-    retained = (totals >= min_share * tokens) & (divergences >= min_divergence * np.log1p(tokens))
+        retained, branch_states = divergences >= threshold, 0
+
+        waves = min(_MAX_WAVES, tokens // _WAVE_TOKENS + 1)
+        tasks = math.ceil(max(_MIN_BUCKETS, tokens / _BRANCH_TOKENS) / waves)
+        model = SuffixTreeModel(tree, draft, buckets, max_depth, waves, Buckets(tasks))
+        shared = spark.sparkContext.broadcast(model)
+        for wave in range(waves):
+            branches = _train_branches(texts, shared, wave, threshold)
+            stems = branches.select("states", F.posexplode("stems").alias("place", "stem"))
+            found, states = stems.selectExpr(
+                "collect_set(stem)", "sum(states) FILTER (WHERE place = 0)"
+            ).first()
+            retained[found] = True
+            branch_states += states or 0
+        staging.publish("model", name)
     retained[_ROOT] = True
     for _ in range(max_depth):
         retained[tree.parents[retained]] = True
-    return SuffixTreeModel(replace(tree, retained=retained), Folder(spark, path).path, buckets)
+    tree = replace(tree, retained=retained)
+    return replace(model, tree=tree, path=folder.child(name), branch_states=branch_states)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -148,7 +206,8 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     probabilities. Rows that share an id are added up, and rows without id are left out.
 
     Tokens travel to their bucket in compressed packets. A bucket with frequent words is split over
-    as many tasks as its packets need, each of which reads that bucket's counts.
+    as many tasks as its packets need, each of which reads that bucket's counts. The branches'
+    gains are computed at once, wave by wave, and stored by document.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
@@ -158,11 +217,12 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     sums |= {"base_score": "double", "score": "double"}
     schema = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "long", **sums}.items())
     by_bucket = gathered(refined(requests, Occurrences, coarsest))
-    return (
-        map_batches(by_bucket, _score_requests, schema, shared)
-        .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
+    parts = map_batches(by_bucket, _score_requests, schema, shared)
+    with workspace(docs.sparkSession) as keep:
+        for wave in range(model.waves):
+            gains = keep(_score_branches(texts, shared, wave))
+            parts = parts.unionByName(gains, allowMissingColumns=True)
+    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def _entry_keys(token_numbers: np.ndarray, states: np.ndarray) -> np.ndarray:
@@ -267,7 +327,11 @@ def _measure_states(batches: Batches, tree: Broadcast, measure: Callable) -> Col
 
 
 def _frequencies(entries: Counts, _: SuffixTree) -> Sequence[np.ndarray]:
-    return entries.counts, entries.counts > 0, entries.counts == 1, entries.counts == 2
+    return _tallies(entries.counts)
+
+
+def _tallies(counts: np.ndarray) -> Sequence[np.ndarray]:
+    return counts, counts > 0, counts == 1, counts == 2
 
 
 def _divergences(entries: Counts, tree: SuffixTree) -> Sequence[np.ndarray]:
@@ -306,15 +370,20 @@ def _score_requests(batches: Batches, model: Broadcast) -> Columns:
             yield places.doc_ids[runs[:-1]], np.diff(runs), *sums
 
 
+def _read_bucket(table: str, bucket: int) -> list[bytes]:
+    packets = []
+    for path, _ in list_parts(f"{table}/bucket={bucket}"):
+        with open_file(path) as file:
+            rows = pq.ParquetFile(file).read(["packet"], use_threads=False)
+            packets += rows["packet"].to_pylist()
+    return packets
+
+
 class _Followers:
     """One bucket of a model's counts, ready for lookups."""
 
     def __init__(self, model: SuffixTreeModel, bucket: int) -> None:
-        packets = []
-        for path, _ in list_parts(f"{model.path}/bucket={bucket}"):
-            with open_file(path) as file:
-                packets += pq.ParquetFile(file).read(use_threads=False)["packet"].to_pylist()
-        entries = Counts.merged(packets)
+        entries = Counts.merged(_read_bucket(f"{model.path}/trunk", bucket))
         retained = model.tree.retained[entries.states]
         self._tree, self._tokens = model.tree, pd.Index(entries.tokens)
         keys = _entry_keys(owners_of(entries.sizes), entries.states)
@@ -323,18 +392,237 @@ class _Followers:
         self._keys = np.append(keys[retained], np.iinfo(np.int64).max)
         self._counts = np.append(entries.counts[retained], 0)
 
-    def predict(self, tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each token, and its probability in its state."""
+    def predict(
+        self, tokens: np.ndarray, states: np.ndarray, left_out: np.ndarray | int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each token, and its probability in its state for each ``left_out`` row."""
         numbers = self._tokens.get_indexer(tokens)
-        at_root = self._tree.smooth(_ROOT, self._unigrams, self._tree.uniform)
-        return self._unigrams[numbers], self._refine(numbers, states, at_root[numbers])
-
-    def _refine(self, tokens: np.ndarray, states: np.ndarray, at_root: np.ndarray) -> np.ndarray:
+        counts = self._unigrams[numbers]
+        at_root = self._tree.smooth(_ROOT, counts, self._tree.uniform, left_out)
+        return counts, self._refine(numbers, states, at_root, left_out)
+
+    def _refine(
+        self,
+        tokens: np.ndarray,
+        states: np.ndarray,
+        at_root: np.ndarray,
+        left_out: np.ndarray | int,
+    ) -> np.ndarray:
         if (deeper := np.flatnonzero(states)).size:
             tokens, states = tokens[deeper], states[deeper]
-            shorter = self._refine(tokens, self._tree.parents[states], at_root[deeper])
+            parents = self._tree.parents[states]
+            shorter = self._refine(tokens, parents, at_root.take(deeper, axis=-1), left_out)
             keys = _entry_keys(tokens, states)
             entries = np.searchsorted(self._keys, keys)
             counts = self._counts[entries] * (self._keys[entries] == keys)
-            at_root[deeper] = self._tree.smooth(states, counts, shorter)
+            at_root[..., deeper] = self._tree.smooth(states, counts, shorter, left_out)
         return at_root
+
+
+def _histories(
+    tokens: np.ndarray, model: SuffixTreeModel, wave: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a wave that lead from a retained state into a branch, its number, and words."""
+    tree = model.tree
+    places = np.flatnonzero(np.roll(tokens.astype(np.uint16) % model.waves == wave, 1))
+    states = np.empty(len(tokens), np.int64)
+    for at, longer in replace(tree, retained=np.ones_like(tree.retained)).walk(tokens, places):
+        states[at] = longer
+    depths = tree.depths[states[places]]
+    at_start = (depths > 0) & (tokens.take(places - depths, mode="wrap") == _END)
+    leaving = tree.retained[states[places]] & (depths < model.max_depth) & ~at_start
+    places, depths = places[leaving], depths[leaving]
+    words, goes_on = [tokens[places]], True
+    for step in range(1, model.max_depth + 1):
+        words.append(tokens.take(places - depths - step, mode="wrap") * goes_on)
+        goes_on &= (words[-1] != _END) & (depths + step < model.max_depth)
+    return places, states[places], np.stack(words)
+
+
+def _train_branches(texts: DataFrame, model: Broadcast, wave: int, threshold: float) -> DataFrame:
+    """Count a wave's branches, fetch their tokens' probabilities in the trunk, and test them."""
+    by_token, by_branch = model.value.buckets.coarsest(), model.value.branch_buckets.coarsest()
+    folder = Folder(texts.sparkSession, model.value.path)
+    # Left out, a context seen once predicts as its parent does. So its divergence is exactly 0,
+    # as is that of every longer one, and they need no test.
+    least = 2 if threshold > 0 else 1
+    packets = map_batches(texts, _send_histories, PACKETS, model, wave, by_branch)
+    packets = refined(packets, BranchHistories, by_branch)
+    packets = packets.repartitionById(by_branch.count, "bucket")
+    counts = map_batches(packets, _count_branches, PACKETS, least).select("packet", "bucket")
+    with folder.staging() as scratch:
+        path = scratch.child("counts")
+        packets = map_batches(publish_table(counts, path, ["bucket"]), _ask, PACKETS, by_token)
+        packets = gathered(refined(packets, Histories, by_token))
+        packets = map_batches(packets, _answer, PACKETS, model, by_branch)
+        packets = refined(packets, Answers, by_branch).repartitionById(by_branch.count, "bucket")
+        branches = map_batches(packets, _prune_branches, _BRANCHES, path, threshold)
+        return publish_table(branches, folder.child(f"branches-{wave}"), ["bucket"])
+
+
+def _send_histories(batches: Batches, model: Broadcast, wave: int, buckets: Buckets) -> Columns:
+    for batch in blocks(batches):
+        _, states, words = _histories(_tokens(batch)[0], model.value, wave)
+        if len(states):
+            yield BranchHistories(states, words, words[:0]).split(buckets)
+
+
+def _count_branches(batches: Batches, least: int) -> Columns:
+    for bucket, own in bundles(batches):
+        yield [bucket], [_branch_counts(Histories.merged(chain.from_iterable(own)), least)]
+
+
+def _branch_counts(histories: Histories, least: int) -> bytes:
+    """Count, depth by depth, what follows the contexts that occur at ``least`` so often.
+
+    An entry is a context and a token after it; its source is the parent's entry for that token.
+    The packet has the tokens and states of the sources in the trunk, and then for each depth the
+    contexts, their numbers of entries, and the entries' counts and sources.
+    """
+    tokens, vocabulary = pd.factorize(histories.words[0])
+    places, hashes, arrays = np.arange(len(tokens)), histories.states.view(np.uint64), []
+    width = histories.states.max() + 1
+    sources = tokens * width + histories.states
+    for older in histories.words[1:].view(np.uint64):
+        oldest = older[places]
+        codes, contexts = pd.factorize(_lengthen(hashes, oldest))
+        at = np.flatnonzero((np.bincount(codes) >= least)[codes] & (oldest != 0))
+        keys = codes[at] * len(vocabulary) + tokens[places[at]]
+        order = stable_order(keys)
+        at, keys = at[order], keys[order]
+        runs, hashes = run_bounds(keys), contexts[keys // len(vocabulary)]
+        owners, counts = hashes[runs[:-1]], np.diff(runs)
+        bounds = run_bounds(owners)
+        arrays += [owners[bounds[:-1]], np.diff(bounds), counts, sources[at[runs[:-1]]]]
+        places, sources = places[at], owners_of(counts)
+    arrays[3], in_trunk = pd.factorize(arrays[3])
+    return pack_values(vocabulary[in_trunk // width], in_trunk % width, *arrays)
+
+
+def _ask(batches: Batches, buckets: Buckets) -> Columns:
+    for bucket, packet in rows_of(batches, "bucket", "packet"):
+        tokens, states, *_ = unpack_values(packet)
+        if len(states):
+            notes = np.stack([np.full_like(states, bucket), np.arange(len(states))])
+            yield Histories(states, tokens[None], notes).split(buckets)
+
+
+def _answer(batches: Batches, model: Broadcast, buckets: Buckets) -> Columns:
+    for bucket, own in bundles(batches):
+        followers = _Followers(model.value, bucket)
+        for asked in map(Histories.merged, own):
+            _, probabilities = followers.predict(asked.words[0], asked.states, _SEEN_AND_LEFT_OUT)
+            yield Answers(*asked.notes, probabilities).split(buckets)
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """The contexts at one distance from the trunk; their parents are numbered in the layer before.
+
+    The other arrays are by entry. A gain is the log10 probability less that in the parent.
+    """
+
+    tree: SuffixTree
+    owners: np.ndarray
+    tokens: np.ndarray
+    gains: np.ndarray
+
+
+def _layers(packet: bytes, answers: Answers, threshold: float) -> Iterator[_Layer]:
+    """Smooth and test a bucket's counted contexts depth by depth."""
+    tokens, owners, *arrays = unpack_values(packet)
+    probabilities = np.empty_like(answers.probabilities)
+    probabilities[:, answers.numbers] = answers.probabilities
+    for depth, (contexts, sizes, counts, sources) in enumerate(batched(arrays, 4), 1):
+        parents, passed = owners[sources[sizes.cumsum() - 1]], np.zeros(len(sizes), bool)
+        tokens, owners = tokens[sources], owners_of(sizes)
+        tree = SuffixTree(contexts.view(np.uint64), parents, np.full_like(sizes, depth), passed)
+        tree = tree.counted(*(np.bincount(owners, values) for values in _tallies(counts)))
+        shorter = probabilities.take(sources, axis=1)
+        probabilities = tree.smooth(owners, counts, shorter, _SEEN_AND_LEFT_OUT)
+        ratios, left_out_ratios = probabilities / shorter
+        tree.retained[:] = np.bincount(owners, counts * np.log(left_out_ratios)) >= threshold
+        yield _Layer(tree, owners, tokens, np.log10(ratios))
+
+
+def _prune_branches(batches: Batches, counts_path: str, threshold: float) -> Columns:
+    """A bucket's retained contexts, their number, and the trunk's states that they stem from."""
+    for bucket, own in bundles(batches):
+        (counts,) = _read_bucket(counts_path, bucket)
+        layers = list(_layers(counts, Answers.merged(chain.from_iterable(own)), threshold))
+        parts, stems = [], []
+        for layer in reversed(layers):
+            tree, kept = layer.tree, layer.tree.retained
+            kept[stems] = True
+            stems, entries = tree.parents[kept], kept[layer.owners]
+            unseen = np.log10(tree.smooth(np.flatnonzero(kept), 0, 1.0))
+            states = tree.contexts[kept], tree.followers[kept].astype(np.int64), unseen
+            parts.append((*states, layer.tokens[entries], layer.gains[entries]))
+        contexts, sizes, *values = map(np.concatenate, zip(*parts, strict=True))
+        unseen, tokens, gains = (column.view(np.uint64) for column in values)
+        packet = pack(contexts, sizes, *pd.factorize(unseen), *pd.factorize(tokens), gains)
+        yield [bucket], [packet], [len(contexts)], [np.unique(stems)]
+
+
+def _score_branches(texts: DataFrame, model: Broadcast, wave: int) -> DataFrame:
+    """What a wave's branches add to each document's ``n_in_context`` and ``score``."""
+    buckets = model.value.branch_buckets.coarsest()
+    requests = map_batches(texts, _request_gains, PACKETS, model, wave, buckets)
+    by_bucket = gathered(refined(requests, BranchHistories, buckets))
+    schema = "doc_id long, n_in_context long, score double"
+    return (
+        map_batches(by_bucket, _add_gains, schema, model, wave)
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_in_context", "score")))
+    )
+
+
+def _request_gains(batches: Batches, model: Broadcast, wave: int, buckets: Buckets) -> Columns:
+    for batch in blocks(batches):
+        tokens, sizes = _tokens(batch)
+        places, states, words = _histories(tokens, model.value, wave)
+        if len(places):
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)[places]
+            yield BranchHistories(states, words, doc_ids[None]).split(buckets)
+
+
+def _add_gains(batches: Batches, model: Broadcast, wave: int) -> Columns:
+    for bucket, own in bundles(batches):
+        if not (packets := _read_bucket(f"{model.value.path}/branches-{wave}", bucket)):
+            continue
+        branches = _Branches(*packets)
+        for places in map(Histories.merged, own):
+            in_branch, gains = branches.gains(places)
+            doc_ids = places.notes[0][in_branch]
+            starts = run_bounds(doc_ids)[:-1]
+            values = places.states[in_branch] == _ROOT, gains[in_branch]
+            yield doc_ids[starts], *(np.add.reduceat(value, starts) for value in values)
+
+
+class _Branches:
+    """One bucket of a model's branches, ready for lookups."""
+
+    def __init__(self, packet: bytes) -> None:
+        contexts, sizes, marks, unseen, codes, tokens, gains = unpack(packet)
+        self._contexts, self._tokens = pd.Index(contexts.view(np.uint64)), pd.Index(tokens)
+        # One key between two contexts stays free for -1, the number of an unknown token.
+        self._width = len(tokens) + 1
+        self._entries = pd.Index(owners_of(sizes) * self._width + codes)
+        self._unseen, self._gains = unseen.view(np.float64)[marks], gains.view(np.float64)
+
+    def gains(self, histories: Histories) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each place has a retained context here, and the sum of all their gains."""
+        tokens = self._tokens.get_indexer(histories.words[0])
+        in_branch, total = np.zeros(len(tokens), bool), np.zeros(len(tokens))
+        places, contexts = np.arange(len(tokens)), histories.states.view(np.uint64)
+        for older in histories.words[1:].view(np.uint64):
+            contexts = _lengthen(contexts, older[places])
+            states = self._contexts.get_indexer(contexts)
+            found = np.flatnonzero(states >= 0)
+            places, contexts, states = places[found], contexts[found], states[found]
+            entries = self._entries.get_indexer(states * self._width + tokens[places])
+            gains = self._unseen[states]
+            gains[entries >= 0] = self._gains[entries[entries >= 0]]
+            in_branch[places] = True
+            total[places] += gains
+        return in_branch, total

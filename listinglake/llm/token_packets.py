@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from listinglake.llm.arrays import (
     bounds_of,
+    mix,
     pack,
     ranges,
     run_bounds,
@@ -121,7 +122,94 @@ class Occurrences:
         return found, packets
 
 
-def refined(packets: DataFrame, kind: type[Counts | Occurrences], buckets: Buckets) -> DataFrame:
+@dataclass(frozen=True)
+class Histories:
+    """Places with more words before them than their state covers, bound for their token's bucket.
+
+    ``words`` has a row of tokens, then one for each further word back, with 0 where there is none.
+    ``notes`` has rows of integers that travel along.
+    """
+
+    states: np.ndarray
+    words: np.ndarray
+    notes: np.ndarray
+
+    @classmethod
+    def merged(cls, packets: Iterable[bytes]) -> Histories:
+        """The places of all the packets."""
+        parts = (
+            (states, words.reshape(-1, len(states)), np.reshape(notes, (-1, len(states))))
+            for words, states, *notes in map(unpack_values, packets)
+        )
+        return cls(*_stacked(parts))
+
+    def keys(self) -> np.ndarray:
+        """What decides each place's bucket."""
+        return self.words[0]
+
+    def split(self, buckets: Buckets) -> tuple[np.ndarray, list[bytes]]:
+        """The ranges that have places, and a packet for each."""
+        found, shares = _shares(buckets.of(self.keys()))
+        packets = []
+        for share in shares:
+            words, notes = self.words.take(share, axis=1), self.notes.take(share, axis=1)
+            packets.append(pack_values(words, self.states[share], *notes.view(np.uint64)))
+        return found, packets
+
+
+class BranchHistories(Histories):
+    """Histories that meet all others with the same state and the same word before it."""
+
+    def keys(self) -> np.ndarray:
+        """What decides each place's bucket."""
+        return mix(self.words[1].view(np.uint64) + self.states.view(np.uint64))
+
+
+@dataclass(frozen=True)
+class Answers:
+    """Rows of ``probabilities`` on their way back: which bucket asked, under which number."""
+
+    askers: np.ndarray
+    numbers: np.ndarray
+    probabilities: np.ndarray
+
+    @classmethod
+    def merged(cls, packets: Iterable[bytes]) -> Answers:
+        """The answers of all the packets."""
+        parts = (
+            (askers, numbers, values.view(np.float64).reshape(-1, len(askers)))
+            for values, askers, numbers in map(unpack_values, packets)
+        )
+        return cls(*_stacked(parts))
+
+    def split(self, buckets: Buckets) -> tuple[np.ndarray, list[bytes]]:
+        """The ranges that have answers, and a packet for each."""
+        found, shares = _shares(buckets.of(self.askers))
+        packets = []
+        for share in shares:
+            values = self.probabilities.take(share, axis=1)
+            packets.append(pack_values(values, self.askers[share], self.numbers[share]))
+        return found, packets
+
+
+_Kind = type[Counts | Occurrences | Histories | Answers]
+
+
+def pack_values(values: np.ndarray, *numbers: np.ndarray) -> bytes:
+    """Pack 64-bit ``values`` with ``numbers``; the distinct ones would not compress, so follow."""
+    codes, distinct = pd.factorize(values.ravel().view(np.int64))
+    return pack(codes, *numbers) + np.append(distinct, len(distinct)).astype("<i8").tobytes()
+
+
+def unpack_values(packet: bytes) -> list[np.ndarray]:
+    """The arrays given to ``pack_values``, flat and with their 64 bits read as signed."""
+    count = int.from_bytes(packet[-8:], "little")
+    start = len(packet) - 8 * (count + 1)
+    codes, *numbers = unpack(packet[:start])
+    return [np.frombuffer(packet[start:-8], "<i8")[codes], *numbers]
+
+
+def refined(packets: DataFrame, kind: _Kind, buckets: Buckets) -> DataFrame:
     """Turn ``packets`` that were split into these ranges into packets of single buckets."""
     while buckets.span > 1:
         buckets = replace(buckets, span=buckets.span // _FAN_OUT)
@@ -156,7 +244,7 @@ def _bundled(packets: Iterable[bytes]) -> Iterator[list[bytes]]:
     yield bundle
 
 
-def _split_again(batches: Batches, kind: type[Counts | Occurrences], buckets: Buckets) -> Columns:
+def _split_again(batches: Batches, kind: _Kind, buckets: Buckets) -> Columns:
     for _, own in bundles(batches):
         for bundle in own:
             yield kind.merged(bundle).split(buckets)
@@ -169,4 +257,4 @@ def _shares(numbers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _stacked(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+    return [np.concatenate(column, axis=-1) for column in zip(*parts, strict=True)]

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from listinglake.llm import token_packets
+from listinglake.llm import suffix_tree_model, token_packets
 from listinglake.llm.queries import suffix_tree_scores
 from listinglake.llm.suffix_tree_model import score_documents, train_suffix_tree
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, with_columns, words_of
@@ -22,7 +22,7 @@ def histories(text):
 
 
 class PlainTree:
-    def __init__(self, texts, min_share):
+    def __init__(self, texts):
         self.after = defaultdict(Counter)
         for history, token in (pair for text in texts for pair in histories(text)):
             for start in range(len(history) + 1):
@@ -30,7 +30,7 @@ class PlainTree:
         total = self.after[()].total()
         self.states = {()}
         for context, counts in self.after.items():
-            if context and counts.total() >= min_share * total:
+            if context:
                 divergence = sum(
                     n * math.log(self.predict(context, w, 1) / self.predict(context[1:], w, 1))
                     for w, n in counts.items()
@@ -75,11 +75,11 @@ def test_scores_equal_those_of_a_plain_tree(spark, tmp_path, monkeypatch, fan_ou
     texts = [*training, chain(generator, 50_000), "a b never seen e"]
     docs = with_columns(documents(spark, enumerate(texts)), "bucket", "score", "count")
     learned_from = docs.where(f"doc_id < {len(training)}").repartition(4)
-    model = train_suffix_tree(learned_from, str(tmp_path / "a model"), min_share=0.002)
-    plain = PlainTree(training, 0.002)
+    model = train_suffix_tree(learned_from, str(tmp_path / "a model"), trunk_share=0.002)
+    plain = PlainTree(training)
 
     assert {("a", "b"), ("d",)} <= plain.states and ("f", "c") not in plain.states
-    assert model.tree.retained.sum() == len(plain.states)
+    assert model.states == len(plain.states)
     for state in plain.states:
         mass = sum(plain.predict(state, token) for token in [*plain.after[()], "unknown"])
         assert mass == pytest.approx(1)
@@ -88,6 +88,37 @@ def test_scores_equal_those_of_a_plain_tree(spark, tmp_path, monkeypatch, fan_ou
     assert (scored[-1].n_tokens, scored[-1].n_known) == (6, 4)
 
 
+def test_a_rare_context_that_tells_the_next_word_is_retained(spark, tmp_path):
+    training = ["a b " * 50_000, *["rare pair"] * 2]
+    model = train_suffix_tree(documents(spark, enumerate(training)), str(tmp_path / "model"))
+    (row,) = score_documents(documents(spark, [(0, "rare pair")]), model).collect()
+    plain = PlainTree(training)
+    assert ("rare",) in plain.states
+    assert row.score == pytest.approx(plain.score("rare pair"), rel=1e-10)
+
+
+@pytest.mark.parametrize(("trunk_share", "wave_tokens"), [(2, 10**6), (0.02, 500)])
+def test_the_trunk_and_the_waves_change_no_score(
+    spark, tmp_path, monkeypatch, trunk_share, wave_tokens
+):
+    monkeypatch.setattr(suffix_tree_model, "_WAVE_TOKENS", wave_tokens)
+    generator = random.Random(11)
+    training = [chain(generator, generator.randrange(60)) for _ in range(60)] + ODD_TEXTS * 2
+    # Only the fourth word back tells what follows, so the shorter contexts stay for its sake.
+    training += ["p x y z q", "r x y z s"] * 12
+    texts = [*training, chain(generator, 500), "p x y z s", "r x y z never seen"]
+    docs = documents(spark, enumerate(texts, -5))
+    learned_from = documents(spark, enumerate(training))
+    model = train_suffix_tree(learned_from, str(tmp_path / "model"), trunk_share=trunk_share)
+    plain = PlainTree(training)
+
+    assert ("p", "x", "y", "z") in plain.states
+    assert model.branch_states > 0 and model.states == len(plain.states)
+    for row, text in zip(sorted(score_documents(docs, model).collect()), texts, strict=True):
+        assert row.score == pytest.approx(plain.score(text), rel=1e-10)
+        assert row.n_in_context == sum(past[-1:] in plain.states for past, _ in histories(text))
+
+
 def test_a_model_of_nothing_scores_repeated_rows_together(spark, tmp_path):
     model = train_suffix_tree(documents(spark, []), str(tmp_path / "model"))
     scored = score_documents(documents(spark, [(-1, "a b"), (-1, "a b"), (None, "c")]), model)
